@@ -23,7 +23,7 @@ def linear_challenger(study: Study, output: Output) -> DataFrame:
     # Review counts enter in bands that double in width; every other input is a level already.
     rows = study.rows.withColumn("reviews", F.floor(F.log2(F.col("reviews") + 1.0)))
     saved = output.table("model")
-    fit_linear(train(rows), TARGET, [*FACTORS, *LINEAR_COLUMNS], seed=study.settings.seed).save(saved)
+    fit_linear(train(rows), TARGET, [*FACTORS, *LINEAR_COLUMNS]).save(saved)
     model = AdditiveModel.load(saved)
     output.table("weights").replace(model.effects())
     return model.predict(holdout(rows), unknown=0.0).select("row_id", TARGET, "pred")

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import is_finite
-from starcast.models.additive import DEFAULT_PENALTY, AdditiveModel, fit
+from starcast.models.additive import AdditiveModel, fit
 from starcast.models.split import SEED
+from starcast.models.tuning import FOLDS, tune_across_folds
 from starcast.operators.cells import row_count, summarise
 from starcast.operators.counting import hash_bucket
 from starcast.session import concurrently, small_table
@@ -29,7 +30,6 @@ TREES = 12
 TRIAL_DEPTHS = (5, 8)
 MIN_ROWS_PER_LEAF = 20
 
-_FOLDS = 5
 _ROWS_PER_TASK = 500_000
 
 # Lower than any real feature, so that one split sets missing values apart.
@@ -85,21 +85,14 @@ def fit_residual_forest(
 ) -> ResidualForest:
     """Fit on ``rows``, keeping a fifth of them back to choose the forest's depth and weight.
 
-    ``features`` are numeric columns. ``rows`` is read twice.
+    The base's penalties are cross-validated. ``features`` are numeric. ``rows`` is read twice.
     """
     spark = rows.sparkSession
-    folded = rows.withColumn("fold", hash_bucket([F.lit(seed), id_column], _FOLDS))
+    folded = rows.withColumn("fold", hash_bucket([F.lit(seed), id_column], FOLDS))
     cells = checkpoint(summarise(folded, [*factors, F.col("fold").alias("own_fold")], target))
-    others = cells.selectExpr("*", f"explode(sequence(0L, {_FOLDS - 1})) AS fold")
-    penalties = dict.fromkeys(factors, DEFAULT_PENALTY)
-    base, by_fold, (growing, judging) = concurrently(
-        spark,
-        [
-            partial(fit, cells, penalties),
-            partial(fit, others.where("fold != own_fold"), penalties, by=["fold"]),
-            cells.agg(row_count("own_fold > 0"), row_count("own_fold = 0")).first,
-        ],
-    )
+    validated = tune_across_folds(cells, factors, FOLDS)
+    base, by_fold = fit(cells, validated.model.penalties), validated.model
+    growing, judging = cells.agg(row_count("own_fold > 0"), row_count("own_fold = 0")).first()
     if min(growing, judging) < MIN_ROWS_PER_LEAF:
         return ResidualForest(base, features)
 

@@ -7,7 +7,7 @@ to a crawl; so a fixed number of them is solved exactly in every iteration, as a
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 from typing import NamedTuple
@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.labels import as_text, stacked
-from starcast.models.additive import DEFAULT_PENALTY, AdditiveModel, Term, fit_mean, level_text
+from starcast.models.additive import AdditiveModel, Term, fit_mean, level_text
 from starcast.operators.cells import squared_error
 from starcast.operators.joins import Lookup, attach
-from starcast.operators.ordering import top_rows
-from starcast.sources.scratch import checkpoint
+from starcast.session import small_table
 
 # The fit has settled once its loss is proven to be within this share of the lowest possible one.
 TOLERANCE = 1e-4
@@ -53,76 +52,84 @@ class JointFit:
 
 def fit_jointly(
     cells: DataFrame,
-    factors: Sequence[str],
-    penalty: float = DEFAULT_PENALTY,
+    penalties: Mapping[str, float],
     start: AdditiveModel | None = None,
     tolerance: float = TOLERANCE,
     max_iterations: int = MAX_ITERATIONS,
     common_levels: int = COMMON_LEVELS,
 ) -> JointFit:
-    """Minimise the squared error plus ``penalty`` times the squared effects, around a fixed mean.
+    """Minimise the squared error plus each factor's penalty times its squared effects.
 
-    The mean and the first effects are those of ``start``, whose loss the result never exceeds.
-    ``cells`` is read in every iteration, so it should be a checkpoint or a stored table.
+    The mean, which stays fixed, and the first effects are those of ``start``, whose loss the
+    result never exceeds. ``cells`` is read in every iteration, so it should be a stored table.
     """
-    if not penalty > 0:
-        raise ValueError("a joint fit needs a positive penalty, or its effects are not unique")
-    start = start or fit_mean(cells)
-    levels = _starting_levels(cells, factors, penalty, start)
-    loss = levels.table.agg(F.sum("loss")).first()[0] or 0.0
-    common = _CommonLevels.of(levels, cells, factors, penalty, common_levels)
+    if not min(penalties.values()) > 0:
+        raise ValueError("a joint fit needs positive penalties, or its effects are not unique")
+    factors, start = list(penalties), start or fit_mean(cells)
+    levels = _starting_levels(cells, penalties, start)
+    loss = levels.totals["loss"] or 0.0
+    common = _CommonLevels.of(levels.table, cells, factors, common_levels)
     state = attach(levels.table.drop("loss"), common.slots).withColumn("direction", F.lit(0.0))
 
     history, last_promise = [], np.inf
     for iteration in range(max_iterations + 1):
-        common_step, promise, gap = common.precondition(state, penalty)
+        common_step, promise, gap = common.precondition(state)
         settled = gap <= max(tolerance * (loss - gap), _NO_LOSS)
         history.append(Progress(iteration, loss, gap, settled))
         log.info("joint fit: %s", history[-1])
         if settled or iteration == max_iterations:
             break
-        rare_step = F.col("pull") / (F.col("n") + penalty)
-        step = F.coalesce(F.lit(common_step)[F.col("slot")], rare_step)
+        step = F.coalesce(F.lit(common_step)[F.col("slot")], F.expr("pull / (n + lam)"))
         state = state.withColumn("direction", step + promise / last_promise * F.col("direction"))
-        state = _with_response(levels.narrowed(state), cells, factors, penalty)
-        length = promise / state.selectExpr("sum(direction * response)").first()[0]
+        levels = _with_response(levels.narrowed(state), cells, factors)
+        length = promise / levels.totals["curvature"]
         moved = {
             "effect": F.col("effect") + length * F.col("direction"),
             "pull": F.col("pull") - length * F.col("response"),
         }
-        state = state.withColumns(moved).drop("response")
+        state = levels.table.withColumns(moved).drop("response")
         loss, last_promise = loss - length * promise, promise
     if not history[-1].settled:
         log.warning("the joint fit has not settled after %d iterations", max_iterations)
 
     terms = [
         Term(factor, penalty, _of_factor(levels.narrowed(state), factor, "n", "effect"))
-        for factor in factors
+        for factor, penalty in penalties.items()
     ]
     return JointFit(AdditiveModel(start.mu, tuple(terms)), history)
 
 
 def _starting_levels(
-    cells: DataFrame, factors: Sequence[str], penalty: float, start: AdditiveModel
+    cells: DataFrame, penalties: Mapping[str, float], start: AdditiveModel
 ) -> Lookup:
-    """Per level: ``n``, its ``effect``, its share of the ``loss``, and the ``pull`` on its effect.
+    """Per level: ``n``, ``lam``, its ``effect``, its share of the ``loss``, and its ``pull``.
 
-    The pull is half the negative gradient of the loss.
+    The pull on an effect is half the negative gradient of the loss.
     """
     parts = start.predict(cells, unknown=0.0).select(
         "n",
         F.lit(0.0).alias("effect"),
-        F.expr("n * (mean - pred) AS pull"),
-        (squared_error(F.col("pred")) / len(factors)).alias("loss"),
-        stacked(as_text(factors), *_LEVEL),
+        F.expr("n * (mean - pred) AS residual"),
+        (squared_error(F.col("pred")) / len(penalties)).alias("error"),
+        stacked(as_text(penalties), *_LEVEL),
     )
     if start.terms:
-        effect = F.col("effect")
-        charges = {"pull": -penalty * effect, "loss": penalty * effect * effect}
-        charged = start.effects().select(*_LEVEL, "effect").withColumns(charges)
-        parts = parts.unionByName(charged, allowMissingColumns=True)
-    totals = [F.sum(name).alias(name) for name in ("n", "effect", "pull", "loss")]
-    return Lookup.of(parts.groupBy(*_LEVEL).agg(*totals).where("n > 0"), _LEVEL)
+        effects = start.effects().select(*_LEVEL, "effect")
+        parts = parts.unionByName(effects, allowMissingColumns=True)
+    sums = [F.sum(name).alias(name) for name in ("n", "effect", "residual", "error")]
+    penalty = F.coalesce(
+        *(F.when(F.col("factor") == factor, float(lam)) for factor, lam in penalties.items())
+    )
+    levels = parts.groupBy(*_LEVEL).agg(*sums).where("n > 0").withColumn("lam", penalty)
+    charged = levels.selectExpr(
+        *_LEVEL,
+        "n",
+        "lam",
+        "effect",
+        "residual - lam * effect AS pull",
+        "error + lam * effect * effect AS loss",
+    )
+    return Lookup.of(charged, _LEVEL, loss=F.sum("loss"))
 
 
 @dataclass(frozen=True)
@@ -134,38 +141,33 @@ class _CommonLevels:
 
     @classmethod
     def of(
-        cls, levels: Lookup, cells: DataFrame, factors: Sequence[str], penalty: float, count: int
+        cls, levels: DataFrame, cells: DataFrame, factors: Sequence[str], count: int
     ) -> "_CommonLevels":
-        top = top_rows(levels.table, [F.desc("n"), *_LEVEL], count)
-        slots = Lookup.of(top.selectExpr(*_LEVEL, "place - 1 AS slot"), _LEVEL)
-        pairs = [
-            F.struct(F.col(f"slot_{j}").alias("a"), F.col(f"slot_{k}").alias("b"))
-            for j, k in combinations_with_replacement(range(len(factors)), 2)
-        ]
-        together = (
-            _spread(slots, "slot", cells, factors)
-            .select("n", F.inline(F.array(*pairs)))
-            .dropna()
-            .groupBy("a", "b")
-            .agg(F.sum("n"))
-        )
-        a, b, rows = (column.to_numpy() for column in together.toArrow().columns)
-        gram = np.zeros((count, count))
+        top = levels.orderBy(F.desc("n"), *_LEVEL).select(*_LEVEL, "lam").take(count)
+        numbered = [(row.factor, row.level_text, slot) for slot, row in enumerate(top)]
+        schema = "factor string, level_text string, slot int"
+        slots = Lookup.of(small_table(cells.sparkSession, numbered, schema), _LEVEL)
+
+        places = combinations_with_replacement(range(len(factors)), 2)
+        pairs = ", ".join(f"struct(slot_{j} AS a, slot_{k} AS b)" for j, k in places)
+        together = _spread(slots, "slot", cells, factors).selectExpr("n", f"inline(array({pairs}))")
+        counts = together.dropna().groupBy("a", "b").agg(F.sum("n")).toArrow()
+        a, b, rows = (column.to_numpy() for column in counts.columns)
+        gram = np.zeros((len(top), len(top)))
         gram[a, b] = gram[b, a] = rows
-        return cls(slots, gram + penalty * np.eye(count))
+        return cls(slots, gram + np.diag([row.lam for row in top]))
 
-    def precondition(self, state: DataFrame, penalty: float) -> tuple[np.ndarray, float, float]:
-        """The common levels' step, what the whole step promises to gain, and the most to be gained.
+    def precondition(self, state: DataFrame) -> tuple[np.ndarray, float, float]:
+        """The common levels' step, what the whole step promises, and the most there is to gain.
 
-        The loss curves by at least the penalty in every direction, which gives the last bound.
+        The loss curves by at least the penalties in every direction, which gives the last bound.
         """
-        squared = F.col("pull") * F.col("pull")
         sums = state.groupBy("slot").agg(
-            F.sum("pull"), F.sum(squared), F.sum(squared / (F.col("n") + penalty))
+            F.sum("pull"), F.expr("sum(pull * pull / lam)"), F.expr("sum(pull * pull / (n + lam))")
         )
         pull, rare_promise, gap = np.zeros(len(self.gram)), 0.0, 0.0
-        for slot, own_pull, squares, promise in sums.collect():
-            gap += squares / penalty
+        for slot, own_pull, own_gap, promise in sums.collect():
+            gap += own_gap
             if slot is None:
                 rare_promise = promise
             else:
@@ -174,19 +176,17 @@ class _CommonLevels:
         return step, float(pull @ step) + rare_promise, gap
 
 
-def _with_response(
-    state: Lookup, cells: DataFrame, factors: Sequence[str], penalty: float
-) -> DataFrame:
+def _with_response(state: Lookup, cells: DataFrame, factors: Sequence[str]) -> Lookup:
     """Add by how much each level's pull falls when all effects move by their ``direction``."""
     shift = " + ".join(f"direction_{place}" for place in range(len(factors)))
     from_cells = _spread(state, "direction", cells, factors).select(
         F.expr(f"n * ({shift}) AS response"), stacked(as_text(factors), *_LEVEL)
     )
-    response = F.sum("response").alias("response")
-    from_penalty = state.table.withColumn("response", penalty * F.col("direction"))
+    from_penalty = state.table.selectExpr("*", "lam * direction AS response")
     parts = from_penalty.unionByName(from_cells, allowMissingColumns=True)
     carried = [F.max(name).alias(name) for name in state.table.columns if name not in _LEVEL]
-    return checkpoint(parts.groupBy(*_LEVEL).agg(*carried, response))
+    levels = parts.groupBy(*_LEVEL).agg(*carried, F.sum("response").alias("response"))
+    return Lookup.of(levels, _LEVEL, curvature=F.expr("sum(direction * response)"))
 
 
 def _spread(levels: Lookup, column: str, cells: DataFrame, factors: Sequence[str]) -> DataFrame:

@@ -1,44 +1,68 @@
-"""A ridge regression on the levels of any number of inputs, tuned within the rows it is given."""
+"""A ridge regression on the levels of any number of inputs, tuned within the rows it is given.
+
+Each input gets a penalty of its own, so one that says nothing about the target is shrunk away
+without holding back the others.
+"""
 
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.models.additive import AdditiveModel, fit_mean
+from starcast.functions.labels import stacked
+from starcast.models.additive import DEFAULT_PENALTY, AdditiveModel, level_text
 from starcast.models.joint import fit_jointly
-from starcast.models.split import SEED
-from starcast.operators.cells import rmse, summarise
-from starcast.operators.counting import hash_bucket
-from starcast.session import concurrently
+from starcast.operators.cells import summarise
 from starcast.sources.scratch import spool
 
-TRIAL_PENALTIES = (4.0, 16.0, 64.0)
-
-# One row in this many judges the trial penalties, whose fits need not be fully settled.
-_JUDGE_ONE_IN = 5
-_TRIAL_TOLERANCE = 0.01
-
-
-def fit_linear(
-    rows: DataFrame,
-    target: str,
-    inputs: Sequence[str],
-    penalties: Sequence[float] = TRIAL_PENALTIES,
-    seed: int = SEED,
-    id_column: str = "row_id",
-) -> AdditiveModel:
-    """Choose a penalty on a fifth of ``rows``, then fit one weight per level on all of them."""
-    held = (hash_bucket([F.lit(seed), id_column], _JUDGE_ONE_IN) == 0).alias("held")
-    cells = spool(summarise(rows, [*inputs, held], target))
-
-    def trial(penalty: float) -> tuple[float, float, AdditiveModel]:
-        model = fit_jointly(cells.where("NOT held"), inputs, penalty, None, _TRIAL_TOLERANCE).model
-        judged = model.predict(cells.where("held"), unknown=0.0)
-        return judged.agg(rmse(F.col("pred"))).first()[0] or 0.0, penalty, model
-
-    trials = concurrently(rows.sparkSession, [partial(trial, penalty) for penalty in penalties])
-    _, penalty, best = min(trials, key=lambda result: result[0])
-    return fit_jointly(cells, inputs, penalty, start=replace(best, mu=fit_mean(cells).mu)).model
+TRIAL_PENALTIES = np.geomspace(1, 4096, 25)
+
+# The fit from which the penalties are chosen need not be fully settled.
+_DRAFT_TOLERANCE = 0.01
+
+
+def fit_linear(rows: DataFrame, target: str, inputs: Sequence[str]) -> AdditiveModel:
+    """Fit a draft, choose the penalties from it, and fit one weight per level at those."""
+    cells = spool(summarise(rows, inputs, target))
+    defaults = dict.fromkeys(inputs, DEFAULT_PENALTY)
+    draft = fit_jointly(cells, defaults, tolerance=_DRAFT_TOLERANCE).model
+    return fit_jointly(cells, defaults | leave_one_out_penalties(draft, cells), start=draft).model
+
+
+def leave_one_out_penalties(model: AdditiveModel, cells: DataFrame) -> dict[str, float]:
+    """Per factor, the penalty that best predicts each row from the other rows of its level.
+
+    The other factors keep their effects. Take a level whose ``n`` rows then have residuals with sum
+    ``S`` and sum of squares ``Q``. Leaving each row out in turn gives the squared error::
+
+        ((n + λ)² Q - (n + 2λ) S²) / (n - 1 + λ)²
+
+    so levels of equal size pool, and one pass judges every penalty of every factor.
+    """
+    miss = F.col("mean") - model.predictions()[-1]
+    parts = {
+        term.factor: F.struct(
+            level_text(term.factor).alias("level_text"), (miss + F.col(term.column)).alias("miss")
+        )
+        for term in model.terms
+    }
+    levels = (
+        model.explain(cells)
+        .select("n", "spread", stacked(parts, "factor", "part"))
+        .groupBy("factor", "part.level_text")
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("sum(n * part.miss) AS s"),
+            F.expr("sum(spread + n * part.miss * part.miss) AS q"),
+        )
+    )
+    error = "(pow(n + lam, 2) * q - (n + 2 * lam) * ss) / pow(n - 1 + lam, 2)"
+    errors = (
+        levels.groupBy("factor", "n")
+        .agg(F.expr("sum(q) AS q"), F.expr("sum(s * s) AS ss"))
+        .withColumn("lam", F.explode(F.lit(TRIAL_PENALTIES)))
+        .groupBy("factor", "lam")
+        .agg(F.expr(f"sum({error}) AS error"))
+    )
+    return dict(errors.groupBy("factor").agg(F.min_by("lam", F.struct("error", "lam"))).collect())

@@ -23,6 +23,8 @@ from starcast.operators.cells import row_count
 from starcast.operators.joins import Lookup
 from starcast.session import small_table
 
+FOLDS = 5
+
 # Errors this close are equal but for floating-point noise, and errors this small are zero.
 _EQUAL_ERRORS = 2e-15
 _NO_ERROR = 1e-13
@@ -133,6 +135,15 @@ def tune(
     return Tuning(model, sweeps)
 
 
+def tune_across_folds(
+    cells: DataFrame, factors: Sequence[str], folds: int, grid: PenaltyGrid = PenaltyGrid()
+) -> Tuning:
+    """Cross-validate cells numbered by ``own_fold``: each ``fold`` gets a model of the others."""
+    by_fold = cells.selectExpr("*", f"explode(sequence(0L, {folds - 1})) AS fold")
+    judged = by_fold.withColumn("held", F.expr("fold = own_fold"))
+    return tune(judged, factors, grid, by=["fold"], pooled=True)
+
+
 def level_totals(model: AdditiveModel, cells: DataFrame, factors: Sequence[str]) -> Lookup:
     """What ``model`` leaves unexplained in each level of the factors, on both sides of a split.
 

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from starcast.models.additive import AdditiveModel, fit, level_text
 from starcast.models.evaluation import error_summary, leaderboard_steps, stage_errors
-from starcast.models.tuning import PenaltyGrid, tune
+from starcast.models.tuning import FOLDS, PenaltyGrid, tune, tune_across_folds
 from starcast.operators.cells import mean_target, rmse, row_count, summarise
 from starcast.operators.joins import Lookup, attach
 from starcast.operators.ordering import number_rows
 from starcast.session import concurrently, small_table
 from starcast.sources.scratch import checkpoint
 
-FOLDS = 5
-
 
 def cross_validate(
     rows: DataFrame,
@@ -33,9 +31,7 @@ def cross_validate(
     """``(stage, factor, lam, rmse)``, each row being predicted by a model of the other folds."""
     own_fold = F.pmod(id_column, folds).alias("own_fold")
     cells = checkpoint(summarise(rows, [*factors, own_fold], target))
-    by_fold = cells.selectExpr("*", f"explode(sequence(0, {folds - 1})) AS fold")
-    judged = by_fold.withColumn("held", F.expr("fold = own_fold"))
-    return tune(judged, factors, grid, by=["fold"], pooled=True).choices(rows.sparkSession)
+    return tune_across_folds(cells, factors, folds, grid).choices(rows.sparkSession)
 
 
 def compare_seeds(

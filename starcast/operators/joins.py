@@ -6,10 +6,10 @@ Throughout, null matches null: a missing category is a category like any other.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
-from typing import Literal
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -39,13 +39,17 @@ class Lookup:
     table: DataFrame
     keys: Keys
     size: int
+    totals: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, table: DataFrame, keys: Keys) -> "Lookup":
-        """Compute ``table`` once, measuring it on the way."""
-        measured = Observation()
-        kept = checkpoint(table.observe(measured, size_in_bytes(table).alias("size")))
-        return cls(kept, keys, measured.get["size"])
+    def of(cls, table: DataFrame, keys: Keys, **totals: Column) -> "Lookup":
+        """Compute ``table`` once, taking its size and any further ``totals`` on the way."""
+        observation = Observation()
+        measures = {"size": size_in_bytes(table), **totals}
+        named = [measure.alias(name) for name, measure in measures.items()]
+        kept = checkpoint(table.observe(observation, *named))
+        measured = observation.get
+        return cls(kept, keys, measured.pop("size"), measured)
 
     def narrowed(self, table: DataFrame, keys: Keys | None = None) -> "Lookup":
         """A lookup on a filter or projection of this one's table, for which the bound holds too."""
@@ -66,14 +70,14 @@ class Lookup:
 def size_in_bytes(table: DataFrame) -> Column:
     """An aggregate that gives the memory that the rows of ``table`` take in a hash table."""
     size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)).cast("bigint")
-    for field in table.schema:
-        kind = field.dataType
+    for column in table.schema:
+        kind = column.dataType
         if isinstance(kind, (StringType, BinaryType)):
-            size += F.zeroifnull(F.octet_length(field.name))
+            size += F.zeroifnull(F.octet_length(column.name))
         elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-            size += 8 * F.zeroifnull(F.array_size(field.name))
+            size += 8 * F.zeroifnull(F.array_size(column.name))
         elif not isinstance(kind, AtomicType):
-            raise TypeError(f"cannot measure column {field.name} of type {kind.simpleString()}")
+            raise TypeError(f"cannot measure column {column.name} of type {kind.simpleString()}")
     return F.coalesce(F.sum(size), F.lit(0))
 
 
@@ -151,8 +155,8 @@ class _Salts:
             *rows.columns, F.pmod(self.row_hash, "_salts").alias("_salt")
         )
         # Equal numbers of different widths hash differently, so hash both sides in the same types.
-        fields = zip(table_keys, rows.select(*keys).schema, strict=True)
-        typed_keys = [F.col(name).try_cast(field.dataType) for name, field in fields]
+        pairs = zip(table_keys, rows.select(*keys).schema, strict=True)
+        typed_keys = [F.col(name).try_cast(key.dataType) for name, key in pairs]
         copied = self._with_salt_count(table, typed_keys).select(
             *table.columns, F.expr("explode(sequence(0L, _salts - 1)) AS _copy")
         )

@@ -1,8 +1,8 @@
-"""A penalised cubic spline whose smoothness is chosen by generalised cross-validation.
+"""A penalised cubic spline whose smoothness is chosen by restricted maximum likelihood.
 
 Between two knots the spline is a cubic, so the data enter only through a dozen power sums per
 knot interval. Spark computes these in one pass, and every trial penalty is then a solve in as
-many unknowns as there are basis functions (Craven and Wahba, Numerische Mathematik 1979).
+many unknowns as there are basis functions (Wood, JRSS B 2011).
 """
 
 from dataclasses import dataclass
@@ -21,7 +21,13 @@ from starcast.sources.scratch import checkpoint
 KNOTS = 10
 
 _ORDER = 4
-_TRIAL_PENALTIES = np.logspace(-10, 6, 129)
+_TRIAL_PENALTIES = np.logspace(-12, 6, 145)
+
+# A straight line has no curvature, so this many dimensions go unpenalised.
+_LINE = 2
+
+# The share of the total sum of squares below which a loss is floating-point noise.
+_NOISE = 1e-12
 
 # The integral over [0, 1] of the squared second derivative, in the coefficients of 1, t, t², t³.
 _CURVATURE = np.array([[0, 0, 0, 0], [0, 0, 0, 0], [0, 0, 4, 6], [0, 0, 6, 12]])
@@ -45,7 +51,7 @@ def penalised_spline(
     if extent.distinct > 1:
         shares = [Fraction(step, knots - 1) for step in range(knots)]
         basis = _Basis.on(np.unique([cut.floor for cut in exact_quantiles(data, "x", shares)]))
-        smooth = _smoothest_good_fit(_NormalEquations.of(data, basis, extent), basis.roughness())
+        smooth = _most_likely_fit(_NormalEquations.of(data, basis, extent), basis.roughness())
         design = basis.at(grid)
         fit = extent.mean + design @ smooth.weights
         variance = np.einsum("pj,jk,pk->p", design, smooth.covariance, design)
@@ -132,17 +138,25 @@ class _Fit:
     covariance: np.ndarray
 
 
-def _smoothest_good_fit(problem: _NormalEquations, roughness: np.ndarray) -> _Fit:
-    """The fit with the lowest cross-validation score; the stiffest one if scores are equal."""
+def _most_likely_fit(problem: _NormalEquations, roughness: np.ndarray) -> _Fit:
+    """The fit at the penalty with the best restricted likelihood; the stiffest one on a tie.
+
+    Cross-validation would do too, but it more often mistakes noise for curvature.
+    """
     unit = np.trace(problem.gram) / np.trace(roughness)
     fits = []
     for penalty in unit * _TRIAL_PENALTIES[::-1]:
-        inverse = np.linalg.pinv(problem.gram + penalty * roughness, hermitian=True)
+        system = problem.gram + penalty * roughness
+        inverse = np.linalg.pinv(system, hermitian=True)
         weights = inverse @ problem.moments
+        loss = max(problem.total_squares - weights @ problem.moments, 0)
+        score = (
+            (problem.rows - _LINE) * np.log(loss + _NOISE * (problem.total_squares or 1))
+            + np.linalg.slogdet(system).logabsdet
+            - (len(system) - _LINE) * np.log(penalty)
+        )
         freedom = float(np.trace(inverse @ problem.gram))
-        explained = 2 * weights @ problem.moments - weights @ problem.gram @ weights
         spare = problem.rows - freedom
-        noise = max(problem.total_squares - explained, 0) / spare if spare >= 1 else np.nan
-        score = noise / spare if spare >= 1 else np.inf
-        fits.append(_Fit(score, freedom, weights, noise * inverse))
+        error = max(loss - penalty * weights @ roughness @ weights, 0)
+        fits.append(_Fit(score, freedom, weights, inverse * (error / spare if spare >= 1 else np.nan)))
     return min(fits, key=lambda fit: fit.score)

@@ -85,7 +85,8 @@ def holdout_refit_effects(
 def joint_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the three effects jointly until they settle, and write the loss of each iteration."""
     cells = checkpoint(summarise(read_clean(spark, data_dir), FACTORS, TARGET))
-    joint = fit_jointly(cells, FACTORS, start=fit(cells, predictions.STANDARD_PENALTIES))
+    penalties = predictions.STANDARD_PENALTIES
+    joint = fit_jointly(cells, penalties, start=fit(cells, penalties))
     schema = "iteration int, loss double, gap double, settled boolean"
     Output(spark, output_dir).table("fit_history").replace(small_table(spark, joint.history, schema))
     return joint.model.effects().drop("lam")

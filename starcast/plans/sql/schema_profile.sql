@@ -3,6 +3,8 @@ WITH staged AS (
     SELECT 'raw' AS stage, COLUMNS(*)::VARCHAR FROM app_listings
     UNION ALL SELECT 'checked', COLUMNS(*)::VARCHAR FROM {{checked_listings}}
     UNION ALL SELECT 'clean', COLUMNS(*)::VARCHAR FROM {{catalog_clean}}
+    -- A row without a row_id keeps an empty stage in the result.
+    UNION ALL BY NAME SELECT unnest(['raw', 'checked', 'clean']) AS stage
 ),
 entries AS (
     SELECT
@@ -14,16 +16,21 @@ entries AS (
         END AS data_type
     FROM staged
     UNPIVOT INCLUDE NULLS (entry FOR column_name IN (COLUMNS(* EXCLUDE (stage, row_id))))
+),
+described AS (
+    SELECT
+        stage,
+        column_name,
+        data_type,
+        count(row_id) AS n_rows,
+        count(row_id) FILTER (entry IS NULL OR (data_type = 'double' AND entry LIKE '%nan'))
+            AS n_missing,
+        coalesce(list(entry ORDER BY row_id::BIGINT) FILTER (row_id IS NOT NULL), [])[:4] AS firsts
+    FROM entries
+    GROUP BY stage, column_name, data_type
 )
 SELECT
-    stage,
-    column_name,
-    data_type,
-    count(*) AS n_rows,
-    count(*) FILTER (entry IS NULL OR (data_type = 'double' AND entry LIKE '%nan')) AS n_missing,
-    if(data_type = 'string', list(entry ORDER BY row_id::BIGINT)[:4], NULL) AS first_texts,
-    if(
-        data_type = 'string', NULL, list(try_cast(entry AS DOUBLE) ORDER BY row_id::BIGINT)[:4]
-    ) AS first_numbers
-FROM entries
-GROUP BY stage, column_name, data_type
+    * EXCLUDE (firsts),
+    if(data_type = 'string', firsts, NULL) AS first_texts,
+    if(data_type = 'string', NULL, firsts)::DOUBLE[] AS first_numbers
+FROM described

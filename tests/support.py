@@ -2,13 +2,15 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starcast.plans import sql
+from starcast.sources.table import SUCCESS_MARKER, Output, Table
 
 INPUT_TABLES = ("app_listings", "export_lines", "listing_updates", "row_picks")
 
@@ -51,6 +53,33 @@ def assert_same_rows(
         assert _near(row, other, tolerance), f"{row} is not {other}"
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Set options, which must otherwise be unset, for the length of a block."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
+def lose_last_write(table: Table) -> None:
+    """Leave a table as a stop just before the end of its last write would have."""
+    Path(table.path, table.versions()[-1].name, SUCCESS_MARKER).unlink()
+
+
+def written_versions(output: Output) -> set[Path]:
+    """Every write so far to the tables of a folder."""
+    return set(Path(output.path).glob("*/*"))
+
+
+def rewritten_since(before: set[Path], output: Output) -> set[str]:
+    """The names of the tables that have been written to since :func:`written_versions`."""
+    return {version.parent.name for version in written_versions(output) - before}
+
+
 def physical_plan(result: DataFrame) -> str:
     """The text of the plan by which Spark would compute a result."""
     return result._jdf.queryExecution().executedPlan().toString()
