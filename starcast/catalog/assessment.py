@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.catalog.study import Study, holdout, train
+from starcast.functions.labels import stacked
 from starcast.functions.numbers import digit_count
 from starcast.models.additive import fit
 from starcast.models.evaluation import error_summary, leaderboard_steps, stage_errors
 from starcast.models.penalty_search import refine
 from starcast.models.selection import screen, select_forward
 from starcast.operators.bootstrap import bootstrap_means
-from starcast.operators.cells import as_cells
+from starcast.operators.cells import as_cells, summarise
 from starcast.schema import FACTORS, TARGET
 from starcast.session import small_table
 from starcast.sources.scratch import spool
@@ -31,8 +32,12 @@ METHODS = (
 )
 
 # The attributes that the model leaves unused, and the clean columns that they come from.
-SPARE_ATTRIBUTES = ("app_type", "content_rating", "android_ver", "price", "app_size", "review_digits")
-SPARE_COLUMNS = (*SPARE_ATTRIBUTES[:-1], "reviews")
+_SPARE_TEXTS = ("app_type", "content_rating", "android_ver", "price", "app_size")
+SPARE_ATTRIBUTES = (*_SPARE_TEXTS, "review_digits")
+SPARE_COLUMNS = (*_SPARE_TEXTS, "reviews")
+
+# The errors, in stars, up to which predictions are counted as near.
+ERROR_WIDTHS = (0.1, 0.2, 0.4, 1.0)
 
 
 def leaderboard(study: Study) -> DataFrame:
@@ -79,6 +84,27 @@ def errors_by_reviews(study: Study) -> DataFrame:
     )
 
 
+def calibration_coverage(study: Study, widths: Sequence[float] = ERROR_WIDTHS) -> DataFrame:
+    """How many of the holdout's categories and apps each model predicts to within some stars.
+
+    One row per ``model``, ``unit`` and ``max_error``, with ``n``, ``n_within`` and their ``share``.
+    """
+    scored = study.tuning.model.predict(holdout(study.rows), "tuned")
+    scored = study.published_model.predict(scored, "published")
+    by_model = {name: F.col(TARGET) - F.col(name) for name in ("tuned", "published")}
+    apps = scored.select("category", stacked(by_model, "model", "miss"))
+    categories = apps.groupBy("category", "model").agg(F.avg("miss").alias("miss"))
+    misses = apps.withColumn("unit", F.lit("app")).unionByName(
+        categories.withColumn("unit", F.lit("category"))
+    )
+    return (
+        misses.withColumn("max_error", F.explode(F.lit(list(widths))))
+        .groupBy("model", "unit", "max_error")
+        .agg(F.count("*").alias("n"), F.expr("count_if(abs(miss) <= max_error) AS n_within"))
+        .withColumn("share", F.expr("n_within / n"))
+    )
+
+
 def leakage(study: Study) -> DataFrame:
     """The model fitted on train and the one refitted on the holdout, each judged on both sides."""
     models = {"train": study.tuning.model, "holdout": study.published_model}
@@ -127,8 +153,8 @@ def selected_effects(
     study: Study, candidates: Sequence[str] = (*FACTORS, *SPARE_ATTRIBUTES)
 ) -> DataFrame:
     """``(round_no, factor, rmse)``: the effects that forward selection adds, after the mean."""
-    rows = spool(_with_review_digits(study.rows).select("held", TARGET, *candidates))
-    path = select_forward(as_cells(rows, TARGET), candidates)
+    cells = spool(summarise(_with_review_digits(study.rows), ["held", *candidates], TARGET))
+    path = select_forward(cells, candidates)
     steps = [(number, *step) for number, step in enumerate(path)]
     return small_table(study.spark, steps, "round_no int, factor string, rmse double")
 

@@ -1,7 +1,5 @@
 """Chart data: each function reduces the catalog to the few points that a plot would draw."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +34,12 @@ def install_ranges(catalog: DataFrame) -> DataFrame:
 
 def group_sizes(cells: DataFrame, bins: int = GROUP_SIZE_BINS) -> DataFrame:
     """Per ``factor``, a histogram of the base-10 logarithm of its levels' row counts."""
-    histograms = [
-        histogram(pool(cells, [factor]), F.log10("n"), bins).select(F.lit(factor).alias("factor"), "*")
-        for factor in ("category", "genres")
-    ]
-    return reduce(DataFrame.unionByName, histograms)
+
+    def of(factor: str) -> DataFrame:
+        counted = histogram(pool(cells, [factor]), F.log10("n"), bins)
+        return counted.select(F.lit(factor).alias("factor"), "*")
+
+    return of("category").unionByName(of("genres"))
 
 
 def category_effects(cells: DataFrame, bins: int = EFFECT_BINS) -> DataFrame:

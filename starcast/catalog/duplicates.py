@@ -61,6 +61,23 @@ def conflicts(listings: DataFrame) -> DataFrame:
     return per_app.where("n > 1")
 
 
+def name_variants(catalog: DataFrame) -> DataFrame:
+    """The names that a clean catalog holds in several spellings, under the earliest of them.
+
+    Cleaning compares names exactly, so an app whose name varies in case, spacing or Unicode form
+    is kept once per spelling, and may then be on both sides of a split.
+    """
+    spaced = F.trim(F.regexp_replace("app", r"(?U)\s+", " "))
+    names = catalog.groupBy(F.collate(spaced, "UNICODE_CI").alias("name")).agg(
+        F.min("row_id").alias("row_id"),
+        F.min_by("app", "row_id").alias("app"),
+        F.count("*").alias("n_spellings"),
+        F.min("rating").alias("min_rating"),
+        F.max("rating").alias("max_rating"),
+    )
+    return names.where("n_spellings > 1").drop("name")
+
+
 def _rows_per_app(listings: DataFrame) -> DataFrame:
     apps = rated(listings).groupBy("app")
     return apps.agg(F.count("*").alias("n"), F.min("row_id").alias("first_row_id"))

@@ -34,7 +34,7 @@ def oldest_first() -> list[Column]:
 
 
 def novel_updates(updates: DataFrame, listings: DataFrame) -> DataFrame:
-    """The updates that equal no listing in all listing columns. Null equals null, as NaN does NaN."""
+    """The updates that equal no listing in all listing columns. Null equals null, and NaN NaN."""
     return without_match(updates.select("update_id", *LISTING_COLUMNS), listings, LISTING_COLUMNS)
 
 
@@ -73,7 +73,8 @@ class GrowingCatalog:
     def __init__(self, table: Table, catalog: DataFrame) -> None:
         self.table = table
         if not table.exists():
-            table.replace(catalog.selectExpr(*LISTING_COLUMNS, "row_id", "bigint(NULL) AS update_id"))
+            origin = ("row_id", "bigint(NULL) AS update_id")
+            table.replace(catalog.selectExpr(*LISTING_COLUMNS, *origin))
 
     def apply(self, updates: DataFrame) -> None:
         """Add the batch's new apps. Batches must come in order of arrival."""
@@ -113,7 +114,10 @@ class RefreshedModel:
     """
 
     def __init__(
-        self, output: Output, catalog: DataFrame, penalties: Mapping[str, float] = STANDARD_PENALTIES
+        self,
+        output: Output,
+        catalog: DataFrame,
+        penalties: Mapping[str, float] = STANDARD_PENALTIES,
     ) -> None:
         self.apps = output.table("counted_apps")
         self.cells = output.table("cells")

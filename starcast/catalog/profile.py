@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.catalog.cleaning import rated
-from starcast.functions.labels import stacked
 from starcast.functions.text import words
 from starcast.operators.counting import count_distinct_values, count_values
 from starcast.operators.ordering import number_rows, top_per_group, top_rows
@@ -27,7 +26,7 @@ DISTINCT_LABELS = {
 }
 
 MEASURES = ("rating", "reviews", "installs")
-REVIEW_LIST_COLUMNS = ("row_id", "app", "category", "rating", "reviews", "installs", "app_type", "genres")
+REVIEW_LIST_COLUMNS = ("row_id", "app", "category", *MEASURES, "app_type", "genres")
 
 TOP_VALUES = 20
 TOP_APPS = 10
@@ -51,14 +50,14 @@ def most_frequent(listings: DataFrame, limit: int = TOP_VALUES) -> DataFrame:
 
 
 def distinct_totals(catalog: DataFrame) -> DataFrame:
-    """``(label, total)``: the exact number of distinct values in the main columns."""
-    return count_distinct_values(catalog, DISTINCT_LABELS)
+    """``(label, total)``: the exact number of distinct values in a clean catalog."""
+    return count_distinct_values(catalog, DISTINCT_LABELS, key="app")
 
 
 def genre_words(catalog: DataFrame) -> DataFrame:
     """One row per app and word of its genres, with ``word_no`` counting from 1."""
-    spread = catalog.select("*", F.posexplode(words(F.col("genres"))).alias("position", "word"))
-    return spread.selectExpr("row_id", "position + 1 AS word_no", "word", "app", "category", "rating")
+    spread = catalog.select("*", F.posexplode(words(F.col("genres"))).alias("at", "word"))
+    return spread.selectExpr("row_id", "at + 1 AS word_no", "word", "app", "category", "rating")
 
 
 def genre_word_frequencies(
@@ -86,12 +85,19 @@ def genre_vocabulary(catalog: DataFrame) -> DataFrame:
 
 def quartiles_by_category(catalog: DataFrame) -> DataFrame:
     """``(category, column_name, n, q1, q2, q3)``, from sketches that merge across tasks."""
-    measures = {name: F.col(name).cast("double") for name in MEASURES}
-    sketched = F.percentile_approx("value", list(map(float, QUARTILES)), QUANTILE_ACCURACY)
+    shares = list(map(float, QUARTILES))
+    sketches = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("n"),
+            F.percentile_approx(F.col(name).cast("double"), shares, QUANTILE_ACCURACY).alias("q"),
+        )
+        for name in MEASURES
+    ]
     return (
-        catalog.select("category", stacked(measures, "column_name", "value"))
-        .groupBy("category", "column_name")
-        .agg(F.count("value").alias("n"), sketched.alias("q"))
+        catalog.groupBy("category")
+        .agg(F.array(*sketches).alias("measures"))
+        .select("category", F.inline("measures"))
         .selectExpr("category", "column_name", "n", "q[0] AS q1", "q[1] AS q2", "q[2] AS q3")
     )
 

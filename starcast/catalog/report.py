@@ -39,7 +39,8 @@ def figures(listings: DataFrame, study: Study) -> DataFrame:
         study.catalog,
         profile.genre_vocabulary(study.catalog),
     ]
-    of_models, *counts = concurrently(study.spark, [model_figures, *(rows.count for rows in counted)])
+    jobs = [model_figures, *(rows.count for rows in counted)]
+    of_models, *counts = concurrently(study.spark, jobs)
     return small_table(study.spark, [(*counts, *of_models)], _FIGURES_SCHEMA)
 
 
@@ -53,10 +54,10 @@ def build_report(
     """
     output = Output(spark, output_dir)
     listings = require_listing_columns(spark.read.parquet(listings_path))
-    study = StoredStudy(lambda: listings, fingerprint(spark, listings_path), output, settings)
+    study = StoredStudy(listings, fingerprint(spark, listings_path), output, settings)
 
     def publish(builders: Builders, label: str) -> dict[str, DataFrame]:
-        jobs = [partial(output.table(name).refresh, label, build) for name, build in builders.items()]
+        jobs = [partial(output.table(name).refresh, label, builders[name]) for name in builders]
         return dict(zip(builders, concurrently(spark, jobs)))
 
     def describe() -> dict[str, DataFrame]:
@@ -116,4 +117,5 @@ def _model_tables(listings: DataFrame, study: Study) -> Builders:
 def _row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     names = small_table(spark, [(name, 0) for name in tables], "table_name string, n int")
     marks = (rows.select(F.lit(name), F.lit(1)) for name, rows in tables.items())
-    return reduce(DataFrame.union, marks, names).groupBy("table_name").agg(F.sum("n").alias("n_rows"))
+    all_marks = reduce(DataFrame.union, marks, names)
+    return all_marks.groupBy("table_name").agg(F.sum("n").alias("n_rows"))

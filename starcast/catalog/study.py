@@ -1,6 +1,6 @@
 """The rating study: clean catalog, split, tuned model and published model, each computed once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -87,8 +87,10 @@ class Study:
 
     def fit_models(self) -> tuple[AdditiveModel, Tuning]:
         """The plain model and the tuning, which are independent and so computed side by side."""
-        spark = self.cells.sparkSession
-        plain, tuning = concurrently(spark, [lambda: self.plain_model, lambda: self.tuning])
+        # Both need the cells, so those are computed before the two threads can race for them.
+        cells = self.cells
+        jobs = [lambda: self.plain_model, lambda: self.tuning]
+        plain, tuning = concurrently(cells.sparkSession, jobs)
         return plain, tuning
 
 
@@ -100,17 +102,13 @@ class StoredStudy(Study):
     """
 
     def __init__(
-        self,
-        listings: Callable[[], DataFrame],
-        source: str,
-        output: Output,
-        settings: Settings = DEFAULTS,
+        self, listings: DataFrame, source: str, output: Output, settings: Settings = DEFAULTS
     ) -> None:
         self.output = output
         self.input_label = label_of(source)
         self.split_label = label_of(source, settings.seed, settings.holdout_share)
         self.model_label = label_of(source, settings)
-        stored = output.table("clean_catalog").refresh(self.input_label, lambda: clean(listings()))
+        stored = output.table("clean_catalog").refresh(self.input_label, lambda: clean(listings))
         super().__init__(stored, settings)
 
     @cached_property

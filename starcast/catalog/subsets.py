@@ -42,7 +42,9 @@ def require_same_rows(catalog: DataFrame, stored: DataFrame) -> None:
         raise SplitError(f"{wrong} rows are missing from the split or occur in it twice")
 
 
-def _store_sides(rows: DataFrame, flag: str, sides: Mapping[str, bool], output: Output) -> DataFrame:
+def _store_sides(
+    rows: DataFrame, flag: str, sides: Mapping[str, bool], output: Output
+) -> DataFrame:
     def store(name: str) -> DataFrame:
         side = rows.where(F.col(flag) == sides[name]).drop(flag)
         return output.table(name).replace(side).withColumn(flag, F.lit(sides[name]))

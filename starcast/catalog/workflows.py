@@ -1,6 +1,6 @@
 """The jobs that go from a folder of CSV files to a folder of published tables."""
 
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,17 +13,15 @@ from starcast.sources.folders import fingerprint
 from starcast.sources.table import Output, label_of
 
 
-def load(spark: SparkSession, csv_folder: str, output_dir: str, label: str | None = None) -> DataFrame:
-    """Write the files' rows as ``raw_catalog``, and odd headers as ``unexpected_headers``."""
-    output, loaded = Output(spark, output_dir), read_csv_catalog(spark, csv_folder)
-    output.table("unexpected_headers").replace(loaded.unexpected_headers, label)
-    return output.table("raw_catalog").replace(loaded.rows, label)
+def load(spark: SparkSession, csv_folder: str, output_dir: str) -> DataFrame:
+    """Load the files into a table with a row per record, and report files with an odd header."""
+    return _load(csv_folder, Output(spark, output_dir))
 
 
 def prepare(spark: SparkSession, csv_folder: str, output_dir: str) -> DataFrame:
-    """Load, audit, clean and profile the files, replacing earlier outputs. Returns the clean rows."""
+    """Load, audit, clean and profile the files, and return the clean catalog."""
     output = Output(spark, output_dir)
-    listings = load(spark, csv_folder, output_dir)
+    listings = _load(csv_folder, output)
     catalog = output.table("clean_catalog").replace(cleaning.clean(listings))
     reports = {
         "catalog_audit": partial(audit.defect_counts, listings),
@@ -49,19 +47,36 @@ def analyse(
     settings that they depend on, such as the seed, have changed.
     """
     output, source = Output(spark, output_dir), fingerprint(spark, csv_folder)
+    listings = _load(csv_folder, output, label_of(source))
+    study = StoredStudy(listings, source, output, settings)
+    study.fit_models()
 
-    @cache
-    def listings() -> DataFrame:
-        raw, label = output.table("raw_catalog"), label_of(source)
-        return raw.read() if raw.label() == label else load(spark, csv_folder, output_dir, label)
+    def publish_audit() -> None:
+        counts = partial(audit.defect_counts, listings)
+        output.table("catalog_audit").refresh(study.input_label, counts)
 
-    study = StoredStudy(listings, source, output, settings)
-    output.table("catalog_audit").refresh(study.input_label, lambda: audit.defect_counts(listings()))
-    output.table("model_leaderboard").refresh(study.model_label, partial(leaderboard, study))
-    scored = output.table("scored_catalog").refresh(
-        study.model_label, lambda: study.published_model.score(with_split_name(study.rows))
-    )
-    output.table("prediction_summary").refresh(
-        study.model_label, partial(predictions.summary_by_category, scored)
-    )
-    return scored
+    def publish_leaderboard() -> None:
+        output.table("model_leaderboard").refresh(study.model_label, partial(leaderboard, study))
+
+    def publish_scores() -> DataFrame:
+        scored = output.table("scored_catalog").refresh(
+            study.model_label, lambda: study.published_model.score(with_split_name(study.rows))
+        )
+        summary = partial(predictions.summary_by_category, scored)
+        output.table("prediction_summary").refresh(study.model_label, summary)
+        return scored
+
+    return concurrently(spark, [publish_scores, publish_audit, publish_leaderboard])[0]
+
+
+def _load(csv_folder: str, output: Output, label: str | None = None) -> DataFrame:
+    """Write ``raw_catalog`` and ``unexpected_headers``, unless both already carry the label."""
+    rows, headers = output.table("raw_catalog"), output.table("unexpected_headers")
+    if not (label and rows.label() == headers.label() == label):
+        loaded = read_csv_catalog(output.spark, csv_folder)
+        writes = [
+            partial(rows.replace, loaded.rows, label),
+            partial(headers.replace, loaded.unexpected_headers, label),
+        ]
+        concurrently(output.spark, writes)
+    return rows.read()

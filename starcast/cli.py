@@ -28,7 +28,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(f"starcast {options.command}")
     result = options.job(spark, options.input, **_job_arguments(options))
     if options.output_dir:
-        result = Output(spark, options.output_dir).table(f"results/{options.command}").replace(result)
+        table = Output(spark, options.output_dir).table(f"results/{options.command}")
+        result = table.replace(result)
     result.show(options.show, truncate=60)
 
 
@@ -47,7 +48,7 @@ def _add_options(
 ) -> None:
     takes = inspect.signature(job).parameters
     command.set_defaults(job=job)
-    command.add_argument("input", help="folder of " + ("CSV files" if reads_csv else "input tables"))
+    command.add_argument("input", help="folder of CSV files" if reads_csv else "folder of tables")
     command.add_argument("--output-dir", required=reads_csv, help="folder for the written tables")
     command.add_argument("--show", type=int, default=20, help="rows of the result to print")
     if "settings" in takes:

@@ -9,14 +9,14 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starcast.functions.text import matches
+from starcast.functions.text import matches, replace_each
 
 # ``\z`` rather than ``$``, which would also match before a final line break.
 DECIMAL_NUMBER = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 WHOLE_NUMBER = r"^ *[+-]?[0-9]{1,18} *\z"
 
 # The punctuation in an install count such as "10,000+".
-COUNT_PUNCTUATION = "[+/,]"
+COUNT_PUNCTUATION = "+/,"
 
 
 def is_decimal(text: Column) -> Column:
@@ -31,12 +31,12 @@ def to_decimal(text: Column) -> Column:
 
 def to_whole_number(text: Column) -> Column:
     """The bigint that the text spells in at most 18 digits, else null."""
-    return F.regexp_extract(text, WHOLE_NUMBER, 0).try_cast("bigint")
+    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint"))
 
 
 def to_install_count(text: Column) -> Column:
     """The number behind an install tier: ``10,000+`` gives 10000 and ``10K+`` null."""
-    return to_whole_number(F.regexp_replace(text, COUNT_PUNCTUATION, ""))
+    return to_whole_number(replace_each(text, COUNT_PUNCTUATION, ""))
 
 
 def is_missing(number: Column) -> Column:
@@ -46,7 +46,7 @@ def is_missing(number: Column) -> Column:
 
 def is_finite(number: Column) -> Column:
     """Whether a value is neither null, NaN nor infinite. Spark orders NaN above infinity."""
-    return number.isNotNull() & (number > -math.inf) & (number < math.inf)
+    return F.coalesce(F.abs(number.cast("double")) < math.inf, F.lit(False))
 
 
 def digit_count(number: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Pattern tests and word splitting."""
+"""Pattern tests, replacements and word splitting."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,13 @@ def matches(text: Column, pattern: str) -> Column:
     return text.isNotNull() & text.rlike(pattern)
 
 
+def replace_each(text: Column, characters: str, replacement: str) -> Column:
+    """Replace each of a few characters. Unlike a pattern, this does not have to decode the text."""
+    for character in characters:
+        text = F.replace(text, F.lit(character), F.lit(replacement))
+    return text
+
+
 def words(text: Column, separator: str = WORD_SEPARATOR) -> Column:
     """The words of a text, never an empty array, so that exploding it loses no row.
 

@@ -128,7 +128,8 @@ class AdditiveModel:
             (stage, term.factor, self.mu, term.penalty)
             for stage, term in enumerate(self.terms, start=1)
         ]
-        stages = small_table(table.spark, outline, "stage int, factor string, mu double, lam double")
+        schema = "stage int, factor string, mu double, lam double"
+        stages = small_table(table.spark, outline, schema)
         table.replace(levels.unionByName(stages, allowMissingColumns=True), label)
 
     @classmethod

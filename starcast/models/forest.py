@@ -71,7 +71,8 @@ class ResidualForest:
         parts, features, weight = output.table("model").read().first()
         base = AdditiveModel.load(output.table(f"{parts}/base"))
         path = f"{output.path}/{parts}/forest"
-        return cls(base, features, RandomForestRegressionModel.load(path) if weight else None, weight)
+        forest = RandomForestRegressionModel.load(path) if weight else None
+        return cls(base, features, forest, weight)
 
 
 def fit_residual_forest(

@@ -21,6 +21,7 @@ from starcast.models.additive import AdditiveModel, Term, fit_mean, level_text
 from starcast.operators.cells import squared_error
 from starcast.operators.joins import Lookup, attach
 from starcast.session import small_table
+from starcast.sources.scratch import spool
 
 # The fit has settled once its loss is proven to be within this share of the lowest possible one.
 TOLERANCE = 1e-4
@@ -186,7 +187,9 @@ def _with_response(state: Lookup, cells: DataFrame, factors: Sequence[str]) -> L
     parts = from_penalty.unionByName(from_cells, allowMissingColumns=True)
     carried = [F.max(name).alias(name) for name in state.table.columns if name not in _LEVEL]
     levels = parts.groupBy(*_LEVEL).agg(*carried, F.sum("response").alias("response"))
-    return Lookup.of(levels, _LEVEL, curvature=F.expr("sum(direction * response)"))
+    # A checkpoint would hand on Spark's size estimate, which every join multiplies: after a few
+    # iterations it has millions of digits and planning stalls. A written table starts afresh.
+    return Lookup.of(levels, _LEVEL, spool, curvature=F.expr("sum(direction * response)"))
 
 
 def _spread(levels: Lookup, column: str, cells: DataFrame, factors: Sequence[str]) -> DataFrame:

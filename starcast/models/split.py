@@ -25,7 +25,8 @@ class NewLevels:
         texts = as_text(factors)
         keys = [*by, "factor", "level_text"]
         levels = cells.select(*by, only_in.alias("inside"), stacked(texts, "factor", "level_text"))
-        new = Lookup.of(levels.groupBy(*keys).agg(F.every("inside").alias("new")).where("new"), keys)
+        judged = levels.groupBy(*keys).agg(F.every("inside").alias("new"))
+        new = Lookup.of(judged.where("new"), keys)
         self.flags = [f"new_{factor}" for factor in factors]
         self._lookups = [
             new.narrowed(

@@ -35,7 +35,10 @@ def cross_validate(
 
 
 def compare_seeds(
-    cells: DataFrame, factors: Sequence[str], seeds: Sequence[int], grid: PenaltyGrid = PenaltyGrid()
+    cells: DataFrame,
+    factors: Sequence[str],
+    seeds: Sequence[int],
+    grid: PenaltyGrid = PenaltyGrid(),
 ) -> DataFrame:
     """``(seed, step, n_holdout, lam, rmse)``: a leaderboard for the split of each ``seed``."""
     spark, holdout = cells.sparkSession, cells.where("held")
@@ -91,7 +94,7 @@ def judge_listed_holdouts(
     """Per list of ids in ``picks``: the error on its rows of a model fitted on all other rows.
 
     A list's train set is the cells of all rows together with the list's own cells counted
-    negatively, so the rows are summarised once however many lists there are. ``rows`` is read twice.
+    negatively, so ``rows`` is read only twice however many lists there are.
     """
     factors = list(penalties)
     numbered = number_rows(picks.select(list_column).distinct(), [list_column], "list_no")

@@ -28,10 +28,18 @@ def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values.groupBy("column_name", "value_text").agg(F.count("*").alias("n"))
 
 
-def count_distinct_values(rows: DataFrame, labels: Mapping[str, str]) -> DataFrame:
-    """``(label, total)``: the exact number of distinct values in each labelled column."""
-    totals = {label: F.count_if(F.col("column_name") == name) for name, label in labels.items()}
-    return metric_rows(count_values(rows, list(labels)), totals, "label", "total")
+def count_distinct_values(rows: DataFrame, labels: Mapping[str, str], key: str) -> DataFrame:
+    """``(label, total)``: the exact number of distinct values in each labelled column.
+
+    The column ``key`` is known to be unique, so its rows are counted and its values never shuffled.
+    """
+    counts = count_values(rows.withColumn(key, F.lit(None)), list(labels))
+    distinct = F.when(F.col("column_name") == key, F.col("n")).otherwise(1)
+    totals = {
+        label: F.zeroifnull(F.sum(F.when(F.col("column_name") == name, distinct)))
+        for name, label in labels.items()
+    }
+    return metric_rows(counts, totals, "label", "total")
 
 
 def estimate_distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ sides are shuffled, and crowded keys are spread over as many tasks as their rows
 Throughout, null matches null: a missing category is a category like any other.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
@@ -42,12 +42,18 @@ class Lookup:
     totals: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, table: DataFrame, keys: Keys, **totals: Column) -> "Lookup":
-        """Compute ``table`` once, taking its size and any further ``totals`` on the way."""
+    def of(
+        cls,
+        table: DataFrame,
+        keys: Keys,
+        store: Callable[[DataFrame], DataFrame] = checkpoint,
+        **totals: Column,
+    ) -> "Lookup":
+        """Compute and ``store`` a table, taking its size and any further ``totals`` on the way."""
         observation = Observation()
         measures = {"size": size_in_bytes(table), **totals}
         named = [measure.alias(name) for name, measure in measures.items()]
-        kept = checkpoint(table.observe(observation, *named))
+        kept = store(table.observe(observation, *named))
         measured = observation.get
         return cls(kept, keys, measured.pop("size"), measured)
 

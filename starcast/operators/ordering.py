@@ -39,7 +39,8 @@ def top_per_group(
 def top_rows(rows: DataFrame, order: Order, limit: int, place: str = "place") -> DataFrame:
     """The first ``limit`` rows overall, numbered from 1. Only these rows meet in one task."""
     first = rows.orderBy(*order).limit(limit)
-    return first.select(F.row_number().over(Window.orderBy(*order)).alias(place), "*")
+    # A limit leaves one sorted partition, in which these ids count up from 0.
+    return first.select((F.monotonically_increasing_id() + 1).cast("int").alias(place), "*")
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:

@@ -27,7 +27,7 @@ QUANTILE_ACCURACY = 1000
 _BELOW_ALL, _ABOVE_ALL = "", "g"
 _TICKET_DIGITS = 48
 _DIGITS_PER_PASS = 3
-_MAX_PREFIXES = 16_384
+_MAX_PREFIXES = 65_536
 
 
 @dataclass(frozen=True)

@@ -158,5 +158,6 @@ def _most_likely_fit(problem: _NormalEquations, roughness: np.ndarray) -> _Fit:
         freedom = float(np.trace(inverse @ problem.gram))
         spare = problem.rows - freedom
         error = max(loss - penalty * weights @ roughness @ weights, 0)
-        fits.append(_Fit(score, freedom, weights, inverse * (error / spare if spare >= 1 else np.nan)))
+        noise = error / spare if spare >= 1 else np.nan
+        fits.append(_Fit(score, freedom, weights, noise * inverse))
     return min(fits, key=lambda fit: fit.score)

@@ -57,3 +57,8 @@ def most_repeated_app_rows(spark: SparkSession, data_dir: str, app: str | None =
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where an app's repeated rows disagree, and so what keeping the first throws away."""
     return duplicates.conflicts(read_listings(spark, data_dir))
+
+
+def app_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the repeats that cleaning misses: names that differ in case, spacing or Unicode form."""
+    return duplicates.name_variants(read_clean(spark, data_dir))

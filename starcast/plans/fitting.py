@@ -88,7 +88,8 @@ def joint_effects(spark: SparkSession, data_dir: str, output_dir: str | None = N
     penalties = predictions.STANDARD_PENALTIES
     joint = fit_jointly(cells, penalties, start=fit(cells, penalties))
     schema = "iteration int, loss double, gap double, settled boolean"
-    Output(spark, output_dir).table("fit_history").replace(small_table(spark, joint.history, schema))
+    history = small_table(spark, joint.history, schema)
+    Output(spark, output_dir).table("fit_history").replace(history)
     return joint.model.effects().drop("lam")
 
 

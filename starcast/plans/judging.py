@@ -66,6 +66,13 @@ def error_by_review_band(
     return assessment.errors_by_reviews(open_study(spark, data_dir, settings, "reviews"))
 
 
+def calibration_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Count the holdout categories and apps that are predicted to within a given error."""
+    return assessment.calibration_coverage(open_study(spark, data_dir, settings))
+
+
 def listed_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the model on each of the analysts' row lists, training on all other apps."""
     catalog, picks = open_study(spark, data_dir, DEFAULTS).catalog, read_row_picks(spark, data_dir)

@@ -65,7 +65,7 @@ def train_holdout_split(
 def uncovered_sample_rows(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List the sampled rows that return to train because one of their levels occurs nowhere else."""
+    """List the sampled rows that return to train because no other row has one of their levels."""
     returned = open_study(spark, data_dir, settings, "app").split.uncovered()
     return returned.drop(TARGET)
 

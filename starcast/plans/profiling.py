@@ -24,7 +24,7 @@ def top_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the clean catalog's distinct apps, categories, audiences, system versions and genres."""
+    """Count the distinct clean apps, categories, audiences, system versions and genres."""
     return profile.distinct_totals(read_clean(spark, data_dir))
 
 

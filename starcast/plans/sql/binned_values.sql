@@ -4,9 +4,16 @@ WITH sized AS (
     FROM samples
     WINDOW whole AS (PARTITION BY factor)
 ),
-placed AS (SELECT *, if(width < 1e-11, 0, ceil(round(x / width, 9) - 0.5))::BIGINT AS bin FROM sized),
+placed AS (
+    SELECT *, if(width < 1e-11, 0, ceil(round(x / width, 9) - 0.5))::BIGINT AS bin FROM sized
+),
 every_bin AS (
-    SELECT factor, width, min(x) AS low, min(bin) AS first, unnest(range(min(bin), max(bin) + 1)) AS bin
+    SELECT
+        factor,
+        width,
+        min(x) AS low,
+        min(bin) AS first,
+        unnest(range(min(bin), max(bin) + 1)) AS bin
     FROM placed
     GROUP BY factor, width
 )

@@ -1,11 +1,13 @@
--- The clean catalog with each row's stratum, its draw, and which of its levels only drawn rows have.
+-- The clean catalog with each row's stratum, its draw, and its levels that only drawn rows have.
 WITH apps AS MATERIALIZED {{catalog_clean}},
 cuts AS (
     SELECT DISTINCT cut
     FROM (SELECT unnest(quantile_cont(rating, [0.25, 0.5, 0.75])) AS cut FROM apps)
     WHERE cut > (SELECT min(rating) FROM apps)
 ),
-layered AS (SELECT *, (1 + (SELECT count(*) FROM cuts WHERE cut < rating))::INTEGER AS stratum FROM apps),
+layered AS (
+    SELECT *, (1 + (SELECT count(*) FROM cuts WHERE cut < rating))::INTEGER AS stratum FROM apps
+),
 draws AS (
     SELECT
         *,

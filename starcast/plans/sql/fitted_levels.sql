@@ -1,5 +1,11 @@
 -- The effects table of the enclosing statement's `fitted` rows.
-SELECT factor, level_text, count(*) AS n, min(mu) AS mu, min(lam)::DOUBLE AS lam, min(effect) AS effect
+SELECT
+    factor,
+    level_text,
+    count(*) AS n,
+    min(mu) AS mu,
+    min(lam)::DOUBLE AS lam,
+    min(effect) AS effect
 FROM (
     SELECT
         mu,

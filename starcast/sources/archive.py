@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from starcast.functions.csv import field_text, is_blank, unless_missing
 from starcast.functions.labels import all_labels
 from starcast.functions.numbers import to_decimal
+from starcast.functions.text import replace_each
 from starcast.operators.joins import Lookup, attach
 from starcast.operators.ordering import number_rows
 from starcast.schema import CSV_HEADINGS, LISTING_COLUMNS
 from starcast.sources.csv_files import PIECES_OF, with_fields
 from starcast.sources.folders import Folder
+from starcast.sources.scratch import spool
 from starcast.sources.table import MARK_SUCCESS, SUCCESS_MARKER
 
 NUMERIC_COLUMNS = ("rating", "reviews")
@@ -81,11 +83,11 @@ def problem_lines(lines: DataFrame) -> DataFrame:
         problems[f"bad_{name}"] = unless_missing(text).isNotNull() & to_decimal(text).isNull()
 
     records = _with_header_flag(lines).where(~F.col("is_header") & ~is_blank(F.col("line_text")))
-    # Judging comes first, so that the text of the lines stays out of the sort.
+    # Sorting reads its input twice, so the lines are judged first and only the verdicts sorted.
     judged = with_fields(records).select(
         *_FILE_ORDER, n_fields.alias("n_fields"), all_labels(problems).alias("problems")
     )
-    return number_rows(judged, _FILE_ORDER, "row_id").select(
+    return number_rows(spool(judged), _FILE_ORDER, "row_id").select(
         "row_id", F.explode("problems").alias("problem"), *_FILE_ORDER, "n_fields"
     )
 
@@ -94,6 +96,6 @@ def _with_header_flag(lines: DataFrame) -> DataFrame:
     headers = lines.groupBy("file_name").agg(F.min("line_id").alias("header_id"))
     return attach(lines, Lookup.of(headers, ["file_name"])).select(
         *_FILE_ORDER,
-        F.regexp_replace("line_text", r"[\r\n]", " ").alias("line_text"),
+        replace_each(F.col("line_text"), "\r\n", " ").alias("line_text"),
         F.expr("line_id = header_id AS is_header"),
     )

@@ -13,7 +13,8 @@ def arrival_batches(updates: DataFrame, count: int = DEFAULT_BATCHES) -> list[Da
     if count < 1:
         raise ValueError(f"the feed needs at least one batch, not {count}")
     received = F.col("received_at")
-    first, last = updates.agg(F.unix_micros(F.min(received)), F.unix_micros(F.max(received))).first()
+    micros = F.unix_micros(received)
+    first, last = updates.agg(F.min(micros), F.max(micros)).first()
     if first is None:
         return [updates]
     span = last - first + 1

@@ -1,7 +1,5 @@
 """Taking in CSV files and feed updates as they land, and cleaning them on the way."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,18 +10,18 @@ from starcast.catalog.maintenance import oldest_first
 from starcast.catalog.rules import corruptions, drop_reasons
 from starcast.functions.labels import first_label
 from starcast.schema import LISTING_COLUMNS, LISTING_SCHEMA
-from starcast.session import concurrently, small_table
+from starcast.session import small_table
 from starcast.sources.csv_files import parse_csv_batch, stream_csv_lines
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.table import Output
-from starcast.streaming.runner import UNTIL_CAUGHT_UP, Trigger, append_once, start
+from starcast.streaming.runner import UNTIL_CAUGHT_UP, Trigger, append_once, cached, start
 
 _RATED_SCHEMA = StructType([StructField("file_name", StringType()), *LISTING_SCHEMA])
 _QUARANTINE_SCHEMA = StructType([*_RATED_SCHEMA, StructField("reason", StringType())])
 
 
 class CsvIngest:
-    """Routes each row of the landing CSV files to ``rated_rows`` or, with a reason, ``quarantine``."""
+    """Routes each row of landing CSV files to ``rated_rows`` or, with a reason, ``quarantine``."""
 
     def __init__(self, output: Output) -> None:
         self.output = output
@@ -37,16 +35,9 @@ class CsvIngest:
 
         def route(lines: DataFrame, label: str) -> None:
             rows = parse_csv_batch(lines, folder).withColumn("reason", first_label(drop_reasons()))
-            rows.persist()
-            try:
-                routes = {
-                    self.rated: rows.where("reason IS NULL").drop("reason"),
-                    self.quarantine: rows.where("reason IS NOT NULL"),
-                }
-                writes = [partial(append_once, table, part, label) for table, part in routes.items()]
-                concurrently(lines.sparkSession, writes)
-            finally:
-                rows.unpersist()
+            with cached(rows):
+                append_once(self.rated, rows.where("reason IS NULL").drop("reason"), label)
+                append_once(self.quarantine, rows.where("reason IS NOT NULL"), label)
 
         lines = stream_csv_lines(self.output.spark, folder, files_per_batch)
         return start(lines, self.output, "csv_ingest", route, trigger)
@@ -75,7 +66,8 @@ class FirstRated:
 
     def start(self, updates: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of updates. The table is the only state, and upserts may be repeated."""
-        offered = with_numeric_counts(rated(updates)).select(*LISTING_COLUMNS, "update_id", "seen_at")
+        listings = with_numeric_counts(rated(updates))
+        offered = listings.select(*LISTING_COLUMNS, "update_id", "seen_at")
         return start(offered, self.output, "first_rated", self.apps.upsert, trigger)
 
     def read(self) -> DataFrame:

@@ -50,7 +50,7 @@ class DailyAudit:
 
 
 class DailyError:
-    """Keeps a model's summed errors per day in ``daily_errors``."""
+    """Keeps a model's errors per day in ``daily_errors``."""
 
     def __init__(self, output: Output, model: AdditiveModel) -> None:
         self.output = output
@@ -68,7 +68,14 @@ class DailyError:
                 f"{TARGET} - pred AS error",
                 "error * error AS squared_error",
             )
-            add_to_totals(self.days, errors, ["seen_day"], label)
+            add_to_totals(
+                self.days,
+                errors,
+                ["seen_day"],
+                label,
+                mean_error=F.try_divide("error", "n_scored"),
+                rmse_scored=F.sqrt(F.try_divide("squared_error", "n_scored")),
+            )
 
         day = utc_date(F.col("seen_at")).alias("seen_day")
         listings = with_numeric_counts(rated(updates)).select("update_id", day, TARGET, *FACTORS)
@@ -76,10 +83,4 @@ class DailyError:
 
     def read(self) -> DataFrame:
         """Per ``seen_day``: the rated updates, those that got a prediction, its bias and error."""
-        return self.days.read().selectExpr(
-            "seen_day",
-            "n",
-            "n_scored",
-            "try_divide(error, n_scored) AS mean_error",
-            "sqrt(try_divide(squared_error, n_scored)) AS rmse_scored",
-        )
+        return self.days.read().drop("error", "squared_error")

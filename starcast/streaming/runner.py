@@ -4,12 +4,13 @@ Spark may run the last batch again after a restart. Every write carries its batc
 table whose last write has that label is left alone, so each batch takes effect exactly once.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from types import MappingProxyType
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,6 +29,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 def start(
     stream: DataFrame,
@@ -39,13 +42,10 @@ def start(
     """Call ``handle(batch, label)`` for each micro-batch, going on from the last run's progress."""
 
     def run_batch(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             # Reading the batch through commits its state even if ``handle`` has nothing left to do.
             batch.write.format("noop").mode("append").save()
             handle(batch, f"batch_{number}")
-        finally:
-            batch.unpersist()
 
     writer = (
         stream.writeStream.foreachBatch(run_batch)
@@ -53,7 +53,7 @@ def start(
         .option("checkpointLocation", f"{output.path}/progress/{name}")
         .trigger(**trigger)
     )
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    with _starting, _defaults(stream.sparkSession, STATE_SETTINGS):
         return writer.start()
 
 
@@ -72,13 +72,19 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return sightings.where("first_batch = last_batch").select(*stream.columns)
 
 
-def add_to_totals(table: Table, amounts: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """Add a batch's ``amounts`` to the table's sums per key, and return the new sums."""
+def add_to_totals(
+    table: Table, amounts: DataFrame, keys: Sequence[str], label: str, **derived: Column
+) -> DataFrame:
+    """Add a batch's ``amounts`` to the table's sums per key, and return the new table.
+
+    One of the amounts must be a row count ``n``; a key leaves the table when that falls to zero.
+    The ``derived`` columns are computed afresh from the sums.
+    """
 
     def totals() -> DataFrame:
-        parts = amounts.unionByName(table.read()) if table.exists() else amounts
+        parts = amounts.unionByName(table.read().drop(*derived)) if table.exists() else amounts
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in keys]
-        return parts.groupBy(*keys).agg(*sums)
+        return parts.groupBy(*keys).agg(*sums).where("n != 0").withColumns(derived)
 
     return table.refresh(label, totals)
 
@@ -89,6 +95,16 @@ def append_once(table: Table, rows: DataFrame, label: str) -> None:
         table.append(rows, label)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep a batch's rows for the length of a block. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset session settings for the time it takes a query to copy them."""

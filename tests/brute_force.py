@@ -104,7 +104,9 @@ def fit(rows: Rows, penalties: Mapping[str, float | np.ndarray]) -> Model:
         misses = defaultdict(list)
         for row in rows:
             misses[row[factor]].append(model.miss(row))
-        model.effects[factor] = {key: sum(own) / (len(own) + penalty) for key, own in misses.items()}
+        model.effects[factor] = {
+            level: sum(own) / (len(own) + penalty) for level, own in misses.items()
+        }
     return model
 
 

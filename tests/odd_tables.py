@@ -29,14 +29,22 @@ SCHEMAS = {
 
 _CATEGORIES = {"GAME": 0.3, "game": -0.2, "TOOLS": -0.3, "～": 0.1, "\U0001f600": 0.2, None: 0}
 _TIERS = {"10+": 0.3, "500+": 0.1, "1,000+": 0, "50,000+": -0.2, "1,000,000+": 0.2, None: -0.1}
-_GENRES = {"Art & Design": 0.2, "Web 2.0;Tools": -0.2, ";Cafés;": 0.1, "": 0, "a;a": 0.3, None: -0.3}
+_GENRES = {
+    "Art & Design": 0.2,
+    "Web 2.0;Tools": -0.2,
+    ";Cafés;": 0.1,
+    "": 0,
+    "a;a": 0.3,
+    None: -0.3,
+}
+_ODD_TIERS = [",000+", "10K+", "1/000+", " 500+", "1 000+", "", "+", "-5"]
 _DIRT = {
-    "app": [None, "", " ", "42", " lead", "two  gaps", "Café", "Café", 'A "B", C\\', "\t"],
+    "app": [None, "", " ", "42", " lead", "two  gaps", "Café", "Cafe\u0301", 'A "B", C\\', "\t"],
     "category": ["", " GAME", "null", "NA"],
     "rating": [None, math.nan, math.nan, math.inf, -math.inf, 0.0, -1.0, 5.5, 7.0],
     "reviews": [None, "", "2.4M", "7d", " 17 ", "+5", "-1", "0042", "1e3", ".5", "5.", "12\n", "٣"],
     "app_size": [None, "", "_", "[none]", "~20M", "Varies", "é"],
-    "installs": ["Free", ",000+", "10K+", "1/000+", " 500+", "1 000+", "", "+", "-5", "über", "9" * 19],
+    "installs": [*_ODD_TIERS, "Free", "über", "9" * 19],
     "app_type": [None, "NaN", "nan", "xNaNx", "0"],
     "price": [None, "", "$1,000"],
     "content_rating": [None, ""],
@@ -49,7 +57,7 @@ _DIRT = {
 
 def listing(app: str | None, **values: object) -> dict:
     """An unremarkable listing, with the given values changed or added."""
-    plain = ("TOOLS", 4.0, "10", "2M", "100+", "Free", "0", "All", "Tools", "2024-01-02", "1", "5.0")
+    plain = ("TOOLS", 4.0, "10", "2M", "100+", "Free", "0", "All", "Tools", "2024-01-02", "1", "5")
     return dict(zip(LISTING_COLUMNS, (app, *plain), strict=True)) | values
 
 
@@ -130,7 +138,7 @@ def _export_lines(chance: random.Random) -> list[dict]:
         ",,,,,,,,,,,,",
         "Comma, Inc,TOOLS,4.0,7d,1M,5+,Free,0,All,Tools,2024-01-01,1,5.0",
         "Line\nbreak,TOOLS,+.45e1,NaN,1M,5+,Free,0,All,Tools,2024-01-01,1,5.0\r",
-        '﻿Marked\x00,"",4f,"1,204", NA ,"NA"," Free\t","""",#,"a\\",b',
+        '\ufeffMarked\x00,"",4f,"1,204", NA ,"NA"," Free\t","""",#,"a\\",b',
         "Huge,TOOLS,1e999",
         "Endless" + ",x" * 25_000,
     ]

@@ -41,10 +41,10 @@ def test_seed_and_share_are_parameters(spark, odd_data, clean):
 
 
 def test_cross_validation(spark, odd_data, clean, any_size):
-    folds = [
-        tuple([row for row in clean if (row["row_id"] % 5 == fold) == held] for held in (False, True))
-        for fold in range(5)
-    ]
+    def side(fold, held):
+        return [row for row in clean if (row["row_id"] % 5 == fold) == held]
+
+    folds = [(side(fold, False), side(fold, True)) for fold in range(5)]
     penalties, errors = brute_force.tune(folds)
     result = fitting.cross_validated_penalties(spark, odd_data)
     assert_same_rows(result, zip((1, 2, 3), FACTORS, penalties.values(), errors))
@@ -111,7 +111,8 @@ def test_forward_selection(spark, odd_data, clean):
     train, holdout = brute_force.split(rows)
     chosen, expected = {}, [(0, None, brute_force.fit(train, {}).rmse(holdout))]
     while unused := [name for name in (*FACTORS, *SPARE_ATTRIBUTES) if name not in chosen]:
-        errors = {name: brute_force.fit(train, chosen | {name: 10}).rmse(holdout) for name in unused}
+        models = {name: brute_force.fit(train, chosen | {name: 10}) for name in unused}
+        errors = {name: model.rmse(holdout) for name, model in models.items()}
         best = min(errors, key=errors.get)
         if expected[-1][2] - errors[best] <= 0.0001:
             break
@@ -129,7 +130,8 @@ def test_no_single_change_improves_the_refined_penalties(spark, odd_data, tables
     penalties = dict(zip(FACTORS, found))
     assert set(found) <= set(brute_force.GRID)
     assert greedy_rmse == pytest.approx(brute_force.tune([(train, holdout)])[1][-1], abs=1e-12)
-    assert greedy_rmse >= rmse == pytest.approx(brute_force.fit(train, penalties).rmse(holdout), 1e-12)
+    assert rmse <= greedy_rmse
+    assert rmse == pytest.approx(brute_force.fit(train, penalties).rmse(holdout), 1e-12)
     for factor in FACTORS:
         others = brute_force.fit(train, penalties | {factor: brute_force.GRID}).rmse(holdout)
         assert others.min() > rmse - 1e-8
@@ -141,7 +143,8 @@ def test_joint_effects_reach_the_lowest_loss_and_report_it(spark, odd_data, clea
     assert all(map(model.knows, clean))
     assert loss <= 1.0001 * brute_force.ridge_loss(clean, brute_force.ridge(clean, FACTORS, 10), 10)
     first, *_, last = output.table("fit_history").read().orderBy("iteration").collect()
-    assert first.loss == pytest.approx(brute_force.ridge_loss(clean, brute_force.fit(clean, TENS), 10))
+    one_pass = brute_force.fit(clean, TENS)
+    assert first.loss == pytest.approx(brute_force.ridge_loss(clean, one_pass, 10))
     assert last.settled and not first.settled
     assert first.loss > last.loss == pytest.approx(loss, rel=1e-9)
 

@@ -33,12 +33,13 @@ def test_decimals_are_stricter_than_a_cast(check):
     spelled = {"4.5": 4.5, " 17 ": 17.0, "-.5e1": -5.0, "5.": 5.0, "1e999": math.inf}
     refused = ["7d", "4f", "2.4M", "1,204", "", ".", "1\n", "\t1", "٣", "Infinity", "0x1", None]
     check(numbers.to_decimal, spelled | dict.fromkeys(refused) | {"NaN": math.nan, "nan": None})
-    check(numbers.is_decimal, dict.fromkeys(spelled, True) | dict.fromkeys([*refused, "NaN"], False))
+    check(numbers.is_decimal, {text: text in spelled for text in [*spelled, *refused, "NaN"]})
 
 
 def test_whole_numbers_have_at_most_18_digits(check):
     spelled = {"0042": 42, " +5 ": 5, "-1": -1, "9" * 18: 10**18 - 1}
-    check(numbers.to_whole_number, spelled | dict.fromkeys(["1" * 19, "4.0", "1e3", "1\n", "", None]))
+    refused = ["1" * 19, "4.0", "1e3", "1\n", "", None]
+    check(numbers.to_whole_number, spelled | dict.fromkeys(refused))
 
 
 def test_install_counts_lose_their_punctuation(check):
@@ -84,11 +85,12 @@ def test_labels_follow_the_given_order(check):
     check(lambda value: all_labels(conditions(value)), {8: ["even", "large"], None: []}, "int")
 
 
-_FIELDS = st.lists(st.text('ab ,"\\\t#\x00﻿é', max_size=5), min_size=3, max_size=5)
+_FIELDS = st.lists(st.text('ab ,"\\\t#\x00\ufeffé', max_size=5), min_size=3, max_size=5)
+_QUOTING = st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 
 
 @settings(max_examples=25, deadline=None, derandomize=True, database=None)
-@given(st.lists(_FIELDS, min_size=10, max_size=30), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+@given(st.lists(_FIELDS, min_size=10, max_size=30), _QUOTING)
 def test_csv_fields_survive_a_write_and_a_read(frame, records, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting, lineterminator="\n").writerows(records)

@@ -5,7 +5,13 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, attach, restrict, without_match
+from starcast.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    Lookup,
+    attach,
+    restrict,
+    without_match,
+)
 from tests.support import assert_same_rows, physical_plan, session_settings
 
 

@@ -6,7 +6,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators.ordering import keep_first, number_rows, running_total, top_per_group, top_rows
+from starcast.operators.ordering import (
+    keep_first,
+    number_rows,
+    running_total,
+    top_per_group,
+    top_rows,
+)
 from tests.support import assert_same_rows, physical_plan
 
 SCHEMA = "id int, value int"

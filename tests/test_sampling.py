@@ -44,7 +44,8 @@ def test_draw_takes_the_lowest_tickets_of_each_stratum(frame, values):
         members[stratum].append(id_)
     expected = []
     for stratum, own in members.items():
-        first, second = (brute_force.lowest_tickets(own, seed, -(-len(own) // 10)) for seed in (1, 9))
+        quota = -(-len(own) // 10)
+        first, second = (brute_force.lowest_tickets(own, seed, quota) for seed in (1, 9))
         expected += [(id_, stratum, len(own), id_ in first, id_ in second) for id_ in own]
 
     rows = frame(zip(ids, values), SCHEMA)
@@ -66,7 +67,8 @@ def test_draw_is_exact_even_if_tickets_are_far_from_uniform(frame, low_tickets):
     ids = sorted(low if low_tickets else set(range(40_000)) - low)
     rows = frame([(id_, 1.0) for id_ in ids], SCHEMA)
     (drawn,) = draw(rows, quartile_strata(rows, "value"), "id", 0.1, [1])
-    assert {row.id for row in rows.where(drawn).collect()} == brute_force.lowest_tickets(ids, 1, 100)
+    expected = brute_force.lowest_tickets(ids, 1, 100)
+    assert {row.id for row in rows.where(drawn).collect()} == expected
 
 
 def test_draw_refuses_repeated_ids_and_impossible_shares(frame):
@@ -81,7 +83,8 @@ def test_draw_refuses_repeated_ids_and_impossible_shares(frame):
 def test_drawn_rows_do_not_cover_each_other_but_new_combinations_stay(frame):
     twin, other_twin, mixed, nameless = brute_force.lowest_tickets(range(40), 1, 4)
     levels = {id_: [("a", "x"), ("b", "y"), (None, "y")][id_ % 3] for id_ in range(40)}
-    levels |= {twin: ("new", "x"), other_twin: ("new", "y"), mixed: ("a", "y"), nameless: (None, "x")}
+    levels |= {twin: ("new", "x"), other_twin: ("new", "y")}
+    levels |= {mixed: ("a", "y"), nameless: (None, "x")}
     schema = "row_id bigint, score double, shelf string, kind string"
     rows = frame([(id_, 4.0, *pair) for id_, pair in levels.items()], schema)
     split = Split(rows, "score", ["shelf", "kind"])

@@ -45,7 +45,8 @@ def noisy_sine(size, noise=0.3):
 def test_local_regression_is_exact(frame, name):
     noise = np.random.default_rng(4).uniform(1, 3, len(AWKWARD_X[name]))
     points = [(x, float(np.sqrt(x) * factor)) for x, factor in zip(AWKWARD_X[name], noise)]
-    curve = local_regression(frame([*points, (None, 1.0), (1.0, None)], SCHEMA), "x", "y", points=17)
+    rows = frame([*points, (None, 1.0), (1.0, None)], SCHEMA)
+    curve = local_regression(rows, "x", "y", points=17)
     assert curve.count() == 17
     assert_exact_curve(curve.collect(), points)
 
@@ -70,7 +71,8 @@ def test_local_band_matches_weighted_least_squares(frame):
 
 
 def test_t_quantiles_match_the_tables():
-    assert t_quantile([1, 2, 3, 10, 1e9]) == pytest.approx([12.706, 4.303, 3.182, 2.228, 1.96], 2e-3)
+    tabled = [12.706, 4.303, 3.182, 2.228, 1.96]
+    assert t_quantile([1, 2, 3, 10, 1e9]) == pytest.approx(tabled, 2e-3)
     assert np.isnan(t_quantile(0))
 
 
@@ -121,7 +123,8 @@ def test_too_little_data_gives_no_curve(frame, smoother):
 
 
 def test_spline_of_the_catalog_predicts_better_than_a_constant(spark):
-    pairs = [(app["reviews"], app["installs"]) for app in sql_records("catalog_clean", sample_data())]
+    clean = sql_records("catalog_clean", sample_data())
+    pairs = [(app["reviews"], app["installs"]) for app in clean]
     x, y = np.array([pair for pair in pairs if None not in pair], float).T
     curve = reporting.reviews_installs_spline(spark, sample_data()).toPandas()
     assert np.mean((y - np.interp(x, curve.reviews, curve.fit)) ** 2) < 0.6 * y.var()

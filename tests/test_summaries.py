@@ -39,7 +39,8 @@ def test_quartile_estimates_are_values_of_nearly_the_right_rank(spark, data):
         for share, estimate in zip((0.25, 0.5, 0.75), quartiles):
             if n:
                 assert estimate in values
-                assert np.mean(values < estimate) - 0.01 <= share <= np.mean(values <= estimate) + 0.01
+                assert np.mean(values < estimate) <= share + 0.01
+                assert np.mean(values <= estimate) >= share - 0.01
             else:
                 assert estimate is None
 
