@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.models.levels import LevelTable, level_text
 from starcast.operators.cells import mean_target
 from starcast.operators.joins import Lookup, attach, size_in_bytes
 from starcast.session import small_table
@@ -41,6 +42,11 @@ class Term:
         """The name of this term's effect in scored rows."""
         return f"b_{self.factor}"
 
+    def effects(self) -> Lookup:
+        """The effects alone, under that name."""
+        named = self.levels.table.select(*self.levels.keys, F.col("effect").alias(self.column))
+        return self.levels.narrowed(named)
+
 
 @dataclass(frozen=True)
 class AdditiveModel:
@@ -61,14 +67,7 @@ class AdditiveModel:
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add ``mu`` and an effect ``b_<factor>`` per term, which is null for an unknown level."""
-        groups = {name: F.col(name) for name in self.by}
-        effects = [
-            term.levels.narrowed(
-                term.levels.table.select(*groups, "level_text", F.col("effect").alias(term.column)),
-                {**groups, "level_text": level_text(term.factor)},
-            )
-            for term in self.terms
-        ]
+        effects = [term.effects() for term in self.terms]
         if self.by:
             return attach(rows, self.mu, *effects)
         return attach(rows, *effects).withColumn("mu", F.lit(self.mu).cast("double"))
@@ -97,11 +96,13 @@ class AdditiveModel:
         scored = self.explain(rows).withColumn(name, self.predictions(unknown)[-1])
         return scored.drop("mu", *(term.column for term in self.terms))
 
-    def with_term(self, factor: str, totals: Lookup, penalty: float | Column) -> "AdditiveModel":
+    def with_term(
+        self, factor: str, totals: LevelTable, penalty: float | Column
+    ) -> "AdditiveModel":
         """Extend the model, given each level's row count ``n`` and summed ``residual`` so far."""
         effect = (F.col("residual") / (F.col("n") + penalty)).alias("effect")
-        levels = totals.table.where("n > 0").select(*self.by, "level_text", "n", effect)
-        term = Term(factor, penalty, totals.narrowed(levels, [*self.by, "level_text"]))
+        known = replace(totals, rows=totals.rows.where("n > 0"))
+        term = Term(factor, penalty, known.lookup(factor, "n", effect))
         return replace(self, terms=(*self.terms, term))
 
     def effects(self) -> DataFrame:
@@ -136,19 +137,15 @@ class AdditiveModel:
     def load(cls, table: Table) -> "AdditiveModel":
         """Read a saved model. Its effects are measured but stay where they are."""
         saved = table.read()
-        settings = (F.max("stage"), F.max("mu"), F.max("lam"), size_in_bytes(saved))
-        outline = sorted(saved.groupBy("factor").agg(*settings).collect(), key=lambda row: row[1])
-        levels = saved.where("stage IS NULL")
-        terms = []
-        for factor, _, _, penalty, size in outline:
-            own = levels.where(F.col("factor") == factor).select("level_text", "n", "effect")
-            terms.append(Term(factor, penalty, Lookup(own, ["level_text"], size)))
-        return cls(outline[0][2], tuple(terms))
-
-
-def level_text(factor: str) -> Column:
-    """A row's level of a factor, as the model stores it."""
-    return F.col(factor).cast("string")
+        settings = [F.max(name).alias(name) for name in ("stage", "mu", "lam")]
+        size = F.sum(size_in_bytes(saved)).alias("size")
+        outline = saved.groupBy("factor").agg(*settings, size).collect()
+        levels = LevelTable(saved.where("stage IS NULL"), {row.factor: row.size for row in outline})
+        terms = [
+            Term(row.factor, row.lam, levels.lookup(row.factor, "n", "effect"))
+            for row in sorted(outline, key=lambda row: row.stage)
+        ]
+        return cls(outline[0].mu, tuple(terms))
 
 
 def fit_mean(cells: DataFrame, by: Sequence[str] = ()) -> AdditiveModel:
@@ -174,6 +171,7 @@ def extend(model: AdditiveModel, cells: DataFrame, penalties: Mapping[str, float
             model.predict(cells, unknown=0.0)
             .groupBy(*model.by, level_text(factor).alias("level_text"))
             .agg(F.expr("sum(n) AS n"), F.expr("sum(n * (mean - pred)) AS residual"))
+            .withColumn("factor", F.lit(factor))
         )
-        model = model.with_term(factor, Lookup.of(totals, [*model.by, "level_text"]), penalty)
+        model = model.with_term(factor, LevelTable.of(totals, [factor], model.by), penalty)
     return model

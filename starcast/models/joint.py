@@ -8,7 +8,7 @@ to a crawl; so a fixed number of them is solved exactly in every iteration, as a
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -16,8 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.labels import as_text, stacked
-from starcast.models.additive import AdditiveModel, Term, fit_mean, level_text
+from starcast.models.additive import AdditiveModel, Term, fit_mean
+from starcast.models.levels import LEVEL, LevelTable, each_level
 from starcast.operators.cells import squared_error
 from starcast.operators.joins import Lookup, attach
 from starcast.session import small_table
@@ -28,7 +28,6 @@ TOLERANCE = 1e-4
 MAX_ITERATIONS = 100
 COMMON_LEVELS = 512
 
-_LEVEL = ("factor", "level_text")
 _NO_LOSS = 1e-18
 
 log = logging.getLogger(__name__)
@@ -69,8 +68,8 @@ def fit_jointly(
     factors, start = list(penalties), start or fit_mean(cells)
     levels = _starting_levels(cells, penalties, start)
     loss = levels.totals["loss"] or 0.0
-    common = _CommonLevels.of(levels.table, cells, factors, common_levels)
-    state = attach(levels.table.drop("loss"), common.slots).withColumn("direction", F.lit(0.0))
+    common = _CommonLevels.of(levels.rows, cells, factors, common_levels)
+    state = common.mark(levels.rows.drop("loss")).withColumn("direction", F.lit(0.0))
 
     history, last_promise = [], np.inf
     for iteration in range(max_iterations + 1):
@@ -82,19 +81,20 @@ def fit_jointly(
             break
         step = F.coalesce(F.lit(common_step)[F.col("slot")], F.expr("pull / (n + lam)"))
         state = state.withColumn("direction", step + promise / last_promise * F.col("direction"))
-        levels = _with_response(levels.narrowed(state), cells, factors)
+        levels = _with_response(replace(levels, rows=state), cells, factors)
         length = promise / levels.totals["curvature"]
         moved = {
             "effect": F.col("effect") + length * F.col("direction"),
             "pull": F.col("pull") - length * F.col("response"),
         }
-        state = levels.table.withColumns(moved).drop("response")
+        state = levels.rows.withColumns(moved).drop("response")
         loss, last_promise = loss - length * promise, promise
     if not history[-1].settled:
         log.warning("the joint fit has not settled after %d iterations", max_iterations)
 
+    fitted = replace(levels, rows=state)
     terms = [
-        Term(factor, penalty, _of_factor(levels.narrowed(state), factor, "n", "effect"))
+        Term(factor, penalty, fitted.lookup(factor, "n", "effect"))
         for factor, penalty in penalties.items()
     ]
     return JointFit(AdditiveModel(start.mu, tuple(terms)), history)
@@ -102,7 +102,7 @@ def fit_jointly(
 
 def _starting_levels(
     cells: DataFrame, penalties: Mapping[str, float], start: AdditiveModel
-) -> Lookup:
+) -> LevelTable:
     """Per level: ``n``, ``lam``, its ``effect``, its share of the ``loss``, and its ``pull``.
 
     The pull on an effect is half the negative gradient of the loss.
@@ -112,42 +112,42 @@ def _starting_levels(
         F.lit(0.0).alias("effect"),
         F.expr("n * (mean - pred) AS residual"),
         (squared_error(F.col("pred")) / len(penalties)).alias("error"),
-        stacked(as_text(penalties), *_LEVEL),
+        each_level(penalties),
     )
     if start.terms:
-        effects = start.effects().select(*_LEVEL, "effect")
+        effects = start.effects().select(*LEVEL, "effect")
         parts = parts.unionByName(effects, allowMissingColumns=True)
     sums = [F.sum(name).alias(name) for name in ("n", "effect", "residual", "error")]
     penalty = F.coalesce(
         *(F.when(F.col("factor") == factor, float(lam)) for factor, lam in penalties.items())
     )
-    levels = parts.groupBy(*_LEVEL).agg(*sums).where("n > 0").withColumn("lam", penalty)
+    levels = parts.groupBy(*LEVEL).agg(*sums).where("n > 0").withColumn("lam", penalty)
     charged = levels.selectExpr(
-        *_LEVEL,
+        *LEVEL,
         "n",
         "lam",
         "effect",
         "residual - lam * effect AS pull",
         "error + lam * effect * effect AS loss",
     )
-    return Lookup.of(charged, _LEVEL, loss=F.sum("loss"))
+    return LevelTable.of(charged, list(penalties), loss=F.sum("loss"))
 
 
 @dataclass(frozen=True)
 class _CommonLevels:
     """The most frequent levels, each with a ``slot``, and their penalised co-occurrence counts."""
 
-    slots: Lookup
+    slots: LevelTable
     gram: np.ndarray
 
     @classmethod
     def of(
         cls, levels: DataFrame, cells: DataFrame, factors: Sequence[str], count: int
     ) -> "_CommonLevels":
-        top = levels.orderBy(F.desc("n"), *_LEVEL).select(*_LEVEL, "lam").take(count)
+        top = levels.orderBy(F.desc("n"), *LEVEL).select(*LEVEL, "lam").take(count)
         numbered = [(row.factor, row.level_text, slot) for slot, row in enumerate(top)]
         schema = "factor string, level_text string, slot int"
-        slots = Lookup.of(small_table(cells.sparkSession, numbered, schema), _LEVEL)
+        slots = LevelTable.of(small_table(cells.sparkSession, numbered, schema), factors)
 
         places = combinations_with_replacement(range(len(factors)), 2)
         pairs = ", ".join(f"struct(slot_{j} AS a, slot_{k} AS b)" for j, k in places)
@@ -158,6 +158,10 @@ class _CommonLevels:
         gram[a, b] = gram[b, a] = rows
         return cls(slots, gram + np.diag([row.lam for row in top]))
 
+    def mark(self, levels: DataFrame) -> DataFrame:
+        """Add each level's ``slot``, which is null for the rare ones."""
+        return attach(levels, Lookup(self.slots.rows, LEVEL, sum(self.slots.sizes.values())))
+
     def precondition(self, state: DataFrame) -> tuple[np.ndarray, float, float]:
         """The common levels' step, what the whole step promises, and the most there is to gain.
 
@@ -177,30 +181,26 @@ class _CommonLevels:
         return step, float(pull @ step) + rare_promise, gap
 
 
-def _with_response(state: Lookup, cells: DataFrame, factors: Sequence[str]) -> Lookup:
+def _with_response(state: LevelTable, cells: DataFrame, factors: Sequence[str]) -> LevelTable:
     """Add by how much each level's pull falls when all effects move by their ``direction``."""
     shift = " + ".join(f"direction_{place}" for place in range(len(factors)))
     from_cells = _spread(state, "direction", cells, factors).select(
-        F.expr(f"n * ({shift}) AS response"), stacked(as_text(factors), *_LEVEL)
+        F.expr(f"n * ({shift}) AS response"), each_level(factors)
     )
-    from_penalty = state.table.selectExpr("*", "lam * direction AS response")
+    from_penalty = state.rows.selectExpr("*", "lam * direction AS response")
     parts = from_penalty.unionByName(from_cells, allowMissingColumns=True)
-    carried = [F.max(name).alias(name) for name in state.table.columns if name not in _LEVEL]
-    levels = parts.groupBy(*_LEVEL).agg(*carried, F.sum("response").alias("response"))
+    carried = [F.max(name).alias(name) for name in state.rows.columns if name not in LEVEL]
+    levels = parts.groupBy(*LEVEL).agg(*carried, F.sum("response").alias("response"))
+    curvature = F.expr("sum(direction * response)")
     # A checkpoint would hand on Spark's size estimate, which every join multiplies: after a few
     # iterations it has millions of digits and planning stalls. A written table starts afresh.
-    return Lookup.of(levels, _LEVEL, spool, curvature=F.expr("sum(direction * response)"))
+    return LevelTable.of(levels, factors, store=spool, curvature=curvature)
 
 
-def _spread(levels: Lookup, column: str, cells: DataFrame, factors: Sequence[str]) -> DataFrame:
+def _spread(levels: LevelTable, column: str, cells: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Give each cell a column of its levels, once per factor: ``<column>_0``, ``<column>_1``..."""
     lookups = [
-        _of_factor(levels, factor, f"{column} AS {column}_{place}")
+        levels.lookup(factor, F.col(column).alias(f"{column}_{place}"))
         for place, factor in enumerate(factors)
     ]
     return attach(cells, *lookups)
-
-
-def _of_factor(levels: Lookup, factor: str, *columns: str) -> Lookup:
-    own = levels.table.where(F.col("factor") == factor).selectExpr("level_text", *columns)
-    return levels.narrowed(own, {"level_text": level_text(factor)})

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.labels import stacked
-from starcast.models.additive import DEFAULT_PENALTY, AdditiveModel, level_text
+from starcast.models.additive import DEFAULT_PENALTY, AdditiveModel
 from starcast.models.joint import fit_jointly
+from starcast.models.levels import level_text
 from starcast.operators.cells import summarise
 from starcast.sources.scratch import spool
 

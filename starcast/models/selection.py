@@ -31,7 +31,7 @@ def screen(
     penalty: float = DEFAULT_PENALTY,
 ) -> list[Trial]:
     """Try each candidate alone on top of ``model``, all in one pass over the split's cells."""
-    return _judge(level_totals(model, cells, candidates).table, candidates, penalty)
+    return _judge(level_totals(model, cells, candidates).rows, candidates, penalty)
 
 
 def select_forward(
@@ -49,13 +49,12 @@ def select_forward(
     path, unused = [(None, error)], list(candidates)
     while unused and error is not None:
         totals = level_totals(model, cells, unused)
-        trials = _judge(totals.table, unused, penalty)
+        trials = _judge(totals.rows, unused, penalty)
         lowest = min(trial.rmse for trial in trials)
         if not error - lowest > min_gain:
             break
         factor, _, error = next(trial for trial in trials if trial.rmse <= lowest + _EQUAL_ERRORS)
-        own_levels = totals.narrowed(totals.table.where(F.col("factor") == factor))
-        model = model.with_term(factor, own_levels, penalty)
+        model = model.with_term(factor, totals, penalty)
         path.append((factor, error))
         unused.remove(factor)
     return path

@@ -6,9 +6,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.labels import as_text, stacked
+from starcast.functions.labels import stacked
+from starcast.models.levels import LEVEL, LevelTable, each_level, level_text
 from starcast.operators.cells import mean_target, row_count, summarise
-from starcast.operators.joins import Lookup, attach
+from starcast.operators.joins import attach
 from starcast.operators.sampling import Strata, draw, quartile_strata
 from starcast.sources.scratch import checkpoint
 
@@ -22,22 +23,19 @@ class NewLevels:
     def __init__(
         self, cells: DataFrame, factors: Sequence[str], only_in: Column, by: Sequence[str] = ()
     ) -> None:
-        texts = as_text(factors)
-        keys = [*by, "factor", "level_text"]
-        levels = cells.select(*by, only_in.alias("inside"), stacked(texts, "factor", "level_text"))
-        judged = levels.groupBy(*keys).agg(F.every("inside").alias("new"))
-        new = Lookup.of(judged.where("new"), keys)
+        levels = cells.select(*by, only_in.alias("inside"), each_level(factors))
+        judged = levels.groupBy(*by, *LEVEL).agg(F.every("inside").alias("new"))
+        new = LevelTable.of(judged.where("new"), factors, by)
         self.flags = [f"new_{factor}" for factor in factors]
         self._lookups = [
-            new.narrowed(
-                new.table.where(F.col("factor") == factor).select(
-                    *by, "level_text", F.col("new").alias(flag)
-                ),
-                {**{name: F.col(name) for name in by}, "level_text": texts[factor]},
-            )
+            new.lookup(factor, F.col("new").alias(flag))
             for factor, flag in zip(factors, self.flags)
         ]
 
+    def needs_shuffle(self) -> bool:
+        """Whether a factor has too many new levels to broadcast."""
+        return not all(lookup.fits_broadcast() for lookup in self._lookups)
+
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add a flag ``new_<factor>`` for each factor, and their number as ``new_levels``."""
         flagged = attach(rows, *self._lookups).fillna(False, self.flags)
@@ -71,7 +69,11 @@ class Split:
     @cached_property
     def rows(self) -> DataFrame:
         """Every row, with a flag ``held`` for those in the holdout."""
-        return self._marked.select(*self._rows.columns, _is_held().alias("held"))
+        if not self._new_levels.needs_shuffle():
+            return self._with_held(self._rows)
+        # Only drawn rows can be held, so a second scan spares all others the shuffle.
+        undrawn = self._rows.where(~self._drawn).withColumn("held", F.lit(False))
+        return undrawn.unionByName(self._with_held(self._rows.where(self._drawn)))
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -85,7 +87,7 @@ class Split:
 
     def uncovered(self) -> DataFrame:
         """The drawn rows that go back to train, with a flag for each level that was new."""
-        returned = self._marked.where("new_levels > 0")
+        returned = self._new_levels.mark(self._rows.where(self._drawn)).where("new_levels > 0")
         return returned.select(*self._rows.columns, *self._new_levels.flags)
 
     @cached_property
@@ -105,9 +107,9 @@ class Split:
     def _new_levels(self) -> NewLevels:
         return NewLevels(self._drawn_cells, self._factors, F.col("drawn"))
 
-    @cached_property
-    def _marked(self) -> DataFrame:
-        return self._new_levels.mark(self._rows).withColumn("drawn", self._drawn)
+    def _with_held(self, rows: DataFrame) -> DataFrame:
+        marked = self._new_levels.mark(rows).withColumn("drawn", self._drawn)
+        return marked.select(*rows.columns, _is_held().alias("held"))
 
 
 def repeated_split_cells(
@@ -132,8 +134,8 @@ def repeated_split_cells(
 
 def balance(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
     """For every level, its rows and mean target on each side of a split."""
-    levels = cells.select("held", "n", "mean", stacked(as_text(factors), "factor", "level_text"))
-    return levels.groupBy("factor", "level_text").agg(
+    levels = cells.select("held", "n", "mean", each_level(factors))
+    return levels.groupBy(*LEVEL).agg(
         row_count("NOT held").alias("n_train"),
         row_count("held").alias("n_holdout"),
         (row_count("held") / row_count()).alias("holdout_share"),
@@ -146,8 +148,8 @@ def levels_only_in_train(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
     """The levels that the holdout lacks, their rows, and those that lack no other level."""
     unknown = NewLevels(cells, factors, ~F.col("held"))
     levels = {
-        factor: F.struct(text.alias("level_text"), F.col(flag).alias("new"))
-        for (factor, text), flag in zip(as_text(factors).items(), unknown.flags)
+        factor: F.struct(level_text(factor).alias("level_text"), F.col(flag).alias("new"))
+        for factor, flag in zip(factors, unknown.flags)
     }
     marked = unknown.mark(cells).select("n", "new_levels", stacked(levels, "factor", "level"))
     return (

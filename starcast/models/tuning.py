@@ -17,10 +17,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.labels import as_text, stacked
 from starcast.models.additive import AdditiveModel, fit_mean
+from starcast.models.levels import LEVEL, LevelTable, each_level
 from starcast.operators.cells import row_count
-from starcast.operators.joins import Lookup
 from starcast.session import small_table
 
 FOLDS = 5
@@ -129,7 +128,7 @@ def tune(
     sweeps = []
     for factor in factors:
         totals = level_totals(model, cells, [factor])
-        curves = _error_curves(totals.table, grid, choosers)
+        curves = _error_curves(totals.rows, grid, choosers)
         sweeps.append(Sweep(factor, grid, _errors_by_group(curves, choosers)))
         model = model.with_term(factor, totals, _chosen_penalty(sweeps[-1], choosers))
     return Tuning(model, sweeps)
@@ -144,23 +143,22 @@ def tune_across_folds(
     return tune(judged, factors, grid, by=["fold"], pooled=True)
 
 
-def level_totals(model: AdditiveModel, cells: DataFrame, factors: Sequence[str]) -> Lookup:
+def level_totals(model: AdditiveModel, cells: DataFrame, factors: Sequence[str]) -> LevelTable:
     """What ``model`` leaves unexplained in each level of the factors, on both sides of a split.
 
     For train: the row count ``n`` and the summed ``residual``. For the holdout: ``held_n``,
     ``held_residual`` and the summed squared residual ``held_error``.
     """
     misses = model.predict(cells, unknown=0.0).withColumn("miss", F.expr("mean - pred"))
-    levels = misses.select("*", stacked(as_text(factors), "factor", "level_text"))
-    keys = [*model.by, "factor", "level_text"]
-    totals = levels.groupBy(*keys).agg(
+    levels = misses.select("*", each_level(factors))
+    totals = levels.groupBy(*model.by, *LEVEL).agg(
         row_count("NOT held").alias("n"),
         F.expr("sum(n * miss) FILTER (WHERE NOT held) AS residual"),
         row_count("held").alias("held_n"),
         F.expr("sum(n * miss) FILTER (WHERE held) AS held_residual"),
         F.expr("sum(spread + n * miss * miss) FILTER (WHERE held) AS held_error"),
     )
-    return Lookup.of(totals, keys)
+    return LevelTable.of(totals, factors, model.by)
 
 
 def _error_curves(totals: DataFrame, grid: PenaltyGrid, by: Sequence[str]) -> DataFrame:

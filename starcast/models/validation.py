@@ -10,8 +10,9 @@ from itertools import permutations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.models.additive import AdditiveModel, fit, level_text
+from starcast.models.additive import AdditiveModel, fit
 from starcast.models.evaluation import error_summary, leaderboard_steps, stage_errors
+from starcast.models.levels import level_text
 from starcast.models.tuning import FOLDS, PenaltyGrid, tune, tune_across_folds
 from starcast.operators.cells import mean_target, rmse, row_count, summarise
 from starcast.operators.joins import Lookup, attach

@@ -10,6 +10,7 @@ from starcast.functions.labels import as_text, stacked
 # A HyperLogLog sketch of 2**15 registers takes 32 KiB and has a standard error of 0.6%.
 SKETCH_PRECISION = 15
 
+_SKETCH_MERGERS = 1000
 _BUCKETS_PER_FREQUENT_VALUE = 16
 
 
@@ -45,14 +46,21 @@ def count_distinct_values(rows: DataFrame, labels: Mapping[str, str], key: str)
 def estimate_distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, n_rows, n_distinct)`` from fixed-size sketches; no value is shuffled."""
     sketches = [F.hll_sketch_agg(F.xxhash64(name), SKETCH_PRECISION) for name in columns]
-    totals = rows.agg(F.count("*").alias("n_rows"), F.array(*sketches).alias("sketches"))
-    estimates = {
-        name: F.hll_sketch_estimate(F.col("sketches")[position])
-        for position, name in enumerate(columns)
-    }
-    return totals.select("n_rows", stacked(estimates, "column_name", "n_distinct")).select(
-        "column_name", "n_rows", "n_distinct"
+    # Merging in two steps keeps the sketches of very many input tasks from meeting in one.
+    merged = (
+        rows.withColumn("_merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("_merger")
+        .agg(F.count("*").alias("n"), F.array(*sketches).alias("sketches"))
     )
+    estimates = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.expr("coalesce(sum(n), 0) AS n_rows"),
+            F.expr(f"hll_sketch_estimate(hll_union_agg(sketches[{place}])) AS n_distinct"),
+        )
+        for place, name in enumerate(columns)
+    ]
+    return merged.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
 
 
 def frequent_values(rows: DataFrame, column: str, one_in: int) -> DataFrame:

@@ -5,19 +5,19 @@ sides are shuffled, and crowded keys are spread over as many tasks as their rows
 Throughout, null matches null: a missing category is a category like any other.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
-from typing import Any, Literal
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from starcast.operators.counting import crowded_buckets, hash_bucket
 from starcast.session import small_table
-from starcast.sources.scratch import checkpoint
+from starcast.sources.scratch import measured
 
 BROADCAST_LIMIT_SETTING = "spark.starcast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -39,27 +39,16 @@ class Lookup:
     table: DataFrame
     keys: Keys
     size: int
-    totals: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def of(
-        cls,
-        table: DataFrame,
-        keys: Keys,
-        store: Callable[[DataFrame], DataFrame] = checkpoint,
-        **totals: Column,
-    ) -> "Lookup":
-        """Compute and ``store`` a table, taking its size and any further ``totals`` on the way."""
-        observation = Observation()
-        measures = {"size": size_in_bytes(table), **totals}
-        named = [measure.alias(name) for name, measure in measures.items()]
-        kept = store(table.observe(observation, *named))
-        measured = observation.get
-        return cls(kept, keys, measured.pop("size"), measured)
-
-    def narrowed(self, table: DataFrame, keys: Keys | None = None) -> "Lookup":
+    def of(cls, table: DataFrame, keys: Keys) -> "Lookup":
+        """Compute ``table`` once, measuring it on the way."""
+        kept, measures = measured(table, size=F.zeroifnull(F.sum(size_in_bytes(table))))
+        return cls(kept, keys, measures["size"])
+
+    def narrowed(self, table: DataFrame) -> "Lookup":
         """A lookup on a filter or projection of this one's table, for which the bound holds too."""
-        return Lookup(table, self.keys if keys is None else keys, self.size)
+        return Lookup(table, self.keys, self.size)
 
     def fits_broadcast(self) -> bool:
         """Whether the measured size is within the session's limit."""
@@ -74,17 +63,17 @@ class Lookup:
 
 
 def size_in_bytes(table: DataFrame) -> Column:
-    """An aggregate that gives the memory that the rows of ``table`` take in a hash table."""
-    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)).cast("bigint")
+    """The memory that a row of ``table`` takes in a join's hash table."""
+    parts = [f"{_ROW_OVERHEAD_BYTES + 8 * len(table.columns)}L"]
     for column in table.schema:
         kind = column.dataType
         if isinstance(kind, (StringType, BinaryType)):
-            size += F.zeroifnull(F.octet_length(column.name))
+            parts.append(f"coalesce(octet_length(`{column.name}`), 0)")
         elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-            size += 8 * F.zeroifnull(F.array_size(column.name))
+            parts.append(f"8 * coalesce(array_size(`{column.name}`), 0)")
         elif not isinstance(kind, AtomicType):
             raise TypeError(f"cannot measure column {column.name} of type {kind.simpleString()}")
-    return F.coalesce(F.sum(size), F.lit(0))
+    return F.expr(" + ".join(parts))
 
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:

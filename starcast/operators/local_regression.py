@@ -20,6 +20,7 @@ from starcast.operators.ordering import running_total
 SPAN = 0.75
 
 _TERMS = 3
+_NEGLIGIBLE_WEIGHT = 1e-12
 _RANKS_PER_WINDOW = 2**20
 
 
@@ -146,6 +147,9 @@ def _fit_quadratics(weighted: DataFrame, grid: np.ndarray) -> tuple[np.ndarray,
         overlap[j, k] = overlap[k, j] = total
     free_weight = norm0 - np.einsum("jjp,jp->p", overlap, 1 / norms)
     noise = np.maximum(squares_left - bend * along_quadratic, 0) / free_weight
+    # Where three points carry nearly all the weight nothing is left to measure, so be cautious.
+    measurable = free_weight > _NEGLIGIBLE_WEIGHT * norm0
+    noise = np.where(measurable, noise, np.fmax.reduce(noise[measurable], initial=np.nan))
     sensitivity = np.einsum("jp,jkp,kp->p", at_grid / norms, overlap, at_grid / norms)
     return fit, t_quantile(rows - _TERMS) * np.sqrt(noise * sensitivity)
 

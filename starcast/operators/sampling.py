@@ -74,9 +74,9 @@ def approximate_quartile_strata(rows: DataFrame, column: str) -> Strata:
 
     The stratum sizes are exact, and rows without a finite value form stratum 0.
     """
-    sketched = F.percentile_approx(column, [float(share) for share in QUARTILES], QUANTILE_ACCURACY)
-    lowest, quartiles = rows.where(is_finite(F.col(column))).agg(F.min(column), sketched).first()
-    bounds = sorted({cut for cut in quartiles or [] if cut > lowest})
+    finite = rows.where(is_finite(F.col(column)))
+    sketched = finite.approxQuantile(column, [0.0, *map(float, QUARTILES)], 1 / QUANTILE_ACCURACY)
+    bounds = sorted(set(sketched))[1:]
     sizes = rows.groupBy(Strata(column, bounds, {}).number()).count().collect()
     return Strata(column, bounds, dict(sizes))
 

@@ -1,5 +1,6 @@
 """Building a Spark session, and two small helpers for working with one."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -32,6 +33,11 @@ def build_session(
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session is in local mode."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType
 ) -> DataFrame:

@@ -1,12 +1,14 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from starcast.session import runs_on_one_machine
 from starcast.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -24,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _choosing_folder:
         if context.getCheckpointDir() is None:
-            if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not configured and not runs_on_one_machine(spark):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starcast-"))
     return configured or context.getCheckpointDir()
@@ -51,3 +53,12 @@ def spool(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """The stored rows and the values of some aggregates, which take no pass of their own."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return store(rows.observe(observation, *named)), observation.get

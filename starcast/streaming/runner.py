@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starcast.session import runs_on_one_machine
 from starcast.sources.table import Output, Table
 
 Trigger = Mapping[str, Any]
@@ -53,7 +54,11 @@ def start(
         .option("checkpointLocation", f"{output.path}/progress/{name}")
         .trigger(**trigger)
     )
-    with _starting, _defaults(stream.sparkSession, STATE_SETTINGS):
+    spark, settings = stream.sparkSession, dict(STATE_SETTINGS)
+    if runs_on_one_machine(spark):
+        # Spark's default would open 200 state stores, which are never coalesced.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting, _defaults(spark, settings):
         return writer.start()
 
 

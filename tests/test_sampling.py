@@ -80,7 +80,7 @@ def test_draw_refuses_repeated_ids_and_impossible_shares(frame):
         draw(rows, strata, "id", 10, [1])
 
 
-def test_drawn_rows_do_not_cover_each_other_but_new_combinations_stay(frame):
+def test_drawn_rows_do_not_cover_each_other_but_new_combinations_stay(frame, any_size):
     twin, other_twin, mixed, nameless = brute_force.lowest_tickets(range(40), 1, 4)
     levels = {id_: [("a", "x"), ("b", "y"), (None, "y")][id_ % 3] for id_ in range(40)}
     levels |= {twin: ("new", "x"), other_twin: ("new", "y")}

@@ -49,6 +49,7 @@ def test_local_regression_is_exact(frame, name):
     curve = local_regression(rows, "x", "y", points=17)
     assert curve.count() == 17
     assert_exact_curve(curve.collect(), points)
+    assert curve.where("fit IS NOT NULL AND (band_low <= band_high) IS NOT TRUE").isEmpty()
 
 
 def test_local_regression_is_exact_across_tasks_and_rank_windows(frame, many_tasks, monkeypatch):
