@@ -19,8 +19,10 @@ from starcast.sources.scratch import spool
 
 TRIAL_PENALTIES = np.geomspace(1, 4096, 25)
 
-# The fit from which the penalties are chosen need not be fully settled.
-_DRAFT_TOLERANCE = 0.01
+# How far above its lowest value the loss may stay. The draft serves only to choose the penalties,
+# and a thousandth of the final loss is far less than a holdout could detect.
+_DRAFT_TOLERANCE = 0.03
+_FINAL_TOLERANCE = 0.001
 
 
 def fit_linear(rows: DataFrame, target: str, inputs: Sequence[str]) -> AdditiveModel:
@@ -28,7 +30,8 @@ def fit_linear(rows: DataFrame, target: str, inputs: Sequence[str]) -> AdditiveM
     cells = spool(summarise(rows, inputs, target))
     defaults = dict.fromkeys(inputs, DEFAULT_PENALTY)
     draft = fit_jointly(cells, defaults, tolerance=_DRAFT_TOLERANCE).model
-    return fit_jointly(cells, defaults | leave_one_out_penalties(draft, cells), start=draft).model
+    penalties = defaults | leave_one_out_penalties(draft, cells)
+    return fit_jointly(cells, penalties, start=draft, tolerance=_FINAL_TOLERANCE).model
 
 
 def leave_one_out_penalties(model: AdditiveModel, cells: DataFrame) -> dict[str, float]:

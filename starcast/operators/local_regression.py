@@ -30,7 +30,7 @@ def local_regression(
     """``(point_no, x, fit, band_low, band_high)`` with a 95% confidence band.
 
     The fit is null where fewer than three distinct x have weight. The band comes from the local
-    residual variance, and is null where three points leave no residual.
+    residual variance, and is null if no local fit leaves any residual.
     """
     if not 0 < span <= 1:
         raise ValueError(f"the span must be above 0 and at most 1, not {span}")
@@ -151,7 +151,7 @@ def _fit_quadratics(weighted: DataFrame, grid: np.ndarray) -> tuple[np.ndarray,
     measurable = free_weight > _NEGLIGIBLE_WEIGHT * norm0
     noise = np.where(measurable, noise, np.fmax.reduce(noise[measurable], initial=np.nan))
     sensitivity = np.einsum("jp,jkp,kp->p", at_grid / norms, overlap, at_grid / norms)
-    return fit, t_quantile(rows - _TERMS) * np.sqrt(noise * sensitivity)
+    return fit, t_quantile(np.maximum(rows - _TERMS, 1)) * np.sqrt(noise * sensitivity)
 
 
 def _at_point(values: np.ndarray) -> Column:

@@ -21,6 +21,8 @@ from starcast.sources.scratch import checkpoint
 KNOTS = 10
 
 _ORDER = 4
+_WIDTH_RATIO = 3
+_MAX_KNOTS = 100
 _TRIAL_PENALTIES = np.logspace(-12, 6, 145)
 
 # A straight line has no curvature, so this many dimensions go unpenalised.
@@ -38,8 +40,9 @@ def penalised_spline(
 ) -> DataFrame:
     """``(point_no, x, fit, band_low, band_high, degrees_of_freedom)`` with a 95% band.
 
-    Knots lie at quantiles of the distinct x, and curvature is measured per knot interval, so the
-    curve is stiffest where data are sparse. Two degrees of freedom mean a straight line.
+    Knots lie at quantiles of the distinct x, with more added along a long tail. Curvature is
+    measured per knot interval, so the curve is stiffest where data are sparse, and the band
+    follows each interval's own scatter. Two degrees of freedom mean a straight line.
     """
     if knots < 2:
         raise ValueError(f"a spline needs at least two knots, not {knots}")
@@ -50,17 +53,33 @@ def penalised_spline(
     freedom = None
     if extent.distinct > 1:
         shares = [Fraction(step, knots - 1) for step in range(knots)]
-        basis = _Basis.on(np.unique([cut.floor for cut in exact_quantiles(data, "x", shares)]))
-        smooth = _most_likely_fit(_NormalEquations.of(data, basis, extent), basis.roughness())
-        design = basis.at(grid)
+        quantiles = [cut.floor for cut in exact_quantiles(data, "x", shares)]
+        basis = _Basis.on(_graded(np.unique(quantiles)))
+        smooth = _LeastSquares.of(data, basis, extent).most_likely_fit()
+        design, freedom = basis.at(grid), smooth.freedom()
         fit = extent.mean + design @ smooth.weights
-        variance = np.einsum("pj,jk,pk->p", design, smooth.covariance, design)
-        margin = t_quantile(extent.rows - smooth.freedom) * np.sqrt(np.maximum(variance, 0))
-        freedom = smooth.freedom
+        variance = np.einsum("pj,jk,pk->p", design, smooth.covariance(), design)
+        margin = t_quantile(extent.rows - freedom) * np.sqrt(np.maximum(variance, 0))
     curve = curve_table(rows.sparkSession, x, grid, fit, margin)
     return curve.withColumn("degrees_of_freedom", F.lit(freedom).cast("double"))
 
 
+def _graded(knots: np.ndarray) -> np.ndarray:
+    """Halve intervals until none is much wider than a neighbour.
+
+    With heavy-tailed x, the last quantile interval spans nearly the whole range, which is too much
+    for one cubic. The number of added knots is logarithmic in the length of the tail.
+    """
+    while True:
+        widths = np.diff(knots)
+        around = np.pad(widths, 1, constant_values=np.inf)
+        too_wide = widths > _WIDTH_RATIO * np.minimum(around[:-2], around[2:])
+        finer = np.union1d(knots, (knots[:-1] + widths / 2)[too_wide])
+        if not len(knots) < len(finer) <= _MAX_KNOTS:
+            return knots
+        knots = finer
+
+
 @dataclass(frozen=True)
 class _Basis:
     """Cubic B-splines. ``pieces[i, p, j]`` is spline j's coefficient of ``t**p`` in interval i."""
@@ -98,16 +117,17 @@ class _Basis:
 
 
 @dataclass(frozen=True)
-class _NormalEquations:
-    """The least-squares problem of the centred y in a basis."""
+class _LeastSquares:
+    """The normal equations of the centred y, each knot interval's share kept apart."""
 
-    gram: np.ndarray
+    grams: np.ndarray
     moments: np.ndarray
-    total_squares: float
-    rows: int
+    squares: np.ndarray
+    rows: np.ndarray
+    roughness: np.ndarray
 
     @classmethod
-    def of(cls, data: DataFrame, basis: _Basis, extent: Extent) -> "_NormalEquations":
+    def of(cls, data: DataFrame, basis: _Basis, extent: Extent) -> "_LeastSquares":
         x, interval = F.col("x"), F.col("interval_no")
         inner_knots = basis.knots[1:-1].tolist()
         placed = data.withColumn(
@@ -120,44 +140,59 @@ class _NormalEquations:
             F.array(*(F.sum(power * (F.col("mean") - extent.mean)) for power in powers[:_ORDER])),
             F.sum(squared_error(F.lit(extent.mean))),
         )
-        exponents = np.add.outer(range(_ORDER), range(_ORDER))
-        gram = moments = total_squares = 0
-        for number, t_sums, y_sums, squares in sums.collect():
-            piece = basis.pieces[number]
-            gram += piece.T @ np.array(t_sums)[exponents] @ piece
-            moments += piece.T @ y_sums
-            total_squares += squares
-        return cls(gram, moments, total_squares, extent.rows)
+        occupied, t_sums, y_sums, squares = map(np.array, zip(*sums.collect()))
+        pieces = basis.pieces[occupied]
+        products = t_sums[:, np.add.outer(range(_ORDER), range(_ORDER))]
+        grams = pieces.transpose(0, 2, 1) @ products @ pieces
+        moments = np.einsum("ipj,ip->ij", pieces, y_sums)
+        return cls(grams, moments, squares, t_sums[:, 0], basis.roughness())
+
+    def most_likely_fit(self) -> "_Fit":
+        """The fit at the penalty with the best restricted likelihood; the stiffest one on a tie.
+
+        Cross-validation would do too, but it more often mistakes noise for curvature.
+        """
+        gram = self.grams.sum(axis=0)
+        fits = []
+        for penalty in np.trace(gram) / np.trace(self.roughness) * _TRIAL_PENALTIES[::-1]:
+            system = gram + penalty * self.roughness
+            inverse = np.linalg.pinv(system, hermitian=True)
+            fits.append(_Fit(self, penalty, system, inverse, inverse @ self.moments.sum(axis=0)))
+        return min(fits, key=_Fit.deviance)
 
 
 @dataclass(frozen=True)
 class _Fit:
-    score: float
-    freedom: float
-    weights: np.ndarray
-    covariance: np.ndarray
+    """The spline's ``weights`` at one penalty."""
 
+    problem: _LeastSquares
+    penalty: float
+    system: np.ndarray
+    inverse: np.ndarray
+    weights: np.ndarray
 
-def _most_likely_fit(problem: _NormalEquations, roughness: np.ndarray) -> _Fit:
-    """The fit at the penalty with the best restricted likelihood; the stiffest one on a tie.
-
-    Cross-validation would do too, but it more often mistakes noise for curvature.
-    """
-    unit = np.trace(problem.gram) / np.trace(roughness)
-    fits = []
-    for penalty in unit * _TRIAL_PENALTIES[::-1]:
-        system = problem.gram + penalty * roughness
-        inverse = np.linalg.pinv(system, hermitian=True)
-        weights = inverse @ problem.moments
-        loss = max(problem.total_squares - weights @ problem.moments, 0)
-        score = (
-            (problem.rows - _LINE) * np.log(loss + _NOISE * (problem.total_squares or 1))
-            + np.linalg.slogdet(system).logabsdet
-            - (len(system) - _LINE) * np.log(penalty)
+    def deviance(self) -> float:
+        total = self.problem.squares.sum()
+        loss = max(total - np.sum(self.problem.moments @ self.weights), 0)
+        return (
+            (self.problem.rows.sum() - _LINE) * np.log(loss + _NOISE * (total or 1))
+            + np.linalg.slogdet(self.system).logabsdet
+            - (len(self.weights) - _LINE) * np.log(self.penalty)
         )
-        freedom = float(np.trace(inverse @ problem.gram))
-        spare = problem.rows - freedom
-        error = max(loss - penalty * weights @ roughness @ weights, 0)
-        noise = error / spare if spare >= 1 else np.nan
-        fits.append(_Fit(score, freedom, weights, noise * inverse))
-    return min(fits, key=lambda fit: fit.score)
+
+    def freedom(self) -> float:
+        return float(self._leverages().sum())
+
+    def covariance(self) -> np.ndarray:
+        """The weights' covariance. An interval with few points borrows the overall scatter."""
+        problem, weights = self.problem, self.weights
+        explained = (2 * problem.moments - problem.grams @ weights) @ weights
+        errors = np.maximum(problem.squares - explained, 0)
+        spare = problem.rows - self._leverages()
+        overall = errors.sum() / max(spare.sum(), 1)
+        scatter = (errors + overall) / (spare + 1)
+        noise = np.tensordot(scatter, problem.grams, 1) + overall * self.penalty * problem.roughness
+        return self.inverse @ noise @ self.inverse
+
+    def _leverages(self) -> np.ndarray:
+        return np.einsum("jk,ijk->i", self.inverse, self.problem.grams)

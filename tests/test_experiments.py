@@ -158,6 +158,14 @@ def test_the_joint_fit_settles_when_most_levels_are_rare(spark, odd_data, clean)
     assert all(step.loss - step.gap <= lowest <= step.loss for step in joint.history)
 
 
+def test_size_estimates_do_not_compound_over_iterations(spark, odd_data):
+    cells = checkpoint(summarise(read_clean(spark, odd_data), FACTORS, "rating"))
+    joint = fit_jointly(cells, TENS, tolerance=0, max_iterations=3, common_levels=1)
+    assert [step.settled for step in joint.history] == [False] * 4
+    plan = joint.model.effects()._jdf.queryExecution().optimizedPlan()
+    assert plan.stats().sizeInBytes() < 10**6
+
+
 def test_bootstrap_intervals_match_resampling_the_rows(spark):
     train, holdout = brute_force.split(sql_records("catalog_clean", sample_data()))
     tuned = list(brute_force.tune([(train, holdout)])[0].items())

@@ -108,6 +108,17 @@ def test_spline_stays_straight_where_the_data_are(frame):
     assert max(abs(row.fit - 2 * row.x) for row in curve) < 0.05
 
 
+def test_spline_follows_a_long_noisy_tail_and_widens_its_band_there(frame):
+    chance = np.random.default_rng(6)
+    x = np.floor(chance.lognormal(6, 3, 20_000))
+    y = 1e6 * np.tanh(x / 1e6) * chance.uniform(0.7, 1.3, len(x))
+    first, *tail = penalised_spline(frame(zip(x, y), SCHEMA), "x", "y").collect()
+    assert [row.fit for row in tail] == pytest.approx(
+        [1e6 * np.tanh(row.x / 1e6) for row in tail], rel=0.35
+    )
+    assert all(row.band_high - row.fit > 20 * (first.band_high - first.fit) for row in tail)
+
+
 @pytest.mark.parametrize("name", [name for name in AWKWARD_X if name != "one point"])
 def test_spline_reproduces_a_line_on_awkward_x(frame, name):
     points = [(x, 3 * x + 1) for x in AWKWARD_X[name]]

@@ -16,7 +16,13 @@ from starcast.streaming.runner import STATE_SETTINGS
 from starcast.streaming.scoring import FeedScoring, LiveCategoryEffects
 from tests import brute_force
 from tests.odd_tables import HEADER, update, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, lose_last_write, sql_records
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    lose_last_write,
+    session_settings,
+    sql_records,
+)
 
 # Each job, the statement of its result, and the tables whose last write a stop cuts short.
 STOPS = [
@@ -36,6 +42,12 @@ def model(spark, odd_data):
     return catalog_model(read_clean(spark, odd_data))
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield
+
+
 def forget_last_batch(output):
     """Leave a job as a stop just before Spark recorded the end of its last batch would have."""
     (commits,) = Path(output.path).glob("progress/*/commits")
