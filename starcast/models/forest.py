@@ -23,7 +23,7 @@ from starcast.models.tuning import FOLDS, tune_across_folds
 from starcast.operators.cells import row_count, summarise
 from starcast.operators.counting import hash_bucket
 from starcast.session import concurrently, small_table
-from starcast.sources.scratch import checkpoint
+from starcast.sources.scratch import checkpoint, spool
 from starcast.sources.table import Output
 
 TREES = 12
@@ -47,10 +47,10 @@ class ResidualForest:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred``, which is finite also where inputs are missing or unknown."""
-        examples = _with_features(self.base, rows, self.features)
+        examples, inputs = _examples(self.base, rows, self.features)
         prediction = F.col("base")
         if self.forest:
-            examples = self.forest.transform(examples)
+            examples = self.forest.transform(_with_vector(examples, inputs))
             prediction += self.weight * F.col("prediction")
         return examples.select(*rows.columns, prediction.alias("pred"))
 
@@ -99,12 +99,13 @@ def fit_residual_forest(
 
     # The forest samples by position, so fix the rows' places whatever their stored order.
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(growing / _ROWS_PER_TASK))
-    examples = checkpoint(
-        _with_features(by_fold, folded, features)
-        .select(id_column, "fold", "features", (F.col(target) - F.col("base")).alias("label"))
+    unplaced, inputs = _examples(by_fold, folded, features)
+    placed = (
+        unplaced.select(id_column, "fold", *inputs, (F.col(target) - F.col("base")).alias("label"))
         .repartition(tasks, id_column)
         .sortWithinPartitions(id_column)
     )
+    examples = _with_vector(spool(placed), inputs)
 
     def trial(depth: int) -> tuple[float, float, RandomForestRegressionModel]:
         forest = RandomForestRegressor(
@@ -126,11 +127,17 @@ def fit_residual_forest(
     return ResidualForest(base, features, forest if weight else None, weight)
 
 
-def _with_features(model: AdditiveModel, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the additive prediction ``base`` and the vector ``features``."""
-    names = [*(term.column for term in model.terms), *features]
-    values = [F.col(name).cast("float") for name in names]
-    vector = F.array(*(F.when(is_finite(value), value).otherwise(_MISSING) for value in values))
-    return model.explain(rows).withColumns(
-        {"base": model.predictions(unknown=0.0)[-1], "features": array_to_vector(vector)}
-    )
+def _examples(
+    model: AdditiveModel, rows: DataFrame, features: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """The rows with the additive prediction ``base`` and the forest's inputs, and their names."""
+    inputs = {}
+    for name in (*(term.column for term in model.terms), *features):
+        value = F.col(name).cast("float")
+        inputs[f"input_{name}"] = F.when(is_finite(value), value).otherwise(_MISSING)
+    base = model.predictions(unknown=0.0)[-1]
+    return model.explain(rows).withColumns({"base": base, **inputs}), list(inputs)
+
+
+def _with_vector(examples: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    return examples.withColumn("features", array_to_vector(F.array(*inputs)))

@@ -82,6 +82,7 @@ def hash_bucket(keys: Sequence[Column | str], buckets: int) -> Column:
 
 def crowded_buckets(rows: DataFrame, bucket: Column, one_in: int) -> tuple[int, dict[int, int]]:
     """The row count, and the sizes of the hash buckets that hold at least one row in ``one_in``."""
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    total = sum(sizes.values())
+    counts = rows.select(bucket.alias("bucket")).rollup("bucket").count()
+    sizes = dict(counts.orderBy(F.desc("count")).take(one_in + 1))
+    total = sizes.pop(None, 0)
     return total, {number: size for number, size in sizes.items() if size * one_in >= total}

@@ -23,7 +23,8 @@ BROADCAST_LIMIT_SETTING = "spark.starcast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 32
-_BUCKETS_PER_TASK = 16
+_SALTS_PER_TASK = 8
+_BUCKETS_PER_SALT = 8
 
 Keys = Sequence[str] | Mapping[str, Column]
 
@@ -124,9 +125,10 @@ def without_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Dat
 class _Salts:
     """Over how many tasks the keys of each hash bucket are spread in a shuffled join.
 
-    A bucket gets one salt per task's share of the rows. The salts sum to at most twice the number
-    of tasks, so ``crowded`` is tiny and the copied part of the lookup table is at most an eighth.
-    A row's salt is a hash of its values, so a retried task sends it to the same place again.
+    A bucket gets several salts for each task that its rows would fill, since salts land on tasks
+    at random. So ``crowded`` has a few rows per task at most, and the copies add at most an eighth
+    to the lookup table. A row's salt is a hash of its values and its input task: exact copies are
+    spread too, and a retried task sends every row to the same place again.
     """
 
     buckets: int
@@ -136,12 +138,12 @@ class _Salts:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[Column]) -> "_Salts":
         spark = rows.sparkSession
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = _BUCKETS_PER_TASK * tasks
-        total, counts = crowded_buckets(rows, hash_bucket(keys, buckets), one_in=tasks)
-        salts = [(bucket, 2 * count * tasks // total) for bucket, count in counts.items()]
+        all_salts = _SALTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = _BUCKETS_PER_SALT * all_salts
+        total, counts = crowded_buckets(rows, hash_bucket(keys, buckets), one_in=all_salts // 2)
+        salts = [(bucket, all_salts * count // total) for bucket, count in counts.items()]
         crowded = small_table(spark, salts, "_bucket bigint, _salts bigint")
-        return cls(buckets, crowded, F.xxhash64(*rows.columns))
+        return cls(buckets, crowded, F.xxhash64(F.spark_partition_id(), *rows.columns))
 
     def join(
         self, rows: DataFrame, keys: Sequence[Column], table: DataFrame, table_keys: Sequence[str]

@@ -14,13 +14,7 @@ from starcast.functions.time import utc_date
 from starcast.models.additive import AdditiveModel
 from starcast.schema import FACTORS, TARGET
 from starcast.sources.table import Output
-from starcast.streaming.runner import (
-    UNTIL_CAUGHT_UP,
-    Trigger,
-    add_to_totals,
-    first_deliveries,
-    start,
-)
+from starcast.streaming.runner import UNTIL_CAUGHT_UP, Trigger, add_to_totals, start_without_repeats
 
 
 class DailyAudit:
@@ -42,7 +36,7 @@ class DailyAudit:
             F.lit(1).alias("n"),
             *(shows.cast("int").alias(name) for name, shows in defects().items()),
         )
-        return start(first_deliveries(findings), self.output, "daily_audit", count, trigger)
+        return start_without_repeats(findings, self.output, "daily_audit", count, trigger)
 
     def read(self) -> DataFrame:
         """Per ``seen_day``, the number of updates ``n`` and of those that show each defect."""
@@ -79,7 +73,7 @@ class DailyError:
 
         day = utc_date(F.col("seen_at")).alias("seen_day")
         listings = with_numeric_counts(rated(updates)).select("update_id", day, TARGET, *FACTORS)
-        return start(first_deliveries(listings), self.output, "daily_error", measure, trigger)
+        return start_without_repeats(listings, self.output, "daily_error", measure, trigger)
 
     def read(self) -> DataFrame:
         """Per ``seen_day``: the rated updates, those that got a prediction, its bias and error."""

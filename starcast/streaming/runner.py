@@ -41,15 +41,8 @@ def start(
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Call ``handle(batch, label)`` for each micro-batch, going on from the last run's progress."""
-
-    def run_batch(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            # Reading the batch through commits its state even if ``handle`` has nothing left to do.
-            batch.write.format("noop").mode("append").save()
-            handle(batch, f"batch_{number}")
-
     writer = (
-        stream.writeStream.foreachBatch(run_batch)
+        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch_{number}"))
         .outputMode("update")
         .option("checkpointLocation", f"{output.path}/progress/{name}")
         .trigger(**trigger)
@@ -62,8 +55,14 @@ def start(
         return writer.start()
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives.
+def start_without_repeats(
+    stream: DataFrame,
+    output: Output,
+    name: str,
+    handle: Callable[[DataFrame, str], None],
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+) -> StreamingQuery:
+    """Like :func:`start`, but each distinct row is handled only in the batch that first brings it.
 
     Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of
     redeliveries does not pile up in one task. A copy may come at any time, which rules out a
@@ -74,7 +73,15 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     sightings = stamped.groupBy(*stream.columns).agg(
         F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch")
     )
-    return sightings.where("first_batch = last_batch").select(*stream.columns)
+    first_deliveries = sightings.where("first_batch = last_batch").select(*stream.columns)
+
+    def handle_whole(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            # Reading the batch through commits its state even if ``handle`` has nothing left to do.
+            batch.write.format("noop").mode("append").save()
+            handle(batch, label)
+
+    return start(first_deliveries, output, name, handle_whole, trigger)
 
 
 def add_to_totals(

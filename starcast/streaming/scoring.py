@@ -16,8 +16,8 @@ from starcast.streaming.runner import (
     Trigger,
     add_to_totals,
     append_once,
-    first_deliveries,
     start,
+    start_without_repeats,
 )
 
 
@@ -36,7 +36,7 @@ class FeedScoring:
             append_once(self.scored, self.model.predict(batch), label)
 
         listings = with_numeric_counts(checked(updates)).select("update_id", "app", *FACTORS)
-        return start(first_deliveries(listings), self.output, "scoring", score, trigger)
+        return start_without_repeats(listings, self.output, "scoring", score, trigger)
 
     def read(self) -> DataFrame:
         """One row per update; ``pred`` is null if the model lacks one of its levels."""

@@ -44,8 +44,10 @@ def test_a_lookup_that_cannot_be_measured_is_refused(spark):
         Lookup.of(spark.range(1).withColumn("texts", F.array(F.lit("x"))), ["id"])
 
 
-def test_a_crowded_key_is_spread_over_tasks(spark, many_tasks):
-    rows = spark.range(24_000).withColumn("key", F.expr("if(id % 2 = 0, -1, id)"))
+@pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["distinct rows", "exact copies"])
+def test_a_crowded_key_is_spread_over_tasks(spark, many_tasks, columns):
+    numbers = spark.range(24_000, numPartitions=64)
+    rows = numbers.withColumn("key", F.expr("if(id % 2 = 0, -1, id)")).select(*columns)
     joined = attach(rows, Lookup.of(rows.groupBy("key").count(), ["key"]))
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()
     assert sum(size for _, size in per_task) == 24_000
