@@ -22,10 +22,10 @@ def linear_challenger(study: Study, output: Output) -> DataFrame:
     """Fit a ridge regression on train, save it and its weights, and score the holdout with it."""
     # Review counts enter in bands that double in width; every other input is a level already.
     rows = study.rows.withColumn("reviews", F.floor(F.log2(F.col("reviews") + 1.0)))
-    saved = output.table("model")
+    saved = output.table("linear_model")
     fit_linear(train(rows), TARGET, [*FACTORS, *LINEAR_COLUMNS]).save(saved)
     model = AdditiveModel.load(saved)
-    output.table("weights").replace(model.effects())
+    output.table("linear_weights").replace(model.effects())
     return model.predict(holdout(rows), unknown=0.0).select("row_id", TARGET, "pred")
 
 

@@ -120,8 +120,8 @@ class RefreshedModel:
         penalties: Mapping[str, float] = STANDARD_PENALTIES,
     ) -> None:
         self.apps = output.table("counted_apps")
-        self.cells = output.table("cells")
-        self.model = output.table("model")
+        self.cells = output.table("counted_cells")
+        self.model = output.table("refreshed_model")
         self._penalties = penalties
         self._columns = ("app", TARGET, *penalties)
         if not self.apps.exists():

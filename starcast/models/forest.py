@@ -55,20 +55,20 @@ class ResidualForest:
         return examples.select(*rows.columns, prediction.alias("pred"))
 
     def save(self, output: Output) -> None:
-        """Write the parts to a new folder, and only then the table ``model`` that points to it."""
-        parts = f"model_parts/{uuid.uuid4().hex}"
+        """Write the parts to a new folder, then the table ``forest_model`` that points to it."""
+        parts = f"forest_parts/{uuid.uuid4().hex}"
         writes = [partial(self.base.save, output.table(f"{parts}/base"))]
         if self.forest:
             writes.append(partial(self.forest.save, f"{output.path}/{parts}/forest"))
         concurrently(output.spark, writes)
         outline = [(parts, list(self.features), self.weight)]
         schema = "parts string, features array<string>, weight double"
-        output.table("model").replace(small_table(output.spark, outline, schema))
+        output.table("forest_model").replace(small_table(output.spark, outline, schema))
 
     @classmethod
     def load(cls, output: Output) -> "ResidualForest":
         """Read the model last saved in a folder."""
-        parts, features, weight = output.table("model").read().first()
+        parts, features, weight = output.table("forest_model").read().first()
         base = AdditiveModel.load(output.table(f"{parts}/base"))
         path = f"{output.path}/{parts}/forest"
         forest = RandomForestRegressionModel.load(path) if weight else None

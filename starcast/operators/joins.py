@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from starcast.operators.counting import crowded_buckets, hash_bucket
-from starcast.session import small_table
+from starcast.session import shuffle_tasks, small_table
 from starcast.sources.scratch import measured
 
 BROADCAST_LIMIT_SETTING = "spark.starcast.broadcastLimitBytes"
@@ -138,7 +138,7 @@ class _Salts:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[Column]) -> "_Salts":
         spark = rows.sparkSession
-        all_salts = _SALTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        all_salts = _SALTS_PER_TASK * shuffle_tasks(spark)
         buckets = _BUCKETS_PER_SALT * all_salts
         total, counts = crowded_buckets(rows, hash_bucket(keys, buckets), one_in=all_salts // 2)
         salts = [(bucket, all_salts * count // total) for bucket, count in counts.items()]

@@ -37,7 +37,7 @@ def shrunk_effects(
     penalties: Mapping[str, float] = predictions.STANDARD_PENALTIES,
 ) -> DataFrame:
     """Fit the additive model on the whole clean catalog at given penalties, and save it."""
-    saved = Output(spark, output_dir).table("model")
+    saved = Output(spark, output_dir).table("catalog_model")
     predictions.catalog_model(read_clean(spark, data_dir), target, penalties).save(saved)
     return AdditiveModel.load(saved).effects().drop("lam")
 
@@ -89,7 +89,7 @@ def joint_effects(spark: SparkSession, data_dir: str, output_dir: str | None = N
     joint = fit_jointly(cells, penalties, start=fit(cells, penalties))
     schema = "iteration int, loss double, gap double, settled boolean"
     history = small_table(spark, joint.history, schema)
-    Output(spark, output_dir).table("fit_history").replace(history)
+    Output(spark, output_dir).table("joint_fit_history").replace(history)
     return joint.model.effects().drop("lam")
 
 

@@ -108,7 +108,7 @@ def _files_per_batch(spark: SparkSession, landing: str, batches: int) -> int:
 
 def _saved_model(data_dir: str, output: Output) -> AdditiveModel:
     """The model saved in the output folder; that of the clean catalog if there is none yet."""
-    saved = output.table("model")
+    saved = output.table("catalog_model")
     if not saved.exists():
         catalog_model(read_clean(output.spark, data_dir)).save(saved)
     return AdditiveModel.load(saved)

@@ -1,4 +1,4 @@
-"""Building a Spark session, and two small helpers for working with one."""
+"""Building a Spark session, and small helpers for working with one."""
 
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -38,6 +38,11 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session is set to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType
 ) -> DataFrame:

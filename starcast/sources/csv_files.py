@@ -1,7 +1,7 @@
 """Reading a folder of catalog CSV files with the declared schema, at once or as a stream.
 
-A record is one line. Each file's first line is its header and blank lines are skipped; every
-other line gives a row, however malformed. Missing fields are null and extra ones are dropped.
+A record is one line. Blank lines are skipped, and a file's first remaining line is its header.
+Every other line gives a row, however malformed: missing fields are null, extra ones are dropped.
 
 A long file may be stored in pieces, ``file=NAME/part-00000...``, each with a header of its own.
 The pieces count as one file called ``NAME``.
@@ -13,7 +13,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StringType
 
 from starcast.functions.csv import field_text, is_blank, split_fields, unless_missing
 from starcast.functions.numbers import to_decimal
@@ -32,6 +32,9 @@ _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 _SPLIT = ("path", "offset")
 
+# How a field's text becomes a value of each declared type.
+_READERS = {StringType(): unless_missing, DoubleType(): to_decimal}
+
 
 @dataclass(frozen=True)
 class CsvCatalog:
@@ -114,12 +117,7 @@ def _unescape(path: Column) -> Column:
 def _as_listings(records: DataFrame, carried: str) -> DataFrame:
     fields = F.col("fields")
     texts = [field_text(fields, place).alias(name) for place, name in enumerate(LISTING_COLUMNS)]
-    values = {
-        field.name: (to_decimal if field.dataType == DoubleType() else unless_missing)(
-            F.col(field.name)
-        )
-        for field in LISTING_SCHEMA
-    }
+    values = {field.name: _READERS[field.dataType](F.col(field.name)) for field in LISTING_SCHEMA}
     return with_fields(records).select(carried, *texts).withColumns(values)
 
 

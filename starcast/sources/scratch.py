@@ -25,10 +25,14 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            if not configured and not runs_on_one_machine(spark):
+        current = context.getCheckpointDir()
+        if configured:
+            if not (current and current.startswith(Folder(spark, configured).full_path())):
+                context.setCheckpointDir(configured)
+        elif not current:
+            if not runs_on_one_machine(spark):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starcast-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="starcast-"))
     return configured or context.getCheckpointDir()
 
 

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starcast import __version__
 from starcast.sources.folders import Folder
 from starcast.sources.scratch import new_folder
 
@@ -118,5 +119,5 @@ class Output:
 
 
 def label_of(*ingredients: object) -> str:
-    """A label for a write that changes whenever one of the things it was made from does."""
-    return hashlib.sha256(repr(ingredients).encode()).hexdigest()[:20]
+    """A label for a write, which changes with what it was made from and with this library."""
+    return hashlib.sha256(repr((__version__, ingredients)).encode()).hexdigest()[:20]

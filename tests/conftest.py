@@ -1,17 +1,38 @@
 """The Spark session and the input tables that the tests share."""
 
+import inspect
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from starcast.operators.joins import BROADCAST_LIMIT_SETTING
 from starcast.session import build_session, small_table
 from starcast.sources.table import Output
-from tests.odd_tables import SCHEMAS, write_odd_tables
-from tests.support import session_settings
+from tests.odd_tables import SCHEMAS, write_odd_tables, write_tables
+from tests.support import sample_data, session_settings
+
+
+class JobRun(NamedTuple):
+    """What a job read, returned and wrote."""
+
+    data_dir: str
+    columns: list[str]
+    rows: list[Row]
+    output: Output
+
+
+def pytest_configure(config: pytest.Config) -> None:
+    config.addinivalue_line("markers", "job(function, tables): the job behind the fixture `run`")
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Tests of background jobs go last, by when their results are ready."""
+    items.sort(key=lambda item: item.get_closest_marker("job") is not None)
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +58,31 @@ def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session", autouse=True)
+def background_jobs(request, spark, odd_data, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
+    """Runs the jobs of all tests marked ``job`` side by side: on small tables each mostly waits."""
+    folders = {"odd": odd_data, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
+    # A session of their own keeps them clear of the settings that other tests change.
+    session = spark.newSession()
+
+    def execute(job: Callable[..., DataFrame], tables: str) -> JobRun:
+        data_dir, output = folders.get(tables) or sample_data(tables), Output(session)
+        writes = "output_dir" in inspect.signature(job).parameters
+        result = job(session, data_dir, output.path) if writes else job(session, data_dir)
+        return JobRun(data_dir, result.columns, result.collect(), output)
+
+    marks = [mark.args for item in request.session.items for mark in item.iter_markers("job")]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(execute, *case) for case in dict.fromkeys(marks)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request: pytest.FixtureRequest, background_jobs: dict[tuple, Future]) -> JobRun:
+    """The outcome of the job named by the test's ``job`` mark."""
+    return background_jobs[request.node.get_closest_marker("job").args].result()
+
+
 @pytest.fixture
 def output(spark: SparkSession, tmp_path) -> Output:
     return Output(spark, str(tmp_path / "output"))

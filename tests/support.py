@@ -2,11 +2,13 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import product
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.plans import sql
@@ -20,6 +22,15 @@ def sample_data(scale: str = "sf0.001") -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def for_each_run(jobs: Iterable[Callable], tables: Iterable[str]) -> pytest.MarkDecorator:
+    """Repeat a test for the ``run`` of each job on each set of tables, giving it the job's name."""
+    cases = [
+        pytest.param(job.__name__, id=f"{which}-{job.__name__}", marks=pytest.mark.job(job, which))
+        for which, job in product(tables, jobs)
+    ]
+    return pytest.mark.parametrize("name", cases)
+
+
 def sql_result(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows that DuckDB gives for a named statement."""
     with duckdb.connect() as connection:

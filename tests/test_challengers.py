@@ -17,31 +17,33 @@ from starcast.schema import FACTORS
 from starcast.sources.scratch import checkpoint
 from tests import brute_force
 from tests.odd_tables import listing, write_tables
-from tests.support import assert_same_rows, sample_data, sql_records
+from tests.support import assert_same_rows, for_each_run, sql_records
 
 
 def rmse(rows):
     return math.sqrt(np.mean([(row.rating - row.pred) ** 2 for row in rows]))
 
 
-@pytest.mark.parametrize("job", [linear_rating_model, nonlinear_rating_model])
-def test_a_challenger_beats_all_seven_models_on_the_holdout(spark, job):
+@for_each_run([linear_rating_model, nonlinear_rating_model], ["sf0.01"])
+def test_a_challenger_beats_all_seven_models_on_the_holdout(run, name):
     # It takes a holdout of this size, some 1,600 rows, to tell a better model from a lucky one.
-    data = sample_data("sf0.01")
-    best = min(step["rmse"] for step in sql_records("model_leaderboard", data))
-    assert rmse(job(spark, data).collect()) < best
+    best = min(step["rmse"] for step in sql_records("model_leaderboard", run.data_dir))
+    assert rmse(run.rows) < best
 
 
-@pytest.mark.parametrize("job", [linear_rating_model, nonlinear_rating_model])
-def test_a_challenger_scores_every_odd_holdout_row(spark, odd_data, output, job):
-    rows = job(spark, odd_data, output.path).collect()
-    holdout = sql_records("holdout_scores", odd_data)
-    assert_same_rows([row[:2] for row in rows], [(app["row_id"], app["rating"]) for app in holdout])
-    errors = {step["step"]: step["rmse"] for step in sql_records("model_leaderboard", odd_data)}
-    assert rmse(rows) < errors[1]
-    if job is linear_rating_model:
-        saved = AdditiveModel.load(output.table("model"))
-        assert_same_rows(output.table("weights").read(), saved.effects().collect())
+@for_each_run([linear_rating_model, nonlinear_rating_model], ["odd"])
+def test_a_challenger_scores_every_odd_holdout_row(run, name):
+    apps = sql_records("holdout_scores", run.data_dir)
+    holdout = [(app["row_id"], app["rating"]) for app in apps]
+    assert_same_rows([row[:2] for row in run.rows], holdout)
+    errors = {step["step"]: step["rmse"] for step in sql_records("model_leaderboard", run.data_dir)}
+    assert rmse(run.rows) < errors[1]
+
+
+@pytest.mark.job(linear_rating_model, "odd")
+def test_the_written_weights_are_those_of_the_saved_model(run):
+    saved = AdditiveModel.load(run.output.table("linear_model"))
+    assert_same_rows(run.output.table("linear_weights").read(), saved.effects().collect())
 
 
 @pytest.mark.parametrize("job", [linear_rating_model, nonlinear_rating_model])

@@ -15,7 +15,7 @@ from starcast.schema import FACTORS
 from starcast.sources.scratch import checkpoint
 from tests import brute_force
 from tests.odd_tables import listing, write_tables
-from tests.support import assert_same_rows, sample_data, sql_records
+from tests.support import assert_same_rows, for_each_run, sql_records
 
 TENS = dict.fromkeys(FACTORS, 10)
 
@@ -25,8 +25,7 @@ def clean(odd_data):
     return sql_records("catalog_clean", odd_data)
 
 
-def as_model(effects):
-    rows = effects.collect()
+def as_model(rows):
     model = brute_force.Model(rows[0].mu, {factor: {} for factor in FACTORS})
     for row in rows:
         is_tier = row.factor == "installs" and row.level_text is not None
@@ -56,7 +55,8 @@ def test_cross_validation_needs_two_occupied_folds(spark, tmp_path):
     assert_same_rows(result.select("lam", "rmse"), [(0.0, None)] * 3)
 
 
-def test_repeated_holdouts(spark, odd_data, clean):
+@pytest.mark.job(judging.repeated_holdout_error, "odd")
+def test_repeated_holdouts(run, clean):
     expected = []
     for seed in range(1, 6):
         train, holdout = brute_force.split(clean, seed)
@@ -64,27 +64,30 @@ def test_repeated_holdouts(spark, odd_data, clean):
         penalties, tuned = brute_force.tune([(train, holdout)])
         steps = zip([None, 0.0, 0.0, 0.0, *penalties.values()], plain + tuned)
         expected += [(seed, step, len(holdout), *rest) for step, rest in enumerate(steps, start=1)]
-    assert_same_rows(judging.repeated_holdout_error(spark, odd_data), expected)
+    assert_same_rows(run.rows, expected)
 
 
-def test_factor_orders(spark, odd_data, clean):
+@pytest.mark.job(judging.effect_order_comparison, "odd")
+def test_factor_orders(run, clean):
     expected = []
     for order in permutations(FACTORS):
         penalties, errors = brute_force.tune([brute_force.split(clean)], order)
         expected.append((",".join(order), *penalties.values(), errors[-1]))
-    assert_same_rows(judging.effect_order_comparison(spark, odd_data), expected)
+    assert_same_rows(run.rows, expected)
 
 
-def test_tuning_within_train(spark, odd_data, clean):
+@pytest.mark.job(judging.untouched_test_error, "odd")
+def test_tuning_within_train(run, clean):
     train, holdout = brute_force.split(clean)
     penalties, tuning_errors = brute_force.tune([brute_force.split(train, seed=2)])
     test_errors = brute_force.stage_errors(train, holdout, penalties)[1:]
     expected = zip((1, 2, 3), FACTORS, penalties.values(), tuning_errors, test_errors)
-    assert_same_rows(judging.untouched_test_error(spark, odd_data), expected)
+    assert_same_rows(run.rows, expected)
 
 
-def test_listed_holdouts(spark, odd_data, clean):
-    picks = brute_force.read_table(odd_data, "row_picks")
+@pytest.mark.job(judging.listed_holdout_error, "odd")
+def test_listed_holdouts(run, clean):
+    picks = brute_force.read_table(run.data_dir, "row_picks")
     expected = []
     for name in {pick["list_name"] for pick in picks}:
         ids = {pick["row_id"] for pick in picks if pick["list_name"] == name}
@@ -94,7 +97,7 @@ def test_listed_holdouts(spark, odd_data, clean):
         error = model.rmse(scored)
         counts = (len(clean) - len(holdout), len(holdout), len(scored))
         expected.append((name, *counts, error, error if scored == holdout else None))
-    assert_same_rows(judging.listed_holdout_error(spark, odd_data), expected)
+    assert_same_rows(run.rows, expected)
 
 
 def test_a_list_of_all_rows_leaves_nothing_to_fit(spark, tmp_path):
@@ -103,7 +106,8 @@ def test_a_list_of_all_rows_leaves_nothing_to_fit(spark, tmp_path):
     assert_same_rows(judging.listed_holdout_error(spark, data), [(None, 0, 1, 0, None, None)])
 
 
-def test_forward_selection(spark, odd_data, clean):
+@pytest.mark.job(judging.forward_effect_selection, "odd")
+def test_forward_selection(run, clean):
     def digits(reviews):
         return None if reviews is None or reviews < 0 else len(str(reviews))
 
@@ -119,14 +123,13 @@ def test_forward_selection(spark, odd_data, clean):
         chosen[best] = 10
         expected.append((len(chosen), best, errors[best]))
     assert len(chosen) > 2
-    assert_same_rows(judging.forward_effect_selection(spark, odd_data), expected)
+    assert_same_rows(run.rows, expected)
 
 
-@pytest.mark.parametrize("tables", ["odd", "sample"])
-def test_no_single_change_improves_the_refined_penalties(spark, odd_data, tables):
-    data = odd_data if tables == "odd" else sample_data()
-    train, holdout = brute_force.split(sql_records("catalog_clean", data))
-    *found, rmse, greedy_rmse = fitting.joint_penalty_search(spark, data).first()
+@for_each_run([fitting.joint_penalty_search], ["odd", "sf0.001"])
+def test_no_single_change_improves_the_refined_penalties(run, name):
+    train, holdout = brute_force.split(sql_records("catalog_clean", run.data_dir))
+    [(*found, rmse, greedy_rmse)] = run.rows
     penalties = dict(zip(FACTORS, found))
     assert set(found) <= set(brute_force.GRID)
     assert greedy_rmse == pytest.approx(brute_force.tune([(train, holdout)])[1][-1], abs=1e-12)
@@ -137,12 +140,13 @@ def test_no_single_change_improves_the_refined_penalties(spark, odd_data, tables
         assert others.min() > rmse - 1e-8
 
 
-def test_joint_effects_reach_the_lowest_loss_and_report_it(spark, odd_data, clean, output):
-    model = as_model(fitting.joint_effects(spark, odd_data, output.path))
+@pytest.mark.job(fitting.joint_effects, "odd")
+def test_joint_effects_reach_the_lowest_loss_and_report_it(run, clean):
+    model = as_model(run.rows)
     loss = brute_force.ridge_loss(clean, model, 10)
     assert all(map(model.knows, clean))
     assert loss <= 1.0001 * brute_force.ridge_loss(clean, brute_force.ridge(clean, FACTORS, 10), 10)
-    first, *_, last = output.table("fit_history").read().orderBy("iteration").collect()
+    first, *_, last = run.output.table("joint_fit_history").read().orderBy("iteration").collect()
     one_pass = brute_force.fit(clean, TENS)
     assert first.loss == pytest.approx(brute_force.ridge_loss(clean, one_pass, 10))
     assert last.settled and not first.settled
@@ -153,7 +157,8 @@ def test_the_joint_fit_settles_when_most_levels_are_rare(spark, odd_data, clean)
     cells = checkpoint(summarise(read_clean(spark, odd_data), FACTORS, "rating"))
     joint = fit_jointly(cells, dict.fromkeys(FACTORS, 3), common_levels=4)
     lowest = brute_force.ridge_loss(clean, brute_force.ridge(clean, FACTORS, 3), 3)
-    assert brute_force.ridge_loss(clean, as_model(joint.model.effects()), 3) <= 1.0001 * lowest
+    model = as_model(joint.model.effects().collect())
+    assert brute_force.ridge_loss(clean, model, 3) <= 1.0001 * lowest
     assert len(joint.history) > 3
     assert all(step.loss - step.gap <= lowest <= step.loss for step in joint.history)
 
@@ -166,14 +171,14 @@ def test_size_estimates_do_not_compound_over_iterations(spark, odd_data):
     assert plan.stats().sizeInBytes() < 10**6
 
 
-def test_bootstrap_intervals_match_resampling_the_rows(spark):
-    train, holdout = brute_force.split(sql_records("catalog_clean", sample_data()))
+@pytest.mark.job(judging.rmse_bootstrap_interval, "sf0.001")
+def test_bootstrap_intervals_match_resampling_the_rows(run):
+    train, holdout = brute_force.split(sql_records("catalog_clean", run.data_dir))
     tuned = list(brute_force.tune([(train, holdout)])[0].items())
     steps = [dict.fromkeys(FACTORS[:count], 0) for count in range(4)]
     steps += [dict(tuned[:count]) for count in (1, 2, 3)]
     resamples = np.random.default_rng(1).integers(len(holdout), size=(20_000, len(holdout)))
-    intervals = judging.rmse_bootstrap_interval(spark, sample_data()).orderBy("step").collect()
-    for row, penalties in zip(intervals, steps, strict=True):
+    for row, penalties in zip(sorted(run.rows), steps, strict=True):
         model = brute_force.fit(train, penalties)
         squares = np.array([model.miss(app) ** 2 for app in holdout])
         low, high = np.quantile(np.sqrt(squares[resamples].mean(axis=1)), [0.025, 0.975])

@@ -1,41 +1,13 @@
 """Every job that has a SQL statement returns its rows: on ordinary, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-import pytest
-
 from starcast.plans import all_jobs, sql
-from tests.odd_tables import write_tables
-from tests.support import assert_same_rows, sample_data, sql_result
-
-JOBS = {name: job for name, job in all_jobs().items() if name in sql.names()}
-
-
-@pytest.fixture(scope="module")
-def folders(odd_data, tmp_path_factory):
-    empty = write_tables(tmp_path_factory.mktemp("empty"))
-    return {"sample": sample_data(), "odd": odd_data, "empty": empty}
-
-
-@pytest.fixture(scope="module")
-def runs(request, spark, folders):
-    """The selected jobs, running side by side: on small tables each one mostly waits."""
-
-    def run(tables, name):
-        result = JOBS[name](spark, folders[tables])
-        return result.columns, result.collect()
+from tests.support import assert_same_rows, for_each_run, sql_result
 
-    selected = [item for item in request.session.items if item.module is request.module]
-    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+JOBS = [job for name, job in all_jobs().items() if name in sql.names()]
 
 
-@pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
-def test_job_matches_sql(runs, folders, tables, name):
-    columns, rows = runs[tables, name].result()
-    expected_columns, expected_rows = sql_result(name, folders[tables])
-    assert columns == expected_columns
-    assert_same_rows(rows, expected_rows)
+@for_each_run(JOBS, ["sf0.001", "odd", "empty"])
+def test_job_matches_sql(run, name):
+    columns, rows = sql_result(name, run.data_dir)
+    assert run.columns == columns
+    assert_same_rows(run.rows, rows)

@@ -73,7 +73,7 @@ def test_upserts_may_come_late_and_twice(odd_data, output, halves, clean, unread
     assert_matches_sql(restarted.read(), "latest_listing_upsert", odd_data)
 
 
-@pytest.mark.parametrize("lost", [["model"], ["model", "cells"]], ids=" and ".join)
+@pytest.mark.parametrize("lost", [["refreshed_model"], ["refreshed_model", "counted_cells"]])
 def test_the_model_catches_up_after_a_stop(odd_data, output, halves, clean, unreadable, lost):
     RefreshedModel(output, clean).apply(halves[0])
     for name in lost:

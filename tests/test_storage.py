@@ -86,9 +86,11 @@ def test_an_archive_is_unpacked_again_only_after_a_stop(input_table, tmp_path):
     assert unpack_once(lines, str(tmp_path), "v1") != first
 
 
-def test_intermediate_tables_go_to_the_configured_folder(spark):
+def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
     configured = spark.conf.get("spark.checkpoint.dir")
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
     assert all(configured in path for path in spool(spark.range(3)).inputFiles())
+    assert configured in spark.sparkContext.getCheckpointDir()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
