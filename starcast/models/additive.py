@@ -14,7 +14,8 @@ folds, seeds and per-category models are handled.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,10 +43,19 @@ class Term:
         """The name of this term's effect in scored rows."""
         return f"b_{self.factor}"
 
+    @cached_property
     def effects(self) -> Lookup:
         """The effects alone, under that name."""
-        named = self.levels.table.select(*self.levels.keys, F.col("effect").alias(self.column))
-        return self.levels.narrowed(named)
+        return self._named(self.levels)
+
+    @cached_property
+    def common_effects(self) -> Lookup:
+        """The same, for only the most common levels if there are too many to broadcast."""
+        return self._named(self.levels.heaviest("n"))
+
+    def _named(self, levels: Lookup) -> Lookup:
+        effect = F.col("effect").alias(self.column)
+        return levels.narrowed(levels.table.select(*levels.keys, effect))
 
 
 @dataclass(frozen=True)
@@ -67,10 +77,10 @@ class AdditiveModel:
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add ``mu`` and an effect ``b_<factor>`` per term, which is null for an unknown level."""
-        effects = [term.effects() for term in self.terms]
+        explained = self._with_effects(rows)
         if self.by:
-            return attach(rows, self.mu, *effects)
-        return attach(rows, *effects).withColumn("mu", F.lit(self.mu).cast("double"))
+            return attach(explained, self.mu)
+        return explained.withColumn("mu", F.lit(self.mu).cast("double"))
 
     def predictions(self, unknown: float | None = None) -> list[Column]:
         """Over explained rows: the mean alone, then the prediction after each further term.
@@ -147,6 +157,17 @@ class AdditiveModel:
         ]
         return cls(outline[0].mu, tuple(terms))
 
+    def _with_effects(self, rows: DataFrame) -> DataFrame:
+        """Attach the effects. If some need a shuffle, only rows with a rare level go through it."""
+        effects = [term.effects for term in self.terms]
+        common = [term.common_effects for term in self.terms]
+        if all(map(Lookup.fits_broadcast, effects)) or not all(map(Lookup.fits_broadcast, common)):
+            return attach(rows, *effects)
+        tried = attach(rows, *common)
+        is_rare = reduce(or_, (F.isnull(term.column) for term in self.terms))
+        rare = tried.where(is_rare).select(*rows.columns)
+        return tried.where(~is_rare).unionByName(attach(rare, *effects))
+
 
 def fit_mean(cells: DataFrame, by: Sequence[str] = ()) -> AdditiveModel:
     """The model that predicts the mean target everywhere."""

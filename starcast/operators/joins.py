@@ -23,6 +23,7 @@ BROADCAST_LIMIT_SETTING = "spark.starcast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 32
+_AMPLE_ROW_BYTES = 128
 _SALTS_PER_TASK = 8
 _BUCKETS_PER_SALT = 8
 
@@ -53,8 +54,15 @@ class Lookup:
 
     def fits_broadcast(self) -> bool:
         """Whether the measured size is within the session's limit."""
-        settings = self.table.sparkSession.conf
-        return self.size <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        return self.size <= self._broadcast_limit()
+
+    def heaviest(self, weight: str) -> "Lookup":
+        """The rows with a large share of a column's total; normally few enough to broadcast."""
+        if self.fits_broadcast():
+            return self
+        total = self.table.agg(F.sum(weight)).first()[0] or 0
+        room = max(self._broadcast_limit() // _AMPLE_ROW_BYTES, 1)
+        return Lookup.of(self.table.where(F.col(weight) >= total / room), self.keys)
 
     def row_keys(self) -> list[Column]:
         """The key as expressions over the rows that are looked up."""
@@ -62,6 +70,10 @@ class Lookup:
             return list(self.keys.values())
         return [F.col(name) for name in self.keys]
 
+    def _broadcast_limit(self) -> int:
+        settings = self.table.sparkSession.conf
+        return int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
 
 def size_in_bytes(table: DataFrame) -> Column:
     """The memory that a row of ``table`` takes in a join's hash table."""

@@ -8,10 +8,11 @@ from starcast.models.additive import AdditiveModel, fit
 from starcast.models.evaluation import error_summary, stage_errors
 from starcast.models.tuning import PenaltyGrid, Tuning, tune
 from starcast.operators.cells import summarise
+from starcast.operators.joins import BROADCAST_LIMIT_SETTING
 from starcast.schema import FACTORS
 from starcast.sources.scratch import checkpoint
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan, session_settings
 
 SCHEMA = "held boolean, category string, installs bigint, genres string, rating double"
 EXAMPLE = [
@@ -112,6 +113,20 @@ def test_an_unknown_level_gets_no_prediction_and_voids_the_error(plain, cells_of
     assert lenient.first().pred == pytest.approx(4.5 - 5 / 24)
 
 
+def test_only_rows_with_rare_levels_are_shuffled_for_scoring(spark, frame, cells_of):
+    genres = [None] * 300 + ["common"] * 400 + [f"rare {n}" for n in range(200)]
+    examples = [(False, f"c{n % 2}", 100, level, n % 5 + 1.0) for n, level in enumerate(genres)]
+    rows = frame([*examples, (False, "c0", 100, "unseen", 1.0)], SCHEMA)
+    penalties = {"category": 1, "genres": 1}
+    expected = fit(cells_of(examples), penalties).score(rows).collect()
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "2000"}):
+        model = fit(cells_of(examples), penalties)
+        common = model.terms[1].common_effects.table.select("level_text")
+        assert_same_rows(common, [(None,), ("common",)])
+        assert physical_plan(model.score(rows)).count("SortMergeJoin") == 1
+        assert_same_rows(model.score(rows), expected)
+
+
 def test_a_saved_model_scores_like_the_original(spark, tuning, cells, output):
     tuning.model.save(output.table("model"))
     loaded = AdditiveModel.load(output.table("model"))
