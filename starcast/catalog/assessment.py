@@ -67,8 +67,9 @@ def error_intervals(study: Study) -> DataFrame:
         "position + 1 AS step",
         "n",
         "sqrt(mean) AS rmse",
-        "sqrt(low) AS rmse_low",
-        "sqrt(high) AS rmse_high",
+        # Further digits would differ between runs, with the order in which sums are taken.
+        "round(sqrt(low), 10) AS rmse_low",
+        "round(sqrt(high), 10) AS rmse_high",
     )
 
 
