@@ -184,3 +184,10 @@ def test_bootstrap_intervals_match_resampling_the_rows(run):
         low, high = np.quantile(np.sqrt(squares[resamples].mean(axis=1)), [0.025, 0.975])
         assert (row.n, row.rmse) == (len(holdout), pytest.approx(model.rmse(holdout), abs=1e-12))
         assert (row.rmse_low, row.rmse_high) == pytest.approx((low, high), abs=(high - low) / 10)
+
+
+@pytest.mark.job(judging.rmse_bootstrap_interval, "sf0.001")
+def test_bootstrap_intervals_repeat_exactly_however_the_work_is_divided(spark, run, many_tasks):
+    again = judging.rmse_bootstrap_interval(spark, run.data_dir)
+    ends = [(row.step, row.rmse_low, row.rmse_high) for row in run.rows]
+    assert_same_rows(again.select("step", "rmse_low", "rmse_high"), ends, tolerance=0)
