@@ -29,6 +29,14 @@ class Folder:
         """The absolute path with its scheme, as Spark reports it for the files that it reads."""
         return self._files.makeQualified(self._path).toString()
 
+    def create_file(self, content: bytes) -> None:
+        """Write a small file at this path, which must be free."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when this application ends. Only for folders that it made."""
         self._files.deleteOnExit(self._path)
