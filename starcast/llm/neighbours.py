@@ -88,8 +88,7 @@ class VectorIndex:
         usable = usable.where(F.size("embedding") == length)
 
         sample = _sample(usable, n_rows, max(settings.sample_numbers // length, 1), settings.seed)
-        trials = sample[: min(_TRIAL_QUERIES, len(sample) // 4)]
-        centroids = _fit_centroids(sample[len(trials) :], length, n_rows, settings.seed)
+        centroids = _fit_centroids(sample, length, n_rows, settings.seed)
         graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph.of(centroids))
 
         def assign(embeddings: pa.Array) -> pa.Array:
@@ -98,6 +97,8 @@ class VectorIndex:
 
         lists_of = column_function(vectors.sparkSession, lambda: assign, "array<bigint>")
         postings = store(on_all_cores(usable).withColumn("lists", lists_of("embedding")))
+        # A vector lies nearer to a centroid that it helped to fit, so the trials are a new draw.
+        trials = _sample(postings.drop("lists"), n_rows, _TRIAL_QUERIES, settings.seed + 1)
         pruning = _tune(postings, graph.value, trials, neighbours, settings.target_recall)
         _log.info("indexed %d vectors in %d lists; %s", n_rows, len(centroids), pruning)
         return cls(postings, graph, pruning, neighbours, settings.cell_rows)
