@@ -23,14 +23,15 @@ from starcast.models.tuning import FOLDS, tune_across_folds
 from starcast.operators.cells import row_count, summarise
 from starcast.operators.counting import hash_bucket
 from starcast.session import concurrently, small_table
-from starcast.sources.scratch import checkpoint, spool
+from starcast.sources.scratch import checkpoint
 from starcast.sources.table import Output
 
 TREES = 12
 TRIAL_DEPTHS = (5, 8)
 MIN_ROWS_PER_LEAF = 20
 
-_ROWS_PER_TASK = 500_000
+# A table is cut into a few small tasks first, and into more only when those have grown large.
+_FIRST_TASKS, _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 16, 10_000, 500_000
 
 # Lower than any real feature, so that one split sets missing values apart.
 _MISSING = -1e9
@@ -38,7 +39,7 @@ _MISSING = -1e9
 
 @dataclass(frozen=True)
 class ResidualForest:
-    """An additive ``base`` plus ``weight`` times the correction of a forest, if one helped."""
+    """An additive ``base`` plus ``weight`` times a forest's correction. No rows give no forest."""
 
     base: AdditiveModel
     features: Sequence[str]
@@ -61,7 +62,7 @@ class ResidualForest:
         if self.forest:
             writes.append(partial(self.forest.save, f"{output.path}/{parts}/forest"))
         concurrently(output.spark, writes)
-        outline = [(parts, list(self.features), self.weight)]
+        outline = [(parts, list(self.features), self.weight if self.forest else None)]
         schema = "parts string, features array<string>, weight double"
         output.table("forest_model").replace(small_table(output.spark, outline, schema))
 
@@ -71,8 +72,8 @@ class ResidualForest:
         parts, features, weight = output.table("forest_model").read().first()
         base = AdditiveModel.load(output.table(f"{parts}/base"))
         path = f"{output.path}/{parts}/forest"
-        forest = RandomForestRegressionModel.load(path) if weight else None
-        return cls(base, features, forest, weight)
+        forest = RandomForestRegressionModel.load(path) if weight is not None else None
+        return cls(base, features, forest, weight or 0.0)
 
 
 def fit_residual_forest(
@@ -84,47 +85,58 @@ def fit_residual_forest(
     seed: int = SEED,
     id_column: str = "row_id",
 ) -> ResidualForest:
-    """Fit on ``rows``, keeping a fifth of them back to choose the forest's depth and weight.
+    """Choose the forest's depth and weight on one fold of ``rows``, then grow it on all of them.
 
-    The base's penalties are cross-validated. ``features`` are numeric. ``rows`` is read twice.
+    The base's penalties are cross-validated. ``features`` are numeric. ``rows`` is read twice. The
+    model depends on the rows and the seed, not on how they are stored or on the cluster's size.
     """
     spark = rows.sparkSession
     folded = rows.withColumn("fold", hash_bucket([F.lit(seed), id_column], FOLDS))
     cells = checkpoint(summarise(folded, [*factors, F.col("fold").alias("own_fold")], target))
     validated = tune_across_folds(cells, factors, FOLDS)
     base, by_fold = fit(cells, validated.model.penalties), validated.model
-    growing, judging = cells.agg(row_count("own_fold > 0"), row_count("own_fold = 0")).first()
-    if min(growing, judging) < MIN_ROWS_PER_LEAF:
+    fold_sizes = dict(cells.groupBy("own_fold").agg(row_count()).collect())
+    n_rows = sum(fold_sizes.values())
+    if not n_rows:
         return ResidualForest(base, features)
+    # Keeping back the second largest fold leaves rows to grow on, however few there are.
+    kept_back = F.col("fold") == sorted(range(FOLDS), key=lambda fold: fold_sizes.get(fold, 0))[-2]
 
     # The forest samples by position, so fix the rows' places whatever their stored order.
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(growing / _ROWS_PER_TASK))
     unplaced, inputs = _examples(by_fold, folded, features)
+    label = F.zeroifnull(F.col(target) - F.col("base")).alias("label")
     placed = (
-        unplaced.select(id_column, "fold", *inputs, (F.col(target) - F.col("base")).alias("label"))
-        .repartition(tasks, id_column)
+        unplaced.select(id_column, "fold", *inputs, label)
+        .repartition(_task_count(n_rows), id_column)
         .sortWithinPartitions(id_column)
     )
-    examples = _with_vector(spool(placed), inputs)
+    examples = _with_vector(checkpoint(placed), inputs)
 
-    def trial(depth: int) -> tuple[float, float, RandomForestRegressionModel]:
-        forest = RandomForestRegressor(
+    def grow(on: DataFrame, depth: int) -> RandomForestRegressionModel:
+        return RandomForestRegressor(
             numTrees=TREES,
             maxDepth=depth,
-            minInstancesPerNode=MIN_ROWS_PER_LEAF,
+            minInstancesPerNode=min(MIN_ROWS_PER_LEAF, math.isqrt(n_rows) // 3 + 1),
             featureSubsetStrategy="0.5",
             seed=seed,
-        ).fit(examples.where("fold > 0"))
-        judged = forest.transform(examples.where("fold = 0"))
+        ).fit(on)
+
+    def trial(depth: int) -> tuple[float, float, int]:
+        judged = grow(examples.where(~kept_back), depth).transform(examples.where(kept_back))
         agreement, power = judged.selectExpr(
-            "sum(prediction * label)", "sum(prediction * prediction)"
+            "zeroifnull(sum(prediction * label))", "zeroifnull(sum(prediction * prediction))"
         ).first()
         weight = min(max(agreement / power, 0.0), 1.0) if power else 0.0
-        return weight * (2 * agreement - weight * power), weight, forest
+        return weight * (2 * agreement - weight * power), weight, depth
 
     trials = concurrently(spark, [partial(trial, depth) for depth in depths])
-    _, weight, forest = max(trials, key=lambda result: result[0])
-    return ResidualForest(base, features, forest if weight else None, weight)
+    _, weight, depth = max(trials, key=lambda result: result[0])
+    return ResidualForest(base, features, grow(examples, depth), weight)
+
+
+def _task_count(n_rows: int) -> int:
+    few = min(_FIRST_TASKS, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK))
+    return max(few, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
 
 
 def _examples(

@@ -9,7 +9,7 @@ to a crawl; so a fixed number of them is solved exactly in every iteration, as a
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, count
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,6 @@ from starcast.sources.scratch import spool
 
 # The fit has settled once its loss is proven to be within this share of the lowest possible one.
 TOLERANCE = 1e-4
-MAX_ITERATIONS = 100
 COMMON_LEVELS = 512
 
 _NO_LOSS = 1e-18
@@ -33,6 +32,10 @@ _NO_LOSS = 1e-18
 log = logging.getLogger(__name__)
 
 
+class FitStalled(ArithmeticError):
+    """An iteration brought no gain although the fit had not settled."""
+
+
 class Progress(NamedTuple):
     """The loss after an iteration, and a bound on how much lower it can still get."""
 
@@ -55,13 +58,13 @@ def fit_jointly(
     penalties: Mapping[str, float],
     start: AdditiveModel | None = None,
     tolerance: float = TOLERANCE,
-    max_iterations: int = MAX_ITERATIONS,
     common_levels: int = COMMON_LEVELS,
 ) -> JointFit:
     """Minimise the squared error plus each factor's penalty times its squared effects.
 
     The mean, which stays fixed, and the first effects are those of ``start``, whose loss the
     result never exceeds. ``cells`` is read in every iteration, so it should be a stored table.
+    It iterates until it has settled, and raises :class:`FitStalled` if rounding prevents that.
     """
     if not min(penalties.values()) > 0:
         raise ValueError("a joint fit needs positive penalties, or its effects are not unique")
@@ -72,12 +75,12 @@ def fit_jointly(
     state = common.mark(levels.rows.drop("loss")).withColumn("direction", F.lit(0.0))
 
     history, last_promise = [], np.inf
-    for iteration in range(max_iterations + 1):
+    for iteration in count():
         common_step, promise, gap = common.precondition(state)
         settled = gap <= max(tolerance * (loss - gap), _NO_LOSS)
         history.append(Progress(iteration, loss, gap, settled))
         log.info("joint fit: %s", history[-1])
-        if settled or iteration == max_iterations:
+        if settled:
             break
         step = F.coalesce(F.lit(common_step)[F.col("slot")], F.expr("pull / (n + lam)"))
         state = state.withColumn("direction", step + promise / last_promise * F.col("direction"))
@@ -89,8 +92,8 @@ def fit_jointly(
         }
         state = levels.rows.withColumns(moved).drop("response")
         loss, last_promise = loss - length * promise, promise
-    if not history[-1].settled:
-        log.warning("the joint fit has not settled after %d iterations", max_iterations)
+        if not loss < history[-1].loss:
+            raise FitStalled(f"the loss stopped falling before the fit settled: {history[-1]}")
 
     fitted = replace(levels, rows=state)
     terms = [
@@ -142,9 +145,9 @@ class _CommonLevels:
 
     @classmethod
     def of(
-        cls, levels: DataFrame, cells: DataFrame, factors: Sequence[str], count: int
+        cls, levels: DataFrame, cells: DataFrame, factors: Sequence[str], most: int
     ) -> "_CommonLevels":
-        top = levels.orderBy(F.desc("n"), *LEVEL).select(*LEVEL, "lam").take(count)
+        top = levels.orderBy(F.desc("n"), *LEVEL).select(*LEVEL, "lam").take(most)
         numbered = [(row.factor, row.level_text, slot) for slot, row in enumerate(top)]
         schema = "factor string, level_text string, slot int"
         slots = LevelTable.of(small_table(cells.sparkSession, numbered, schema), factors)

@@ -94,29 +94,22 @@ def judge_listed_holdouts(
 ) -> DataFrame:
     """Per list of ids in ``picks``: the error on its rows of a model fitted on all other rows.
 
-    A list's train set is the cells of all rows together with the list's own cells counted
-    negatively, so ``rows`` is read only twice however many lists there are.
+    ``rows`` is read once, into cells by the factors and by the set of lists that a row is on. A
+    list's train set is the cells that are not on it, so its own ratings never enter a sum.
     """
-    factors = list(penalties)
     numbered = number_rows(picks.select(list_column).distinct(), [list_column], "list_no")
     lists = Lookup.of(numbered, [list_column])
-    listed = rows.join(picks.select(list_column, id_column).distinct(), id_column)
-    list_count, all_cells, listed_cells = concurrently(
-        rows.sparkSession,
-        [
-            lists.table.count,
-            lambda: checkpoint(summarise(rows, factors, target)),
-            lambda: checkpoint(summarise(listed, [list_column, *factors], target)),
-        ],
-    )
-    holdout = attach(listed_cells, lists).drop(list_column)
-    train = all_cells.selectExpr(
-        "*", f"explode(sequence(1L, {max(list_count, 1)})) AS list_no"
-    ).unionByName(holdout.withColumn("n", -F.col("n")))
-
+    on_lists = F.array_sort(F.collect_set("list_no")).alias("lists")
+    picked = attach(picks.select(list_column, id_column), lists).groupBy(id_column).agg(on_lists)
+    marked = rows.select(id_column, target, *penalties).join(picked, id_column, "left")
+    cells = checkpoint(summarise(marked, [*penalties, "lists"], target))
+
+    others = f"array_except(sequence(1L, {lists.table.count() or 1}), coalesce(lists, array()))"
+    train = cells.withColumn("list_no", F.explode(F.expr(others))).drop("lists")
+    holdout = cells.withColumn("list_no", F.explode("lists")).drop("lists")
     scored = fit(train, penalties, by=["list_no"]).predict(holdout)
     errors = scored.groupBy("list_no").agg(*error_summary())
-    total = all_cells.agg(row_count()).first()[0]
+    total = cells.agg(row_count()).first()[0]
     return (
         lists.table.join(errors, "list_no", "left")
         .fillna(0, ["n", "n_scored"])

@@ -22,7 +22,6 @@ KNOTS = 10
 
 _ORDER = 4
 _WIDTH_RATIO = 3
-_MAX_KNOTS = 100
 _TRIAL_PENALTIES = np.logspace(-12, 6, 145)
 
 # A straight line has no curvature, so this many dimensions go unpenalised.
@@ -75,7 +74,7 @@ def _graded(knots: np.ndarray) -> np.ndarray:
         around = np.pad(widths, 1, constant_values=np.inf)
         too_wide = widths > _WIDTH_RATIO * np.minimum(around[:-2], around[2:])
         finer = np.union1d(knots, (knots[:-1] + widths / 2)[too_wide])
-        if not len(knots) < len(finer) <= _MAX_KNOTS:
+        if len(finer) == len(knots):
             return knots
         knots = finer
 

@@ -4,10 +4,12 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.catalog.assessment import SPARE_ATTRIBUTES
 from starcast.catalog.study import Settings
-from starcast.models.joint import fit_jointly
+from starcast.models.joint import FitStalled, fit_jointly
+from starcast.operators.bootstrap import BAGS, bootstrap_means
 from starcast.operators.cells import summarise
 from starcast.plans import fitting, judging
 from starcast.plans.common import read_clean
@@ -106,6 +108,19 @@ def test_a_list_of_all_rows_leaves_nothing_to_fit(spark, tmp_path):
     assert_same_rows(judging.listed_holdout_error(spark, data), [(None, 0, 1, 0, None, None)])
 
 
+def test_a_listed_rating_has_no_part_in_its_lists_model(spark, tmp_path):
+    def errors(rating):
+        rows = [listing(f"App {n}", row_id=n, rating=1 + n / 7) for n in range(20)]
+        rows.append(listing("Unscored", row_id=20, rating=rating, genres="Its own"))
+        picks = [{"row_id": row_id, "list_name": "spot"} for row_id in (3, 4, 20)]
+        data = write_tables(tmp_path / str(rating), app_listings=rows, row_picks=picks)
+        return judging.listed_holdout_error(spark, data).collect()
+
+    expected = [("spot", 18, 3, 2, np.hypot(43 / 42, 37 / 42) / np.sqrt(2), None)]
+    for rating in 4.0, 1e18:
+        assert_same_rows(errors(rating), expected)
+
+
 @pytest.mark.job(judging.forward_effect_selection, "odd")
 def test_forward_selection(run, clean):
     def digits(reviews):
@@ -165,8 +180,8 @@ def test_the_joint_fit_settles_when_most_levels_are_rare(spark, odd_data, clean)
 
 def test_size_estimates_do_not_compound_over_iterations(spark, odd_data):
     cells = checkpoint(summarise(read_clean(spark, odd_data), FACTORS, "rating"))
-    joint = fit_jointly(cells, TENS, tolerance=0, max_iterations=3, common_levels=1)
-    assert [step.settled for step in joint.history] == [False] * 4
+    joint = fit_jointly(cells, TENS, common_levels=1)
+    assert [step.settled for step in joint.history[:4]] == [False] * 4
     plan = joint.model.effects()._jdf.queryExecution().optimizedPlan()
     assert plan.stats().sizeInBytes() < 10**6
 
@@ -191,3 +206,20 @@ def test_bootstrap_intervals_repeat_exactly_however_the_work_is_divided(spark, r
     again = judging.rmse_bootstrap_interval(spark, run.data_dir)
     ends = [(row.step, row.rmse_low, row.rmse_high) for row in run.rows]
     assert_same_rows(again.select("step", "rmse_low", "rmse_high"), ends, tolerance=0)
+
+
+@pytest.mark.filterwarnings("ignore:overflow")
+def test_a_fit_that_cannot_settle_is_an_error(frame):
+    rows = frame([("a", 1e200), ("b", -1e200)], "shelf string, rating double")
+    with pytest.raises(FitStalled):
+        fit_jointly(checkpoint(summarise(rows, ["shelf"], "rating")), {"shelf": 10})
+
+
+def test_bootstrap_intervals_hold_with_many_rows_in_each_bag(frame):
+    values = np.random.default_rng(2).exponential(size=20 * BAGS)
+    rows = frame(enumerate(values.tolist()), "id bigint, value double")
+    (interval,) = bootstrap_means(rows, [F.col("value")], "id", seed=1).collect()
+    mean, margin = values.mean(), 1.96 * values.std() / np.sqrt(len(values))
+    assert (interval.n, interval.mean) == (len(values), pytest.approx(mean))
+    expected = pytest.approx((mean - margin, mean + margin), abs=margin / 10)
+    assert (interval.low, interval.high) == expected

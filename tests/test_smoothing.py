@@ -8,7 +8,7 @@ import pytest
 from starcast.operators import local_regression as local_regression_module
 from starcast.operators.curves import t_quantile
 from starcast.operators.local_regression import local_regression
-from starcast.operators.spline import penalised_spline
+from starcast.operators.spline import _graded, penalised_spline
 from starcast.plans import reporting
 from tests import brute_force
 from tests.support import sample_data, sql_records
@@ -141,3 +141,9 @@ def test_spline_of_the_catalog_predicts_better_than_a_constant(spark):
     curve = reporting.reviews_installs_spline(spark, sample_data()).toPandas()
     assert np.mean((y - np.interp(x, curve.reviews, curve.fit)) ** 2) < 0.6 * y.var()
     assert (curve.band_low < curve.fit).all() and (curve.fit < curve.band_high).all()
+
+
+def test_knots_are_graded_to_the_end_of_any_tail():
+    widths = np.diff(_graded(np.array([-1e18, 0, 1, 2, 1e18])))
+    assert len(widths) > 100
+    assert np.all(np.maximum(widths[1:] / widths[:-1], widths[:-1] / widths[1:]) <= 3)
