@@ -15,18 +15,20 @@ from starcast.sources.table import Output
 LINEAR_COLUMNS = ("reviews", "app_type", "content_rating", "android_ver")
 FOREST_COLUMNS = (*LINEAR_COLUMNS, "app_size", "price", "last_updated")
 
+# Review counts enter in bands that double in width; every other linear input is a level already.
+LINEAR_ENCODINGS = {"reviews": "floor(log2(reviews + 1D))"}
+
 _TEXT_CODES = 65_536
 
 
 def linear_challenger(study: Study, output: Output) -> DataFrame:
     """Fit a ridge regression on train, save it and its weights, and score the holdout with it."""
-    # Review counts enter in bands that double in width; every other input is a level already.
-    rows = study.rows.withColumn("reviews", F.floor(F.log2(F.col("reviews") + 1.0)))
+    encoded = train(study.rows).withColumns({k: F.expr(sql) for k, sql in LINEAR_ENCODINGS.items()})
     saved = output.table("linear_model")
-    fit_linear(train(rows), TARGET, [*FACTORS, *LINEAR_COLUMNS]).save(saved)
+    fit_linear(encoded, TARGET, [*FACTORS, *LINEAR_COLUMNS]).encoded(LINEAR_ENCODINGS).save(saved)
     model = AdditiveModel.load(saved)
     output.table("linear_weights").replace(model.effects())
-    return model.predict(holdout(rows), unknown=0.0).select("row_id", TARGET, "pred")
+    return model.predict(holdout(study.rows), unknown=0.0).select("row_id", TARGET, "pred")
 
 
 def forest_challenger(study: Study, output: Output) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starcast.catalog.cleaning import rated
 from starcast.functions.labels import all_labels
-from starcast.operators.joins import Lookup, attach, restrict
+from starcast.functions.text import spelling_key
+from starcast.operators.joins import Lookup, attach
 from starcast.operators.ordering import number_rows
 from starcast.schema import LISTING_COLUMNS
 
@@ -29,10 +30,15 @@ def repeated_rows(listings: DataFrame) -> DataFrame:
     return rows.withColumn("kept", F.expr("row_id = first_row_id")).drop("first_row_id")
 
 
-def rows_of_app(listings: DataFrame, app: str | None = None) -> DataFrame:
-    """The rated rows of one app; by default those of the named app that has the most."""
+def rows_of_app(
+    listings: DataFrame, app: str | None = None, counts: DataFrame | None = None
+) -> DataFrame:
+    """The rated rows of one app; by default those of the named app that has the most.
+
+    ``counts`` gives ``(app, n)`` if the rows have been counted already.
+    """
     if app is None:
-        named = _rows_per_app(listings).where("app IS NOT NULL")
+        named = (_rows_per_app(listings) if counts is None else counts).where("app IS NOT NULL")
         most_repeated = named.orderBy(*_most_rows_first()).select("app").first()
         app = most_repeated["app"] if most_repeated else None
     return rated(listings).where(F.col("app") == app).drop(*_RELEASE_COLUMNS)
@@ -40,25 +46,19 @@ def rows_of_app(listings: DataFrame, app: str | None = None) -> DataFrame:
 
 def conflicts(listings: DataFrame) -> DataFrame:
     """Per repeated app: its number of distinct variants and the columns in which they differ."""
-    repeated = Lookup.of(repeated_apps(listings).select("app"), ["app"])
-    rows = rated(listings)
-    if repeated.fits_broadcast():
-        # Most apps have one row, and can then be kept out of the shuffle for free.
-        rows = restrict(rows, repeated, "semi")
-    variants = rows.groupBy(*LISTING_COLUMNS).agg(F.count("*").alias("copies"))
+    variants = repeated_rows(listings).groupBy(*LISTING_COLUMNS).agg(F.count("*").alias("copies"))
     varies = {
         name: F.expr(f"min({name}) != max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1")
         for name in LISTING_COLUMNS
         if name != "app"
     }
-    per_app = variants.groupBy("app").agg(
+    return variants.groupBy("app").agg(
         F.sum("copies").alias("n"),
         F.count("*").alias("n_variants"),
         all_labels(varies).alias("differing"),
         F.min("rating").alias("min_rating"),
         F.max("rating").alias("max_rating"),
     )
-    return per_app.where("n > 1")
 
 
 def name_variants(catalog: DataFrame) -> DataFrame:
@@ -67,8 +67,7 @@ def name_variants(catalog: DataFrame) -> DataFrame:
     Cleaning compares names exactly, so an app whose name varies in case, spacing or Unicode form
     is kept once per spelling, and may then be on both sides of a split.
     """
-    spaced = F.trim(F.regexp_replace("app", r"(?U)\s+", " "))
-    names = catalog.groupBy(F.collate(spaced, "UNICODE_CI").alias("name")).agg(
+    names = catalog.groupBy(spelling_key(F.col("app")).alias("name")).agg(
         F.min("row_id").alias("row_id"),
         F.min_by("app", "row_id").alias("app"),
         F.count("*").alias("n_spellings"),

@@ -16,9 +16,9 @@ from starcast.models.additive import AdditiveModel, fit
 from starcast.operators.cells import as_cells, pool
 from starcast.operators.joins import without_match
 from starcast.operators.ordering import keep_first, number_rows
-from starcast.schema import LISTING_COLUMNS, TARGET, require_same_listing_types
+from starcast.schema import LISTING_COLUMNS, TARGET, require_schema
 from starcast.sources.keyed_table import KeyedTable
-from starcast.sources.table import Output, Table
+from starcast.sources.table import Output
 
 ARRIVAL_ORDER = ("received_at", "update_id")
 
@@ -38,67 +38,81 @@ def novel_updates(updates: DataFrame, listings: DataFrame) -> DataFrame:
     return without_match(updates.select("update_id", *LISTING_COLUMNS), listings, LISTING_COLUMNS)
 
 
-def new_apps(updates: DataFrame, known: DataFrame) -> DataFrame:
-    """The first rated update to arrive, cleaned, for each app that is not among the ``known``."""
-    unknown = without_match(rated(updates), known, ["app"])
-    return with_numeric_counts(keep_first(unknown, ["app"], ARRIVAL_ORDER))
+def first_arrivals(updates: DataFrame) -> DataFrame:
+    """The first rated update to arrive for each app, cleaned."""
+    return with_numeric_counts(keep_first(rated(updates), ["app"], ARRIVAL_ORDER))
+
+
+def first_sightings(listings: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each app's first rated row, cleaned: the catalog's, or else the first update to arrive."""
+    both = rated(listings).select("row_id", *LISTING_COLUMNS).unionByName(rated(updates), True)
+    order = [F.asc_nulls_last("row_id"), *ARRIVAL_ORDER]
+    return with_numeric_counts(keep_first(both, ["app"], order))
+
+
+def before_any_update(listings: DataFrame) -> DataFrame:
+    """Raw listings with a null ``update_id``, which makes them ready to be extended."""
+    return listings.withColumn("update_id", F.lit(None).cast("bigint"))
+
+
+def rows_to_append(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The updates that a raw catalog lacks, in order of arrival under its next ``row_id`` values."""
+    require_schema(updates, stored.select(*LISTING_COLUMNS).schema)
+    appended = stored.where("update_id IS NOT NULL")
+    fresh = updates.dropDuplicates(["update_id"]).join(appended, "update_id", "anti")
+    highest = stored.agg(F.max("row_id")).first()[0] or 0
+    return number_rows(fresh, ARRIVAL_ORDER, "row_id", start=highest + 1).select(*stored.columns)
 
 
 class RawCatalog:
     """All listings, with each update appended once under the next free ``row_id``."""
 
-    def __init__(self, table: Table, listings: DataFrame) -> None:
-        self.table = table
-        if not table.exists():
-            table.replace(listings.selectExpr("*", "bigint(NULL) AS update_id"))
+    def __init__(self, output: Output, listings: DataFrame) -> None:
+        self.journal = output.journal("appended_catalog")
+        if not self.journal.exists():
+            self.journal.replace(before_any_update(listings))
 
     def apply(self, updates: DataFrame) -> None:
         """Append, in order of arrival, the updates that the table does not hold yet."""
-        stored = self.table.read()
-        require_same_listing_types(updates, stored)
-        appended = stored.where("update_id IS NOT NULL")
-        fresh = updates.dropDuplicates(["update_id"]).join(appended, "update_id", "anti")
-        highest = stored.agg(F.max("row_id")).first()[0] or 0
-        numbered = number_rows(fresh, ARRIVAL_ORDER, "row_id", start=highest + 1)
-        self.table.append(numbered.select(*stored.columns))
+        self.journal.append(rows_to_append(self.journal.read(), updates))
 
     def read(self) -> DataFrame:
         """The listings; ``update_id`` is null in the original ones."""
-        return self.table.read()
+        return self.journal.read()
 
 
 class GrowingCatalog:
     """A clean catalog that gains new apps. A stored row never changes."""
 
-    def __init__(self, table: Table, catalog: DataFrame) -> None:
-        self.table = table
-        if not table.exists():
+    def __init__(self, output: Output, catalog: DataFrame) -> None:
+        self.apps = KeyedTable(output, "merged_catalog", "app")
+        if not self.apps.journal.exists():
             origin = ("row_id", "bigint(NULL) AS update_id")
-            table.replace(catalog.selectExpr(*LISTING_COLUMNS, *origin))
+            self.apps.upsert(catalog.selectExpr(*LISTING_COLUMNS, *origin))
 
     def apply(self, updates: DataFrame) -> None:
         """Add the batch's new apps. Batches must come in order of arrival."""
-        added = new_apps(updates, self.table.read())
-        self.table.append(added.selectExpr(*LISTING_COLUMNS, "bigint(NULL) AS row_id", "update_id"))
+        added = self.apps.absent(first_arrivals(updates))
+        self.apps.upsert(added.selectExpr(*LISTING_COLUMNS, "bigint(NULL) AS row_id", "update_id"))
 
     def read(self) -> DataFrame:
         """One row per app, with the ``row_id`` or the ``update_id`` that it came from."""
-        return self.table.read()
+        return self.apps.read()
 
 
 class CurrentCatalog:
     """A clean catalog in which each app's most recently crawled rated listing wins."""
 
-    def __init__(self, table: Table, catalog: DataFrame) -> None:
-        self.apps = KeyedTable(table, ["app"], newest_first())
-        if not table.exists():
+    def __init__(self, output: Output, catalog: DataFrame) -> None:
+        self.apps = KeyedTable(output, "current_catalog", "app", newest_first())
+        if not self.apps.journal.exists():
             origin = ("bigint(NULL) AS update_id", "timestamp(NULL) AS seen_at")
-            table.replace(catalog.selectExpr(*LISTING_COLUMNS, *origin))
+            self.apps.upsert(catalog.selectExpr(*LISTING_COLUMNS, *origin))
 
     def apply(self, updates: DataFrame) -> None:
         """Upsert the batch's rated updates. Batches may come in any order."""
         offered = with_numeric_counts(rated(updates))
-        self.apps.upsert(offered.select(*LISTING_COLUMNS, "update_id", "seen_at"))
+        self.apps.upsert(offered.selectExpr(*LISTING_COLUMNS, "update_id", "timestamp(seen_at)"))
 
     def read(self) -> DataFrame:
         """One row per app; ``update_id`` is null where no update has replaced the original."""
@@ -119,34 +133,39 @@ class RefreshedModel:
         catalog: DataFrame,
         penalties: Mapping[str, float] = STANDARD_PENALTIES,
     ) -> None:
-        self.apps = output.table("counted_apps")
-        self.cells = output.table("counted_cells")
-        self.model = output.table("refreshed_model")
+        self.apps = KeyedTable(output, "counted_apps", "app")
+        self.cells = output.journal("counted_cells")
+        self.model = output.journal("refreshed_model")
         self._penalties = penalties
         self._columns = ("app", TARGET, *penalties)
-        if not self.apps.exists():
-            self.apps.replace(catalog.select(*self._columns))
+        if not self.apps.journal.exists():
+            self._add(catalog)
         self._catch_up()
 
     def apply(self, updates: DataFrame) -> None:
         """Count the batch's new apps and save the model. Batches must come in order of arrival."""
-        self.apps.append(new_apps(updates, self.apps.read()).select(*self._columns))
+        self._add(self.apps.absent(first_arrivals(updates).select(*self._columns)))
         self._catch_up()
 
     def read(self) -> AdditiveModel:
         """The model as last saved."""
         return AdditiveModel.load(self.model)
 
+    def _add(self, apps: DataFrame) -> None:
+        write_no = F.lit(self.apps.journal.last_number() + 1).alias("write_no")
+        self.apps.upsert(apps.select(*self._columns, write_no))
+
     def _catch_up(self) -> None:
-        label = str(self.apps.versions()[-1].number)
+        label = str(self.apps.journal.last_number())
         cells = self.cells.refresh(label, self._current_cells)
         if self.model.label() != label:
             fit(cells, self._penalties).save(self.model, label)
 
     def _current_cells(self) -> DataFrame:
         counted = int(self.cells.label() or 0)
-        pending = [version for version in self.apps.versions() if version.number > counted]
-        parts = as_cells(self.apps.read(pending), TARGET)
+        journal = self.apps.journal
+        recent = journal.read([each for each in journal.versions() if each.number > counted])
+        parts = as_cells(recent.where(F.col("write_no") > counted), TARGET)
         if counted:
             parts = parts.unionByName(self.cells.read(), allowMissingColumns=True)
         return pool(parts, list(self._penalties))

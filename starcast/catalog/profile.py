@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starcast.catalog.cleaning import rated
 from starcast.functions.text import words
 from starcast.operators.counting import count_distinct_values, count_values
+from starcast.operators.joins import Lookup, attach
 from starcast.operators.ordering import number_rows, top_per_group, top_rows
 from starcast.operators.sampling import QUANTILE_ACCURACY, QUARTILES
 
@@ -42,13 +43,19 @@ def frequencies(listings: DataFrame, rated_columns: Sequence[str] = RATED_COUNTE
     return before.unionByName(after)
 
 
-def most_frequent(listings: DataFrame, limit: int = TOP_VALUES) -> DataFrame:
-    """``(column_name, place, value_text, n)`` for each column's most frequent values."""
+def most_frequent(counts: DataFrame, limit: int = TOP_VALUES) -> DataFrame:
+    """``(column_name, place, value_text, n)`` for the top :func:`frequencies` of some columns."""
+    ranked = counts.where((F.col("stage") == "raw") | F.col("column_name").isin(*RATED_RANKED))
     order = [F.desc("n"), F.asc_nulls_last("value_text")]
-    top = top_per_group(frequencies(listings, RATED_RANKED), ["column_name"], order, limit)
+    top = top_per_group(ranked, ["column_name"], order, limit)
     return top.select("column_name", "place", "value_text", "n")
 
 
+def rows_per_app(counts: DataFrame) -> DataFrame:
+    """``(app, n)``: the number of rated rows of each app, as :func:`frequencies` holds it."""
+    return counts.where("column_name = 'app'").selectExpr("value_text AS app", "n")
+
+
 def distinct_totals(catalog: DataFrame) -> DataFrame:
     """``(label, total)``: the exact number of distinct values in a clean catalog."""
     return count_distinct_values(catalog, DISTINCT_LABELS, key="app")
@@ -111,7 +118,12 @@ def review_ranks(catalog: DataFrame) -> DataFrame:
     """Every app's place by reviews, as ``place_desc`` and ``place_asc``."""
     apps = catalog.select("row_id", "app", "reviews")
     descending = number_rows(apps, _review_order(most=True), "place_desc")
-    return number_rows(descending, _review_order(most=False), "place_asc")
+
+    # Reversing the order keeps each run of ties as it is, and the apps without a count at the end.
+    runs = descending.groupBy("reviews").agg(F.expr("min(place_desc) + max(place_desc) AS ends"))
+    counted = descending.where("reviews IS NOT NULL").count()
+    mirrored = F.expr(f"place_desc + if(reviews IS NULL, 0, {counted}L + 1 - ends) AS place_asc")
+    return attach(descending, Lookup.of(runs, ["reviews"])).select(*descending.columns, mirrored)
 
 
 def _review_order(most: bool) -> list[Column]:

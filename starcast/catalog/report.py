@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from starcast.catalog import audit, charts, duplicates, predictions, profile
 from starcast.catalog.assessment import leaderboard
 from starcast.catalog.study import DEFAULTS, Settings, StoredStudy, Study, holdout, train
+from starcast.functions.labels import stacked
 from starcast.models.evaluation import calibration, stage_errors
 from starcast.schema import TARGET, require_listing_columns
 from starcast.session import concurrently, small_table
@@ -24,7 +26,7 @@ _FIGURES_SCHEMA = """
 """
 
 
-def figures(listings: DataFrame, study: Study) -> DataFrame:
+def figures(listings: DataFrame, repeated_apps: DataFrame, study: Study) -> DataFrame:
     """One row of headline figures, from the size of the raw catalog to the final error."""
 
     def model_figures() -> tuple[float | None, ...]:
@@ -33,12 +35,7 @@ def figures(listings: DataFrame, study: Study) -> DataFrame:
         final = tuning.sweeps[-1].best().rmse
         return plain.mu, *tuning.model.penalties.values(), errors[0], errors[-1], final
 
-    counted = [
-        listings,
-        duplicates.repeated_apps(listings),
-        study.catalog,
-        profile.genre_vocabulary(study.catalog),
-    ]
+    counted = [listings, repeated_apps, study.catalog, profile.genre_vocabulary(study.catalog)]
     jobs = [model_figures, *(rows.count for rows in counted)]
     of_models, *counts = concurrently(study.spark, jobs)
     return small_table(study.spark, [(*counts, *of_models)], _FIGURES_SCHEMA)
@@ -49,26 +46,48 @@ def build_report(
 ) -> DataFrame:
     """Write every table of the report, and return ``(table_name, n_rows)`` as read back.
 
+    ``listings_path`` is any Parquet table of raw listings, such as one that loading has written.
     All tables rest on one stored clean catalog, split and model. Running again rebuilds only
     what is unfinished or is affected by a change to the input files or the settings.
     """
-    output = Output(spark, output_dir)
     listings = require_listing_columns(spark.read.parquet(listings_path))
-    study = StoredStudy(listings, fingerprint(spark, listings_path), output, settings)
+    output, source = Output(spark, output_dir), fingerprint(spark, listings_path)
+    return publish_report(listings, StoredStudy(listings, source, output, settings))
+
+
+def publish_report(listings: DataFrame, study: StoredStudy) -> DataFrame:
+    """Write the report's tables beside the stages of its study. A stage runs only if it is needed."""
+    output, spark = study.output, study.spark
 
     def publish(builders: Builders, label: str) -> dict[str, DataFrame]:
         jobs = [partial(output.table(name).refresh, label, builders[name]) for name in builders]
         return dict(zip(builders, concurrently(spark, jobs)))
 
-    def describe() -> dict[str, DataFrame]:
-        return publish(_catalog_tables(listings, study.catalog), study.input_label)
+    def count() -> dict[str, DataFrame]:
+        tables = publish({"value_counts": partial(profile.frequencies, listings)}, study.input_label)
+        apps = profile.rows_per_app(tables["value_counts"])
+        derived = {
+            "top_frequencies": partial(profile.most_frequent, tables["value_counts"]),
+            "most_repeated_app_rows": partial(duplicates.rows_of_app, listings, counts=apps),
+        }
+        quoted = {"report_figures": partial(figures, listings, apps.where("n > 1"), study)}
+        return tables | publish(derived, study.input_label) | publish(quoted, study.model_label)
+
+    parts = [
+        partial(publish, _model_tables(study), study.model_label),
+        partial(publish, _split_tables(study), study.split_label),
+        partial(publish, _catalog_tables(listings, study.catalog), study.input_label),
+        count,
+    ]
+    return _row_counts(spark, reduce(or_, concurrently(spark, parts)))
 
-    def model() -> dict[str, DataFrame]:
-        of_split = publish(_split_tables(study), study.split_label)
-        return of_split | publish(_model_tables(listings, study), study.model_label)
 
-    described, modelled = concurrently(spark, [describe, model])
-    return _row_counts(spark, described | modelled)
+def overview(row_counts: DataFrame, output: Output) -> DataFrame:
+    """``(kind, item, amount)``: each ``table`` with its rows, and each quoted ``figure``."""
+    quoted = output.table("report_figures").read()
+    amounts = {name: F.col(name).cast("double") for name in quoted.columns}
+    tables = row_counts.selectExpr("'table' AS kind", "table_name AS item", "double(n_rows) amount")
+    return tables.union(quoted.select(F.lit("figure"), stacked(amounts, "item", "amount")))
 
 
 def _catalog_tables(listings: DataFrame, catalog: DataFrame) -> Builders:
@@ -79,9 +98,6 @@ def _catalog_tables(listings: DataFrame, catalog: DataFrame) -> Builders:
         "schema_profile": partial(audit.structure_by_stage, listings, catalog),
         "suspect_rows": partial(audit.suspects, listings),
         "non_numeric_review_rows": partial(audit.non_numeric_reviews, listings),
-        "value_counts": partial(profile.frequencies, listings),
-        "top_frequencies": partial(profile.most_frequent, listings),
-        "most_repeated_app_rows": partial(duplicates.rows_of_app, listings),
         "distinct_summary": partial(profile.distinct_totals, catalog),
         "genre_word_counts": partial(profile.genre_word_frequencies, listings, catalog),
         "rating_distribution": partial(charts.apps_per_rating, catalog),
@@ -90,27 +106,28 @@ def _catalog_tables(listings: DataFrame, catalog: DataFrame) -> Builders:
 
 
 def _split_tables(study: Study) -> Builders:
-    apps, cells = train(study.rows), train(study.cells)
     return {
-        "group_size_histogram": partial(charts.group_sizes, cells),
-        "category_effect_histogram": partial(charts.category_effects, cells),
-        "most_reviewed_apps": partial(profile.by_reviews, apps, most=True),
-        "least_reviewed_apps": partial(profile.by_reviews, apps, most=False),
+        "group_size_histogram": lambda: charts.group_sizes(train(study.cells)),
+        "category_effect_histogram": lambda: charts.category_effects(train(study.cells)),
+        "most_reviewed_apps": lambda: profile.by_reviews(train(study.rows), most=True),
+        "least_reviewed_apps": lambda: profile.by_reviews(train(study.rows), most=False),
     }
 
 
-def _model_tables(listings: DataFrame, study: Study) -> Builders:
-    # The shared stages are computed here, before the tables that use them run side by side.
-    _, tuning = study.fit_models()
-    scored = study.published_model.predict(study.rows)
+def _model_tables(study: Study) -> Builders:
+    def calibrate(key: str) -> DataFrame:
+        return calibration(study.published_model.predict(holdout(study.rows)), key, TARGET)
+
+    def scored() -> DataFrame:
+        return study.published_model.predict(study.catalog)
+
     return {
-        "penalty_curves": partial(tuning.curves, study.spark),
+        "penalty_curves": lambda: study.tuning.curves(study.spark),
         "model_leaderboard": partial(leaderboard, study),
-        "calibration_by_category": partial(calibration, holdout(scored), "category", TARGET),
-        "calibration_by_app": partial(calibration, holdout(scored), "app", TARGET),
-        "prediction_summary": partial(predictions.summary_by_category, scored),
-        "prediction_snapshot": partial(predictions.snapshot, scored),
-        "report_figures": partial(figures, listings, study),
+        "calibration_by_category": partial(calibrate, "category"),
+        "calibration_by_app": partial(calibrate, "app"),
+        "prediction_summary": lambda: predictions.summary_by_category(scored()),
+        "prediction_snapshot": lambda: predictions.snapshot(scored()),
     }
 
 

@@ -1,5 +1,8 @@
 """The known defects of a raw listing. Every condition here is true or false, never null."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ HIGHEST_RATING = 5
 def corruptions() -> dict[str, Column]:
     """Signs that a whole row is broken, as when its values have slipped one column to the left."""
     return {
-        "type_nan": matches(F.col("app_type"), TYPE_NAN),
+        "type_nan": F.isnotnull("app_type") & F.col("app_type").contains(TYPE_NAN),
         "installs_text": matches(F.col("installs"), INSTALLS_TEXT),
     }
 
@@ -39,7 +42,7 @@ def drop_reasons() -> dict[str, Column]:
 
 def is_corrupt() -> Column:
     """Whether a row shows any corruption."""
-    return F.greatest(*corruptions().values())
+    return reduce(or_, corruptions().values())
 
 
 def has_rating() -> Column:

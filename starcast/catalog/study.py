@@ -1,8 +1,7 @@
 """The rating study: clean catalog, split, tuned model and published model, each computed once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +10,9 @@ from starcast.catalog.cleaning import clean
 from starcast.models.additive import AdditiveModel, extend, fit
 from starcast.models.split import HOLDOUT_SHARE, SEED, Split
 from starcast.models.tuning import PenaltyGrid, Tuning, tune
-from starcast.operators.cells import summarise
+from starcast.operators.joins import Lookup, attach
 from starcast.schema import FACTORS, TARGET
-from starcast.session import concurrently
+from starcast.session import computed_once, concurrently
 from starcast.sources.scratch import spool
 from starcast.sources.table import Output, label_of
 
@@ -51,46 +50,40 @@ class Study:
         columns = [name for name in catalog.columns if name in needed]
         return Study(spool(catalog.select(*columns)), settings)
 
-    @cached_property
+    @computed_once
     def split(self) -> Split:
         """The division into train and holdout."""
         return Split(self.catalog, TARGET, FACTORS, self.settings.holdout_share, self.settings.seed)
 
-    @cached_property
+    @computed_once
     def rows(self) -> DataFrame:
         """The catalog, with ``held`` marking the holdout."""
         return self.split.rows
 
-    @cached_property
+    @computed_once
     def cells(self) -> DataFrame:
         """The ratings summarised by the three factors and ``held``."""
         return self.split.cells
 
-    @cached_property
+    @computed_once
     def plain_model(self) -> AdditiveModel:
         """The unpenalised model of the train rows."""
         return fit(train(self.cells), dict.fromkeys(FACTORS, 0.0))
 
-    @cached_property
+    @computed_once
     def tuning(self) -> Tuning:
         """The penalty sweeps, and the model of the train rows at the best penalties."""
         return tune(self.cells, FACTORS, self.settings.grid)
 
-    @cached_property
+    @computed_once
     def published_model(self) -> AdditiveModel:
-        """The effects refitted on the holdout, around the train mean and at the tuned penalties.
-
-        It knows only the holdout's levels, and its error on the holdout flatters it.
-        """
-        tuned = self.tuning.model
-        return extend(AdditiveModel(tuned.mu), holdout(self.cells), tuned.penalties)
+        """The tuned model's effects, refitted on the holdout."""
+        return refit_on_holdout(self.tuning.model, self.cells)
 
     def fit_models(self) -> tuple[AdditiveModel, Tuning]:
         """The plain model and the tuning, which are independent and so computed side by side."""
-        # Both need the cells, so those are computed before the two threads can race for them.
-        cells = self.cells
         jobs = [lambda: self.plain_model, lambda: self.tuning]
-        plain, tuning = concurrently(cells.sparkSession, jobs)
+        plain, tuning = concurrently(self.spark, jobs)
         return plain, tuning
 
 
@@ -111,21 +104,28 @@ class StoredStudy(Study):
         stored = output.table("clean_catalog").refresh(self.input_label, lambda: clean(listings))
         super().__init__(stored, settings)
 
-    @cached_property
+    @computed_once
     def rows(self) -> DataFrame:
         table = self.output.table("split")
-        stored = table.refresh(self.split_label, lambda: with_split_name(self.split.rows))
-        return stored.withColumn("held", F.col("split_name") == "holdout").drop("split_name")
+        if table.label() == self.split_label:
+            held = table.read().where("split_name = 'holdout'").selectExpr("row_id", "true AS held")
+            return attach(self.catalog, Lookup.of(held, ["row_id"])).fillna(False, ["held"])
+        sides = with_split_name(self.split.rows).select("row_id", "split_name")
+        table.replace(sides, self.split_label)
+        return self.split.rows
 
-    @cached_property
+    @computed_once
     def cells(self) -> DataFrame:
-        return self.output.table("split_cells").refresh(
-            self.split_label, lambda: summarise(self.rows, [*FACTORS, "held"], TARGET)
-        )
+        return self.output.table("split_cells").refresh(self.split_label, lambda: self.split.cells)
 
-    @cached_property
+    @computed_once
+    def plain_model(self) -> AdditiveModel:
+        fitted = super()
+        return self._saved("plain_model", self.split_label, lambda: fitted.plain_model)
+
+    @computed_once
     def tuning(self) -> Tuning:
-        curves, model = self.output.table("penalty_curves"), self.output.table("tuned_model")
+        curves, model = self.output.table("tuning_sweeps"), self.output.table("tuned_model")
         if curves.label() == model.label() == self.model_label:
             return Tuning.restore(AdditiveModel.load(model), curves.read(), self.settings.grid)
         tuning = super().tuning
@@ -133,16 +133,28 @@ class StoredStudy(Study):
         tuning.model.save(model, self.model_label)
         return tuning
 
-    @cached_property
+    @computed_once
     def published_model(self) -> AdditiveModel:
-        table = self.output.table("published_model")
-        if table.label() == self.model_label:
+        fitted = super()
+        return self._saved("published_model", self.model_label, lambda: fitted.published_model)
+
+    def _saved(self, name: str, label: str, fit_model: Callable[[], AdditiveModel]) -> AdditiveModel:
+        table = self.output.table(name)
+        if table.label() == label:
             return AdditiveModel.load(table)
-        model = super().published_model
-        model.save(table, self.model_label)
+        model = fit_model()
+        model.save(table, label)
         return model
 
 
+def refit_on_holdout(tuned: AdditiveModel, cells: DataFrame) -> AdditiveModel:
+    """The effects of the holdout's cells, around the train mean and at the tuned penalties.
+
+    This model knows only the holdout's levels, and its error on the holdout flatters it.
+    """
+    return extend(AdditiveModel(tuned.mu), holdout(cells), tuned.penalties)
+
+
 def train(split: DataFrame) -> DataFrame:
     """The train side of a study's rows or cells."""
     return split.where("NOT held").drop("held")

@@ -35,11 +35,15 @@ def store_picked(listings: DataFrame, picks: DataFrame, output: Output) -> DataF
 
 
 def require_same_rows(catalog: DataFrame, stored: DataFrame) -> None:
-    """Check that ``stored`` holds each ``row_id`` of ``catalog`` exactly once, and no other."""
+    """Check that ``stored`` holds each ``row_id`` of ``catalog`` exactly once, and no other.
+
+    The two are compared by their counts and the sums of their ids' hashes, so no id is shuffled.
+    """
     ledger = catalog.selectExpr("row_id", "-1 AS n").union(stored.selectExpr("row_id", "1 AS n"))
-    wrong = ledger.groupBy("row_id").agg(F.sum("n").alias("surplus")).where("surplus != 0").count()
-    if wrong:
-        raise SplitError(f"{wrong} rows are missing from the split or occur in it twice")
+    hashes = F.xxhash64("row_id").cast("decimal(19, 0)") * F.col("n")
+    surplus, difference = ledger.agg(F.sum("n"), F.sum(hashes)).first()
+    if surplus or difference:
+        raise SplitError(f"the split does not hold the catalog's rows; it has {surplus:+d} rows")
 
 
 def _store_sides(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.catalog import audit, cleaning, predictions, profile
 from starcast.catalog.assessment import leaderboard
+from starcast.catalog.report import overview, publish_report
 from starcast.catalog.study import DEFAULTS, Settings, StoredStudy, with_split_name
 from starcast.session import concurrently
 from starcast.sources.csv_files import read_csv_catalog
@@ -49,7 +50,6 @@ def analyse(
     output, source = Output(spark, output_dir), fingerprint(spark, csv_folder)
     listings = _load(csv_folder, output, label_of(source))
     study = StoredStudy(listings, source, output, settings)
-    study.fit_models()
 
     def publish_audit() -> None:
         counts = partial(audit.defect_counts, listings)
@@ -69,6 +69,19 @@ def analyse(
     return concurrently(spark, [publish_scores, publish_audit, publish_leaderboard])[0]
 
 
+def report(
+    spark: SparkSession, csv_folder: str, output_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Build the whole report from the files, and return its tables' sizes and its figures.
+
+    It shares its stages with :func:`analyse`, and reuses finished ones in the same way.
+    """
+    output, source = Output(spark, output_dir), fingerprint(spark, csv_folder)
+    listings = _load(csv_folder, output, label_of(source))
+    row_counts = publish_report(listings, StoredStudy(listings, source, output, settings))
+    return overview(row_counts, output)
+
+
 def _load(csv_folder: str, output: Output, label: str | None = None) -> DataFrame:
     """Write ``raw_catalog`` and ``unexpected_headers``, unless both already carry the label."""
     rows, headers = output.table("raw_catalog"), output.table("unexpected_headers")

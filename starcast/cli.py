@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from starcast.catalog import workflows
+from starcast.catalog import chain, workflows
 from starcast.catalog.study import DEFAULTS, Settings
 from starcast.models.tuning import PenaltyGrid
 from starcast.plans import all_jobs
@@ -16,7 +16,21 @@ from starcast.sources.feed import DEFAULT_BATCHES
 from starcast.sources.table import Output
 
 # The commands whose input is a folder of CSV files rather than a folder of tables.
-CSV_COMMANDS = {"load": workflows.load, "prepare": workflows.prepare, "analyse": workflows.analyse}
+CSV_COMMANDS = {
+    "load": workflows.load,
+    "prepare": workflows.prepare,
+    "analyse": workflows.analyse,
+    "report": workflows.report,
+}
+
+# The commands that each take one step from the tables of the one before.
+STEP_COMMANDS = {
+    "clean": chain.clean,
+    "split": chain.split,
+    "refit": chain.refit,
+    "score": chain.score,
+    "summarise": chain.summarise_scores,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -27,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session(f"starcast {options.command}")
     result = options.job(spark, options.input, **_job_arguments(options))
-    if options.output_dir:
+    if options.output_dir and options.command in all_jobs():
         table = Output(spark, options.output_dir).table(f"results/{options.command}")
         result = table.replace(result)
     result.show(options.show, truncate=60)
@@ -36,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starcast")
     commands = parser.add_subparsers(dest="command", metavar="JOB", required=True)
-    for name, job in (CSV_COMMANDS | all_jobs()).items():
+    for name, job in (CSV_COMMANDS | STEP_COMMANDS | all_jobs()).items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
         _add_options(command, job, reads_csv=name in CSV_COMMANDS)
@@ -49,7 +63,8 @@ def _add_options(
     takes = inspect.signature(job).parameters
     command.set_defaults(job=job)
     command.add_argument("input", help="folder of CSV files" if reads_csv else "folder of tables")
-    command.add_argument("--output-dir", required=reads_csv, help="folder for the written tables")
+    required = "output_dir" in takes and takes["output_dir"].default is not None
+    command.add_argument("--output-dir", required=required, help="folder for the written tables")
     command.add_argument("--show", type=int, default=20, help="rows of the result to print")
     if "settings" in takes:
         command.add_argument("--seed", type=int, default=DEFAULTS.seed)

@@ -46,7 +46,8 @@ def is_missing(number: Column) -> Column:
 
 def is_finite(number: Column) -> Column:
     """Whether a value is neither null, NaN nor infinite. Spark orders NaN above infinity."""
-    return F.coalesce(F.abs(number.cast("double")) < math.inf, F.lit(False))
+    value = number.cast("double")
+    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
 
 
 def digit_count(number: Column) -> Column:

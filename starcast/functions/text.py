@@ -1,5 +1,6 @@
-"""Pattern tests, replacements and word splitting."""
+"""Pattern tests, replacements, word splitting and the spellings of a name."""
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +26,20 @@ def words(text: Column, separator: str = WORD_SEPARATOR) -> Column:
     A separator at either end leaves an empty word there, and null gives one null word.
     """
     return F.coalesce(F.split(text, separator), F.array(F.lit(None).cast("string")))
+
+
+def spelling_key(name: Column) -> Column:
+    """What the spellings of a name share if they differ only in case, spacing or Unicode form.
+
+    Zero-width spaces and outer white space go, and inner runs of it become one space. The rest is
+    Unicode's canonical caseless match, for which only names beyond ASCII are sent to Python.
+    """
+
+    @F.pandas_udf("string")
+    def caseless(names: pd.Series) -> pd.Series:
+        return names.astype("string").str.normalize("NFD").str.casefold().str.normalize("NFC")
+
+    visible = F.replace(name, F.lit("\N{ZERO WIDTH SPACE}"), F.lit(""))
+    spaced = F.trim(F.regexp_replace(visible, r"(?U)\s+", " "))
+    beyond_ascii = F.when(F.octet_length(spaced) > F.char_length(spaced), spaced)
+    return F.coalesce(caseless(beyond_ascii), F.lower(spaced))

@@ -24,19 +24,36 @@ from starcast.models.levels import LevelTable, level_text
 from starcast.operators.cells import mean_target
 from starcast.operators.joins import Lookup, attach, size_in_bytes
 from starcast.session import small_table
+from starcast.sources.journal import Journal
 from starcast.sources.table import Table
 
 # The penalty used where none is tuned: a level needs ten rows to get half of its raw effect.
 DEFAULT_PENALTY = 10.0
 
+SAVED_SCHEMA = (
+    "factor string, level_text string, n bigint, mu double, lam double, effect double, "
+    "stage int, encoding string"
+)
+
 
 @dataclass(frozen=True)
 class Term:
-    """One factor's penalty, and its ``(level_text, n, effect)`` rows."""
+    """One factor's penalty, and its ``(level_text, n, effect)`` rows.
+
+    ``encoding`` is the SQL expression for a row's level, if that is not the factor's column itself.
+    """
 
     factor: str
     penalty: float | Column
     levels: Lookup
+    encoding: str | None = None
+
+    def encoded(self, encoding: str | None) -> "Term":
+        """The term for raw rows, if it was fitted on rows to which ``encoding`` had been applied."""
+        if encoding is None:
+            return self
+        keys = {**self.levels.keys, "level_text": F.expr(encoding).cast("string")}
+        return replace(self, levels=replace(self.levels, keys=keys), encoding=encoding)
 
     @property
     def column(self) -> str:
@@ -115,6 +132,11 @@ class AdditiveModel:
         term = Term(factor, penalty, known.lookup(factor, "n", effect))
         return replace(self, terms=(*self.terms, term))
 
+    def encoded(self, encodings: Mapping[str, str]) -> "AdditiveModel":
+        """The model that applies, and is saved with, the SQL by which some factors were encoded."""
+        terms = (term.encoded(encodings.get(term.factor)) for term in self.terms)
+        return replace(self, terms=tuple(terms))
+
     def effects(self) -> DataFrame:
         """``(factor, level_text, n, mu, lam, effect)`` for every level of a single model."""
         if self.by or not self.terms:
@@ -132,22 +154,22 @@ class AdditiveModel:
         ]
         return reduce(DataFrame.unionByName, tables)
 
-    def save(self, table: Table, label: str | None = None) -> None:
+    def save(self, table: Table | Journal, label: str | None = None) -> None:
         """Write the whole model at once: its effects, and a row per term that gives its stage."""
         levels = self.effects()
         outline = [
-            (stage, term.factor, self.mu, term.penalty)
+            (stage, term.factor, self.mu, term.penalty, term.encoding)
             for stage, term in enumerate(self.terms, start=1)
         ]
-        schema = "stage int, factor string, mu double, lam double"
+        schema = "stage int, factor string, mu double, lam double, encoding string"
         stages = small_table(table.spark, outline, schema)
         table.replace(levels.unionByName(stages, allowMissingColumns=True), label)
 
     @classmethod
-    def load(cls, table: Table) -> "AdditiveModel":
+    def load(cls, table: Table | Journal) -> "AdditiveModel":
         """Read a saved model. Its effects are measured but stay where they are."""
         saved = table.read()
-        settings = [F.max(name).alias(name) for name in ("stage", "mu", "lam")]
+        settings = [F.max(name).alias(name) for name in ("stage", "mu", "lam", "encoding")]
         size = F.sum(size_in_bytes(saved)).alias("size")
         outline = saved.groupBy("factor").agg(*settings, size).collect()
         levels = LevelTable(saved.where("stage IS NULL"), {row.factor: row.size for row in outline})
@@ -155,7 +177,8 @@ class AdditiveModel:
             Term(row.factor, row.lam, levels.lookup(row.factor, "n", "effect"))
             for row in sorted(outline, key=lambda row: row.stage)
         ]
-        return cls(outline[0].mu, tuple(terms))
+        encodings = {row.factor: row.encoding for row in outline}
+        return cls(outline[0].mu, tuple(terms)).encoded(encodings)
 
     def _with_effects(self, rows: DataFrame) -> DataFrame:
         """Attach the effects. If some need a shuffle, only rows with a rare level go through it."""

@@ -1,7 +1,6 @@
 """A reproducible holdout, stratified by the target, whose levels all occur in train."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from starcast.models.levels import LEVEL, LevelTable, each_level, level_text
 from starcast.operators.cells import mean_target, row_count, summarise
 from starcast.operators.joins import attach
 from starcast.operators.sampling import Strata, draw, quartile_strata
+from starcast.session import computed_once
 from starcast.sources.scratch import checkpoint
 
 HOLDOUT_SHARE = 0.1
@@ -66,7 +66,7 @@ class Split:
         self._seed = seed
         self._id_column = id_column
 
-    @cached_property
+    @computed_once
     def rows(self) -> DataFrame:
         """Every row, with a flag ``held`` for those in the holdout."""
         if not self._new_levels.needs_shuffle():
@@ -75,7 +75,7 @@ class Split:
         undrawn = self._rows.where(~self._drawn).withColumn("held", F.lit(False))
         return undrawn.unionByName(self._with_held(self._rows.where(self._drawn)))
 
-    @cached_property
+    @computed_once
     def cells(self) -> DataFrame:
         """Cells of the target by the factors and ``held``. A combination may have two cells."""
         return _held_cells(self._drawn_cells, self._new_levels, self._factors)
@@ -90,20 +90,20 @@ class Split:
         returned = self._new_levels.mark(self._rows.where(self._drawn)).where("new_levels > 0")
         return returned.select(*self._rows.columns, *self._new_levels.flags)
 
-    @cached_property
+    @computed_once
     def _strata(self) -> Strata:
         return quartile_strata(self._rows, self._target)
 
-    @cached_property
+    @computed_once
     def _drawn(self) -> Column:
         return draw(self._rows, self._strata, self._id_column, self._share, [self._seed])[0]
 
-    @cached_property
+    @computed_once
     def _drawn_cells(self) -> DataFrame:
         keys = [*self._factors, self._drawn.alias("drawn")]
         return checkpoint(summarise(self._rows, keys, self._target))
 
-    @cached_property
+    @computed_once
     def _new_levels(self) -> NewLevels:
         return NewLevels(self._drawn_cells, self._factors, F.col("drawn"))
 

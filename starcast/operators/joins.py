@@ -116,11 +116,13 @@ def restrict(rows: DataFrame, lookup: Lookup, how: Literal["semi", "anti"]) -> D
 def without_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys occur nowhere in ``other``, which may be far larger.
 
-    A plain anti join would shuffle all of ``other``. Here it is only scanned, as long as the
-    distinct keys of ``rows`` fit a broadcast. Keys may repeat on both sides.
+    A plain anti join would shuffle all keys of ``other``. Here keys are compared by their SHA-256
+    digests. ``other`` is only scanned if those of ``rows`` fit a broadcast, and else sends no more
+    than its distinct digests. Keys may repeat on both sides.
     """
-    wanted = Lookup.of(rows.select(*keys).distinct(), keys)
-    offered = other.select(*keys)
+    digest = _digest(rows, keys)
+    wanted = Lookup.of(rows.select(digest).distinct(), ["_digest"])
+    offered = other.select(_digest(other, keys))
     if wanted.fits_broadcast():
         shared = restrict(offered, wanted, "semi").distinct()
         found = wanted.narrowed(shared.withColumn("_found", F.lit(True)))
@@ -129,8 +131,20 @@ def without_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Dat
             offered.withColumn("_wanted", F.lit(False))
         )
         on_both_sides = (F.min("_wanted") != F.max("_wanted")).alias("_found")
-        found = Lookup.of(sides.groupBy(*keys).agg(on_both_sides).where("_found"), keys)
-    return attach(rows, found).where("_found IS NULL").drop("_found")
+        found = Lookup.of(sides.groupBy("_digest").agg(on_both_sides).where("_found"), ["_digest"])
+    by_row = Lookup(found.table, {"_digest": digest}, found.size)
+    return attach(rows, by_row).where("_found IS NULL").drop("_found")
+
+
+def _digest(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Each value enters with its length, so null, empty text and shifted values all differ."""
+    parts = []
+    for key in rows.select(*keys).schema:
+        value = F.col(key.name)
+        # Adding zero turns a negative zero into the zero that it equals.
+        text = (value + 0 if isinstance(key.dataType, NumericType) else value).cast("string")
+        parts += [F.coalesce(F.octet_length(text), F.lit(-1)).cast("string"), text]
+    return F.unhex(F.sha2(F.concat_ws(":", *parts), 256)).alias("_digest")
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starcast.operators.curves import CURVE_POINTS, Extent, curve_table, points_by_x, t_quantile
 from starcast.operators.ordering import running_total
 from starcast.session import shuffle_tasks
+from starcast.sources.scratch import checkpoint
 
 # The share of the points that each local fit uses.
 SPAN = 0.75
@@ -92,7 +93,7 @@ def _weighted(points: DataFrame, lows: np.ndarray, highs: np.ndarray) -> DataFra
     """One row per distinct x and grid point at which it has a weight ``w``."""
     x, low, high = F.col("x"), _at_point(lows), _at_point(highs)
     # Spark sizes tasks by their input, and cannot know that each row is about to be multiplied.
-    spread = points.repartition(shuffle_tasks(points.sparkSession), "x")
+    spread = checkpoint(points.repartition(shuffle_tasks(points.sparkSession), "x"))
     near = spread.withColumn("point", F.explode(F.lit(np.arange(len(lows), dtype=np.int32))))
     # The tricube is written in the depth within the interval, which is exact near its ends.
     depth = 2 * F.least(x - low, high - x) / (high - low)

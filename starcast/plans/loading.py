@@ -39,3 +39,11 @@ def csv_to_predictions(
     output = Output(spark, output_dir)
     scored = workflows.analyse(spark, unpack_export(data_dir, output), output.path, settings)
     return scored.select("row_id", "app", *FACTORS, TARGET, "split_name", "pred")
+
+
+def csv_to_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Go from the CSV files to all tables and figures of the report, in one restartable run."""
+    output = Output(spark, output_dir)
+    return workflows.report(spark, unpack_export(data_dir, output), output.path, settings)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.catalog import cleaning, subsets
+from starcast.catalog import cleaning, repair, subsets
 from starcast.catalog.study import DEFAULTS, Settings, with_split_name
 from starcast.models.split import balance
 from starcast.operators.sampling import approximate_quartile_strata, draw
@@ -24,6 +24,15 @@ def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return Output(spark, output_dir).table("rejected_rows").replace(rejected)
 
 
+def shifted_row_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write a raw catalog with the shifted rows repaired, and show which apps cleaning regains."""
+    listings = read_listings(spark, data_dir)
+    Output(spark, output_dir).table("repaired/raw_catalog").replace(repair.repaired(listings))
+    return repair.repair_outcomes(listings)
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per category the rows that survive each cleaning step."""
     return cleaning.funnel(read_listings(spark, data_dir))

@@ -20,7 +20,8 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the twenty most frequent sizes, types, prices, genres and app names."""
-    return profile.most_frequent(read_listings(spark, data_dir))
+    counts = profile.frequencies(read_listings(spark, data_dir), profile.RATED_RANKED)
+    return profile.most_frequent(counts)
 
 
 def distinct_summary(spark: SparkSession, data_dir: str) -> DataFrame:

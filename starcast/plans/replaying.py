@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.catalog.predictions import catalog_model
 from starcast.models.additive import AdditiveModel
-from starcast.plans.common import read_clean, unpack_export
-from starcast.sources.feed import DEFAULT_BATCHES, arrival_batches, land, stream_updates
+from starcast.plans.common import read_clean
+from starcast.sources.archive import land_new_files
+from starcast.sources.feed import DEFAULT_BATCHES, land_new_updates, stream_updates
 from starcast.sources.folders import Folder
-from starcast.sources.inputs import read_updates
+from starcast.sources.inputs import read_export_lines, read_updates
 from starcast.sources.table import Output
 from starcast.streaming.ingest import CsvIngest, FirstRated
 from starcast.streaming.monitoring import DailyAudit, DailyError
@@ -24,7 +25,8 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Take in CSV files as they land, routing each row to a rated table or a quarantine."""
     output = Output(spark, output_dir)
-    job, landing = CsvIngest(output), unpack_export(data_dir, output)
+    job, landing = CsvIngest(output), f"{output.path}/csv_landing"
+    land_new_files(read_export_lines(spark, data_dir), landing)
     job.start(landing, _files_per_batch(spark, landing, batches)).awaitTermination()
     return job.read()
 
@@ -96,8 +98,7 @@ def stream_category_effects(
 
 def _replayed_feed(data_dir: str, output: Output, batches: int) -> DataFrame:
     spark, landing = output.spark, f"{output.path}/landing"
-    for batch in arrival_batches(read_updates(spark, data_dir), batches):
-        land(batch, landing)
+    land_new_updates(read_updates(spark, data_dir), landing, batches)
     return stream_updates(spark, landing, _files_per_batch(spark, landing, batches))
 
 

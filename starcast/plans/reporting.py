@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.catalog import charts, report
+from starcast.catalog import charts, duplicates, report
 from starcast.catalog.study import DEFAULTS, Settings, Study, train
 from starcast.plans.common import open_study, read_clean
 from starcast.sources.inputs import listings_path, read_listings
@@ -51,7 +51,8 @@ def reviews_installs_spline(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_figures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute the report's headline figures in one consistent run."""
     listings = read_listings(spark, data_dir)
-    return report.figures(listings, Study.of_listings(listings, settings=settings))
+    study = Study.of_listings(listings, settings=settings)
+    return report.figures(listings, duplicates.repeated_apps(listings), study)
 
 
 def report_tables(
@@ -59,4 +60,4 @@ def report_tables(
 ) -> DataFrame:
     """Write the report's tables and chart data, reusing whatever an earlier run finished."""
     output = Output(spark, output_dir)
-    return report.build_report(spark, listings_path(data_dir), output.path, settings)
+    return report.build_report(spark, listings_path(spark, data_dir), output.path, settings)

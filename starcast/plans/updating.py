@@ -1,11 +1,20 @@
 """Jobs that bring the update feed into stored catalogs and models, batch by batch."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starcast.catalog import maintenance
+from starcast.catalog import chain, maintenance
+from starcast.catalog.history import ListingHistory
+from starcast.catalog.predictions import STANDARD_PENALTIES
+from starcast.catalog.study import DEFAULTS, Settings
+from starcast.functions.time import utc_date
+from starcast.models.backtest import backtest
+from starcast.operators.cells import summarise
 from starcast.plans.common import read_clean
+from starcast.schema import FACTORS, TARGET
 from starcast.sources.feed import DEFAULT_BATCHES, arrival_batches
 from starcast.sources.inputs import read_listings, read_updates
+from starcast.sources.scratch import checkpoint
 from starcast.sources.table import Output
 
 
@@ -16,8 +25,7 @@ def updates_not_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the feed to the raw catalog, continuing its row positions."""
-    table = Output(spark, output_dir).table("appended_catalog")
-    catalog = maintenance.RawCatalog(table, read_listings(spark, data_dir))
+    catalog = maintenance.RawCatalog(Output(spark, output_dir), read_listings(spark, data_dir))
     catalog.apply(read_updates(spark, data_dir))
     return catalog.read()
 
@@ -29,8 +37,7 @@ def clean_catalog_merge(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Extend the stored clean catalog with the feed's new apps."""
-    table = Output(spark, output_dir).table("merged_catalog")
-    catalog = maintenance.GrowingCatalog(table, read_clean(spark, data_dir))
+    catalog = maintenance.GrowingCatalog(Output(spark, output_dir), read_clean(spark, data_dir))
     for batch in arrival_batches(read_updates(spark, data_dir), batches):
         catalog.apply(batch)
     return catalog.read()
@@ -43,8 +50,7 @@ def latest_listing_upsert(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Keep a clean catalog in which each app has its newest rated listing."""
-    table = Output(spark, output_dir).table("current_catalog")
-    catalog = maintenance.CurrentCatalog(table, read_clean(spark, data_dir))
+    catalog = maintenance.CurrentCatalog(Output(spark, output_dir), read_clean(spark, data_dir))
     for batch in arrival_batches(read_updates(spark, data_dir), batches):
         catalog.apply(batch)
     return catalog.read()
@@ -61,3 +67,32 @@ def effects_incremental_refresh(
     for batch in arrival_batches(read_updates(spark, data_dir), batches):
         model.apply(batch)
     return model.read().effects().drop("lam")
+
+
+def listing_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+) -> DataFrame:
+    """Keep every version of each app's rating and attributes, with the period for which it held."""
+    history = ListingHistory(Output(spark, output_dir), read_clean(spark, data_dir))
+    for batch in arrival_batches(read_updates(spark, data_dir), batches):
+        history.apply(batch)
+    return history.read()
+
+
+def retraining_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each day's new apps with the frozen model and with one refitted the night before."""
+    apps = maintenance.first_sightings(read_listings(spark, data_dir), read_updates(spark, data_dir))
+    day = utc_date(F.col("received_at")).alias("received_day")
+    cells = checkpoint(summarise(apps, [*FACTORS, day], TARGET))
+    return backtest(cells, "received_day", STANDARD_PENALTIES)
+
+
+def chained_reanalysis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run the analysis as separate jobs before and after the feed is appended, and compare."""
+    listings, updates = read_listings(spark, data_dir), read_updates(spark, data_dir)
+    return chain.reanalyse(listings, updates, Output(spark, output_dir), settings)

@@ -37,6 +37,15 @@ LISTING_SCHEMA = StructType(
     ]
 )
 
+RAW_SCHEMA = StructType([StructField("row_id", LongType()), *LISTING_SCHEMA])
+CLEAN_SCHEMA = StructType(
+    [
+        StructField(field.name, LongType()) if field.name in ("reviews", "installs") else field
+        for field in RAW_SCHEMA
+    ]
+)
+SCORED_SCHEMA = StructType([*CLEAN_SCHEMA, StructField("pred", DoubleType())])
+
 FEED_SCHEMA = StructType(
     [
         StructField("update_id", LongType()),
@@ -52,7 +61,7 @@ FACTORS = ("category", "installs", "genres")
 
 
 class SchemaError(ValueError):
-    """A table lacks listing columns, or holds them with the wrong types."""
+    """A table lacks columns, or holds them with the wrong types."""
 
 
 def require_listing_columns(table: DataFrame) -> DataFrame:
@@ -63,13 +72,14 @@ def require_listing_columns(table: DataFrame) -> DataFrame:
     return table
 
 
-def require_same_listing_types(table: DataFrame, expected: DataFrame) -> None:
-    """Check that the listing columns of ``table`` match those of ``expected`` by name and type."""
-    found, wanted = dict(require_listing_columns(table).dtypes), dict(expected.dtypes)
+def require_schema(table: DataFrame, schema: StructType) -> DataFrame:
+    """Return ``table`` after checking that it has the columns of ``schema``, by name and type."""
+    found = dict(table.dtypes)
     differences = [
-        f"{name} is {found[name]}, not {wanted[name]}"
-        for name in LISTING_COLUMNS
-        if found[name] != wanted[name]
+        f"{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
+        for field in schema
+        if found.get(field.name) != field.dataType.simpleString()
     ]
     if differences:
         raise SchemaError("; ".join(differences))
+    return table

@@ -1,8 +1,10 @@
 """Building a Spark session, and small helpers for working with one."""
 
 import re
+import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 from typing import Any
 
 import pyarrow as pa
@@ -58,3 +60,13 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
+
+
+class computed_once(cached_property):
+    """A cached property for which concurrent jobs wait, instead of each computing it."""
+
+    def __get__(self, instance: object, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.RLock()):
+            return super().__get__(instance, owner)

@@ -3,6 +3,8 @@
 A file's header is its line of lowest ``line_id``. Line breaks inside a line count as spaces.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,9 @@ from starcast.functions.text import replace_each
 from starcast.operators.joins import Lookup, attach
 from starcast.operators.ordering import number_rows
 from starcast.schema import CSV_HEADINGS, LISTING_COLUMNS
-from starcast.sources.csv_files import PIECES_OF, with_fields
-from starcast.sources.folders import Folder
+from starcast.sources.csv_files import PIECES_OF, csv_file_names, with_fields
+from starcast.sources.folders import MARK_SUCCESS, SUCCESS_MARKER, Folder
 from starcast.sources.scratch import spool
-from starcast.sources.table import MARK_SUCCESS, SUCCESS_MARKER
 
 NUMERIC_COLUMNS = ("rating", "reviews")
 
@@ -66,6 +67,19 @@ def unpack_once(lines: DataFrame, parent: str, label: str) -> str:
     return folder
 
 
+def land_new_files(lines: DataFrame, landing: str) -> None:
+    """Put the archived files whose names are not in a watched folder yet into it, all at once."""
+    spark, delivery = lines.sparkSession, uuid.uuid4().hex
+    if Folder(spark, landing).exists():
+        landed = csv_file_names(spark, landing).withColumn("landed", F.lit(True))
+        lines = attach(lines, Lookup.of(landed, ["file_name"])).where("landed IS NULL")
+        if lines.isEmpty():
+            return
+    staged = f"{landing}-staging/{delivery}"
+    unpack(lines, staged)
+    Folder(spark, staged).move_to(f"{landing}/{delivery}")
+
+
 def problem_lines(lines: DataFrame) -> DataFrame:
     """One row per record and way in which it does not fit the schema.
 

@@ -20,12 +20,12 @@ from starcast.functions.numbers import to_decimal
 from starcast.operators.joins import Lookup, attach
 from starcast.operators.ordering import running_total
 from starcast.schema import CSV_HEADINGS, LISTING_COLUMNS, LISTING_SCHEMA
-from starcast.sources.folders import Folder
+from starcast.sources.folders import Folder, list_files
 from starcast.sources.scratch import spool
 
 PIECES_OF = "file"
 
-_PIECE_PATH = rf"(?s)^{PIECES_OF}=([^/]*)/part-([0-9]+)"
+_PIECE_PATH = rf"(?s)(?:^|/){PIECES_OF}=([^/]*)/part-([0-9]+)"
 
 # What Spark calls the partition folder of an empty text.
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
@@ -81,6 +81,12 @@ def parse_csv_batch(batch: DataFrame, folder: str) -> DataFrame:
     return _as_listings(located.where("tick >= first_record"), "file_name")
 
 
+def csv_file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every file in a folder, from its listing alone."""
+    paths = list_files(spark, folder).selectExpr("_metadata.file_path AS path")
+    return paths.withColumns(_file_and_piece(spark, folder)).select("file_name").distinct()
+
+
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add the ``fields`` of ``line_text``. As a generator, it is not repeated in later filters."""
     return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
@@ -102,12 +108,17 @@ def _splits(lines: DataFrame, folder: str) -> DataFrame:
         F.expr("count(*) - int(offset = 0) AS records"),
         F.expr("min(tick) + int(offset = 0) AS first_record"),
     )
-    root = Folder(lines.sparkSession, folder).full_path()
+    return splits.withColumns(_file_and_piece(lines.sparkSession, folder))
+
+
+def _file_and_piece(spark: SparkSession, folder: str) -> dict[str, Column]:
+    """``file_name`` and ``piece``, as expressions over a ``path`` within the folder."""
+    root = Folder(spark, folder).full_path()
     relative = F.substr(_unescape(F.col("path")), F.lit(len(root) + 2))
     piece = F.regexp_extract(relative, _PIECE_PATH, 2).try_cast("bigint")
     whole = _unescape(F.regexp_extract(relative, _PIECE_PATH, 1))
     name = F.when(piece.isNull(), relative).when(whole == _EMPTY_NAME, "").otherwise(whole)
-    return splits.withColumns({"file_name": name, "piece": piece})
+    return {"file_name": name, "piece": piece}
 
 
 def _unescape(path: Column) -> Column:

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.operators.joins import without_match
 from starcast.schema import FEED_SCHEMA
+from starcast.sources.folders import MARK_SUCCESS, SUCCESS_MARKER, Folder
+from starcast.sources.scratch import spool
 
 DEFAULT_BATCHES = 3
 
@@ -27,7 +30,19 @@ def arrival_batches(updates: DataFrame, count: int = DEFAULT_BATCHES) -> list[Da
 
 def land(updates: DataFrame, folder: str) -> None:
     """Add a batch of updates, as new files, to the folder that :func:`stream_updates` watches."""
-    updates.select(*FEED_SCHEMA.names).write.mode("append").parquet(folder)
+    updates.select(*FEED_SCHEMA.names).write.options(**MARK_SUCCESS).parquet(folder, "append")
+
+
+def land_new_updates(updates: DataFrame, folder: str, batches: int = DEFAULT_BATCHES) -> None:
+    """Land, in order of arrival, the updates of a stored feed that are not in the folder yet."""
+    spark = updates.sparkSession
+    if Folder(spark, folder).holds(SUCCESS_MARKER):
+        landed = spark.read.schema(FEED_SCHEMA).parquet(folder)
+        updates = spool(without_match(updates, landed, ["update_id"]))
+        if updates.isEmpty():
+            return
+    for batch in arrival_batches(updates, batches):
+        land(batch, folder)
 
 
 def stream_updates(

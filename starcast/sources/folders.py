@@ -1,19 +1,28 @@
-"""Folder listings on whichever file system Spark reads: local, HDFS or an object store."""
+"""Folders and small files on whichever file system Spark reads: local, HDFS or an object store."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The marker that Spark leaves after a complete write, and the option that makes sure it does.
+SUCCESS_MARKER = "_SUCCESS"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Folder:
     """A path on a Hadoop-compatible file system. PySpark has no API of its own for this."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The names of the folder's direct children, sorted. A missing folder has none."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return sorted(child.getPath().getName() for child in self._files.listStatus(self._path))
 
@@ -37,17 +46,36 @@ class Folder:
         finally:
             stream.close()
 
+    def read_file(self) -> bytes:
+        """The content of the small file at this path."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def move_to(self, path: str) -> None:
+        """Give the folder another path, which must be free."""
+        target = Folder(self._spark, path)
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.full_path()} to {path}")
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when this application ends. Only for folders that it made."""
         self._files.deleteOnExit(self._path)
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The data files at any depth, with their ``path``, ``length`` and ``modificationTime``."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and modification times of the files at ``path``.
 
     It tells whether an input has changed from the listing alone; no file is opened.
     """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    files, combined = listing.agg(F.count("*"), digest).first()
+    files, combined = list_files(spark, path).agg(F.count("*"), digest).first()
     return f"{files}:{combined}"

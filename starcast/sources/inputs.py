@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.schema import require_listing_columns
+from starcast.sources.folders import SUCCESS_MARKER, Folder
 
 
-def listings_path(data_dir: str) -> str:
-    """Where the raw catalog lies."""
+def listings_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the raw catalog lies. A folder without one of its own may hold one that a job wrote."""
+    folder = Folder(spark, data_dir)
+    if not folder.holds("app_listings.parquet") and folder.holds(f"raw_catalog/{SUCCESS_MARKER}"):
+        return f"{data_dir}/raw_catalog"
     return f"{data_dir}/app_listings.parquet"
 
 
@@ -17,7 +21,7 @@ def export_lines_path(data_dir: str) -> str:
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw catalog: one row per time the crawl met an app, ordered by a unique ``row_id``."""
-    return require_listing_columns(spark.read.parquet(listings_path(data_dir)))
+    return require_listing_columns(spark.read.parquet(listings_path(spark, data_dir)))
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,56 +1,133 @@
-"""A table with one row per key, kept up to date without rewriting it for every batch."""
+"""A table with one row per key, which a batch updates without shuffling or rewriting it.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+The rows are stored in buckets by key, so a join with a batch moves only the batch. A batch is
+appended, and writes are merged only when the later ones have grown to a share of an earlier one.
+That keeps their number, and the times that a row is rewritten, logarithmic in the table's size.
+"""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starcast.operators.joins import Lookup, restrict
 from starcast.operators.ordering import Order, keep_first
-from starcast.sources.table import Table
+from starcast.session import runs_on_one_machine, shuffle_tasks
+from starcast.sources.folders import MARK_SUCCESS, Folder
+from starcast.sources.journal import Journal, Version
+from starcast.sources.table import Output
+
+MERGE_AT_SHARE = 0.25
 
-# After this many upserts the table is rewritten whole, which bounds the work of a reader.
-COMPACT_AFTER = 16
+# The key as a text that is never null, since a null-safe join cannot use buckets.
+_KEY = "_key"
+_BUCKETS_MARKER = "_buckets-"
 
 
-@dataclass(frozen=True)
 class KeyedTable:
-    """Of all rows ever offered for a key, the table holds the first by ``order``.
+    """Of all rows ever offered for a ``key``, the table holds the first by ``order``.
 
-    An upsert appends only the winners of its batch, and reading settles them against the stored
-    rows. Since ``order`` alone decides, batches may come late, out of order or twice.
+    Since ``order`` alone decides, batches may come late, out of order or twice. Without an order,
+    each key must be offered only once; see :meth:`absent`.
     """
 
-    table: Table
-    keys: Sequence[str]
-    order: Order
-    compact_after: int = COMPACT_AFTER
+    def __init__(self, output: Output, name: str, key: str, order: Order = ()) -> None:
+        self.journal = _BucketedJournal(output.spark, f"{output.path}/{name}")
+        self._key = key
+        self._order = order
+        self._row_counts: dict[Version, int] = {}
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Offer a batch of rows. It takes effect whole or not at all."""
-        versions = self.table.versions()
-        if len(versions) > self.compact_after:
-            self.table.replace(self.winners(self.table.read(versions).unionByName(rows)), label)
+        keyed = self.winners(rows).withColumn(_KEY, self._key_text())
+        if outgrown := self._outgrown():
+            merged = self.journal.in_buckets(keyed).unionByName(self.journal.read(outgrown))
+            self.journal.replace(self._settle(merged), label, since=outgrown[0].since)
         else:
-            self.table.append(self.winners(rows), label)
+            self.journal.append(self.journal.in_buckets(keyed), label)
 
     def read(self) -> DataFrame:
-        """The current row of every key. If few keys have changed, only theirs are shuffled."""
-        versions = self.table.versions()
-        base = self.table.read(versions[:1])
-        if len(versions) == 1:
-            return base
-        changes = self.table.read(versions[1:])
-        changed = Lookup.of(changes.select(*self.keys).distinct(), self.keys)
-        if not changed.fits_broadcast():
-            return self.winners(base.unionByName(changes))
-        contested = restrict(base, changed, "semi").unionByName(changes)
-        return restrict(base, changed, "anti").unionByName(self.winners(contested))
-
-    def read_keys(self, wanted: Lookup) -> DataFrame:
-        """The current rows of some keys."""
-        return self.winners(restrict(self.table.read(), wanted, "semi"))
+        """The current row of every key."""
+        return self._settle(self.journal.read()).drop(_KEY)
+
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The current row of each key that occurs in ``rows``."""
+        return self._settle(self._matching(rows)).drop(_KEY)
+
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """Those of some rows, one per key, whose key is not in the table."""
+        keyed = rows.withColumn(_KEY, self._key_text())
+        return keyed.join(self._matching(rows).select(_KEY), _KEY, "anti").drop(_KEY)
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """The first row of each key among ``rows``."""
-        return keep_first(rows, self.keys, self.order)
+        return keep_first(rows, [self._key], self._order) if self._order else rows
+
+    def _matching(self, rows: DataFrame) -> DataFrame:
+        wanted = self.journal.in_buckets(rows.select(self._key_text()).distinct())
+        return self.journal.read().join(wanted.hint("shuffle_hash"), _KEY, "semi")
+
+    def _settle(self, stored: DataFrame) -> DataFrame:
+        contested = self._order and len(self.journal.versions()) > 1
+        return keep_first(stored, [_KEY], self._order) if contested else stored
+
+    def _key_text(self) -> Column:
+        return F.coalesce(F.concat(F.lit("="), F.col(self._key)), F.lit("")).alias(_KEY)
+
+    def _outgrown(self) -> list[Version]:
+        """The writes to merge: from the first whose successors have reached their share of it."""
+        versions, known = list(self.journal.versions()), self._row_counts
+        if len(versions) < 2:
+            return []
+        sizes = [known.get(each) or self.journal.read([each]).count() for each in versions]
+        self._row_counts = dict(zip(versions, sizes))
+        for place, size in enumerate(sizes[:-1]):
+            if sum(sizes[place + 1 :]) >= MERGE_AT_SHARE * size:
+                return versions[place:]
+        return []
+
+
+class _BucketedJournal(Journal):
+    """A journal whose writes all have the number of buckets that the first was given."""
+
+    @cached_property
+    def _buckets(self) -> int:
+        for name in self._folder.names():
+            if name.startswith(_BUCKETS_MARKER):
+                return int(name.removeprefix(_BUCKETS_MARKER))
+        buckets = shuffle_tasks(self.spark)
+        if runs_on_one_machine(self.spark):
+            buckets = min(buckets, self.spark.sparkContext.defaultParallelism)
+        Folder(self.spark, f"{self.path}/{_BUCKETS_MARKER}{buckets}").create_file(b"")
+        return buckets
+
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._buckets, _KEY)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        writer = rows.write.bucketBy(self._buckets, _KEY).options(**MARK_SUCCESS)
+        with _passing_name(rows.sparkSession) as name:
+            writer.saveAsTable(name, "parquet", path=Folder(self.spark, path).full_path())
+
+    def _load(self, names: Sequence[str]) -> DataFrame:
+        self._schema = self._schema or super()._load(names[-1:]).schema
+        columns = ", ".join(f"`{each.name}` {each.dataType.simpleString()}" for each in self._schema)
+        folders = f"{self._folder.full_path()}/{{{','.join(names)}}}".replace("'", r"\'")
+        with _passing_name(self.spark) as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns}) USING parquet "
+                f"CLUSTERED BY ({_KEY}) INTO {self._buckets} BUCKETS LOCATION '{folders}'"
+            )
+            return self.spark.table(name)
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows of buckets only through its catalog. Dropping an external table keeps its files."""
+    name = f"starcast_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

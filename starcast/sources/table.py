@@ -1,109 +1,76 @@
-"""Output tables that are never seen half written and never overwritten in place.
+"""Output tables: ordinary Parquet folders that are never seen half written.
 
-Each write goes to a new numbered Parquet folder and counts only once Spark has left its
-``_SUCCESS`` marker there::
+A table is written beside its place and moved there once it is complete. What it replaces is kept::
 
-    clean_catalog/00000001-full/
-    clean_catalog/00000002-more-batch_0/
+    out/clean_catalog/                       the current rows, for any Parquet reader
+    out/_versions/clean_catalog/replaced-*   its earlier contents
 
-A table's rows are those of its last ``full`` write and of the ``more`` writes after it. A write
-may carry a label, by which a restarted job recognises work that it has already done. Nothing is
-ever deleted, and a table must have one writer at a time.
+A write may carry a label, by which a restarted job recognises work that it has already done.
+Nothing is ever deleted, and a table must have one writer at a time.
 """
 
 import hashlib
-import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import time
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starcast import __version__
-from starcast.sources.folders import Folder
+from starcast.sources.folders import MARK_SUCCESS, SUCCESS_MARKER, Folder
+from starcast.sources.journal import Journal
 from starcast.sources.scratch import new_folder
 
-# The marker that Spark leaves after a complete write, and the option that makes sure it does.
-SUCCESS_MARKER = "_SUCCESS"
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
-_VERSION_NAME = re.compile(r"(\d{8})-(full|more)(?:-(\w+))?")
-
-
-@dataclass(frozen=True)
-class Version:
-    """One write to a table."""
-
-    name: str
-    number: int
-    replaces: bool
-    label: str | None
+_LABEL_FILE = "_LABEL"
 
 
 class Table:
-    """A Parquet table at ``path``. Giving its ``schema`` spares readers a look at the files."""
+    """The Parquet table at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._schema = schema
         self._folder = Folder(spark, path)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole content of the table, and return them as written."""
-        return self._write(rows, "full", label)
-
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add ``rows`` to the table, and return them as written."""
-        return self._write(rows, "more", label)
+        """Make ``rows`` the whole content of the table, and return them as written.
+
+        A folder that holds anything but an earlier write of this library is refused.
+        """
+        if not self._folder.holds(_LABEL_FILE) and self._folder.names():
+            raise FileExistsError(f"{self.path} holds other data")
+        staged = self._beside("unfinished")
+        rows.write.options(**MARK_SUCCESS).parquet(staged)
+        Folder(self.spark, f"{staged}/{_LABEL_FILE}").create_file((label or "").encode())
+        if self._folder.exists():
+            self._folder.move_to(self._beside("replaced"))
+        Folder(self.spark, staged).move_to(self.path)
+        return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def refresh(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table's rows, built and written first unless its last write has this label."""
+        """The table's rows, built and written first unless they already have this label."""
         return self.read() if self.label() == label else self.replace(build(), label)
 
-    def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
-        """The current rows, or those of the given writes."""
-        versions = self.versions() if versions is None else versions
-        if not versions:
+    def read(self) -> DataFrame:
+        """The current rows."""
+        if not self.exists():
             raise FileNotFoundError(f"no finished write in {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*(f"{self.path}/{version.name}" for version in versions))
-
-    def versions(self) -> list[Version]:
-        """The finished writes that make up the current rows, oldest first."""
-        current = []
-        for version in filter(self._is_finished, reversed(self._attempts())):
-            current.append(version)
-            if version.replaces:
-                break
-        return current[::-1]
+        return self.spark.read.parquet(self.path)
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return any(map(self._is_finished, reversed(self._attempts())))
+        """Whether the folder holds a finished write."""
+        return self._folder.holds(SUCCESS_MARKER)
 
     def label(self) -> str | None:
-        """The label of the last finished write."""
-        finished = filter(self._is_finished, reversed(self._attempts()))
-        return next((version.label for version in finished), None)
-
-    def _attempts(self) -> list[Version]:
-        names = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
-        return [Version(name[0], int(name[1]), name[2] == "full", name[3]) for name in names]
+        """The label of the current rows."""
+        if not (self.exists() and self._folder.holds(_LABEL_FILE)):
+            return None
+        return Folder(self.spark, f"{self.path}/{_LABEL_FILE}").read_file().decode() or None
 
-    def _is_finished(self, version: Version) -> bool:
-        return self._folder.holds(f"{version.name}/{SUCCESS_MARKER}")
-
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        number = 1 + max((version.number for version in self._attempts()), default=0)
-        name = f"{number:08d}-{kind}" + (f"-{label}" if label else "")
-        if not _VERSION_NAME.fullmatch(name):
-            raise ValueError(f"a label holds only letters, digits and underscores: {label!r}")
-        path = f"{self.path}/{name}"
-        rows.write.options(**MARK_SUCCESS).parquet(path)
-        written = self.spark.read.schema(rows.schema).parquet(path)
-        self._schema = written.schema
-        return written
+    def _beside(self, state: str) -> str:
+        parent, _, name = self._folder.full_path().rpartition("/")
+        return f"{parent}/_versions/{name}/{state}-{int(time.time())}-{uuid.uuid4().hex}"
 
 
 class Output:
@@ -113,9 +80,13 @@ class Output:
         self.spark = spark
         self.path = path or new_folder(spark, "output")
 
-    def table(self, name: str, schema: StructType | None = None) -> Table:
+    def table(self, name: str) -> Table:
         """The table of that name, which need not exist yet."""
-        return Table(self.spark, f"{self.path}/{name}", schema)
+        return Table(self.spark, f"{self.path}/{name}")
+
+    def journal(self, name: str, schema: StructType | None = None) -> Journal:
+        """The table of that name, if it is one that is changed batch by batch."""
+        return Journal(self.spark, f"{self.path}/{name}", schema)
 
 
 def label_of(*ingredients: object) -> str:

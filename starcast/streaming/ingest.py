@@ -25,8 +25,8 @@ class CsvIngest:
 
     def __init__(self, output: Output) -> None:
         self.output = output
-        self.rated = output.table("rated_rows", _RATED_SCHEMA)
-        self.quarantine = output.table("quarantine", _QUARANTINE_SCHEMA)
+        self.rated = output.journal("rated_rows", _RATED_SCHEMA)
+        self.quarantine = output.journal("quarantine", _QUARANTINE_SCHEMA)
 
     def start(
         self, folder: str, files_per_batch: int | None = None, trigger: Trigger = UNTIL_CAUGHT_UP
@@ -62,7 +62,7 @@ class FirstRated:
 
     def __init__(self, output: Output) -> None:
         self.output = output
-        self.apps = KeyedTable(output.table("first_rated"), ["app"], oldest_first())
+        self.apps = KeyedTable(output, "first_rated", "app", oldest_first())
 
     def start(self, updates: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of updates. The table is the only state, and upserts may be repeated."""

@@ -22,7 +22,7 @@ class DailyAudit:
 
     def __init__(self, output: Output) -> None:
         self.output = output
-        self.days = output.table("daily_audit")
+        self.days = output.journal("daily_audit")
 
     def start(self, updates: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of updates."""
@@ -49,7 +49,7 @@ class DailyError:
     def __init__(self, output: Output, model: AdditiveModel) -> None:
         self.output = output
         self.model = model
-        self.days = output.table("daily_errors")
+        self.days = output.journal("daily_errors")
 
     def start(self, updates: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of updates."""

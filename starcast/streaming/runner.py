@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.session import runs_on_one_machine
-from starcast.sources.table import Output, Table
+from starcast.sources.journal import Journal
+from starcast.sources.table import Output
 
 Trigger = Mapping[str, Any]
 
@@ -62,18 +63,11 @@ def start_without_repeats(
     handle: Callable[[DataFrame, str], None],
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Like :func:`start`, but each distinct row is handled only in the batch that first brings it.
+    """Like :func:`start`, but each update is handled only in the batch that first brings it.
 
-    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of
-    redeliveries does not pile up in one task. A copy may come at any time, which rules out a
-    watermark: the state keeps every distinct row, so select only the columns that are needed.
+    A redelivery may come at any time, which rules out a watermark. So the state keeps every
+    ``update_id``, and nothing else.
     """
-    # In a stream this is the time of the batch, which stays the same if the batch runs again.
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    sightings = stamped.groupBy(*stream.columns).agg(
-        F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch")
-    )
-    first_deliveries = sightings.where("first_batch = last_batch").select(*stream.columns)
 
     def handle_whole(batch: DataFrame, label: str) -> None:
         with cached(batch):
@@ -81,11 +75,11 @@ def start_without_repeats(
             batch.write.format("noop").mode("append").save()
             handle(batch, label)
 
-    return start(first_deliveries, output, name, handle_whole, trigger)
+    return start(stream.dropDuplicates(["update_id"]), output, name, handle_whole, trigger)
 
 
 def add_to_totals(
-    table: Table, amounts: DataFrame, keys: Sequence[str], label: str, **derived: Column
+    table: Journal, amounts: DataFrame, keys: Sequence[str], label: str, **derived: Column
 ) -> DataFrame:
     """Add a batch's ``amounts`` to the table's sums per key, and return the new table.
 
@@ -101,7 +95,7 @@ def add_to_totals(
     return table.refresh(label, totals)
 
 
-def append_once(table: Table, rows: DataFrame, label: str) -> None:
+def append_once(table: Journal, rows: DataFrame, label: str) -> None:
     """Append a batch's rows, unless they are the last thing that the table took."""
     if table.label() != label:
         table.append(rows, label)

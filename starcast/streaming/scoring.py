@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from starcast.catalog.cleaning import checked, rated, with_numeric_counts
 from starcast.catalog.maintenance import newest_first
 from starcast.models.additive import DEFAULT_PENALTY, AdditiveModel, fit
-from starcast.operators.joins import Lookup
 from starcast.schema import FACTORS
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.table import Output
@@ -16,6 +15,7 @@ from starcast.streaming.runner import (
     Trigger,
     add_to_totals,
     append_once,
+    cached,
     start,
     start_without_repeats,
 )
@@ -27,7 +27,7 @@ class FeedScoring:
     def __init__(self, output: Output, model: AdditiveModel) -> None:
         self.output = output
         self.model = model
-        self.scored = output.table("scored_listings")
+        self.scored = output.journal("scored_listings")
 
     def start(self, updates: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of updates."""
@@ -53,9 +53,9 @@ class LiveCategoryEffects:
     def __init__(self, output: Output, penalty: float = DEFAULT_PENALTY) -> None:
         self.output = output
         self.penalty = penalty
-        self.apps = KeyedTable(output.table("newest_ratings"), ["app"], newest_first())
-        self.counts = output.table("rating_counts")
-        self.effects = output.table("category_effects")
+        self.apps = KeyedTable(output, "newest_ratings", "app", newest_first())
+        self.counts = output.journal("rating_counts")
+        self.effects = output.journal("category_effects")
 
     def start(self, updates: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of updates."""
@@ -64,9 +64,11 @@ class LiveCategoryEffects:
 
     def apply(self, ratings: DataFrame, label: str) -> None:
         """Take in one batch. The counts go first, since they need the apps as they were before."""
-        newest = Lookup.of(self.apps.winners(ratings), ["app"])
-        counts = add_to_totals(self.counts, self._changes(newest), ["category", "rating"], label)
-        self.apps.upsert(newest.table, label)
+        newest = self.apps.winners(ratings)
+        with cached(newest):
+            changes = self._changes(newest)
+            counts = add_to_totals(self.counts, changes, ["category", "rating"], label)
+            self.apps.upsert(newest, label)
         model = fit(counts.withColumnRenamed("rating", "mean"), {"category": self.penalty})
         effects = model.effects().selectExpr("level_text AS category", "n", "mu", "effect")
         self.effects.replace(effects, label)
@@ -75,9 +77,9 @@ class LiveCategoryEffects:
         """``(category, n, mu, effect)`` as of the last batch."""
         return self.effects.read()
 
-    def _changes(self, newest: Lookup) -> DataFrame:
+    def _changes(self, newest: DataFrame) -> DataFrame:
         """For the batch's apps: -1 for the listing counted so far, +1 for the one counted now."""
-        before = self.apps.read_keys(newest) if self.apps.table.exists() else newest.table.limit(0)
-        after = self.apps.winners(before.unionByName(newest.table))
+        before = self.apps.read_keys(newest) if self.apps.journal.exists() else newest.limit(0)
+        after = self.apps.winners(before.unionByName(newest))
         changes = after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1)))
         return changes.select("category", "rating", "n")

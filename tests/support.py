@@ -4,6 +4,7 @@ import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from itertools import product
 from pathlib import Path
 
@@ -12,7 +13,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.plans import sql
-from starcast.sources.table import SUCCESS_MARKER, Output, Table
+from starcast.sources.folders import SUCCESS_MARKER
+from starcast.sources.journal import Journal
+from starcast.sources.table import Output, Table
 
 INPUT_TABLES = ("app_listings", "export_lines", "listing_updates", "row_picks")
 
@@ -37,7 +40,7 @@ def sql_result(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         for table in INPUT_TABLES:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         result = connection.sql(sql.statement(name))
-        return result.columns, result.fetchall()
+        return result.columns, [tuple(map(_as_spark_gives_it, row)) for row in result.fetchall()]
 
 
 def sql_records(name: str, data_dir: str) -> list[dict]:
@@ -80,14 +83,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def lose_last_write(table: Table) -> None:
+def lose_last_write(table: Table | Journal) -> None:
     """Leave a table as a stop just before the end of its last write would have."""
-    Path(table.path, table.versions()[-1].name, SUCCESS_MARKER).unlink()
+    folder = table.versions()[-1].name if isinstance(table, Journal) else "."
+    Path(table.path, folder, SUCCESS_MARKER).unlink()
 
 
 def written_versions(output: Output) -> set[Path]:
-    """Every write so far to the tables of a folder."""
-    return set(Path(output.path).glob("*/*"))
+    """The data files of the tables of a folder; every write names its files anew."""
+    return set(Path(output.path).glob("*/part-*"))
 
 
 def rewritten_since(before: set[Path], output: Output) -> set[str]:
@@ -100,6 +104,13 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def _as_spark_gives_it(value: object) -> object:
+    """The statements give instants in UTC, and Spark in this process's time zone."""
+    if isinstance(value, datetime):
+        return value.replace(tzinfo=UTC).astimezone().replace(tzinfo=None)
+    return value
+
+
 def _sort_key(row: tuple) -> tuple:
     def is_inexact(value: object) -> bool:
         return isinstance(value, float) and math.isfinite(value)

@@ -17,7 +17,7 @@ from starcast.schema import FACTORS
 from starcast.sources.scratch import checkpoint
 from tests import brute_force
 from tests.odd_tables import listing, write_tables
-from tests.support import assert_same_rows, for_each_run, sql_records
+from tests.support import assert_same_rows, for_each_run, session_settings, sql_records
 
 
 def rmse(rows):
@@ -84,3 +84,29 @@ def test_the_forest_learns_an_interaction_and_survives_saving(frame, output):
     assert_same_rows(model.predict(holdout), scored)
     # The best sum of one term per input is off by 0.29.
     assert rmse(scored) < 0.2
+
+
+def test_a_small_table_gets_a_forest_of_all_its_rows_on_any_cluster(spark, frame):
+    rows = frame(
+        [(n, "a", float(n % 2), float(n // 2 % 2), float(n % 4 in (1, 2))) for n in range(70)],
+        "row_id bigint, shelf string, x double, y double, rating double",
+    )
+    model = fit_residual_forest(rows, "rating", ["shelf"], ["x", "y"])
+    scored = model.predict(rows).collect()
+    # No sum of one term per input gets below 0.5.
+    assert rmse(scored) < 0.3
+    sampled = [tree._java_obj.rootNode().impurityStats().count() for tree in model.forest.trees]
+    assert np.mean(sampled) > 0.9 * 70
+
+    elsewhere = {"spark.sql.shuffle.partitions": "3", "spark.sql.leafNodeDefaultParallelism": "7"}
+    with session_settings(spark, elsewhere):
+        again = fit_residual_forest(rows.repartition(5), "rating", ["shelf"], ["x", "y"])
+    assert_same_rows(again.predict(rows), scored)
+
+
+@pytest.mark.job(linear_rating_model, "odd")
+def test_the_saved_linear_model_scores_clean_rows_as_they_are(spark, run):
+    saved = AdditiveModel.load(run.output.table("linear_model"))
+    scored = saved.predict(read_clean(spark, run.data_dir), unknown=0.0)
+    held = scored.where(scored.row_id.isin([row.row_id for row in run.rows]))
+    assert_same_rows(held.select(*run.columns), run.rows)

@@ -3,7 +3,7 @@
 from starcast.catalog.cleaning import clean
 from starcast.catalog.duplicates import name_variants, rows_of_app
 from tests.odd_tables import listing
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, session_settings
 
 
 def numbered(*names):
@@ -27,4 +27,14 @@ def test_the_default_app_is_the_first_most_repeated_named_one(input_table):
 
 def test_a_name_is_looked_up_in_the_scan(spark, odd_data):
     listings = spark.read.parquet(f"{odd_data}/app_listings.parquet")
-    assert "EqualTo(app,Promoted)" in physical_plan(rows_of_app(listings, "Promoted"))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = physical_plan(rows_of_app(listings, "Promoted"))
+    assert "EqualTo(app,Promoted)" in plan
+    assert "IsNotNull(rating)" in plan
+
+
+def test_other_letters_and_digits_are_other_names(input_table):
+    different = ["びょういん", "びよういん", "あめ", "アメ", "3", "٣", "kil", "kıl"]
+    same = ["Straße", "STRASSE", "strasse\N{ZERO WIDTH SPACE}"]
+    listings = input_table("app_listings", numbered(*same, *different))
+    assert_same_rows(name_variants(clean(listings)), [(1, "Straße", 3, 1.0, 3.0)])

@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.catalog.history import ListingHistory
 from starcast.catalog.maintenance import CurrentCatalog, GrowingCatalog, RawCatalog, RefreshedModel
 from starcast.plans.common import read_clean
+from starcast.plans.updating import retraining_backtest
 from starcast.schema import SchemaError
 from starcast.sources.feed import arrival_batches
 from starcast.sources.inputs import read_listings, read_updates
-from tests.odd_tables import update
+from tests.odd_tables import FEED_START, listing, update, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, lose_last_write
 
 
@@ -36,13 +38,13 @@ def test_batches_divide_the_feed_in_order_of_arrival(input_table):
 
 def test_appending_again_adds_nothing(spark, odd_data, output, halves):
     for batch in (halves[0], read_updates(spark, odd_data), halves[1]):
-        catalog = RawCatalog(output.table("raw"), read_listings(spark, odd_data))
+        catalog = RawCatalog(output, read_listings(spark, odd_data))
         catalog.apply(batch)
     assert_matches_sql(catalog.read(), "catalog_append", odd_data)
 
 
 def test_an_empty_catalog_is_numbered_from_one_and_checks_the_feed(input_table, output):
-    catalog = RawCatalog(output.table("raw"), input_table("app_listings", []))
+    catalog = RawCatalog(output, input_table("app_listings", []))
     feed = input_table("listing_updates", [update(9, "A", 0, 0), update(3, "B", 1, 0)])
     with pytest.raises(SchemaError, match="rating is string, not double"):
         catalog.apply(feed.withColumn("rating", F.lit("4")))
@@ -53,20 +55,20 @@ def test_an_empty_catalog_is_numbered_from_one_and_checks_the_feed(input_table,
 
 
 def test_a_merge_goes_on_after_a_stop(odd_data, output, halves, clean, unreadable, any_size):
-    stopped = GrowingCatalog(output.table("apps"), clean)
+    stopped = GrowingCatalog(output, clean)
     for batch in halves:
         stopped.apply(batch)
-    lose_last_write(stopped.table)
-    restarted = GrowingCatalog(output.table("apps"), unreadable)
+    lose_last_write(stopped.apps.journal)
+    restarted = GrowingCatalog(output, unreadable)
     for batch in halves:
         restarted.apply(batch)
     assert_matches_sql(restarted.read(), "clean_catalog_merge", odd_data)
 
 
 def test_upserts_may_come_late_and_twice(odd_data, output, halves, clean, unreadable):
-    CurrentCatalog(output.table("apps"), clean).apply(halves[0])
-    lose_last_write(output.table("apps"))
-    restarted = CurrentCatalog(output.table("apps"), unreadable)
+    CurrentCatalog(output, clean).apply(halves[0])
+    lose_last_write(output.journal("current_catalog"))
+    restarted = CurrentCatalog(output, unreadable)
     assert restarted.read().count() == clean.count()
     for batch in (halves[1], halves[0], halves[0]):
         restarted.apply(batch)
@@ -77,9 +79,49 @@ def test_upserts_may_come_late_and_twice(odd_data, output, halves, clean, unread
 def test_the_model_catches_up_after_a_stop(odd_data, output, halves, clean, unreadable, lost):
     RefreshedModel(output, clean).apply(halves[0])
     for name in lost:
-        lose_last_write(output.table(name))
+        lose_last_write(output.journal(name))
     restarted = RefreshedModel(output, unreadable)
     for batch in halves:
         restarted.apply(batch)
     effects = restarted.read().effects().drop("lam")
     assert_matches_sql(effects, "effects_incremental_refresh", odd_data)
+
+
+def test_a_late_listing_corrects_the_versions_around_it(spark, input_table, output, tmp_path):
+    rows = [listing("A", row_id=1), listing("B", row_id=2)]
+    catalog = read_clean(spark, write_tables(tmp_path / "data", app_listings=rows))
+    unchanged = input_table("listing_updates", [update(7, "A", 5, 5)])
+    late = input_table("listing_updates", [update(8, "A", 9, 2, rating=1.0)] * 2)
+    stopped = ListingHistory(output, catalog)
+    stopped.apply(unchanged)
+    assert stopped.read().count() == 2
+    stopped.apply(late)
+    lose_last_write(stopped.updates)
+
+    history = ListingHistory(output, catalog)
+    for batch in unchanged, late, late:
+        history.apply(batch)
+    start = FEED_START.timestamp()
+    hours = [(F.unix_seconds(name) - start) / 3600 for name in ("valid_from", "valid_to")]
+    expected = [
+        ("A", 1, 4.0, None, None, 2.0, False),
+        ("A", 2, 1.0, 8, 2.0, 5.0, False),
+        ("A", 3, 4.0, 7, 5.0, None, True),
+        ("B", 1, 4.0, None, None, None, True),
+    ]
+    versions = history.read().select("app", "version_no", "rating", "update_id", *hours, "is_current")
+    assert_same_rows(versions, expected)
+    assert history.updates.read().count() == 2
+
+
+def test_a_days_models_know_nothing_of_that_day(spark, tmp_path):
+    feed = [
+        update(1, "B", 0, 0, rating=2.0),
+        update(2, "C", 23, 0, rating=3.0, genres="New"),
+        update(3, "B", 49, 0, rating=1e18),
+        update(4, "D", 50, 0, rating=2.5),
+        update(5, "E", 51, 0, rating=1e18, genres="New"),
+    ]
+    data = write_tables(tmp_path, app_listings=[listing("A", row_id=1)], listing_updates=feed)
+    days = retraining_backtest(spark, data).withColumn("received_day", F.day("received_day"))
+    assert_same_rows(days, [(3, 1, 2, 1, 1, 2.0, 2.0), (5, 3, 2, 1, 2, 1.5, 0.5)])

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,64 +11,136 @@ from starcast.catalog import audit, cleaning
 from starcast.catalog.subsets import SplitError, require_same_rows
 from starcast.schema import SchemaError
 from starcast.sources.archive import unpack_once
-from starcast.sources.folders import fingerprint
+from starcast.sources.folders import SUCCESS_MARKER, Folder, fingerprint
+from starcast.sources.journal import Version
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.scratch import shared_folder, spool
-from starcast.sources.table import SUCCESS_MARKER
+from starcast.streaming.runner import append_once
 from tests.odd_tables import HEADER
-from tests.support import assert_same_rows, lose_last_write
+from tests.support import assert_same_rows, lose_last_write, physical_plan
 
 
 def ids(rows):
     return sorted(row.id for row in rows.collect())
 
 
-def test_a_table_is_its_last_replacement_and_the_appends_after_it(spark, output):
+@pytest.fixture(params=["table", "journal"])
+def either(request, output):
+    return getattr(output, request.param)("numbers")
+
+
+def test_a_table_is_an_ordinary_folder_and_what_it_replaced_is_kept(spark, output):
     table = output.table("numbers")
+    table.replace(table.replace(spark.range(2)).selectExpr("id + 5 AS id"))
+    assert ids(spark.read.parquet(table.path)) == [5, 6]
+    assert ids(spark.read.parquet(table.path, recursiveFileLookup=True)) == [5, 6]
+    (replaced,) = Path(output.path).glob("_versions/numbers/*")
+    assert ids(spark.read.parquet(str(replaced))) == [0, 1]
+
+
+def test_a_folder_of_other_data_is_not_replaced(spark, output):
+    spark.range(2).write.parquet(f"{output.path}/theirs")
+    with pytest.raises(FileExistsError):
+        output.table("theirs").replace(spark.range(1))
+    assert ids(output.table("theirs").read()) == [0, 1]
+
+
+def test_a_journal_is_its_last_replacement_and_the_appends_after_it(spark, output):
+    table = output.journal("numbers")
     assert not table.exists()
     table.append(spark.range(1))
     table.replace(spark.range(1, 3))
-    table.append(spark.range(3, 4), "latest")
-    reopened = output.table("numbers")
-    assert (ids(reopened.read()), reopened.label()) == ([1, 2, 3], "latest")
+    table.append(spark.range(9, 10))
+    lose_last_write(table)
+    output.journal("numbers").append(spark.range(3, 4))
+    output.journal("numbers").append(spark.range(4, 5), "latest")
+    reopened = output.journal("numbers")
+    assert (ids(reopened.read()), reopened.label()) == ([1, 2, 3, 4], "latest")
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, output):
-    table = output.table("numbers")
-    table.replace(spark.range(2), "good")
+def test_a_failed_write_leaves_the_table_as_it_was(spark, either):
+    either.replace(spark.range(2), "good")
     failing = spark.range(100).where(F.assert_true(F.col("id") < 99, "stopped").isNull())
     with pytest.raises(Exception, match="stopped"):
-        table.replace(failing, "bad")
-    assert (ids(table.read()), table.label()) == ([0, 1], "good")
-    table.append(spark.range(2, 3))
-    assert ids(table.read()) == [0, 1, 2]
+        either.replace(failing, "bad")
+    assert (ids(either.read()), either.label()) == ([0, 1], "good")
+    either.replace(spark.range(3), "bad")
+    assert ids(either.read()) == [0, 1, 2]
 
 
-def test_refresh_builds_only_when_the_label_is_not_the_last_finished_one(spark, output):
-    table = output.table("numbers")
-    table.refresh("a", lambda: spark.range(1))
-    assert ids(table.refresh("a", pytest.fail)) == [0]
-    assert ids(table.refresh("b", lambda: spark.range(2))) == [0, 1]
-    lose_last_write(table)
-    assert ids(table.refresh("b", lambda: spark.range(3))) == [0, 1, 2]
+def test_refresh_builds_only_when_the_label_is_not_the_last_finished_one(spark, either):
+    either.refresh("a", lambda: spark.range(1))
+    assert ids(either.refresh("a", pytest.fail)) == [0]
+    assert ids(either.refresh("b", lambda: spark.range(2))) == [0, 1]
+    lose_last_write(either)
+    restarted = type(either)(spark, either.path)
+    assert ids(restarted.refresh("b", lambda: spark.range(3))) == [0, 1, 2]
 
 
-def test_unwritten_tables_and_unsafe_labels_are_errors(spark, output):
+def test_unwritten_tables_and_unsafe_labels_are_errors(spark, output, either):
     with pytest.raises(FileNotFoundError):
-        output.table("numbers").read()
+        either.read()
     with pytest.raises(ValueError, match="label"):
-        output.table("numbers").replace(spark.range(1), "../elsewhere")
-
-
-def test_a_keyed_table_keeps_the_winner_through_compactions(frame, output, any_size):
-    table = KeyedTable(output.table("best"), ["key"], [F.desc("score")], compact_after=2)
+        output.journal("numbers").replace(spark.range(1), "../elsewhere")
+
+
+def test_a_batch_takes_the_same_file_system_calls_at_any_age(spark, output):
+    def calls_per_batch(earlier_batches):
+        journal = output.journal(f"after_{earlier_batches}")
+        for number in range(1, earlier_batches + 1):
+            folder = Path(journal.path, Version(number, 0, number, f"batch_{number}").name)
+            folder.mkdir(parents=True)
+            (folder / SUCCESS_MARKER).touch()
+        for label in ("first", "second", "third"):
+            with (
+                patch.object(Folder, "names", autospec=True, side_effect=Folder.names) as listings,
+                patch.object(Folder, "holds", autospec=True, side_effect=Folder.holds) as probes,
+            ):
+                append_once(journal, spark.range(1), label)
+            yield listings.call_count, probes.call_count
+
+    young, old = list(calls_per_batch(10)), list(calls_per_batch(1000))
+    assert young == old
+    assert old[1:] == [(0, 0), (0, 0)]
+
+
+def test_a_keyed_table_keeps_the_winner_through_merges(frame, output, any_size):
+    table = KeyedTable(output, "best", "key", [F.desc("score")])
     best = {}
-    for batch in ([("a", 1), ("a", 5), ("c", 0)], [("a", 3), (None, 1)], [(None, 2)]) * 2:
+    for batch in ([("a", 1), ("a", 5), ("", 0)], [("a", 3), (None, 1)], [(None, 2)]) * 2:
         table.upsert(frame(batch, "key string, score int"))
         for key, score in batch:
             best[key] = max(score, best.get(key, score))
         assert_same_rows(table.read(), best.items())
-        assert len(table.table.versions()) <= 3
+        assert len(table.journal.versions()) <= 3
+
+
+def test_a_keyed_table_is_rewritten_only_after_a_share_of_it_has_changed(spark, output):
+    table = KeyedTable(output, "numbers", "key", [F.desc("id")])
+    numbers = spark.range(1000).selectExpr("string(id % 400) AS key", "id")
+    for first, end in [(0, 400), *((n, n + 1) for n in range(400, 405)), (405, 500)]:
+        table.upsert(numbers.where(f"id >= {first} AND id < {end}"))
+        assert table.journal.versions()[0].number == 1
+        assert len(table.journal.versions()) <= 3
+    table.upsert(numbers.where("id = 500"))
+    assert len(table.journal.versions()) == 1
+    assert ids(KeyedTable(output, "numbers", "key").read()) == list(range(101, 501))
+
+
+def test_a_batch_shuffles_no_stored_row(spark, output, many_tasks):
+    table = KeyedTable(output, "numbers", "key", [F.desc("id")])
+    numbers = spark.range(100).selectExpr("string(id) AS key", "id")
+    table.upsert(numbers.where("id < 50"))
+    table.upsert(numbers.where("id = 50"))
+    batch = numbers.where("id IN (7, 50, 70)")
+    assert (ids(table.read_keys(batch)), ids(table.absent(batch))) == ([7, 50], [70])
+    for result in table.read(), table.read_keys(batch), table.absent(batch):
+        steps = [(line.find("- "), line) for line in physical_plan(result).splitlines()]
+        (scan,) = [place for place, (_, line) in enumerate(steps) if "FileScan" in line]
+        depth = steps[scan][0]
+        for indent, line in reversed(steps[:scan]):
+            assert indent >= depth or "Exchange" not in line
+            depth = min(depth, indent)
 
 
 def test_a_fingerprint_changes_with_the_files(spark, tmp_path):

@@ -3,11 +3,13 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from starcast.catalog.predictions import catalog_model
 from starcast.plans.common import read_clean
-from starcast.plans.replaying import stream_csv_ingest
+from starcast.plans.replaying import stream_csv_ingest, stream_daily_audit
 from starcast.sources.feed import land, stream_updates
 from starcast.sources.inputs import read_updates
 from starcast.streaming.ingest import CsvIngest, FirstRated
@@ -15,7 +17,7 @@ from starcast.streaming.monitoring import DailyAudit, DailyError
 from starcast.streaming.runner import STATE_SETTINGS
 from starcast.streaming.scoring import FeedScoring, LiveCategoryEffects
 from tests import brute_force
-from tests.odd_tables import HEADER, update, write_tables
+from tests.odd_tables import HEADER, SCHEMAS, update, write_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -73,7 +75,7 @@ def test_a_feed_job_survives_a_stop(spark, odd_data, output, model, kind, statem
     run()
     forget_last_batch(output)
     for name in lost:
-        lose_last_write(output.table(name))
+        lose_last_write(output.journal(name))
     land(feed.where("pmod(update_id, 4) != 2"), landing)
     assert_matches_sql(run().read(), statement, odd_data)
     assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
@@ -128,3 +130,37 @@ def test_csv_ingest_survives_a_stop_between_its_two_tables(output, tmp_path):
     assert_same_rows(job.read(), [("a.csv", 3, 1, 1, 1), ("b.csv", 3, 1, 1, 1)])
     reasons = job.quarantine.read().select("app", "reason").distinct()
     assert_same_rows(reasons, [("B", "unrated"), ("C", "installs_text")])
+
+
+def add_file(data, table, name, rows):
+    folder = data / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[table]), folder / f"{name}.parquet")
+
+
+def test_a_rerun_lands_only_the_csv_files_that_are_new(spark, output, tmp_path, monkeypatch):
+    def run_with(name, first_id):
+        numbered = enumerate([HEADER, "A,TOOLS,4.0"], first_id)
+        lines = [{"line_id": n, "file_name": name, "line_text": text} for n, text in numbered]
+        add_file(tmp_path, "export_lines", first_id, lines)
+        return stream_csv_ingest(spark, str(tmp_path), output.path).select("file_name", "n_rows")
+
+    awkward = "_a b+c%20=d/[e]*.csv"
+    assert_same_rows(run_with(awkward, 0), [(awkward, 1)])
+    monkeypatch.setattr("starcast.sources.table.__version__", "next")
+    assert_same_rows(run_with(awkward, 0), [(awkward, 1)])
+    assert_same_rows(run_with("b.csv", 10), [(awkward, 1), ("b.csv", 1)])
+
+
+def test_a_rerun_lands_only_new_updates_and_keeps_only_their_ids(spark, output, tmp_path, monkeypatch):
+    def run_with(*numbers):
+        add_file(tmp_path, "listing_updates", numbers[0], [update(n, "A", n, 0) for n in numbers])
+        (day,) = stream_daily_audit(spark, str(tmp_path), output.path, batches=1).collect()
+        return day.n, spark.read.parquet(f"{output.path}/landing").count()
+
+    assert run_with(1, 3) == (2, 2)
+    monkeypatch.setattr("starcast.sources.table.__version__", "next")
+    assert run_with(1, 3) == (2, 2)
+    assert run_with(2, 3) == (3, 3)
+    state = spark.read.format("statestore").load(f"{output.path}/progress/daily_audit")
+    assert_same_rows(state.select("key.*"), [(1,), (2,), (3,)])
