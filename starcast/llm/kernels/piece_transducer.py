@@ -71,10 +71,14 @@ class PieceTransducer:
         known = (given.values >= 0) & (given.values < len(self._surfaces))
         ids = np.where(known, given.values, self._unknown_id)
         content, ends = Ragged.of_bytes(self._surfaces.take(ids))
-        texts = Ragged(content, ends[given.offsets])
-        first_shown = np.searchsorted(ends, texts.offsets[:-1], side="right") - 1
+        first_shown = np.searchsorted(ends, ends[given.offsets[:-1]], side="right") - 1
         spaced = np.append(self._starts_word[ids], False)[first_shown]
-        return pa.array(list(map(self._denormalise, texts.rows(), spaced)), pa.string())
+        # A control id shows nothing, but no character's bytes run across it.
+        breaks = np.union1d(given.offsets, np.flatnonzero(ends[1:] == ends[:-1]))
+        runs = [_as_text(run) for run in Ragged(content, ends[breaks]).rows()]
+        edges = np.searchsorted(breaks, given.offsets)
+        texts = ("".join(runs[first:end]) for first, end in zip(edges, edges[1:]))
+        return pa.array(list(map(self._denormalise, texts, spaced)), pa.string())
 
     def _normalise(self, texts: pa.Array) -> pa.Array:
         if self._model.trims_spaces:
@@ -85,11 +89,7 @@ class PieceTransducer:
             texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
         return pc.replace_substring(texts, _SPACE_MARK, " ")
 
-    def _denormalise(self, content: np.ndarray, starts_word: bool) -> str:
-        try:
-            text = str(content, "utf-8")
-        except UnicodeDecodeError:
-            text = str(content, "utf-8", "surrogateescape").translate(_REPLACE_STRAY_BYTES)
+    def _denormalise(self, text: str, starts_word: bool) -> str:
         if starts_word and self._model.trims_spaces:
             return text.lstrip(" ")
         return text[1:] if starts_word and self._model.adds_leading_space else text
@@ -124,6 +124,13 @@ class PieceTransducer:
         return b"".join(self._byte_outputs[byte] for byte in character.encode())
 
 
+def _as_text(content: np.ndarray) -> str:
+    try:
+        return str(content, "utf-8")
+    except UnicodeDecodeError:
+        return str(content, "utf-8", "surrogateescape").translate(_REPLACE_STRAY_BYTES)
+
+
 def _surface(piece: Piece) -> bytes:
     if piece.kind == Kind.BYTE:
         return bytes.fromhex(re.fullmatch("<0x(..)>", piece.text)[1])

@@ -51,6 +51,7 @@ def test_the_shortest_path_is_the_librarys_encoding(variant, texts):
 
 @settings(deadline=None)
 @given(strategies.lists(strategies.integers(0, 270) | strategies.integers(0, 31_999), min_size=1))
+@example([218, 2, 140, 0, 218, 140])
 def test_any_ids_decode_as_in_the_library(plain, ids):
     transducer, library = plain
     assert transducer.decode(pa.array([[], ids, []])).to_pylist() == ["", library.decode(ids), ""]
