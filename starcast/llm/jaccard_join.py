@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.blocks import Blocks
 from starcast.llm.components import connect, to_root
-from starcast.llm.shingles import ranked_sets
+from starcast.llm.shingles import PARITY_WORDS, ranked_sets
 from starcast.llm.steps import store
 from starcast.llm.workers import BATCH_BYTES
 from starcast.operators.joins import Lookup
@@ -100,6 +100,9 @@ class JaccardJoin:
 
         The heaviest component of a shingle reads a list of its own, which holds only the others.
         The smaller set of a pair is the listed one, for which a shorter prefix is enough.
+
+        A text just too far from a large group of near copies matches all of their prefixes. Each
+        differing parity proves a shingle that only one side has, which ends most such pairs here.
         """
         heaviest = F.max(F.struct("weight", "component")).component.alias("heaviest")
         mixed = (F.min("component") != F.max("component")).alias("mixed")
@@ -109,11 +112,15 @@ class JaccardJoin:
 
         readers = F.expr("explode(if(inside, array(false), array(false, true)))")
         early = self._reaches(F.col("rest") + F.col("matches"), 2 * F.col("n_shingles"))
-        listed = entries.where(early).select("shingle", readers.alias("inside"), _side("b"))
-        probes = entries.select("shingle", "inside", _side("a"))
+        a, b = (_side(name, "n_shared", "parities") for name in "ab")
+        listed = entries.where(early).select("shingle", readers.alias("inside"), b)
+        joined = entries.select("shingle", "inside", a).join(listed, ["shingle", "inside"])
+
         larger = "(a.n_shingles, a.doc_id) > (b.n_shingles, b.doc_id)"
-        joined = probes.join(listed, ["shingle", "inside"])
-        return joined.where(f"a.component != b.component AND {larger}")
+        words = [f"bit_count(a.parities[{at}] ^ b.parities[{at}])" for at in range(PARITY_WORDS)]
+        most = F.expr(f"(bigint(a.n_shared) + b.n_shared - {' - '.join(words)}) div 2")
+        near = self._reaches(most, F.col("a.n_shingles") + F.col("b.n_shingles"))
+        return joined.where(f"a.component != b.component AND {larger}").where(near)
 
     def _verify(self, matched: DataFrame) -> DataFrame:
         """The links among the pairs of postings ``a`` and ``b`` that have enough matches."""
@@ -161,7 +168,7 @@ def _postings(prefixes: DataFrame) -> DataFrame:
     """One row per prefix shingle. ``rest`` counts the shingles after it in the set."""
     spread = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle"))
     rest = (F.col("n_shared") - F.col("place") - 1).cast("long")
-    return spread.withColumn("rest", rest).drop("prefix", "n_shared", "place")
+    return spread.withColumn("rest", rest).drop("prefix", "place")
 
 
 def _with_leaders(postings: DataFrame) -> DataFrame:
@@ -173,8 +180,8 @@ def _with_leaders(postings: DataFrame) -> DataFrame:
     return paired.where("a.doc_id != b.doc_id")
 
 
-def _side(name: str) -> Column:
-    return F.struct("doc_id", "component", "n_shingles", "matches", "rest").alias(name)
+def _side(name: str, *more: str) -> Column:
+    return F.struct("doc_id", "component", "n_shingles", "matches", "rest", *more).alias(name)
 
 
 def _linkable() -> Column:

@@ -17,6 +17,7 @@ from starcast.llm.kernels.words import shingle_sets, word_hashes
 from starcast.llm.workers import Columns
 
 MOST_MATCHES = 8
+PARITY_WORDS = 4
 # The cost of comparing one shingle in a verification, in units of one joined posting.
 _COMPARISON_COST = 0.1
 
@@ -24,7 +25,7 @@ _REQUESTS = "block bigint, shard bigint, keys binary, counts binary"
 _ANSWERS = "block bigint, shard bigint, totals binary"
 _SETS = (
     "doc_id bigint, n_shingles bigint, "
-    "digest binary, shared array<bigint>, matches int, commonness double"
+    "digest binary, shared array<bigint>, parities array<bigint>, matches int, commonness double"
 )
 
 
@@ -36,6 +37,7 @@ def ranked_sets(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
 
     ``digest``      equal for equal sets
     ``shared``      the 64-bit hashes of the other shingles, rarest first
+    ``parities``    a bit for each class of hashes, set if an odd number of those fall in it
     ``matches``     how many prefix shingles a partner must share; see :func:`choose_matches`
     ``commonness``  the mean log frequency, which is highest near the centre of a group of copies
     """
@@ -77,7 +79,7 @@ class _Ranking:
         sets = self._sets(docs)
         frequencies = Ragged(answered(sets.values & self.mask, answers, "totals"), sets.offsets)
         details = zip(*self._describe(sets, frequencies))
-        named = zip(("digest", "shared", "matches", "commonness"), map(list, details))
+        named = zip(("digest", "shared", "parities", "matches", "commonness"), map(list, details))
         return {"doc_id": docs["doc_id"], "n_shingles": sets.lengths(), **dict(named)}
 
     def _sets(self, docs: pa.Table) -> Ragged:
@@ -88,12 +90,18 @@ class _Ranking:
         for shingles, counts, n_shared in zip(sets.rows(), frequencies.rows(), shared_sizes):
             overlap = ceil(self.threshold * len(shingles))
             if n_shared < max(overlap, 1):
-                yield None, None, None, None
+                yield None, None, None, None, None
                 continue
-            shared = np.argsort(counts, kind="stable")[-n_shared:]
-            matches = choose_matches(counts[shared], len(shingles), overlap)
-            digest = xxh3_128_digest(shingles)
-            yield digest, shingles[shared].view(np.int64), matches, np.log(counts).mean()
+            order = np.argsort(counts, kind="stable")[-n_shared:]
+            shared = shingles[order].view(np.int64)
+            matches = choose_matches(counts[order], len(shingles), overlap)
+            digest, commonness = xxh3_128_digest(shingles), np.log(counts).mean()
+            yield digest, shared, _parities(shared), matches, commonness
+
+
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    classes = 64 * PARITY_WORDS
+    return np.packbits(np.bincount(shingles % classes, minlength=classes) & 1).view(np.int64)
 
 
 def _total_counts(shard: int, requests: pa.Table) -> Columns:
