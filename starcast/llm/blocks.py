@@ -1,89 +1,59 @@
-"""Documents in blocks of bounded size, and joins of their words with tables of any size.
-
-A block sends each distinct key once to the shard that owns it and gets a number back. So a key
-that is in every document costs its shard one entry per block, and no row is made per word.
-"""
+"""Documents in blocks of bounded size, and kernels that work on one numbered group at a time."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from starcast.llm.kernels.parcels import numbers_in
 from starcast.llm.workers import BATCH_BYTES, Columns, ship_library, table_maker, whole_text
 
 _ROW_OVERHEAD_BYTES = 64
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts, with an allowance for each row."""
-    size = F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_OVERHEAD_BYTES
-    return docs.agg(F.zeroifnull(F.sum(size))).first()[0]
-
-
 @dataclass(frozen=True)
-class Blocks:
-    """Rows of ``block``, ``doc_id`` and ``text``, in ``count`` blocks that hold ``size`` bytes.
-
-    A row's block is a hash of its id and text. Copies of a text and rows of one source are spread
-    evenly, and a block holds the same rows whatever the partitioning, also after a retry.
-    """
+class Groups:
+    """Rows in groups of bounded size, which the int column ``key`` numbers from 0 to ``count``."""
 
     rows: DataFrame
+    key: str
     count: int
-    size: int
-
-    @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int = BATCH_BYTES) -> "Blocks":
-        """Measure the documents and deal them into blocks of about ``block_bytes``."""
-        ship_library(docs.sparkSession)
-        size = text_bytes(docs)
-        count = size // block_bytes + 1
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block")
-        return cls(docs.select(block, doc_id(), whole_text()), count, size)
 
     def apply(self, kernel: Callable[[int, pa.Table], Columns], schema: str) -> DataFrame:
-        """Call ``kernel`` with each block's number and rows."""
-        return apply_by(self.rows, "block", kernel, schema)
+        """Call ``kernel`` with each group's number and rows."""
+        to_table, groups = table_maker(schema), self._dealt(self.rows)
+        return groups.applyInArrow(lambda key, own: to_table(kernel(key[0].as_py(), own)), schema)
 
     def apply_with(
-        self, answers: DataFrame, kernel: Callable[[pa.Table, pa.Table], Columns], schema: str
+        self, others: DataFrame, kernel: Callable[[pa.Table, pa.Table], Columns], schema: str
     ) -> DataFrame:
-        """Call ``kernel`` with each block's rows and the answers addressed to it."""
-        return apply_to_both(self.rows, answers, "block", kernel, schema)
+        """Call ``kernel`` with each group's rows and those of ``others`` that have its number."""
+        to_table, groups = table_maker(schema), self._dealt(self.rows).cogroup(self._dealt(others))
+        return groups.applyInArrow(lambda own, other: to_table(kernel(own, other)), schema)
+
+    def _dealt(self, rows: DataFrame) -> GroupedData:
+        ship_library(rows.sparkSession)
+        return rows.groupBy(self.key)
+
+
+def in_blocks(docs: DataFrame, size: int, block_bytes: int = BATCH_BYTES) -> Groups:
+    """Rows of ``block``, ``doc_id`` and ``text``, given the documents' :func:`text_bytes`.
+
+    A row's block is a hash of its id and text. Copies of a text and rows of one source are spread
+    evenly, and a block holds the same rows whatever the partitioning, also after a retry.
+    """
+    count = size // block_bytes + 1
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("block")
+    return Groups(docs.select(block, doc_id(), whole_text()), "block", count)
+
+
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts, with an allowance for each row."""
+    size = F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_OVERHEAD_BYTES
+    return docs.agg(F.zeroifnull(F.sum(size))).first()[0]
 
 
 def doc_id() -> Column:
     """The document's id as a long."""
     return F.col("doc_id").cast("long").alias("doc_id")
-
-
-def apply_by(
-    rows: DataFrame, key: str, kernel: Callable[[int, pa.Table], Columns], schema: str
-) -> DataFrame:
-    """Call ``kernel`` with each value of ``key`` and its rows, which must be of bounded size."""
-    to_table = table_maker(schema)
-    groups = rows.groupBy(key)
-    return groups.applyInArrow(lambda of, group: to_table(kernel(of[0].as_py(), group)), schema)
-
-
-def apply_to_both(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    kernel: Callable[[pa.Table, pa.Table], Columns],
-    schema: str,
-) -> DataFrame:
-    """Call ``kernel`` with the rows of two tables that share a value of ``key``."""
-    to_table = table_maker(schema)
-    groups = left.groupBy(key).cogroup(right.groupBy(key))
-    return groups.applyInArrow(lambda one, other: to_table(kernel(one, other)), schema)
-
-
-def answered(keys: np.ndarray, answers: pa.Table, column: str) -> np.ndarray:
-    """The number for each of a block's keys, from the parcels that the shards sent back."""
-    _, places = np.unique(keys, return_inverse=True)
-    return numbers_in(answers.sort_by("shard")[column])[places]

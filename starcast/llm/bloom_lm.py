@@ -17,32 +17,33 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from starcast.llm.blocks import Blocks, answered, apply_by, apply_to_both, text_bytes
+from starcast.llm.blocks import Groups, in_blocks, text_bytes
 from starcast.llm.kernels import parcels
 from starcast.llm.kernels.log_bloom import build_filter, quantise, read_levels, typical_counts
 from starcast.llm.kernels.ragged import Ragged
 from starcast.llm.kernels.words import extend, word_hashes
+from starcast.llm.routing import ANSWERS, PARCELS, Route, answered, merged, reply
 from starcast.llm.steps import store
 from starcast.llm.workers import BATCH_BYTES, Columns, map_batches, on_all_cores, whole_text
 
 LARGEST_BROADCAST_BYTES = 256 << 20
 PRIOR = 1000.0
 
-# No word holds a space, so this is the hash of none.
-_END = np.uint64(xxh3_64_intdigest(b" end"))
-_TALLIES = "shard bigint, are_words boolean, keys binary, counts binary"
+# The lowest bit of a key tells a single token from a longer n-gram. No word holds a space.
+_IS_WORD = np.uint64(1)
+_END = np.uint64(xxh3_64_intdigest(b" end")) | _IS_WORD
+# An answer holds a key's level in its lowest byte, and above that its exact count if it is a word.
+_LEVELS = 256
+
 _SHARDS = (
-    "shard bigint, bloom binary, words binary, word_counts binary, "
+    "shard int, bloom binary, words binary, word_counts binary, "
     "n_bytes bigint, n_tokens bigint, n_words bigint, n_texts bigint"
 )
-_REQUESTS = "block bigint, shard bigint, exact boolean, keys binary"
-_ANSWERS = "block bigint, shard bigint, exact boolean, numbers binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -60,7 +61,7 @@ class BloomLanguageModel:
     """A stored table with one row per shard: its part of the filter and of the exact vocabulary."""
 
     table: DataFrame
-    shards: int
+    route: Route
     order: int
     totals: Totals
 
@@ -74,27 +75,25 @@ class BloomLanguageModel:
     ) -> "BloomLanguageModel":
         """Count all n-grams of up to ``order`` tokens; repeated rows count each time.
 
-        There is one shard for every ``shard_bytes`` of text. At 12 ``bits_per_event``, about one
+        There is a shard for every ``shard_bytes`` of text. At 12 ``bits_per_event``, about one
         count in a hundred is read one level too high.
         """
         if order < 1:
             raise ValueError(f"an n-gram has at least one token, not {order}")
-        shards = text_bytes(docs) // shard_bytes + 1
+        route = Route.to(text_bytes(docs) // shard_bytes + 1)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in batches:
-                for extra_tokens, keys in enumerate(_ngrams(_tokens(batch["text"]), order)):
-                    counted = parcels.tally(keys, shards)
-                    yield counted | {"are_words": np.full(len(counted["shard"]), not extra_tokens)}
+            task = TaskContext.get().partitionId()
+            return (route.send(task, _ngrams(_tokens(batch["text"]), order)) for batch in batches)
 
-        def build(shard: int, tallies: pa.Table) -> Columns:
-            row = {"shard": shard} | _build_shard(tallies, bits_per_event)
+        def build(shard: int, received: pa.Table) -> Columns:
+            row = {"shard": shard} | _build_shard(*merged(received), bits_per_event)
             return {name: [value] for name, value in row.items()}
 
-        tallies = map_batches(on_all_cores(docs).select(whole_text()), count, _TALLIES)
-        table = store(apply_by(tallies, "shard", build, _SHARDS))
+        sent = map_batches(on_all_cores(docs).select(whole_text()), count, PARCELS)
+        table = store(route.deliver(sent, route.shards).apply(build, _SHARDS))
         sums = table.agg(*(F.zeroifnull(F.sum(name)) for name in Totals._fields))
-        return cls(table, shards, order, Totals(*sums.first()))
+        return cls(table, route, order, Totals(*sums.first()))
 
     def score(
         self,
@@ -110,16 +109,21 @@ class BloomLanguageModel:
         alone. A model without training texts gives every token the probability 1.
         """
         bloom = self._broadcast() if self.totals.n_bytes <= broadcast_bytes else None
-        scorer = _Scorer(self.shards, self.order, self.totals, prior, bloom)
-        blocks = Blocks.of(docs, block_bytes)
-        requests = blocks.apply(scorer.ask, _REQUESTS)
-        table = self.table.select("shard", "words", "word_counts", *([] if bloom else ["bloom"]))
-        answers = apply_to_both(requests, table, "shard", _answer, _ANSWERS)
+        scorer = _Scorer(self.route, self.order, self.totals, prior, bloom)
+
+        def answer(stations: Groups) -> DataFrame:
+            served = F.sequence("shard", F.lit(stations.count - 1), F.lit(self.route.shards))
+            columns = "words", "word_counts", *([] if bloom else ["bloom"])
+            table = self.table.select(F.explode(served).alias("station"), *columns)
+            return stations.apply_with(table, _look_up, ANSWERS)
+
+        blocks = in_blocks(docs, text_bytes(docs), block_bytes)
+        answers = self.route.ask(blocks.apply(scorer.ask, PARCELS), blocks.count, answer)
         return blocks.apply_with(answers, scorer.score, _SCORES)
 
     def _broadcast(self) -> Broadcast:
         """The whole filter, fetched split by split. A shard without n-grams is one empty word."""
-        sizes = np.ones(self.shards, np.int64)
+        sizes = np.ones(self.route.shards, np.int64)
         for shard, n_bytes in self.table.select("shard", "n_bytes").collect():
             sizes[shard] = n_bytes // 8
         bloom = Ragged.of_lengths(np.zeros(sizes.sum(), "<u8"), sizes)
@@ -133,33 +137,25 @@ class BloomLanguageModel:
 class _Scorer:
     """The two passes over a block: to ask the shards for counts, and to score with them."""
 
-    shards: int
+    route: Route
     order: int
     totals: Totals
     prior: float
     bloom: Broadcast | None
 
     def ask(self, block: int, docs: pa.Table) -> Columns:
-        tokens, rows = _tokens(docs["text"]), []
-        for exact in (True,) if self.bloom else (True, False):
-            keys = np.sort(tokens.values if exact else _ngrams(tokens, self.order), axis=None)
-            distinct = keys[np.append(True, keys[1:] != keys[:-1])]
-            owners, parts = parcels.by_shard(distinct, self.shards)
-            packed = map(parcels.pack_keys, parts.rows())
-            rows += [(block, shard, exact, parcel) for shard, parcel in zip(owners, packed)]
-        return dict(zip(("block", "shard", "exact", "keys"), map(list, zip(*rows))))
+        tokens = _tokens(docs["text"])
+        return self.route.send(block, tokens.values if self.bloom else _ngrams(tokens, self.order))
 
     def score(self, docs: pa.Table, answers: pa.Table) -> Columns:
         tokens = _tokens(docs["text"])
-        exact, quantised = _split(answers, "exact")
-        word_counts = answered(tokens.values, exact, "numbers")
-        ngrams = _ngrams(tokens, self.order).ravel()
+        ngrams = _ngrams(tokens, self.order)
         if self.bloom:
-            distinct, places = np.unique(ngrams, return_inverse=True)
-            levels = read_levels(self.bloom.value, distinct)[places]
+            word_counts = answered(tokens.values, answers) // _LEVELS
+            levels = np.stack([self._probe(keys) for keys in ngrams])
         else:
-            levels = answered(ngrams, quantised, "numbers")
-        chances = self._smooth(typical_counts(levels).reshape(self.order, -1), tokens.offsets[:-1])
+            (word_counts, *_), levels = divmod(answered(ngrams, answers), _LEVELS)
+        chances = self._smooth(typical_counts(levels), tokens.offsets[:-1])
         return {
             "doc_id": docs["doc_id"],
             "n_tokens": tokens.lengths(),
@@ -168,6 +164,10 @@ class _Scorer:
             "score": tokens.sums(np.log10(chances)),
         }
 
+    def _probe(self, keys: np.ndarray) -> np.ndarray:
+        distinct, places = np.unique(keys, return_inverse=True)
+        return read_levels(self.bloom.value, distinct)[places]
+
     def _add_one(self, counts: np.ndarray) -> np.ndarray:
         return (counts + 1) / (self.totals.n_tokens + self.totals.n_words + 1)
 
@@ -186,52 +186,42 @@ class _Scorer:
 
 
 def _tokens(texts: pa.Array | pa.ChunkedArray) -> Ragged:
-    return word_hashes(texts).with_last(_END)
+    hashes, offsets = word_hashes(texts)
+    return Ragged(hashes | _IS_WORD, offsets).with_last(_END)
 
 
 def _ngrams(tokens: Ragged, order: int) -> np.ndarray:
-    """Row ``n - 1`` holds the hash of the n-gram that ends in each token."""
+    """Row ``n - 1`` holds the key of the n-gram that ends in each token."""
     ngrams = [tokens.values]
     while len(ngrams) < order:
         contexts = np.roll(ngrams[-1], 1)
         contexts[tokens.offsets[:-1]] = _END + np.uint64(len(ngrams) - 1)
-        ngrams.append(extend(contexts, tokens.values))
+        ngrams.append(extend(contexts, tokens.values) & ~_IS_WORD)
     return np.stack(ngrams)
 
 
-def _split(rows: pa.Table, flag: str) -> tuple[pa.Table, pa.Table]:
-    return rows.filter(rows[flag]), rows.filter(pc.invert(rows[flag]))
-
-
-def _build_shard(tallies: pa.Table, bits_per_event: int) -> dict[str, object]:
-    def total(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = parcels.keys_in(rows["keys"]).values, parcels.numbers_in(rows["counts"])
-        return parcels.add_up(keys, counts)[:2]
-
-    (words, word_counts), (longer, longer_counts) = map(total, _split(tallies, "are_words"))
-    keys, counts = np.append(words, longer), np.append(word_counts, longer_counts)
-    bloom = build_filter(keys, counts, bits_per_event)
+def _build_shard(keys: np.ndarray, counts: np.ndarray, bits_per_event: int) -> dict[str, object]:
+    bloom, words = build_filter(keys, counts, bits_per_event), keys & _IS_WORD != 0
     return {
         "bloom": bloom.tobytes(),
-        "words": parcels.pack_keys(words),
-        "word_counts": parcels.pack_numbers(word_counts),
+        "words": parcels.pack_keys(keys[words]),
+        "word_counts": parcels.pack_numbers(counts[words]),
         "n_bytes": bloom.nbytes,
-        "n_tokens": word_counts.sum(),
-        "n_words": len(words),
-        "n_texts": word_counts[words == _END].sum(),
+        "n_tokens": counts[words].sum(),
+        "n_words": words.sum(),
+        "n_texts": counts[keys == _END].sum(),
     }
 
 
-def _answer(requests: pa.Table, shard: pa.Table) -> Columns:
-    """Exact counts for the words that blocks ask about, and levels for their n-grams."""
-    keys = parcels.keys_in(requests["keys"])
-    exact = np.repeat(requests["exact"].to_numpy(), keys.lengths())
-    numbers = np.zeros(len(exact), np.int64)
-    words = pa.array(parcels.keys_in(shard["words"]).values)
-    places = pc.index_in(keys.values[exact], words).fill_null(len(words)).to_numpy()
-    numbers[exact] = np.append(parcels.numbers_in(shard["word_counts"]), 0)[places]
-    if len(shard) and not exact.all():
-        bloom = Ragged.of_bytes(shard["bloom"]).view("<u8")
-        numbers[~exact] = read_levels(bloom, keys.values[~exact])
-    addresses = {name: requests[name] for name in ("block", "shard", "exact")}
-    return addresses | {"numbers": parcels.pack_beside(keys, numbers)}
+def _look_up(received: pa.Table, shard: pa.Table) -> Columns:
+    """Answer from a shard's row, of which there is none if training left the shard empty."""
+
+    def numbers_for(keys: np.ndarray, _: np.ndarray) -> np.ndarray:
+        numbers, words = np.zeros(len(keys), np.int64), parcels.keys_in(shard["words"]).values
+        _, asked, known = np.intersect1d(keys, words, assume_unique=True, return_indices=True)
+        numbers[asked] = parcels.numbers_in(shard["word_counts"])[known] * _LEVELS
+        if len(shard) and "bloom" in shard.column_names:
+            numbers += read_levels(Ragged.of_bytes(shard["bloom"]).view("<u8"), keys)
+        return numbers
+
+    return reply(received, numbers_for)

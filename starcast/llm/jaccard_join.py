@@ -16,7 +16,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.blocks import Blocks
 from starcast.llm.components import connect, to_root
 from starcast.llm.shingles import PARITY_WORDS, ranked_sets
 from starcast.llm.steps import store
@@ -48,7 +47,7 @@ class JaccardJoin:
         if not 0 < threshold <= 1 or shingle_words < 1:
             raise ValueError("the threshold lies above 0 and up to 1, and a shingle has a word")
         exact = Fraction(threshold).limit_denominator(1_000_000)
-        documents = store(ranked_sets(Blocks.of(docs, block_bytes), shingle_words, exact))
+        documents = store(ranked_sets(docs, shingle_words, exact, block_bytes))
         distinct_sets = store(keep_first(documents.where(_linkable()), ["digest"], ["doc_id"]))
         return cls(documents, distinct_sets, exact)
 

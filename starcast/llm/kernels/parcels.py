@@ -64,14 +64,6 @@ def pack_beside(keys: Ragged, numbers: np.ndarray) -> list[bytes]:
     return [pack_numbers(row) for row in Ragged(numbers, keys.offsets).rows()]
 
 
-def tally(keys: np.ndarray, shards: int) -> dict[str, object]:
-    """Count keys into the columns ``shard``, ``keys`` and ``counts``."""
-    distinct, counts = np.unique(keys, return_counts=True)
-    owners, parts = by_shard(distinct, shards)
-    packed = [pack_keys(row) for row in parts.rows()]
-    return {"shard": owners, "keys": packed, "counts": pack_beside(parts, counts)}
-
-
 def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys, the total count of each, and where among them each given key is."""
     distinct, places = np.unique(keys, return_inverse=True)

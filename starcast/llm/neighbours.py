@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from starcast.llm.blocks import apply_to_both
+from starcast.llm.blocks import Groups
 from starcast.llm.kernels.centroids import CentroidGraph, balanced_centroids, closest, unit
 from starcast.llm.kernels.ragged import Ragged
 from starcast.llm.steps import store
@@ -149,8 +149,12 @@ class VectorIndex:
         vectors, queries = _by_list(self.postings), _by_list(probes)
         sizes = vectors.groupBy("list").count(), queries.groupBy("list").count()
         parts, teams = ({key: -(-n // self.cell_rows) for key, n in of.collect()} for of in sizes)
-        shapes = [(key, parts[key], teams[key]) for key in parts.keys() & teams.keys()]
-        grid = small_table(probes.sparkSession, shapes, "list bigint, parts bigint, teams bigint")
+        shapes, cells = [], 0
+        for key in sorted(parts.keys() & teams.keys()):
+            shapes.append((key, cells, parts[key], teams[key]))
+            cells += parts[key] * teams[key]
+        schema = "list bigint, first_cell int, parts int, teams int"
+        grid = small_table(probes.sparkSession, shapes, schema)
 
         def into_cells(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
             placed = rows.join(F.broadcast(grid), "list").selectExpr(
@@ -158,7 +162,7 @@ class VectorIndex:
                 f"pmod(xxhash64({key}), {own}s) AS {own}",
                 f"explode(sequence(0, {other}s - 1)) AS {other}",
             )
-            return placed.select(F.array("list", "part", "team").alias("cell"), key, "embedding")
+            return placed.selectExpr("int(first_cell + part * teams + team) cell", key, "embedding")
 
         def compare(team: pa.Table, part: pa.Table) -> Columns:
             if not len(team) or not len(part):
@@ -169,7 +173,7 @@ class VectorIndex:
 
         team_rows = into_cells(queries, "digest", "team", "part")
         part_rows = into_cells(vectors, "vec_id", "part", "team")
-        return apply_to_both(team_rows, part_rows, "cell", compare, _HITS)
+        return Groups(team_rows, "cell", cells).apply_with(part_rows, compare, _HITS)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.blocks import Blocks
+from starcast.llm.blocks import in_blocks, text_bytes
 from starcast.llm.kernels.ragged import Ragged
 from starcast.llm.kernels.sum_of_squares import pack
 from starcast.llm.kernels.tokenizer import CachedTokenizer
@@ -50,7 +50,7 @@ def pack_documents(
         raise ValueError("a sequence holds at least one token, and a gap is not negative")
     tokenizer = ModelFile.broadcast(docs.sparkSession, tokenizer_path, CachedTokenizer)
     packer = _StreamPacker(tokenizer, end_id, sequence_tokens, tolerated_gap)
-    return Blocks.of(docs, stream_bytes).apply(packer, _PIECES)
+    return in_blocks(docs, text_bytes(docs), stream_bytes).apply(packer, _PIECES)
 
 
 def assemble_sequences(

@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
-from starcast.llm.blocks import Blocks, answered, apply_by
-from starcast.llm.kernels.parcels import add_up, keys_in, numbers_in, pack_beside, tally
+from starcast.llm.blocks import Groups, in_blocks, text_bytes
 from starcast.llm.kernels.ragged import Ragged
 from starcast.llm.kernels.words import shingle_sets, word_hashes
+from starcast.llm.routing import ANSWERS, PARCELS, Route, answered, reply
 from starcast.llm.workers import Columns
 
 MOST_MATCHES = 8
@@ -21,15 +21,13 @@ PARITY_WORDS = 4
 # The cost of comparing one shingle in a verification, in units of one joined posting.
 _COMPARISON_COST = 0.1
 
-_REQUESTS = "block bigint, shard bigint, keys binary, counts binary"
-_ANSWERS = "block bigint, shard bigint, totals binary"
 _SETS = (
     "doc_id bigint, n_shingles bigint, "
     "digest binary, shared array<bigint>, parities array<bigint>, matches int, commonness double"
 )
 
 
-def ranked_sets(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
+def ranked_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
     """One row per document, with ``doc_id`` and ``n_shingles``.
 
     Shingles that no other document has come first in the order and can match nothing, so they are
@@ -41,9 +39,10 @@ def ranked_sets(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
     ``matches``     how many prefix shingles a partner must share; see :func:`choose_matches`
     ``commonness``  the mean log frequency, which is highest near the centre of a group of copies
     """
-    ranking = _Ranking(width, threshold, blocks.count, _counting_mask(blocks.size))
-    requests = blocks.apply(ranking.count, _REQUESTS)
-    answers = apply_by(requests, "shard", _total_counts, _ANSWERS)
+    size = text_bytes(docs)
+    blocks = in_blocks(docs, size, block_bytes)
+    ranking = _Ranking(width, threshold, Route.to(blocks.count), _counting_mask(size))
+    answers = ranking.route.ask(blocks.apply(ranking.count, PARCELS), blocks.count, _total_counts)
     return blocks.apply_with(answers, ranking.rank, _SETS)
 
 
@@ -68,16 +67,15 @@ class _Ranking:
 
     width: int
     threshold: Fraction
-    shards: int
+    route: Route
     mask: np.uint64
 
     def count(self, block: int, docs: pa.Table) -> Columns:
-        parcels = tally(self._sets(docs).values & self.mask, self.shards)
-        return {"block": np.full(len(parcels["shard"]), block), **parcels}
+        return self.route.send(block, self._sets(docs).values & self.mask)
 
     def rank(self, docs: pa.Table, answers: pa.Table) -> Columns:
         sets = self._sets(docs)
-        frequencies = Ragged(answered(sets.values & self.mask, answers, "totals"), sets.offsets)
+        frequencies = Ragged(answered(sets.values & self.mask, answers), sets.offsets)
         details = zip(*self._describe(sets, frequencies))
         named = zip(("digest", "shared", "parities", "matches", "commonness"), map(list, details))
         return {"doc_id": docs["doc_id"], "n_shingles": sets.lengths(), **dict(named)}
@@ -104,11 +102,8 @@ def _parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(shingles % classes, minlength=classes) & 1).view(np.int64)
 
 
-def _total_counts(shard: int, requests: pa.Table) -> Columns:
-    keys = keys_in(requests["keys"])
-    _, totals, places = add_up(keys.values, numbers_in(requests["counts"]))
-    parcels = pack_beside(keys, totals[places])
-    return {"block": requests["block"], "shard": np.full(len(parcels), shard), "totals": parcels}
+def _total_counts(shards: Groups) -> DataFrame:
+    return shards.apply(lambda _, received: reply(received, lambda keys, totals: totals), ANSWERS)
 
 
 def _counting_mask(text_bytes: int) -> np.uint64:

@@ -1,10 +1,11 @@
-"""Building tables of documents."""
+"""Building tables of documents, and sending their keys the long way."""
 
 from collections.abc import Callable, Iterable
 
 import pytest
 from pyspark.sql import DataFrame
 
+from starcast.llm import routing
 from tests.llm.support import ODD_ROWS, with_clashing_columns
 
 
@@ -18,3 +19,9 @@ def documents(frame) -> Callable[[Iterable[tuple]], DataFrame]:
 def odd_rows(request: pytest.FixtureRequest) -> list[tuple]:
     """Runs a test on awkward rows and on an empty table."""
     return request.param
+
+
+@pytest.fixture
+def through_relays(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes the keys of a few blocks take several hops, as those of very many would."""
+    monkeypatch.setattr(routing, "FAN_OUT", 3)

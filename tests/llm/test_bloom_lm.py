@@ -42,7 +42,7 @@ def expected_scores(training, rows, order):
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_are_the_same_broadcast_or_not(documents, order):
+def test_scores_are_the_same_broadcast_or_not(documents, order, through_relays):
     rows = [*TRAINING, (100, "ab ba unseen words ab")]
     # So many bits make a false positive in this test all but impossible.
     model = BloomLanguageModel.fit(documents(TRAINING), order, 2048, shard_bytes=50_000)

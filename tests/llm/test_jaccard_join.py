@@ -53,7 +53,7 @@ def test_pairs_and_members_lose_no_link(join):
     owners = {row.doc_id: row.set_id for row in join.members().collect()}
     links = links_of(ROWS)
     assert all((owners[a] == owners[b]) == (share == 1) for (a, b), share in links.items())
-    expected = [(a, b, share) for (a, b), share in links.items() if (a, b) == (owners[a], owners[b])]
+    expected = [(a, b, links[a, b]) for a, b in links if (a, b) == (owners[a], owners[b])]
     assert 0.75 in links.values()
     assert_same_rows(join.pairs(), expected)
 
@@ -62,9 +62,9 @@ def test_documents_choose_different_numbers_of_matches(join):
     assert join.distinct_sets.select("matches").distinct().count() > 2
 
 
-def test_other_parameters_without_broadcasts(documents, many_tasks):
-    found = JaccardJoin.of(documents(ROWS[:120]), threshold=0.6, shingle_words=2).components()
-    assert_same_rows(found, expected_components(ROWS[:120], percent=60, width=2))
+def test_other_parameters_on_the_paths_of_a_large_corpus(documents, many_tasks, through_relays):
+    join = JaccardJoin.of(documents(ROWS[:120]), threshold=0.6, shingle_words=2, block_bytes=1500)
+    assert_same_rows(join.components(), expected_components(ROWS[:120], percent=60, width=2))
 
 
 def test_dropping_keeps_the_first_of_each_group_unchanged(documents, odd_rows):
@@ -81,10 +81,17 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(documents, monkeypa
         return verify(self, matched)
 
     monkeypatch.setattr(JaccardJoin, "_verify", counting)
-    page = prose(chance, 100)
-    docs = documents((n, f"{page} {prose(chance, 5)}") for n in range(600))
-    assert_same_rows(JaccardJoin.of(docs).components().select("component_id").distinct(), [(0,)])
-    assert sum(joined) < 3 * 600
+    page = prose(chance, 150).split()
+
+    def edited(number, places):
+        return " ".join(f"edit{number}" if at in places else word for at, word in enumerate(page))
+
+    # One edit leaves a text near all others. Four leave it just too far, with a matching prefix.
+    near = [(n, edited(n, [chance.randrange(5, 70)])) for n in range(600)]
+    far = [(n, edited(n, range(80 + n % 10, 140, 15))) for n in range(600, 640)]
+    found = JaccardJoin.of(documents(near + far)).components()
+    assert_same_rows(found, expected_components(near + far))
+    assert sum(joined) < 5 * 640
 
 
 def test_components_of_a_long_path_and_of_a_star_with_a_large_centre(frame):
