@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starcast.llm.workers import BATCH_BYTES, Columns, ship_library, table_maker, whole_text
+from starcast.session import shuffle_tasks
 
 _ROW_OVERHEAD_BYTES = 64
 
@@ -33,8 +34,10 @@ class Groups:
         return groups.applyInArrow(lambda own, other: to_table(kernel(own, other)), schema)
 
     def _dealt(self, rows: DataFrame) -> GroupedData:
+        """Groups go to the tasks in turn. By hash, some would get several times their share."""
         ship_library(rows.sparkSession)
-        return rows.groupBy(self.key)
+        tasks = max(min(self.count, shuffle_tasks(rows.sparkSession)), 1)
+        return rows.repartitionById(tasks, self.key).groupBy(self.key)
 
 
 def in_blocks(docs: DataFrame, size: int, block_bytes: int = BATCH_BYTES) -> Groups:
