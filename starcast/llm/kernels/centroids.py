@@ -7,7 +7,7 @@ from numpy.linalg import norm
 
 GRAPH_DEGREE = 16
 ENTRY_POINTS = 16
-SPLIT_ROUNDS = 8
+SPLIT_PASSES = 8
 # The most numbers that one step of a search holds at once.
 _WORKING_NUMBERS = 1 << 21
 
@@ -24,7 +24,7 @@ def balanced_centroids(points: np.ndarray, count: int, random: np.random.Generat
         return unit(points.mean(axis=0, keepdims=True)).astype(np.float32)
     cut = len(points) * (count // 2) // count
     low, high = points[random.choice(len(points), 2, replace=False), None]
-    for _ in range(SPLIT_ROUNDS):
+    for _ in range(SPLIT_PASSES):
         direction = (unit(high.mean(axis=0)) - unit(low.mean(axis=0))).astype(np.float32)
         low, high = np.split(points[np.argpartition(points @ direction, cut)], [cut])
     halves = (low, count // 2), (high, count - count // 2)
@@ -106,8 +106,8 @@ def closest(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``count`` vectors of largest cosine for each query: query row, vector row and cosine.
 
-    A matrix product rounds equal vectors differently, so it only makes a shortlist. That is scored
-    pair by pair, and ties go to the smaller id.
+    A matrix product may score equal vectors a little apart, so it only makes a shortlist. That is
+    scored pair by pair, and ties go to the smaller id.
     """
     queries, vectors, results = _rescaled(queries), _rescaled(vectors), []
     directions, last = unit(vectors), max(len(vectors) - count, 0)

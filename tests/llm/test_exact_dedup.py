@@ -60,4 +60,4 @@ def test_a_summary_is_small_and_within_its_error_bound(batches):
     truth = Counter(key for batch in batches for key in batch)
     summary = dict(zip(*misra_gries(map(np.array, batches), counters=3)))
     assert len(summary) <= 3
-    assert all(0 <= count - summary.get(key, 0) <= truth.total() / 4 for key, count in truth.items())
+    assert all(0 <= n - summary.get(key, 0) <= truth.total() / 4 for key, n in truth.items())

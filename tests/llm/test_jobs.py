@@ -10,6 +10,8 @@ import pytest
 
 import corpus_pipeline
 from starcast.llm import queries, sql
+from starcast.llm.__main__ import main
+from starcast.llm.token_files import read_token_files
 from tests.llm.support import ODD_ROWS, library_ids, prose, with_clashing_columns
 from tests.support import assert_same_rows, sample_data
 
@@ -50,8 +52,8 @@ def test_token_counts_and_files_match_the_library(spark, texts):
     counted = queries.document_token_counts(spark, sample_data())
     assert_same_rows(counted.drop("chars_within_limit"), counts)
 
-    lengths = [len(own) + 1 for own in ids]
-    places = zip(texts, accumulate(lengths, initial=0), lengths, (checksum([*own, 2]) for own in ids))
+    lengths, checksums = [len(own) + 1 for own in ids], [checksum([*own, 2]) for own in ids]
+    places = zip(texts, accumulate(lengths, initial=0), lengths, checksums)
     assert_same_rows(queries.token_file_export(spark, sample_data()), places)
 
 
@@ -67,10 +69,17 @@ def test_packed_pieces_match_the_library_and_waste_little(spark, texts):
 
 def test_every_document_is_sharded_and_survives_sentence_pieces(spark, texts):
     sizes = [(doc_id, len(text.encode())) for doc_id, text in texts.items()]
-    assert_same_rows(queries.document_shards(spark, sample_data()).select("doc_id", "n_bytes"), sizes)
+    sharded = queries.document_shards(spark, sample_data())
+    assert_same_rows(sharded.select("doc_id", "n_bytes"), sizes)
     assert queries.sentence_pieces(spark, sample_data()).where("round_trip").count() == len(texts)
 
 
+def test_the_command_line_stores_a_result_and_its_files(spark, texts, output):
+    main(["token_file_export", sample_data(), output.path])
+    assert output.table("token_file_export").read().count() == len(texts)
+    assert read_token_files(spark, f"{output.path}/token_file_export_files", [3]).count() == 1
+
+
 def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, frame, output):
     chance = random.Random(1)
     langs = {"north": "sk vik or ul fj en ba", "south": "ma lo ci an te qu ri"}

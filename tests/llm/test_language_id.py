@@ -36,14 +36,14 @@ def test_the_whole_text_decides_in_any_case(documents, dictionaries):
     chance = random.Random(2)
     north, south = (prose(chance, 3000, syllables) for syllables in SYLLABLES.values())
     texts = [north[:200], south[:200].upper(), north[:6000] + south, south[:6000] + north]
-    found = identify_languages(documents(enumerate(texts)), dictionaries).orderBy("doc_id").collect()
+    found = sorted(identify_languages(documents(enumerate(texts)), dictionaries).collect())
     assert [row.lang_pred for row in found] == ["north", "south", "south", "north"]
     assert all(row.score > 0.99 and not row.rejected for row in found)
 
 
 def test_narrow_margins_and_texts_without_letters_are_rejected(documents, dictionaries):
-    texts = [None, "", "12 + 34 = 46!", "中文", "a", prose(random.Random(3), 40, SYLLABLES["south"])]
-    docs = documents(enumerate(texts))
+    clear = prose(random.Random(3), 40, SYLLABLES["south"])
+    docs = documents(enumerate([None, "", "12 + 34 = 46!", "中文", "a", clear]))
     expected = [*[("und", 0.0, True)] * 3, *[("north", 0.5, True)] * 2, ("south", 1.0, False)]
     found = identify_languages(docs, dictionaries).select("lang_pred", "score", "rejected")
     assert_same_rows(found, expected)
@@ -58,8 +58,8 @@ def test_every_row_gets_a_verdict(documents, dictionaries, odd_rows):
 @pytest.mark.parametrize(("learned", "expected"), [("false", "und"), ("lang = 'south'", "south")])
 def test_fewer_than_two_languages(labelled, learned, expected):
     few = LanguageDictionaries.fit(labelled.where(learned))
-    found = identify_languages(labelled.where("lang = 'south'"), few).select("lang_pred", "rejected")
-    assert_same_rows(found.distinct(), [(expected, expected == "und")])
+    found = identify_languages(labelled.where("lang = 'south'"), few).collect()
+    assert {(row.lang_pred, row.rejected) for row in found} == {(expected, expected == "und")}
 
 
 def test_dictionaries_too_large_to_broadcast_are_refused(labelled):

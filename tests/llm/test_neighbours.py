@@ -21,7 +21,8 @@ def true_neighbours(vectors, queries, count):
     for query in queries:
         scores = (matrix * matrix[ids == query]).sum(axis=1)
         order = [at for at in np.lexsort((ids, -scores.round(12))) if ids[at] != query][:count]
-        yield from ((query, rank, int(ids[at]), float(scores[at])) for rank, at in enumerate(order, 1))
+        for rank, at in enumerate(order, start=1):
+            yield query, rank, int(ids[at]), float(scores[at])
 
 
 def recall(found, expected):

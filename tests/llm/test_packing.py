@@ -44,7 +44,7 @@ def test_closing_gaps_loses_nothing_and_leaves_one_wide_gap_at_most(lengths, tol
     windows = pack(lengths, 16, tolerated_gap)
     pieces = [piece for window in windows for piece in window]
     tokens = [(document, start + at) for document, start, length in pieces for at in range(length)]
-    assert sorted(tokens) == [(doc, at) for doc, length in enumerate(lengths) for at in range(length)]
+    assert sorted(tokens) == [(doc, at) for doc, n in enumerate(lengths) for at in range(n)]
     assert all(0 < fill <= 16 for fill in fills(windows))
     assert sum(16 - fill > tolerated_gap for fill in fills(windows)) <= 1
 
@@ -84,4 +84,5 @@ def test_sequences_are_padded_except_at_a_power_of_two(documents):
     sequences = assemble_sequences(packed(docs, sequence_tokens=10), 50_256, sequence_tokens=10)
     ids = library_ids(BYTE_BPE, "a b c d e f g")
     expected = [(8, [1], [0], [*ids, 1]), (9, [2, 3], [0, 6], [*ids[:5], 1, *ids[:2], 1, 50_256])]
-    assert_same_rows([(*row[1:4], unpacked(row.token_ids)) for row in sequences.collect()], expected)
+    found = [(*row[1:4], unpacked(row.token_ids)) for row in sequences.collect()]
+    assert_same_rows(found, expected)

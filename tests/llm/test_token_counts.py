@@ -42,7 +42,8 @@ def spaced_tokenizer(tmp_path):
 @example(["we're\n\nnot  here <|endoftext|>x", "ab  cd\xa0\nef", "ẹ́'ll"])
 def test_every_prefix_and_every_id_is_the_librarys(kernels, texts):
     name, counter, tokenizer = kernels
-    assert counter.count(pa.array(texts)).to_pylist() == [counts_of_prefixes(name, t) for t in texts]
+    counts = counter.count(pa.array(texts)).to_pylist()
+    assert counts == [counts_of_prefixes(name, text) for text in texts]
     ids = tokenizer.encode(pa.array(texts), end_id=7).to_lists().to_pylist()
     assert ids == [[*library_ids(name, text), 7] for text in texts]
 
@@ -52,7 +53,8 @@ def test_very_long_words(kernels, unit):
     name, counter, _ = kernels
     text = unit * (20_001 // len(unit))
     (counts,) = counter.count(pa.array([text])).to_pylist()
-    assert [counts[end] for end in (777, -1)] == [len(library_ids(name, t)) for t in (text[:777], text)]
+    for end in 777, len(text):
+        assert counts[end] == len(library_ids(name, text[:end]))
 
 
 def test_forgetting_changes_no_count(kernels, monkeypatch):
