@@ -1,12 +1,11 @@
 """What is wrong with a catalog, counted and listed before anything is dropped."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.catalog.cleaning import checked
-from starcast.catalog.rules import corruptions, defects
+from starcast.catalog.rules import corruptions, defects, is_corrupt
 from starcast.functions.labels import all_labels, first_label
 from starcast.functions.numbers import to_install_count
 from starcast.operators.counting import metric_rows
@@ -64,11 +63,10 @@ def irregular_names(catalog: DataFrame) -> DataFrame:
 
 def structure_by_stage(listings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each column's type, length, missing values and first values as cleaning proceeds."""
-    stages = {"raw": listings, "checked": checked(listings), "clean": catalog}
-
-    def describe(stage: str) -> DataFrame:
-        columns = describe_columns(stages[stage], LISTING_COLUMNS, "row_id")
-        return columns.select(F.lit(stage).alias("stage"), "*")
-
-    profiles = concurrently(listings.sparkSession, [partial(describe, stage) for stage in stages])
-    return reduce(DataFrame.unionByName, profiles)
+    describe = partial(describe_columns, columns=LISTING_COLUMNS, order="row_id")
+    jobs = [
+        partial(describe, listings, {"raw": F.lit(True), "checked": ~is_corrupt()}),
+        partial(describe, catalog, {"clean": F.lit(True)}),
+    ]
+    before, after = concurrently(listings.sparkSession, jobs)
+    return before.unionByName(after)

@@ -56,7 +56,7 @@ def before_any_update(listings: DataFrame) -> DataFrame:
 
 
 def rows_to_append(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The updates that a raw catalog lacks, in order of arrival under its next ``row_id`` values."""
+    """The updates that a raw catalog lacks, in order of arrival under its next row ids."""
     require_schema(updates, stored.select(*LISTING_COLUMNS).schema)
     appended = stored.where("update_id IS NOT NULL")
     fresh = updates.dropDuplicates(["update_id"]).join(appended, "update_id", "anti")

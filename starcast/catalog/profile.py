@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.catalog.cleaning import rated
+from starcast.catalog.rules import is_rated
 from starcast.functions.text import words
-from starcast.operators.counting import count_distinct_values, count_values
+from starcast.operators.counting import count_distinct_values
 from starcast.operators.joins import Lookup, attach
 from starcast.operators.ordering import number_rows, top_per_group, top_rows
 from starcast.operators.sampling import QUANTILE_ACCURACY, QUARTILES
@@ -38,9 +39,14 @@ POPULAR_ABOVE = 250
 
 def frequencies(listings: DataFrame, rated_columns: Sequence[str] = RATED_COUNTED) -> DataFrame:
     """``(stage, column_name, value_text, n)`` over the raw listings and over the rated ones."""
-    before = count_values(listings, RAW_COUNTED).select(F.lit("raw").alias("stage"), "*")
-    after = count_values(rated(listings), rated_columns).select(F.lit("rated").alias("stage"), "*")
-    return before.unionByName(after)
+    columns = [*(("raw", name) for name in RAW_COUNTED), *(("rated", n) for n in rated_columns)]
+    entries = [
+        F.expr(f"struct('{stage}' AS stage, '{name}' AS column_name, string({name}) AS value_text)")
+        for stage, name in columns
+    ]
+    counted = F.when(is_rated(), F.array(*entries)).otherwise(F.array(*entries[: len(RAW_COUNTED)]))
+    values = listings.select(F.inline(counted))
+    return values.groupBy(*values.columns).agg(F.count("*").alias("n"))
 
 
 def most_frequent(counts: DataFrame, limit: int = TOP_VALUES) -> DataFrame:

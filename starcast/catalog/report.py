@@ -12,6 +12,7 @@ from starcast.catalog.assessment import leaderboard
 from starcast.catalog.study import DEFAULTS, Settings, StoredStudy, Study, holdout, train
 from starcast.functions.labels import stacked
 from starcast.models.evaluation import calibration, stage_errors
+from starcast.operators.cells import row_count
 from starcast.schema import TARGET, require_listing_columns
 from starcast.session import concurrently, small_table
 from starcast.sources.folders import fingerprint
@@ -35,8 +36,13 @@ def figures(listings: DataFrame, repeated_apps: DataFrame, study: Study) -> Data
         final = tuning.sweeps[-1].best().rmse
         return plain.mu, *tuning.model.penalties.values(), errors[0], errors[-1], final
 
-    counted = [listings, repeated_apps, study.catalog, profile.genre_vocabulary(study.catalog)]
-    jobs = [model_figures, *(rows.count for rows in counted)]
+    jobs = [
+        model_figures,
+        listings.count,
+        repeated_apps.count,
+        lambda: study.cells.agg(row_count()).first()[0],
+        lambda: profile.genre_vocabulary(study.cells).count(),
+    ]
     of_models, *counts = concurrently(study.spark, jobs)
     return small_table(study.spark, [(*counts, *of_models)], _FIGURES_SCHEMA)
 
@@ -56,7 +62,7 @@ def build_report(
 
 
 def publish_report(listings: DataFrame, study: StoredStudy) -> DataFrame:
-    """Write the report's tables beside the stages of its study. A stage runs only if it is needed."""
+    """Write the report's tables beside the stages of its study. A stage runs only if needed."""
     output, spark = study.output, study.spark
 
     def publish(builders: Builders, label: str) -> dict[str, DataFrame]:
@@ -64,7 +70,8 @@ def publish_report(listings: DataFrame, study: StoredStudy) -> DataFrame:
         return dict(zip(builders, concurrently(spark, jobs)))
 
     def count() -> dict[str, DataFrame]:
-        tables = publish({"value_counts": partial(profile.frequencies, listings)}, study.input_label)
+        counted = {"value_counts": partial(profile.frequencies, listings)}
+        tables = publish(counted, study.input_label)
         apps = profile.rows_per_app(tables["value_counts"])
         derived = {
             "top_frequencies": partial(profile.most_frequent, tables["value_counts"]),

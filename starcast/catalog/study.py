@@ -138,11 +138,11 @@ class StoredStudy(Study):
         fitted = super()
         return self._saved("published_model", self.model_label, lambda: fitted.published_model)
 
-    def _saved(self, name: str, label: str, fit_model: Callable[[], AdditiveModel]) -> AdditiveModel:
+    def _saved(self, name: str, label: str, build: Callable[[], AdditiveModel]) -> AdditiveModel:
         table = self.output.table(name)
         if table.label() == label:
             return AdditiveModel.load(table)
-        model = fit_model()
+        model = build()
         model.save(table, label)
         return model
 

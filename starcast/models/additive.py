@@ -49,7 +49,7 @@ class Term:
     encoding: str | None = None
 
     def encoded(self, encoding: str | None) -> "Term":
-        """The term for raw rows, if it was fitted on rows to which ``encoding`` had been applied."""
+        """The term for raw rows, if it was fitted on rows with ``encoding`` applied."""
         if encoding is None:
             return self
         keys = {**self.levels.keys, "level_text": F.expr(encoding).cast("string")}

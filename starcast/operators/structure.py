@@ -1,8 +1,8 @@
 """The structure of a table, as a table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType
 
@@ -12,15 +12,22 @@ from starcast.session import small_table
 FIRST_VALUES = 4
 
 _SCHEMA = """
-    column_name string, data_type string, n_rows bigint, n_missing bigint,
+    stage string, column_name string, data_type string, n_rows bigint, n_missing bigint,
     first_texts array<string>, first_numbers array<double>
 """
 
 
 def describe_columns(
-    rows: DataFrame, columns: Sequence[str], order: str, first: int = FIRST_VALUES
+    rows: DataFrame,
+    stages: Mapping[str, Column],
+    columns: Sequence[str],
+    order: str,
+    first: int = FIRST_VALUES,
 ) -> DataFrame:
-    """One row per column: its type, its row and missing counts, and its first few values.
+    """Per stage and column: its type, its row and missing counts, and its first few values.
+
+    A stage is the rows that meet a condition, and lies within the stage before it. So one pass
+    counts all stages, and the first rows of a later one bound the search in the earlier ones.
 
     Null and NaN are missing. The values are ``first_numbers`` for a numeric column and
     ``first_texts`` for any other.
@@ -31,13 +38,18 @@ def describe_columns(
         is_missing(F.col(name)) if isinstance(kind, FractionalType) else F.isnull(name)
         for name, kind in kinds.items()
     ]
-    total, *missing = rows.agg(F.count("*"), *map(F.count_if, gaps)).first()
+    counted = [F.array(*(F.count_if(of & gap) for gap in (True, *gaps))) for of in stages.values()]
+    counts = dict(zip(stages, rows.agg(*counted).first()))
     shown = [F.col(name).cast("double" if name in numeric else "string") for name in columns]
-    head = rows.orderBy(order).select(*shown).take(first)
 
-    described = []
-    for (name, kind), n_missing in zip(kinds.items(), missing):
-        values = [row[name] for row in head]
-        lists = (None, values) if name in numeric else (values, None)
-        described.append((name, kind.simpleString(), total, n_missing, *lists))
+    described, early = [], rows
+    for stage in reversed(stages):
+        head = early.where(stages[stage]).orderBy(order).select(order, *shown).take(first)
+        if len(head) == first:
+            early = rows.where(F.col(order) <= head[-1][order])
+        total, *missing = counts[stage]
+        for (name, kind), n_missing in zip(kinds.items(), missing):
+            values = [row[name] for row in head]
+            lists = (None, values) if name in numeric else (values, None)
+            described.append((stage, name, kind.simpleString(), total, n_missing, *lists))
     return small_table(rows.sparkSession, described, _SCHEMA)

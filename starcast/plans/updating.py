@@ -84,7 +84,8 @@ def listing_history(
 
 def retraining_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each day's new apps with the frozen model and with one refitted the night before."""
-    apps = maintenance.first_sightings(read_listings(spark, data_dir), read_updates(spark, data_dir))
+    listings, updates = read_listings(spark, data_dir), read_updates(spark, data_dir)
+    apps = maintenance.first_sightings(listings, updates)
     day = utc_date(F.col("received_at")).alias("received_day")
     cells = checkpoint(summarise(apps, [*FACTORS, day], TARGET))
     return backtest(cells, "received_day", STANDARD_PENALTIES)

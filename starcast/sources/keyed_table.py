@@ -113,7 +113,7 @@ class _BucketedJournal(Journal):
 
     def _load(self, names: Sequence[str]) -> DataFrame:
         self._schema = self._schema or super()._load(names[-1:]).schema
-        columns = ", ".join(f"`{each.name}` {each.dataType.simpleString()}" for each in self._schema)
+        columns = ", ".join(f"`{of.name}` {of.dataType.simpleString()}" for of in self._schema)
         folders = f"{self._folder.full_path()}/{{{','.join(names)}}}".replace("'", r"\'")
         with _passing_name(self.spark) as name:
             self.spark.sql(
@@ -125,7 +125,7 @@ class _BucketedJournal(Journal):
 
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
-    """Spark knows of buckets only through its catalog. Dropping an external table keeps its files."""
+    """Spark knows buckets only through its catalog. Dropping an external table keeps its files."""
     name = f"starcast_{uuid.uuid4().hex}"
     try:
         yield name

@@ -109,8 +109,8 @@ def test_a_late_listing_corrects_the_versions_around_it(spark, input_table, outp
         ("A", 3, 4.0, 7, 5.0, None, True),
         ("B", 1, 4.0, None, None, None, True),
     ]
-    versions = history.read().select("app", "version_no", "rating", "update_id", *hours, "is_current")
-    assert_same_rows(versions, expected)
+    columns = "app", "version_no", "rating", "update_id", *hours, "is_current"
+    assert_same_rows(history.read().select(*columns), expected)
     assert history.updates.read().count() == 2
 
 

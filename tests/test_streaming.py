@@ -152,7 +152,7 @@ def test_a_rerun_lands_only_the_csv_files_that_are_new(spark, output, tmp_path,
     assert_same_rows(run_with("b.csv", 10), [(awkward, 1), ("b.csv", 1)])
 
 
-def test_a_rerun_lands_only_new_updates_and_keeps_only_their_ids(spark, output, tmp_path, monkeypatch):
+def test_a_rerun_lands_only_new_updates_and_keeps_their_ids(spark, output, tmp_path, monkeypatch):
     def run_with(*numbers):
         add_file(tmp_path, "listing_updates", numbers[0], [update(n, "A", n, 0) for n in numbers])
         (day,) = stream_daily_audit(spark, str(tmp_path), output.path, batches=1).collect()
