@@ -30,6 +30,7 @@ from starcast.llm.kernels.words import extend, word_hashes
 from starcast.llm.routing import ANSWERS, PARCELS, Route, answered, merged, reply
 from starcast.llm.steps import store
 from starcast.llm.workers import BATCH_BYTES, Columns, map_batches, on_all_cores, whole_text
+from starcast.sources.table import Table
 
 LARGEST_BROADCAST_BYTES = 256 << 20
 PRIOR = 1000.0
@@ -91,7 +92,22 @@ class BloomLanguageModel:
             return {name: [value] for name, value in row.items()}
 
         sent = map_batches(on_all_cores(docs).select(whole_text()), count, PARCELS)
-        table = store(route.deliver(sent, route.shards).apply(build, _SHARDS))
+        return cls._of(store(route.deliver(sent, route.shards).apply(build, _SHARDS)), route, order)
+
+    def save(self, table: Table) -> None:
+        """Write the shards, each with the settings needed to use it."""
+        settings = {"hops": F.lit(list(self.route.hops)), "ngram_order": F.lit(self.order)}
+        table.replace(self.table.withColumns(settings))
+
+    @classmethod
+    def load(cls, table: Table) -> "BloomLanguageModel":
+        """Read a saved model. Its shards are measured but stay where they are."""
+        saved = table.read()
+        hops, order = saved.select("hops", "ngram_order").first() or ([1], 1)
+        return cls._of(saved, Route(tuple(hops)), order)
+
+    @classmethod
+    def _of(cls, table: DataFrame, route: Route, order: int) -> "BloomLanguageModel":
         sums = table.agg(*(F.zeroifnull(F.sum(name)) for name in Totals._fields))
         return cls(table, route, order, Totals(*sums.first()))
 

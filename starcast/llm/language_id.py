@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starcast.llm.kernels.ragged import Ragged
 from starcast.llm.workers import column_function, on_all_cores, whole_text
 from starcast.session import small_table
+from starcast.sources.table import Table
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.01
@@ -72,6 +73,15 @@ class LanguageDictionaries:
         joined = {lang: "\n".join(excerpts[lang]).encode() for lang in sorted(excerpts)}
         return cls({lang: sample[:dictionary_bytes] for lang, sample in joined.items()})
 
+    def save(self, table: Table) -> None:
+        """Write one row per language."""
+        table.replace(small_table(table.spark, self.samples.items(), "lang string, sample binary"))
+
+    @classmethod
+    def load(cls, table: Table) -> "LanguageDictionaries":
+        """Read saved dictionaries."""
+        return cls({lang: bytes(sample) for lang, sample in sorted(table.read().collect())})
+
     def verdict(self, spark: SparkSession, min_margin: float) -> Column:
         """A struct of the columns that :func:`identify_languages` adds."""
         samples = spark.sparkContext.broadcast(self.samples)

@@ -11,8 +11,9 @@ that repeat an id count as one, at their best score.
 """
 
 import logging
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from math import isqrt
 
 import numpy as np
@@ -29,6 +30,7 @@ from starcast.llm.steps import store
 from starcast.llm.workers import Columns, column_function, map_batches, on_all_cores
 from starcast.operators.ordering import keep_first, top_per_group
 from starcast.session import small_table
+from starcast.sources.table import Output
 
 _log = logging.getLogger(__name__)
 
@@ -36,6 +38,10 @@ _NARROWEST_BEAM = 16
 _SAMPLE_PER_LIST = 16
 _TRIAL_QUERIES = 512
 _HITS = "digest binary, vec_id bigint, score double"
+_SAVED = (
+    "centroids array<array<float>>, links array<array<bigint>>, "
+    "width int, ratio double, recall double, neighbours int, cell_rows int"
+)
 
 
 @dataclass(frozen=True)
@@ -103,6 +109,25 @@ class VectorIndex:
         _log.info("indexed %d vectors in %d lists; %s", n_rows, len(centroids), pruning)
         return cls(postings, graph, pruning, neighbours, settings.cell_rows)
 
+    def save(self, output: Output) -> None:
+        """Write the tables ``postings`` and ``centroid_graph``, under one label that pairs them."""
+        graph, label = self.graph.value, uuid.uuid4().hex
+        arrays = graph.centroids.tolist(), graph.links.tolist()
+        row = (*arrays, *astuple(self.pruning), self.neighbours, self.cell_rows)
+        output.table("postings").replace(self.postings, label)
+        output.table("centroid_graph").replace(small_table(output.spark, [row], _SAVED), label)
+
+    @classmethod
+    def load(cls, output: Output) -> "VectorIndex":
+        """Read a saved index. Its postings stay where they are."""
+        postings, outline = output.table("postings"), output.table("centroid_graph")
+        if postings.label() != outline.label():
+            raise ValueError(f"the index in {output.path} was only half saved")
+        centroids, links, *pruning, neighbours, cell_rows = outline.read().first()
+        graph = CentroidGraph(np.array(centroids, np.float32), np.array(links))
+        shared = output.spark.sparkContext.broadcast(graph)
+        return cls(postings.read(), shared, Pruning(*pruning), neighbours, cell_rows)
+
     def search(self, queries: DataFrame) -> DataFrame:
         """The nearest rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 

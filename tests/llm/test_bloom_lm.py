@@ -53,8 +53,9 @@ def test_scores_are_the_same_broadcast_or_not(documents, order, through_relays):
 
 
 @pytest.mark.parametrize("training", [[], [(1, "one")]], ids=["no texts", "empty shards"])
-def test_a_model_of_next_to_nothing(documents, training, odd_rows):
-    model = BloomLanguageModel.fit(documents(training), shard_bytes=8)
+def test_a_saved_model_of_next_to_nothing(documents, output, training, odd_rows):
+    BloomLanguageModel.fit(documents(training), shard_bytes=8).save(output.table("model"))
+    model = BloomLanguageModel.load(output.table("model"))
     expected = list(expected_scores(training, odd_rows, 2))
     for limit in -1, 1000:
         assert_same_rows(model.score(documents(odd_rows), broadcast_bytes=limit), expected)

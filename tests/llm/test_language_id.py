@@ -32,6 +32,11 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitions(labelled, dicti
     assert LanguageDictionaries.fit(labelled.repartition(5), docs_per_language=30) == dictionaries
 
 
+def test_dictionaries_survive_saving(dictionaries, output):
+    dictionaries.save(output.table("languages"))
+    assert LanguageDictionaries.load(output.table("languages")) == dictionaries
+
+
 def test_the_whole_text_decides_in_any_case(documents, dictionaries):
     chance = random.Random(2)
     north, south = (prose(chance, 3000, syllables) for syllables in SYLLABLES.values())

@@ -41,13 +41,14 @@ def test_recall_on_the_sample_embeddings(spark):
     assert recall(nearest_embeddings(spark, data).collect(), expected) >= 0.9
 
 
-def test_clusters_are_pruned_and_a_crowd_of_copies_is_searched_whole(frame):
+def test_clusters_are_pruned_and_a_crowd_of_copies_is_searched_whole(frame, output):
     chance = np.random.default_rng(1)
     points = chance.normal(size=(60, 12)).repeat(50, axis=0) + chance.normal(0, 0.2, (3000, 12))
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     table = frame(vectors.items(), SCHEMA)
-    index = VectorIndex.build(table, 4, IndexSettings(sample_numbers=24_000, cell_rows=40))
+    VectorIndex.build(table, 4, IndexSettings(sample_numbers=24_000, cell_rows=40)).save(output)
+    index = VectorIndex.load(output)
     assert index.postings.count() == 3000
     assert index.pruning.width < len(index.graph.value.centroids)
 
