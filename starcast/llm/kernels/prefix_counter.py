@@ -11,6 +11,7 @@ import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from math import inf
 from operator import sub
 from typing import NamedTuple
@@ -27,8 +28,6 @@ from starcast.llm.kernels.vocabulary import START, Matcher, Memo, MergeOrder, St
 _NEW_WORD, _SPECIAL_TOKEN, _WORD_END = map(chr, range(0x100, 0x103))
 # Vocabulary files write these bytes, in order, as the characters from U+0100 on.
 _UNPRINTABLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
-# Latin, Greek and Cyrillic letters that take one or two bytes, and normalise one by one.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-Ωα-ωЀ-ҁ]+")
 # How a character is split off can depend on this many after it, as in 're.
 _LOOKAHEAD = 2
 _HANGUL_VOWELS_AND_FINALS = range(0x1160, 0x1200)
@@ -108,7 +107,7 @@ class PrefixCounter:
         self._specials = tuple(token["content"] for token in config["added_tokens"])
         self._openings = {text[:end] for text in self._specials for end in range(1, len(text))}
         self._step = lru_cache(1 << 16)(self._take_step)
-        self._letters = Memo(lambda point: self._step("", chr(point)).tentative.lstrip(_NEW_WORD))
+        self._letters, self._space = Memo(self._spell_letter), self._spell_alone(" ")
         self._cache = FragmentCache(self._increments)
 
     def count(self, texts: pa.Array) -> pa.Array:
@@ -125,6 +124,14 @@ class PrefixCounter:
         bare = token.removesuffix(self._suffix)
         return bare.translate(self._to_bytes) + _WORD_END * (bare != token)
 
+    def _spell_alone(self, character: str) -> str:
+        return self._step("", character).tentative.lstrip(_NEW_WORD)
+
+    def _spell_letter(self, character: str) -> str | None:
+        """The symbols of a character that always just continues a word of letters."""
+        stays_in_word = len(self._split(f"a{self._normalise(character)}a")) == 1
+        return self._spell_alone(character) if stays_in_word and not _attaches(character) else None
+
     def _arcs(self, endings: list[str]) -> list[list[tuple]]:
         return [
             [
@@ -137,18 +144,19 @@ class PrefixCounter:
 
     def _increments(self, fragments: list[str]) -> Iterator[bytes]:
         for fragment in fragments:
-            count = self._count_word if _PLAIN_WORD.fullmatch(fragment) else self._count_any
-            totals = count(fragment)
+            totals = self._count_word(fragment) or self._count_any(fragment)
             yield array("h", map(sub, totals[1:], totals)).tobytes()
 
-    def _count_word(self, word: str) -> list[int]:
-        """No letter of a plain word changes how the earlier ones are read."""
-        table, symbols = _Table(self._matcher.start), word.translate(self._letters)
-        table.extend(symbols)
-        totals = table.totals
-        if not symbols.isascii():
-            totals = [total for total, last in zip(totals, " " + symbols) if last < "\xc0"]
-        return totals if len(totals) > len(word) else [0, *totals]
+    def _count_word(self, word: str) -> list[int] | None:
+        """The quick way for plain letters, none of which changes how the earlier ones are read."""
+        spelled = list(map(self._letters.__getitem__, word))
+        if word[0] == " ":
+            spelled[0] = self._space
+        if None in spelled:
+            return None
+        table = _Table(self._matcher.start)
+        table.extend("".join(spelled))
+        return list(map(table.totals.__getitem__, accumulate(map(len, spelled), initial=0)))
 
     def _count_any(self, fragment: str) -> list[int]:
         table, totals, step = _Table(self._matcher.start), [0], _Step("", "", "", "")

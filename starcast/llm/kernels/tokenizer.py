@@ -26,13 +26,14 @@ def _byte_class(pattern: bytes) -> np.ndarray:
     return np.array([bool(re.match(pattern, bytes([byte]))) for byte in range(256)])
 
 
-# UTF-8 bytes that start a word, that end a letter (alone, or after 0xC3), and that may be the last
-# or the last but one of white space.
-_WORD_START = _byte_class(rb"[0-9A-Za-z\xc3-\xe0\xe4-\xf4]")
+# Classes of UTF-8 bytes. 0xC3, 0xD0 and 0xD1 lead Latin-1 and Cyrillic letters, and two signs.
 _ASCII_LETTER = _byte_class(rb"[A-Za-z]")
-_LATIN_LETTER_END = _byte_class(rb"[\x80-\x96\x98-\xb6\xb8-\xbf]")
-_SPACE_END = _byte_class(rb"[\x00-\x20]")
-_WITHIN_SPACE = _byte_class(rb"[\x80\x81\x9a\xa0\xc2]")
+_LETTER_LEAD, _SIGN_END = _byte_class(rb"[\xc3\xd0\xd1]"), _byte_class(rb"[\x97\xb7]")
+_WORD_START = _byte_class(rb"[0-9A-Za-z\xc3-\xe0\xe4-\xf4]")
+# Bytes that may be the last, or the last but one, of white space.
+_SPACE_END, _WITHIN_SPACE = _byte_class(rb"[\x00-\x20]"), _byte_class(rb"[\x80\x81\x9a\xa0\xc2]")
+# Characters that may form one token with the letters after them.
+_LEADS_LETTERS = _byte_class(rb"[\x00-\x20'|]")
 
 
 class CachedTokenizer:
@@ -77,7 +78,7 @@ def splits_into_words(config: dict) -> bool:
         and splits == ([] if last.get("use_regex", True) else [_WORD_SPLIT])
         and all(step in normalisers for step in _steps(config["normalizer"], "normalizers"))
         and all(
-            re.fullmatch(r"<\|\w+\|>", token["content"]) and not any(map(token.get, options))
+            re.fullmatch(r"<\|[a-z]+\|>", token["content"]) and not any(map(token.get, options))
             for token in config["added_tokens"]
         )
     )
@@ -86,19 +87,19 @@ def splits_into_words(config: dict) -> bool:
 def word_cuts(content: np.ndarray) -> np.ndarray:
     """Mark bytes before which such a tokenizer always starts afresh.
 
-    These are a single space or line feed before a word, the word after such a line feed, and a
-    full stop or comma after a letter. The cuts hold for every prefix of the text as well.
+    These are a single space or line feed before a word, the word after such a line feed, and most
+    borders between letters and other ASCII. The cuts hold for every prefix of the text as well.
     """
-    cuts = np.zeros(len(content), bool)
     inner = content[2:-1]
-    gaps = 2 + np.flatnonzero((inner == ord(" ")) | (inner == ord("\n")))
-    single = ~_SPACE_END[content[gaps - 1]] & ~_WITHIN_SPACE[content[gaps - 2]]
-    gaps = gaps[single & _WORD_START[content[gaps + 1]]]
-    cuts[gaps] = True
-    cuts[gaps[content[gaps] == ord("\n")] + 1] = True
-    stops = 2 + np.flatnonzero((inner == ord(".")) | (inner == ord(",")))
-    last, lead = content[stops - 1], content[stops - 2]
-    cuts[stops] = _ASCII_LETTER[last] | (lead == 0xC3) & _LATIN_LETTER_END[last]
+    places = 2 + np.flatnonzero((inner < 0x80) & ((inner | 0x20) - np.uint8(ord("a")) >= 26))
+    lead, last, own, following = (content[places + step] for step in (-2, -1, 0, 1))
+    after_letter = _ASCII_LETTER[last] | _LETTER_LEAD[lead] & ~_SIGN_END[last]
+    lone_gap = ~_SPACE_END[last] & ~_WITHIN_SPACE[lead] & _WORD_START[following]
+    lone_space, lone_feed = (lone_gap & (own == ord(gap)) for gap in " \n")
+
+    cuts = np.zeros(len(content), bool)
+    cuts[places] = lone_space | lone_feed | after_letter & (own != ord("|"))
+    cuts[places[lone_feed | _ASCII_LETTER[following] & ~_LEADS_LETTERS[own]] + 1] = True
     return cuts
 
 

@@ -35,8 +35,8 @@ ODD_ROWS = [
 ]
 
 _BITS = (
-    *"a b the ing E ' 's 're 'LL r e l . , ! 1 23 < <| |> </w> <s> <|endoftext|>".split(),
-    *"é İ ß Σ ſ × 한 中文 😀 ▁ Привет".split(),
+    *"a b the ing E ' 's 're 'LL r e l . , ! - _ | 1 23 < <| |> </w> <s> <|endoftext|>".split(),
+    *"é İ ß Σ ſ × ÷ з 한 中文 😀 ▁ Привет".split(),
     *(" ", " ", "  ", "\n", "\n", "\t", "\r\n", "\x00", "\x1c", "\x85", "\xa0"),
     *map(chr, (0x301, 0x323, 0x338, 0x1112, 0x1161, 0x11AB, 0x2028, 0x212B, 0x3000, 0xFE0F)),
 )
