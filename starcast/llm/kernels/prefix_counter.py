@@ -7,7 +7,6 @@ here is the count there plus one.
 
 import json
 import re
-import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,19 +17,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from tokenizers.pre_tokenizers import ByteLevel
 
 from starcast.llm.kernels.fragments import FragmentCache
 from starcast.llm.kernels.ragged import Ragged
-from starcast.llm.kernels.tokenizer import load_tokenizer, splits_into_words, word_cuts
+from starcast.llm.kernels.tokenizer import (
+    PlainWords,
+    attaches,
+    load_tokenizer,
+    splits_into_words,
+    word_cuts,
+)
 from starcast.llm.kernels.vocabulary import START, Matcher, Memo, MergeOrder, State
 
-# A symbol is one UTF-8 byte, as a Latin-1 character, or one of these marks.
-_NEW_WORD, _SPECIAL_TOKEN, _WORD_END = map(chr, range(0x100, 0x103))
-# Vocabulary files write these bytes, in order, as the characters from U+0100 on.
-_UNPRINTABLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+# A symbol is one UTF-8 byte as vocabulary files write it, or one of these marks, which sort later.
+_NEW_WORD, _SPECIAL_TOKEN, _WORD_END = map(chr, range(0x200, 0x203))
 # How a character is split off can depend on this many after it, as in 're.
 _LOOKAHEAD = 2
-_HANGUL_VOWELS_AND_FINALS = range(0x1160, 0x1200)
 
 
 class _Step(NamedTuple):
@@ -92,7 +95,6 @@ class PrefixCounter:
         config = supported_config(file_content)
         model = config["model"]
         self._suffix = model["end_of_word_suffix"] or ""
-        self._to_bytes = dict(enumerate(_UNPRINTABLE_BYTES, 0x100))
         spelled = {token: self._spell(token) for token in model["vocab"]}
         self._tokens = {token: token for token in spelled.values()}
         pairs = (pair.split() if isinstance(pair, str) else pair for pair in model["merges"])
@@ -101,13 +103,12 @@ class PrefixCounter:
         self._order = MergeOrder(symbols_of, lambda *pair: ranks.get(pair, inf))
         self._matcher = Matcher((token.rstrip(_WORD_END) for token in self._tokens), self._arcs)
 
-        library = load_tokenizer(file_content)
-        self._normalise = library.normalizer.normalize_str if config["normalizer"] else str
-        self._split = library.pre_tokenizer.pre_tokenize_str
+        self._words = PlainWords(load_tokenizer(file_content))
+        to_symbols = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._symbols = Memo(lambda character: to_symbols(character)[0][0])
         self._specials = tuple(token["content"] for token in config["added_tokens"])
         self._openings = {text[:end] for text in self._specials for end in range(1, len(text))}
         self._step = lru_cache(1 << 16)(self._take_step)
-        self._letters, self._space = Memo(self._spell_letter), self._spell_alone(" ")
         self._cache = FragmentCache(self._increments)
 
     def count(self, texts: pa.Array) -> pa.Array:
@@ -122,15 +123,7 @@ class PrefixCounter:
 
     def _spell(self, token: str) -> str:
         bare = token.removesuffix(self._suffix)
-        return bare.translate(self._to_bytes) + _WORD_END * (bare != token)
-
-    def _spell_alone(self, character: str) -> str:
-        return self._step("", character).tentative.lstrip(_NEW_WORD)
-
-    def _spell_letter(self, character: str) -> str | None:
-        """The symbols of a character that always just continues a word of letters."""
-        stays_in_word = len(self._split(f"a{self._normalise(character)}a")) == 1
-        return self._spell_alone(character) if stays_in_word and not _attaches(character) else None
+        return bare + _WORD_END * (bare != token)
 
     def _arcs(self, endings: list[str]) -> list[list[tuple]]:
         return [
@@ -149,10 +142,7 @@ class PrefixCounter:
 
     def _count_word(self, word: str) -> list[int] | None:
         """The quick way for plain letters, none of which changes how the earlier ones are read."""
-        spelled = list(map(self._letters.__getitem__, word))
-        if word[0] == " ":
-            spelled[0] = self._space
-        if None in spelled:
+        if not (spelled := self._words.spell(word)):
             return None
         table = _Table(self._matcher.start)
         table.extend("".join(spelled))
@@ -173,11 +163,11 @@ class PrefixCounter:
             return _Step(before.certain + before.tentative + _SPECIAL_TOKEN, "", "", "")
 
         cut = self._certain_length(undecided)
-        certain = word_so_far + self._normalise(undecided[:cut])
-        window = certain + self._normalise(undecided[cut:])
+        certain = word_so_far + self._words.normalise(undecided[:cut])
+        window = certain + self._words.normalise(undecided[cut:])
         symbols, last_word = [""] * len(window), ""
-        for _, (start, end) in self._split(window):
-            symbols[start:end] = (each.encode().decode("latin-1") for each in window[start:end])
+        for _, (start, end) in self._words.split(window):
+            symbols[start:end] = map(self._symbols.__getitem__, window[start:end])
             symbols[start] = _NEW_WORD + symbols[start]
             if start < len(certain) <= end:
                 last_word = certain[start:][-_LOOKAHEAD - 1 :]
@@ -188,7 +178,7 @@ class PrefixCounter:
         """How much of a text no accent, contraction or special token can still change."""
         opening = text.rfind("<")
         end = opening if text[opening:] in self._openings else len(text)
-        starts = [place for place in range(end) if not _attaches(text[place])]
+        starts = [place for place in range(end) if not attaches(text[place])]
         return starts[-_LOOKAHEAD] if len(starts) >= _LOOKAHEAD else 0
 
 
@@ -199,8 +189,3 @@ def supported_config(file_content: bytes) -> dict:
     if model["type"] != "BPE" or any(map(model.get, options)) or not splits_into_words(config):
         raise ValueError("prefix counts need a byte-level or word-level BPE tokenizer")
     return config
-
-
-def _attaches(character: str) -> bool:
-    """Whether normalising may fuse a character with what precedes it."""
-    return unicodedata.category(character)[0] == "M" or ord(character) in _HANGUL_VOWELS_AND_FINALS

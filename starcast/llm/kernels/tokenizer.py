@@ -2,6 +2,8 @@
 
 import json
 import re
+import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,6 +12,7 @@ from tokenizers import Tokenizer
 
 from starcast.llm.kernels.fragments import FragmentCache
 from starcast.llm.kernels.ragged import Ragged
+from starcast.llm.kernels.vocabulary import Memo
 
 # The split and the white-space normaliser of word-level BPE files.
 _WORD_SPLIT = {
@@ -19,7 +22,7 @@ _WORD_SPLIT = {
     "invert": True,
 }
 _COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-_FRAGMENTS_PER_CALL = 512
+_HANGUL_VOWELS_AND_FINALS = range(0x1160, 0x1200)
 
 
 def _byte_class(pattern: bytes) -> np.ndarray:
@@ -42,21 +45,49 @@ class CachedTokenizer:
     def __init__(self, file_content: bytes) -> None:
         self._library = load_tokenizer(file_content)
         self._by_word = splits_into_words(json.loads(file_content))
+        self._plain_words = PlainWords(self._library) if self._by_word else None
         self._cache = FragmentCache(self._encode_fragments)
 
     def encode(self, texts: pa.Array | pa.ChunkedArray, end_id: int) -> Ragged:
         """The unsigned 32-bit ids of each text, followed by ``end_id``."""
         content = Ragged.of_bytes(texts)
         cuts = word_cuts(content.values) if self._by_word else np.zeros(len(content.values), bool)
-        return self._cache.apply(content, cuts).view("<u4").with_last(end_id)
+        return self._cache.apply(content, cuts).view(np.uint32).with_last(end_id)
 
     def _encode_fragments(self, fragments: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(fragments), _FRAGMENTS_PER_CALL):
-            some = fragments[start : start + _FRAGMENTS_PER_CALL]
-            encoding = self._library.encode(some, is_pretokenized=True, add_special_tokens=False)
-            edges = (4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))).tolist()
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            yield from (ids[first:last] for first, last in zip(edges, edges[1:]))
+        merge = self._library.model.tokenize
+        for fragment in fragments:
+            if spelled := self._by_word and self._plain_words.spell(fragment):
+                ids = [token.id for token in merge("".join(spelled))]
+            else:
+                ids = self._library.encode(fragment, add_special_tokens=False).ids
+            yield array("I", ids).tobytes()
+
+
+class PlainWords:
+    """Prepares a word for the model letter by letter, where no letter affects another."""
+
+    def __init__(self, library: Tokenizer) -> None:
+        self.normalise = str if library.normalizer is None else library.normalizer.normalize_str
+        self.split = library.pre_tokenizer.pre_tokenize_str
+        self._letters = Memo(self._spell_letter)
+        self._space = "".join(word for word, _ in self.split(" "))
+
+    def spell(self, word: str) -> list[str] | None:
+        """The model's symbols for each character, if the word is only letters after any space."""
+        spelled = list(map(self._letters.__getitem__, word))
+        if word[0] == " " and len(word) > 1:
+            spelled[0] = self._space
+        return None if None in spelled else spelled
+
+    def _spell_letter(self, character: str) -> str | None:
+        (word, _), *others = self.split(f"a{self.normalise(character)}a")
+        return None if others or attaches(character) else word[1:-1]
+
+
+def attaches(character: str) -> bool:
+    """Whether normalising may fuse a character with what precedes it."""
+    return unicodedata.category(character)[0] == "M" or ord(character) in _HANGUL_VOWELS_AND_FINALS
 
 
 def load_tokenizer(file_content: bytes) -> Tokenizer:
