@@ -73,14 +73,29 @@ def test_dropping_keeps_the_first_of_each_group_unchanged(documents, odd_rows):
     assert_same_rows(drop_near_duplicates(docs), docs.where("NOT doc_id <=> 104").collect())
 
 
-def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(documents, monkeypatch):
-    chance, joined, verify = random.Random(6), [], JaccardJoin._verify
+@pytest.fixture
+def joined(monkeypatch):
+    """The number of document pairs that each pass brings together."""
+    counts, verify = [], JaccardJoin._verify
 
     def counting(self, matched):
-        joined.append(matched.select("a.doc_id", "b.doc_id").distinct().count())
+        counts.append(matched.select("a.doc_id", "b.doc_id").distinct().count())
         return verify(self, matched)
 
     monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(documents, joined):
+    chance = random.Random(6)
+    page = prose(chance, 100)
+    docs = documents((n, f"{page} {prose(chance, 5)}") for n in range(600))
+    assert_same_rows(JaccardJoin.of(docs).components().select("component_id").distinct(), [(0,)])
+    assert sum(joined) < 3 * 600
+
+
+def test_near_misses_are_not_paired_with_a_whole_crowd(documents, joined):
+    chance = random.Random(6)
     page = prose(chance, 150).split()
 
     def edited(number, places):
@@ -91,7 +106,7 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(documents, monkeypa
     far = [(n, edited(n, range(80 + n % 10, 140, 15))) for n in range(600, 640)]
     found = JaccardJoin.of(documents(near + far)).components()
     assert_same_rows(found, expected_components(near + far))
-    assert sum(joined) < 5 * 640
+    assert joined[-1] < len(near) * len(far) / 100
 
 
 def test_components_of_a_long_path_and_of_a_star_with_a_large_centre(frame):

@@ -47,6 +47,6 @@ def test_every_block_learns_the_totals_of_its_words(documents, output, through_r
     assert_same_rows(found, [(id_, [counts[word] for word in text.split()]) for id_, text in rows])
 
     # The texts, and each hop there and back, are shuffled once.
-    assert physical_plan(found).partition("Initial Plan")[0].count(" Exchange ") == 7
+    assert physical_plan(found).partition("Initial Plan")[0].count("- Exchange ") == 7
     parcels = route.deliver(sent, blocks.count).rows.groupBy("station").count()
     assert parcels.agg(F.max("count")).first()[0] <= 3
