@@ -26,7 +26,7 @@ from starcast.llm.blocks import Groups, in_blocks, text_bytes
 from starcast.llm.kernels import parcels
 from starcast.llm.kernels.log_bloom import build_filter, quantise, read_levels, typical_counts
 from starcast.llm.kernels.ragged import Ragged
-from starcast.llm.kernels.words import extend, word_hashes
+from starcast.llm.kernels.words import extend, scramble, word_hashes
 from starcast.llm.routing import ANSWERS, PARCELS, Route, answered, merged, reply
 from starcast.llm.steps import store
 from starcast.llm.workers import BATCH_BYTES, Columns, map_batches, on_all_cores, whole_text
@@ -35,9 +35,12 @@ from starcast.sources.table import Table
 LARGEST_BROADCAST_BYTES = 256 << 20
 PRIOR = 1000.0
 
-# The lowest bit of a key tells a single token from a longer n-gram. No word holds a space.
-_IS_WORD = np.uint64(1)
-_END = np.uint64(xxh3_64_intdigest(b" end")) | _IS_WORD
+# Single tokens take the lowest quarter of the keys, about their share of a block's distinct n-grams.
+# Their counts are exact, so their keys stay whole, in other parcels than the shortened ones.
+_WORD_KEYS = np.uint64(1 << 62)
+# No word holds a space.
+_END = np.uint64(xxh3_64_intdigest(b" end")) % _WORD_KEYS
+_FEWEST_KEY_BITS = 32
 # An answer holds a key's level in its lowest byte, and above that its exact count if it is a word.
 _LEVELS = 256
 
@@ -57,13 +60,31 @@ class Totals(NamedTuple):
     n_texts: int
 
 
+class NgramKeys(NamedTuple):
+    """Hashes n-grams of up to ``order`` tokens; those of several tokens to about so many ``bits``."""
+
+    order: int
+    bits: int
+
+    def of(self, tokens: Ragged) -> np.ndarray:
+        """Row ``n - 1`` holds the key of the n-gram that ends in each token."""
+        keys, hashes = [tokens.values], tokens.values
+        while len(keys) < self.order:
+            contexts = np.roll(hashes, 1)
+            contexts[tokens.offsets[:-1]] = _END + np.uint64(len(keys) - 1)
+            hashes = extend(contexts, tokens.values)
+            above_words = _WORD_KEYS + scramble(hashes) // 4 * 3
+            keys.append(parcels.shorten(above_words, self.bits))
+        return np.stack(keys)
+
+
 @dataclass(frozen=True)
 class BloomLanguageModel:
     """A stored table with one row per shard: its part of the filter and of the exact vocabulary."""
 
     table: DataFrame
     route: Route
-    order: int
+    keys: NgramKeys
     totals: Totals
 
     @classmethod
@@ -77,39 +98,46 @@ class BloomLanguageModel:
         """Count all n-grams of up to ``order`` tokens; repeated rows count each time.
 
         There is a shard for every ``shard_bytes`` of text. At 12 ``bits_per_event``, about one
-        count in a hundred is read one level too high.
+        count in a hundred is read one level too high. N-grams travel as hashes just long enough
+        that sharing one with another n-gram is no likelier than that.
         """
         if order < 1:
             raise ValueError(f"an n-gram has at least one token, not {order}")
-        route = Route.to(text_bytes(docs) // shard_bytes + 1)
+        size = text_bytes(docs)
+        route = Route.to(size // shard_bytes + 1)
+        keys = NgramKeys(order, max(size.bit_length() + bits_per_event // 3, _FEWEST_KEY_BITS))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             task = TaskContext.get().partitionId()
-            return (route.send(task, _ngrams(_tokens(batch["text"]), order)) for batch in batches)
+            return (route.send(task, keys.of(_tokens(batch["text"]))) for batch in batches)
 
         def build(shard: int, received: pa.Table) -> Columns:
             row = {"shard": shard} | _build_shard(*merged(received), bits_per_event)
             return {name: [value] for name, value in row.items()}
 
         sent = map_batches(on_all_cores(docs).select(whole_text()), count, PARCELS)
-        return cls._of(store(route.deliver(sent, route.shards).apply(build, _SHARDS)), route, order)
+        return cls._of(store(route.deliver(sent, route.shards).apply(build, _SHARDS)), route, keys)
 
     def save(self, table: Table) -> None:
         """Write the shards, each with the settings needed to use it."""
-        settings = {"hops": F.lit(list(self.route.hops)), "ngram_order": F.lit(self.order)}
+        settings = {
+            "hops": F.lit(list(self.route.hops)),
+            "ngram_order": F.lit(self.keys.order),
+            "key_bits": F.lit(self.keys.bits),
+        }
         table.replace(self.table.withColumns(settings))
 
     @classmethod
     def load(cls, table: Table) -> "BloomLanguageModel":
         """Read a saved model. Its shards are measured but stay where they are."""
         saved = table.read()
-        hops, order = saved.select("hops", "ngram_order").first() or ([1], 1)
-        return cls._of(saved, Route(tuple(hops)), order)
+        hops, *keys = saved.select("hops", "ngram_order", "key_bits").first() or ([1], 1, 64)
+        return cls._of(saved, Route(tuple(hops)), NgramKeys(*keys))
 
     @classmethod
-    def _of(cls, table: DataFrame, route: Route, order: int) -> "BloomLanguageModel":
+    def _of(cls, table: DataFrame, route: Route, keys: NgramKeys) -> "BloomLanguageModel":
         sums = table.agg(*(F.zeroifnull(F.sum(name)) for name in Totals._fields))
-        return cls(table, route, order, Totals(*sums.first()))
+        return cls(table, route, keys, Totals(*sums.first()))
 
     def score(
         self,
@@ -125,7 +153,7 @@ class BloomLanguageModel:
         alone. A model without training texts gives every token the probability 1.
         """
         bloom = self._broadcast() if self.totals.n_bytes <= broadcast_bytes else None
-        scorer = _Scorer(self.route, self.order, self.totals, prior, bloom)
+        scorer = _Scorer(self.route, self.keys, self.totals, prior, bloom)
 
         def answer(stations: Groups) -> DataFrame:
             served = F.sequence("shard", F.lit(stations.count - 1), F.lit(self.route.shards))
@@ -154,18 +182,18 @@ class _Scorer:
     """The two passes over a block: to ask the shards for counts, and to score with them."""
 
     route: Route
-    order: int
+    keys: NgramKeys
     totals: Totals
     prior: float
     bloom: Broadcast | None
 
     def ask(self, block: int, docs: pa.Table) -> Columns:
         tokens = _tokens(docs["text"])
-        return self.route.send(block, tokens.values if self.bloom else _ngrams(tokens, self.order))
+        return self.route.send(block, tokens.values if self.bloom else self.keys.of(tokens))
 
     def score(self, docs: pa.Table, answers: pa.Table) -> Columns:
         tokens = _tokens(docs["text"])
-        ngrams = _ngrams(tokens, self.order)
+        ngrams = self.keys.of(tokens)
         if self.bloom:
             word_counts = answered(tokens.values, answers) // _LEVELS
             levels = np.stack([self._probe(keys) for keys in ngrams])
@@ -203,21 +231,11 @@ class _Scorer:
 
 def _tokens(texts: pa.Array | pa.ChunkedArray) -> Ragged:
     hashes, offsets = word_hashes(texts)
-    return Ragged(hashes | _IS_WORD, offsets).with_last(_END)
-
-
-def _ngrams(tokens: Ragged, order: int) -> np.ndarray:
-    """Row ``n - 1`` holds the key of the n-gram that ends in each token."""
-    ngrams = [tokens.values]
-    while len(ngrams) < order:
-        contexts = np.roll(ngrams[-1], 1)
-        contexts[tokens.offsets[:-1]] = _END + np.uint64(len(ngrams) - 1)
-        ngrams.append(extend(contexts, tokens.values) & ~_IS_WORD)
-    return np.stack(ngrams)
+    return Ragged(hashes % _WORD_KEYS, offsets).with_last(_END)
 
 
 def _build_shard(keys: np.ndarray, counts: np.ndarray, bits_per_event: int) -> dict[str, object]:
-    bloom, words = build_filter(keys, counts, bits_per_event), keys & _IS_WORD != 0
+    bloom, words = build_filter(keys, counts, bits_per_event), keys < _WORD_KEYS
     return {
         "bloom": bloom.tobytes(),
         "words": parcels.pack_keys(keys[words]),

@@ -15,6 +15,9 @@ from starcast.llm.kernels.words import scramble
 LEVEL_RATIO = 1.5
 BITS_SET_PER_EVENT = 5
 
+# Probing needs a dozen working arrays, which at this length stay in the processor's cache.
+_KEYS_AT_ONCE = 1 << 15
+
 # The lowest count of each level from 1 on, and the count that each level from 0 on stands for.
 _FLOORS = np.unique(np.ceil(LEVEL_RATIO ** np.arange(100)))
 _TYPICAL = np.concatenate([[0], np.sqrt(_FLOORS[:-1] * (_FLOORS[1:] - 1)), _FLOORS[-1:]])
@@ -43,9 +46,14 @@ def build_filter(keys: np.ndarray, counts: np.ndarray, bits_per_event: int) -> n
 
 def read_levels(filters: Ragged, keys: np.ndarray) -> np.ndarray:
     """The level of each key, given one filter for each equal shard of the keys' range."""
+    parts = np.array_split(keys, len(keys) // _KEYS_AT_ONCE + 1)
+    return np.concatenate([_probe(filters, part) for part in parts])
+
+
+def _probe(filters: Ragged, keys: np.ndarray) -> np.ndarray:
     shards = shard_of(keys, len(filters.offsets) - 1)
     starts, sizes = filters.offsets[shards], filters.lengths()[shards]
-    levels, alive = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    levels, alive = np.zeros(len(keys), np.int8), np.arange(len(keys))
     for salt in _LEVEL_SALTS:
         places, masks = _bits(keys[alive] ^ salt, sizes[alive])
         alive = alive[filters.values[starts[alive] + places] & masks == masks]

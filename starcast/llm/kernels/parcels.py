@@ -24,6 +24,12 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int64)
 
 
+def shorten(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Keep the leading bytes that hold so many bits. The others then take no room in a parcel."""
+    dropped = max(64 - bits, 0) // 8 * 8
+    return keys >> dropped << dropped
+
+
 def pack_numbers(numbers: np.ndarray) -> bytes:
     """Store unsigned numbers byte plane by byte plane, without the planes that are all zero."""
     numbers = np.ascontiguousarray(numbers, "<u8")
@@ -43,15 +49,19 @@ def unpack_numbers(parcel: bytes) -> np.ndarray:
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
-    """Store ascending keys by their gaps, which are shorter than they are."""
-    gaps = keys.copy()
-    gaps[1:] -= keys[:-1]
-    return pack_numbers(gaps)
+    """Store ascending keys as the first and the gaps, which are shorter than they are."""
+    return keys[:1].astype("<u8").tobytes() + pack_numbers(np.diff(keys)) if len(keys) else b""
+
+
+def unpack_keys(parcel: bytes) -> np.ndarray:
+    """The reverse of :func:`pack_keys`."""
+    first = np.frombuffer(parcel[:8], "<u8")
+    return np.cumsum(np.append(first, unpack_numbers(parcel[8:]))) if parcel else first
 
 
 def keys_in(parcels: pa.ChunkedArray) -> Ragged:
     """The keys of a column of parcels."""
-    return _stack(np.cumsum(unpack_numbers(parcel)) for parcel in parcels.to_pylist())
+    return _stack(map(unpack_keys, parcels.to_pylist()))
 
 
 def numbers_in(parcels: pa.ChunkedArray) -> np.ndarray:

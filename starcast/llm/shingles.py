@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
 from starcast.llm.blocks import Groups, in_blocks, text_bytes
+from starcast.llm.kernels.parcels import shorten
 from starcast.llm.kernels.ragged import Ragged
 from starcast.llm.kernels.words import shingle_sets, word_hashes
 from starcast.llm.routing import ANSWERS, PARCELS, Route, answered, reply
@@ -41,7 +42,7 @@ def ranked_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes: i
     """
     size = text_bytes(docs)
     blocks = in_blocks(docs, size, block_bytes)
-    ranking = _Ranking(width, threshold, Route.to(blocks.count), _counting_mask(size))
+    ranking = _Ranking(width, threshold, Route.to(blocks.count), size.bit_length() + 1)
     answers = ranking.route.ask(blocks.apply(ranking.count, PARCELS), blocks.count, _total_counts)
     return blocks.apply_with(answers, ranking.rank, _SETS)
 
@@ -63,19 +64,24 @@ def choose_matches(frequencies: np.ndarray, size: int, overlap: int) -> int:
 
 @dataclass(frozen=True)
 class _Ranking:
-    """The two passes over a block: to report its shingles, and to order them by the totals."""
+    """The two passes over a block: to report its shingles, and to order them by the totals.
+
+    Shingles are counted by their leading ``key_bits``, which keep most apart. Those that fall
+    together seem commoner than they are, to every document alike. That can cost a candidate but
+    never a link.
+    """
 
     width: int
     threshold: Fraction
     route: Route
-    mask: np.uint64
+    key_bits: int
 
     def count(self, block: int, docs: pa.Table) -> Columns:
-        return self.route.send(block, self._sets(docs).values & self.mask)
+        return self.route.send(block, shorten(self._sets(docs).values, self.key_bits))
 
     def rank(self, docs: pa.Table, answers: pa.Table) -> Columns:
         sets = self._sets(docs)
-        frequencies = Ragged(answered(sets.values & self.mask, answers), sets.offsets)
+        frequencies = Ragged(answered(shorten(sets.values, self.key_bits), answers), sets.offsets)
         details = zip(*self._describe(sets, frequencies))
         named = zip(("digest", "shared", "parities", "matches", "commonness"), map(list, details))
         return {"doc_id": docs["doc_id"], "n_shingles": sets.lengths(), **dict(named)}
@@ -104,13 +110,3 @@ def _parities(shingles: np.ndarray) -> np.ndarray:
 
 def _total_counts(shards: Groups) -> DataFrame:
     return shards.apply(lambda _, received: reply(received, lambda keys, totals: totals), ANSWERS)
-
-
-def _counting_mask(text_bytes: int) -> np.uint64:
-    """The leading bytes of a hash by which shingles are counted: enough to keep most apart.
-
-    Shingles that fall together seem commoner than they are, to every document alike. That can
-    cost a candidate but never a link.
-    """
-    bits = min(8 * ceil((text_bytes.bit_length() + 1) / 8), 64)
-    return np.uint64((1 << 64) - (1 << 64 - bits))

@@ -7,8 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starcast.llm.bloom_lm import PRIOR, BloomLanguageModel
+from starcast.llm.bloom_lm import PRIOR, BloomLanguageModel, NgramKeys
 from starcast.llm.kernels.log_bloom import build_filter, quantise, read_levels, typical_counts
+from starcast.llm.kernels.parcels import shard_of
 from starcast.llm.kernels.ragged import Ragged
 from starcast.llm.queries import language_model_scores
 from tests.llm.support import ODD_ROWS, prose, words_of
@@ -61,6 +62,24 @@ def test_a_saved_model_of_next_to_nothing(documents, output, training, odd_rows)
         assert_same_rows(model.score(documents(odd_rows), broadcast_bytes=limit), expected)
 
 
+def test_the_default_filter_and_keys_score_close_to_exact_counts(documents):
+    rows = [(n, prose(random.Random(n), 400)) for n in range(200)]
+    model = BloomLanguageModel.fit(documents(rows[:150]), shard_bytes=50_000)
+    assert model.keys.bits < 64
+    found = sorted(model.score(documents(rows)).collect())
+    for row, (*exact, score) in zip(found, expected_scores(rows[:150], rows, 2), strict=True):
+        assert list(row[:-1]) == pytest.approx(exact)
+        assert row.score == pytest.approx(score, rel=0.01)
+
+
+def test_the_ngrams_after_one_common_word_are_spread_over_the_shards():
+    words = np.random.default_rng(1).integers(2**62, size=30_000, dtype=np.uint64)
+    words[::2] = words[0]
+    singles, pairs = NgramKeys(order=2, bits=40).of(Ragged.of_lengths(words, [len(words)]))
+    assert singles.max() < pairs.min()
+    assert np.bincount(shard_of(pairs[1::2], 16))[4:] == pytest.approx([1250] * 12, rel=0.15)
+
+
 def test_levels_are_never_too_low_and_seldom_too_high():
     chance = np.random.default_rng(1)
     keys, counts = chance.integers(2**64, size=100_000, dtype=np.uint64), chance.zipf(1.5, 50_000)

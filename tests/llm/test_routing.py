@@ -3,10 +3,13 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from hypothesis import given, strategies
 from pyspark.sql import functions as F
 
 from starcast.llm.blocks import in_blocks, text_bytes
+from starcast.llm.kernels.parcels import pack_keys, shorten, unpack_keys
 from starcast.llm.kernels.ragged import Ragged
 from starcast.llm.kernels.words import word_hashes
 from starcast.llm.routing import ANSWERS, FAN_OUT, PARCELS, Route, answered, reply
@@ -22,6 +25,18 @@ def test_a_route_is_short_and_wastes_few_shards(shards, hops):
     assert shards <= route.shards < 1.05 * shards
 
 
+@given(strategies.sets(strategies.integers(0, 2**64 - 1)).map(sorted))
+def test_a_parcel_gives_back_its_keys(keys):
+    assert unpack_keys(pack_keys(np.array(keys, np.uint64))).tolist() == keys
+
+
+@pytest.mark.parametrize(("bits", "bytes_per_key"), [(32, 2), (33, 3), (40, 3), (64, 6), (700, 6)])
+def test_shorter_keys_make_smaller_parcels(bits, bytes_per_key):
+    one_shard = np.random.default_rng(1).integers(2**63, 2**63 + 2**56, 5000, np.uint64)
+    parcel = pack_keys(np.sort(shorten(one_shard, bits)))
+    assert len(parcel) == pytest.approx(5000 * bytes_per_key, abs=8)
+
+
 def test_every_block_learns_the_totals_of_its_words(documents, output, through_relays):
     rows = [(n, f"everywhere {prose(random.Random(n), 50)}") for n in range(200)]
     docs = output.table("documents").replace(documents(rows))
