@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from enum import IntEnum
 from typing import NamedTuple
 
-# Field numbers of the file's protocol buffer messages: the model, a piece, and the two specs.
-_PIECE, _TRAINER_SPEC, _NORMALISER_SPEC = 1, 2, 3
+# Field numbers of the file's protocol buffer messages: the model, a piece, and the specs.
+_PIECE, _TRAINER_SPEC, _NORMALISER_SPEC, _DENORMALISER_SPEC = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
 _CHARACTER_MAP, _DUMMY_PREFIX, _TRIM_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
@@ -36,10 +36,11 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A unigram or BPE model with byte fallback, whose normaliser touches only spaces."""
+    """A unigram or BPE model with byte fallback. Its compiled ``character_map`` may be empty."""
 
     pieces: list[Piece]
     merges_pairs: bool
+    character_map: bytes
     adds_leading_space: bool
     trims_spaces: bool
 
@@ -48,9 +49,9 @@ class PieceModel:
         """Read a model, refusing one that could not be encoded exactly."""
         fields = list(_fields(file_content))
         pieces = [_piece(dict(_fields(value))) for number, value in fields if number == _PIECE]
-        trainer, normaliser = (
+        trainer, normaliser, denormaliser = (
             dict(_fields(b"".join(value for number, value in fields if number == spec)))
-            for spec in (_TRAINER_SPEC, _NORMALISER_SPEC)
+            for spec in (_TRAINER_SPEC, _NORMALISER_SPEC, _DENORMALISER_SPEC)
         )
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         unsupported = {
@@ -58,7 +59,7 @@ class PieceModel:
             "no byte fallback": not trainer.get(_BYTE_FALLBACK),
             "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
             "unescaped spaces": not normaliser.get(_ESCAPE_SPACES, True),
-            "a character map": normaliser.get(_CHARACTER_MAP),
+            "rules that rewrite decoded text": denormaliser.get(_CHARACTER_MAP),
             "user-defined or unused pieces": any(
                 piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces
             ),
@@ -66,7 +67,7 @@ class PieceModel:
         if problems := [problem for problem, found in unsupported.items() if found]:
             raise ValueError(f"cannot compile a SentencePiece model with {', '.join(problems)}")
         flags = (bool(normaliser.get(flag, True)) for flag in (_DUMMY_PREFIX, _TRIM_SPACES))
-        return cls(pieces, model_type == _BPE, *flags)
+        return cls(pieces, model_type == _BPE, normaliser.get(_CHARACTER_MAP, b""), *flags)
 
 
 def _piece(fields: dict) -> Piece:

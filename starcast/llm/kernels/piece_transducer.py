@@ -2,8 +2,8 @@
 
 It is the composition of three machines over the tropical semiring:
 
-1. The normaliser, which is sequential. It trims spaces, adds the leading one, and makes a space
-   and the space mark the same input label.
+1. The normaliser, which is sequential. It applies the model's character map, trims spaces, adds
+   the leading one, and makes a space and the space mark the same input label.
 2. The lexicon: a loop with one path per piece, weighted by minus its score, and one path per other
    character, which writes that character's bytes at a high weight.
 3. For a BPE model, the acceptor of the piece pairs that its merges can leave side by side. Its
@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from starcast.llm.kernels.character_map import CharacterMap
 from starcast.llm.kernels.fragments import FragmentCache
 from starcast.llm.kernels.piece_model import Kind, Piece, PieceModel
 from starcast.llm.kernels.ragged import Ragged
@@ -37,6 +38,7 @@ class PieceTransducer:
 
     def __init__(self, file_content: bytes) -> None:
         self._model = model = PieceModel.parse(file_content)
+        self._character_map = CharacterMap(model.character_map) if model.character_map else None
         surfaces = [_surface(piece) for piece in model.pieces]
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._starts_word = np.array([piece.text[0] == _SPACE_MARK for piece in model.pieces])
@@ -80,13 +82,15 @@ class PieceTransducer:
         texts = ("".join(runs[first:end]) for first, end in zip(edges, edges[1:]))
         return pa.array(list(map(self._denormalise, texts, spaced)), pa.string())
 
-    def _normalise(self, texts: pa.Array) -> pa.Array:
+    def _normalise(self, given: pa.Array) -> pa.Array:
+        texts = self._character_map.rewrite(given) if self._character_map else given
         if self._model.trims_spaces:
             texts = pc.replace_substring_regex(pc.ascii_ltrim(texts, " "), " +", " ")
             texts = pc.utf8_rtrim(texts, " " + _SPACE_MARK)
         if self._model.adds_leading_space:
-            spaced = pc.binary_replace_slice(texts, 0, 0, " ")
-            texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
+            # A text that the map empties keeps its leading space, unless spaces are trimmed.
+            empty = pc.equal(texts if self._model.trims_spaces else given, "")
+            texts = pc.if_else(empty, texts, pc.binary_replace_slice(texts, 0, 0, " "))
         return pc.replace_substring(texts, _SPACE_MARK, " ")
 
     def _denormalise(self, text: str, starts_word: bool) -> str:

@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding through a weighted finite-state transducer.
 
 Each worker compiles the model once; see :mod:`starcast.llm.kernels.piece_transducer`. Rows are
-independent of one another. The model is unigram or BPE with byte fallback, and its normaliser may
-change only spaces. Any other is refused with a ``ValueError``.
+independent of one another. The model is unigram or BPE with byte fallback, with or without a
+character map such as NFKC. Any other is refused with a ``ValueError``.
 """
 
 from collections.abc import Callable
@@ -38,7 +38,7 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
 def round_trip_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """Add both ``piece_ids`` and ``decoded`` in one pass, to see what encoding loses.
 
-    It loses what the normaliser trims, and reads the space mark U+2581 back as a space.
+    It loses what the normaliser trims or rewrites, and reads the space mark U+2581 back as a space.
     """
     file = _model_file(docs, model_path)
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings, strategies
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from starcast.llm.kernels.piece_transducer import PieceTransducer
 from starcast.llm.piece_coding import decode_pieces, encode_pieces, round_trip_pieces
@@ -19,7 +19,9 @@ from tests.support import assert_same_rows
 AS_UNIGRAM = b"\x12\x02\x18\x01"
 WITHOUT_FALLBACK = b"\x12\x03\x98\x02\x00"
 TRIMMING_SPACES = b"\x1a\x02\x20\x01"
+KEEPING_SPACES = b"\x1a\x02\x20\x00"
 WITHOUT_LEADING_SPACE = b"\x1a\x02\x18\x00"
+WITH_DECODING_RULES = b"\x2a\x03\x12\x01\x00"
 
 
 def both(change=b""):
@@ -57,6 +59,32 @@ def test_any_ids_decode_as_in_the_library(plain, ids):
     assert transducer.decode(pa.array([[], ids, []])).to_pylist() == ["", library.decode(ids), ""]
 
 
+@pytest.fixture(
+    scope="module",
+    params=[("nmt_nfkc", TRIMMING_SPACES), ("nmt_nfkc", KEEPING_SPACES), ("nfkc_cf", b"")],
+    ids=["NFKC", "NFKC keeping spaces", "case folding"],
+)
+def rewriting(request):
+    rules, spaces = request.param
+    normaliser = SentencePieceNormalizer(
+        rule_name=rules, add_dummy_prefix=True, escape_whitespaces=True
+    )
+    return both(normaliser.serialized_model_proto() + spaces)
+
+
+@settings(deadline=None)
+@given(strategies.lists(awkward_texts | strategies.text(), min_size=1, max_size=5))
+@example(["", "\x01", "\u3000 ¨ ﷺ\n", "ｶﾞ ㍿ ½ e\u0323\u0302", "e", "\u0301", "ﬁ" * 20_000])
+def test_a_character_map_rewrites_as_in_the_library(rewriting, texts):
+    transducer, library = rewriting
+    assert transducer.encode(pa.array(texts)).to_pylist() == [library.encode(t) for t in texts]
+
+
+def test_decoding_gives_the_rewritten_text(rewriting):
+    transducer, _ = rewriting
+    assert transducer.decode(transducer.encode(pa.array(["ﬁｎｅ ②"]))).to_pylist() == ["fine 2"]
+
+
 def test_a_unigram_model_takes_a_path_of_the_best_score(plain):
     transducer, library = both(AS_UNIGRAM)
     words = prose(random.Random(1), 300).split()
@@ -70,6 +98,8 @@ def test_a_unigram_model_takes_a_path_of_the_best_score(plain):
 def test_a_model_that_cannot_be_compiled_is_refused():
     with pytest.raises(ValueError, match="no byte fallback"):
         both(WITHOUT_FALLBACK)
+    with pytest.raises(ValueError, match="rewrite decoded text"):
+        both(WITH_DECODING_RULES)
 
 
 def test_tables_make_the_round_trip(documents, plain, odd_rows):
