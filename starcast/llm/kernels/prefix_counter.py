@@ -34,6 +34,9 @@ from starcast.llm.kernels.vocabulary import START, Matcher, Memo, MergeOrder, St
 _NEW_WORD, _SPECIAL_TOKEN, _WORD_END = map(chr, range(0x200, 0x203))
 # How a character is split off can depend on this many after it, as in 're.
 _LOOKAHEAD = 2
+# Ordinary text has fewer marks than this on a letter. Steps over longer runs are not remembered.
+_FEW_MARKS = 16
+_MANY_MARKS = re.compile(rb"\x01{%d,}" % _FEW_MARKS)
 
 
 class _Step(NamedTuple):
@@ -150,19 +153,30 @@ class PrefixCounter:
 
     def _count_any(self, fragment: str) -> list[int]:
         table, totals, step = _Table(self._matcher.start), [0], _Step("", "", "", "")
-        for character in fragment:
-            step = self._step(step.word_so_far, step.undecided + character)
+        for character, inert in zip(fragment, self._inert_marks(fragment)):
+            take_step = self._step if len(step.undecided) < _FEW_MARKS else self._take_step
+            step = take_step(step.word_so_far, step.undecided + character, inert)
             table.extend(step.certain)
             totals.append(table.total_after(step.tentative))
         return totals
 
-    def _take_step(self, word_so_far: str, undecided: str) -> _Step:
+    def _inert_marks(self, fragment: str) -> list[bool]:
+        """Flag the ends of long runs of marks, if normalising neither moves nor fuses them."""
+        inert, normalise = [False] * len(fragment), self._words.normalise
+        for run in _MANY_MARKS.finditer(bytes(map(attaches, fragment))):
+            letter, tail, end = max(run.start() - 1, 0), run.start() + _FEW_MARKS, run.end()
+            one_by_one = map(normalise, [fragment[letter:tail], *fragment[tail:end]])
+            if "".join(one_by_one) == normalise(fragment[letter:end]):
+                inert[tail + _LOOKAHEAD : end] = [True] * (end - tail - _LOOKAHEAD)
+        return inert
+
+    def _take_step(self, word_so_far: str, undecided: str, inert: bool = False) -> _Step:
         """Normalise and split the last few characters, given the end of the word before them."""
         if special := next(filter(undecided.endswith, self._specials), None):
-            before = self._step(word_so_far, undecided.removesuffix(special))
+            before = self._take_step(word_so_far, undecided.removesuffix(special))
             return _Step(before.certain + before.tentative + _SPECIAL_TOKEN, "", "", "")
 
-        cut = self._certain_length(undecided)
+        cut = len(undecided) - _LOOKAHEAD if inert else self._certain_length(undecided)
         certain = word_so_far + self._words.normalise(undecided[:cut])
         window = certain + self._words.normalise(undecided[cut:])
         symbols, last_word = [""] * len(window), ""

@@ -2,6 +2,7 @@
 
 import json
 import random
+from operator import mul
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,6 +18,9 @@ from starcast.llm.workers import tokenizer_file
 from tests.llm.support import awkward_texts, library_ids, prose
 from tests.support import assert_same_rows, physical_plan
 
+MARKS = "\u0301\u0316\u0323\u0338\u0344\u0345\u0e47\u0f73\u1161\u11ab\ufe0f"
+runs_of_marks = strategies.builds(mul, strategies.sampled_from(MARKS), strategies.integers(1, 40))
+
 
 def counts_of_prefixes(name, text):
     return [len(library_ids(name, text[:end])) for end in range(len(text) + 1)]
@@ -57,6 +61,25 @@ def test_very_long_words(kernels, unit):
         assert counts[end] == len(library_ids(name, text[:end]))
 
 
+@pytest.mark.parametrize("mark", ["\u0301", "\u0e47", "\u1161", "\ufe0f"])
+def test_thousands_of_marks_on_one_letter(kernels, mark):
+    name, counter, _ = kernels
+    text = f"cafe{mark * 20_000}'s"
+    (counts,) = counter.count(pa.array([text])).to_pylist()
+    for end in *range(40), 777, len(text):
+        assert counts[end] == len(library_ids(name, text[:end]))
+
+
+@settings(deadline=None)
+@given(awkward_texts, strategies.lists(runs_of_marks, min_size=1, max_size=3), awkward_texts)
+@example("a", ["\u0316" * 30, "\u0301"], "")
+@example("e", ["\u0301" * 30, "\u0323"], "")
+def test_a_late_mark_may_move_or_fuse_across_a_long_run(kernels, before, runs, after):
+    name, counter, _ = kernels
+    text = before + "".join(runs) + after
+    assert counter.count(pa.array([text])).to_pylist() == [counts_of_prefixes(name, text)]
+
+
 def test_forgetting_changes_no_count(kernels, monkeypatch):
     name, counter, _ = kernels
     monkeypatch.setattr(fragments, "CACHED_FRAGMENTS", 10)
