@@ -156,7 +156,10 @@ class JaccardJoin:
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """The document of smallest id in each component, and rows without an id, all unchanged."""
+    """The document of smallest id in each component, and rows without an id, all unchanged.
+
+    An id names one document: rows that share it stay or go together, even if their texts differ.
+    """
     components = JaccardJoin.of(docs, threshold, shingle_words).components()
     dropped = Lookup.of(components.where("doc_id != component_id").select("doc_id"), ["doc_id"])
     sized = F.broadcast(dropped.table) if dropped.fits_broadcast() else dropped.table

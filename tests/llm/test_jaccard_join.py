@@ -73,6 +73,12 @@ def test_dropping_keeps_the_first_of_each_group_unchanged(documents, odd_rows):
     assert_same_rows(drop_near_duplicates(docs), docs.where("NOT doc_id <=> 104").collect())
 
 
+def test_rows_that_share_an_id_stay_or_go_together(documents):
+    staying, going = [(1, "one text"), (1, "another")], [(2, "One  text"), (2, "a third")]
+    kept = drop_near_duplicates(documents(staying + going))
+    assert_same_rows(kept.select("doc_id", "text"), staying)
+
+
 @pytest.fixture
 def joined(monkeypatch):
     """The number of document pairs that each pass brings together."""

@@ -100,6 +100,11 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, frame, ou
     assert {piece.doc_id for piece in pack(spark, docs, "").collect()} == set(range(21))
 
 
+def test_without_any_label_no_language_is_known(spark, frame):
+    docs = frame([(1, prose(random.Random(1), 200), None)], SCHEMA)
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").isEmpty()
+
+
 @pytest.mark.parametrize(
     ("rows", "kept"), [(ODD_ROWS, {-(2**62), 3, 4, 5, None}), ([], set())], ids=["odd", "empty"]
 )
