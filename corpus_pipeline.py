@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. The three
-filters return their input's columns; the last stage returns the pieces of the sequences.
+filters return their input's columns; the last stage returns the pieces of the sequences. Only
+``doc_id``, ``text`` and ``lang`` are read, so other columns may have any names and values. An empty
+table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +16,39 @@ from starcast.llm.steps import store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those clearly in none of them."""
+    """Learn the languages from the labelled documents, and drop those clearly in none of them.
+
+    A text goes if it is null, has no letter, or fits two languages about equally well. A row
+    without a ``lang`` teaches nothing but is judged like any other; if no row has one, no language
+    is known and all go. Long texts are judged whole, and repeated rows alike.
+    """
     return drop_unidentified(docs, LanguageDictionaries.fit(docs))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest of the documents that differ only in white space."""
+    """Keep the longest of the documents that differ only in white space.
+
+    Whole texts are compared, and null, empty and blank ones form one group. A tie goes to the
+    smallest ``doc_id``, with null last, and of repeated rows exactly one stays.
+    """
     return drop_copies(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is linked by shared five-word shingles."""
+    """Keep the first document of each group that is linked by shared five-word shingles.
+
+    Whole texts are compared; one of fewer than five words is a single shingle. A row without words
+    or without an id links with nothing. Rows that share an id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 2,048 tokens."""
+    """Tokenise the documents and pack them into sequences of 2,048 tokens.
+
+    A null or empty text is the end id alone, and a long one is cut into several pieces. Repeated
+    rows and rows without an id are packed like any other.
+    """
     return pack_for_training(docs)
 
 
