@@ -3,16 +3,18 @@
 Writes are numbered. Each goes to a new Parquet folder, named after the writes that it stands for,
 its attempt and its label, and counts only once Spark has left its success marker there::
 
-    scored/00000001-00000001-0-batch_0/
-    scored/00000002-00000002-0-batch_1/    appended
-    totals/00000001-00000002-0-batch_1/    replaces the first
+    listings/0000/00/00000001-00000001-0/
+    listings/0000/00/00000002-00000002-0/          appended
+    totals/0000/00/00000001-00000002-0-batch_1/    replaces the first
 
 The label lets a restarted job recognise a batch that it has already written. Nothing is ever
-deleted. A journal has one writer at a time, which therefore lists the folder only when it starts.
+deleted, but writes are shelved by the hundred, and a reader lists only shelves with a current one.
+A journal has one writer at a time, which therefore lists only when it starts.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +35,8 @@ class Version(NamedTuple):
 
     @property
     def name(self) -> str:
-        """The name of its folder."""
-        numbers = f"{self.since:08d}-{self.number:08d}-{self.attempt}"
+        """The path of its folder within the journal."""
+        numbers = f"{_shelf(self.number)}/{self.since:08d}-{self.number:08d}-{self.attempt}"
         return f"{numbers}-{self.label}" if self.label else numbers
 
 
@@ -54,7 +56,7 @@ class Journal:
         number = current[-1].number + 1 if current else 1
         attempt = 1 + max((each.attempt for each in attempts if each.number == number), default=-1)
         version = Version(number, attempt, min(since, number), label)
-        if not _VERSION_NAME.fullmatch(version.name):
+        if not re.fullmatch(r"\w*", label or ""):
             raise ValueError(f"a label holds only letters, digits and underscores: {label!r}")
 
         self._written = None
@@ -105,17 +107,32 @@ class Journal:
         return reader.parquet(*(f"{self.path}/{name}" for name in names))
 
     def _list(self) -> tuple[list[Version], list[Version]]:
-        """The current writes, and all attempts.
+        """The current writes, and the unfinished attempts after them.
 
         A number is tried again until it succeeds, so only the last can be unfinished.
         """
-        names = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
-        attempts = [Version(int(name[2]), int(name[3]), int(name[1]), name[4]) for name in names]
-        current = []
-        for version in sorted(attempts, reverse=True):
-            if version.number == current[-1].since - 1 if current else self._is_finished(version):
+        on_shelf, current, unfinished = cache(self._on_shelf), [], []
+        for version in (each for shelf in self._shelves() for each in on_shelf(shelf)):
+            if self._folder.holds(f"{version.name}/{SUCCESS_MARKER}"):
                 current.append(version)
-        return current[::-1], attempts
-
-    def _is_finished(self, version: Version) -> bool:
-        return self._folder.holds(f"{version.name}/{SUCCESS_MARKER}")
+                break
+            unfinished.append(version)
+        while current and (number := current[-1].since - 1):
+            current.append(next(each for each in on_shelf(_shelf(number)) if each.number == number))
+        return current[::-1], unfinished
+
+    def _shelves(self) -> Iterator[str]:
+        """The shelves, newest first."""
+        for rack in filter(str.isdigit, reversed(self._folder.names())):
+            names = Folder(self.spark, f"{self.path}/{rack}").names()
+            yield from (f"{rack}/{name}" for name in reversed(names))
+
+    def _on_shelf(self, shelf: str) -> list[Version]:
+        """The attempts on one shelf, newest first."""
+        names = map(_VERSION_NAME.fullmatch, Folder(self.spark, f"{self.path}/{shelf}").names())
+        attempts = (Version(int(n[2]), int(n[3]), int(n[1]), n[4]) for n in names if n)
+        return sorted(attempts, reverse=True)
+
+
+def _shelf(number: int) -> str:
+    return f"{number // 10_000:04d}/{number // 100 % 100:02d}"

@@ -3,6 +3,7 @@
 The rows are stored in buckets by key, so a join with a batch moves only the batch. A batch is
 appended, and writes are merged only when the later ones have grown to a share of an earlier one.
 That keeps their number, and the times that a row is rewritten, logarithmic in the table's size.
+Buckets are sorted, so a lookup of a few keys reads only the Parquet pages that hold them.
 """
 
 import uuid
@@ -17,31 +18,47 @@ from starcast.operators.ordering import Order, keep_first
 from starcast.session import runs_on_one_machine, shuffle_tasks
 from starcast.sources.folders import MARK_SUCCESS, Folder
 from starcast.sources.journal import Journal, Version
+from starcast.sources.scratch import measured
 from starcast.sources.table import Output
 
 MERGE_AT_SHARE = 0.25
+PAGE_ROWS = 1000
+# A lookup of more keys than this scans the buckets instead.
+MOST_PUSHED_KEYS = 320
 
 # The key as a text that is never null, since a null-safe join cannot use buckets.
 _KEY = "_key"
+# What rows are sorted by. It starts with the bucket, so no other bucket's pages span a key's place.
+_PLACE = "_key_place"
 _BUCKETS_MARKER = "_buckets-"
+# Parquet skips pages by each value of an IN list up to this length, and beyond it by their span.
+_LONGEST_IN_LIST = 10
 
 
 class KeyedTable:
     """Of all rows ever offered for a ``key``, the table holds the first by ``order``.
 
     Since ``order`` alone decides, batches may come late, out of order or twice. Without an order,
-    each key must be offered only once; see :meth:`absent`.
+    each key must be offered only once; see :meth:`absent`. With ``subkeys``, a key holds one row
+    for each value of those columns, and these should be few.
     """
 
-    def __init__(self, output: Output, name: str, key: str, order: Order = ()) -> None:
+    def __init__(
+        self, output: Output, name: str, key: str, order: Order = (), subkeys: Sequence[str] = ()
+    ) -> None:
         self.journal = _BucketedJournal(output.spark, f"{output.path}/{name}")
         self._key = key
         self._order = order
+        self._subkeys = subkeys
         self._row_counts: dict[Version, int] = {}
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Offer a batch of rows. It takes effect whole or not at all."""
-        keyed = self.winners(rows).withColumn(_KEY, self._key_text())
+        self.put(self.winners(rows), label)
+
+    def put(self, rows: DataFrame, label: str | None = None) -> None:
+        """Like :meth:`upsert`, and one shuffle cheaper, for rows that are no rivals."""
+        keyed = rows.withColumn(_KEY, self._key_text()).withColumn(_PLACE, self.journal.place())
         if outgrown := self._outgrown():
             merged = self.journal.in_buckets(keyed).unionByName(self.journal.read(outgrown))
             self.journal.replace(self._settle(merged), label, since=outgrown[0].since)
@@ -50,11 +67,11 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._settle(self.journal.read()).drop(_KEY)
+        return self._settle(self.journal.read()).drop(_KEY, _PLACE)
 
     def read_keys(self, rows: DataFrame) -> DataFrame:
         """The current row of each key that occurs in ``rows``."""
-        return self._settle(self._matching(rows)).drop(_KEY)
+        return self._settle(self._matching(rows)).drop(_KEY, _PLACE)
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of some rows, one per key, whose key is not in the table."""
@@ -63,18 +80,23 @@ class KeyedTable:
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """The first row of each key among ``rows``."""
-        return keep_first(rows, [self._key], self._order) if self._order else rows
+        return keep_first(rows, [self._key, *self._subkeys], self._order) if self._order else rows
 
     def _matching(self, rows: DataFrame) -> DataFrame:
-        wanted = self.journal.in_buckets(rows.select(self._key_text()).distinct())
-        return self.journal.read().join(wanted.hint("shuffle_hash"), _KEY, "semi")
+        keys, figures = measured(rows.select(self._key_text()).distinct(), count=F.count("*"))
+        if figures["count"] <= MOST_PUSHED_KEYS:
+            few = dict(keys.select(_KEY, self.journal.place()).collect())
+            return self.journal.read().where(_is_at([*few.values()]) & F.col(_KEY).isin(*few))
+        wanted = self.journal.in_buckets(keys).hint("shuffle_hash")
+        return self.journal.read().join(wanted, _KEY, "semi")
 
     def _settle(self, stored: DataFrame) -> DataFrame:
         contested = self._order and len(self.journal.versions()) > 1
-        return keep_first(stored, [_KEY], self._order) if contested else stored
+        return keep_first(stored, [_KEY, *self._subkeys], self._order) if contested else stored
 
     def _key_text(self) -> Column:
-        return F.coalesce(F.concat(F.lit("="), F.col(self._key)), F.lit("")).alias(_KEY)
+        text = F.concat(F.lit("="), F.col(self._key).cast("string"))
+        return F.coalesce(text, F.lit("")).alias(_KEY)
 
     def _outgrown(self) -> list[Version]:
         """The writes to merge: from the first whose successors have reached their share of it."""
@@ -106,8 +128,12 @@ class _BucketedJournal(Journal):
     def in_buckets(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self._buckets, _KEY)
 
+    def place(self) -> Column:
+        return F.pmod(F.hash(_KEY), F.lit(self._buckets)) * 2**32 + F.hash(_KEY)
+
     def _save(self, rows: DataFrame, path: str) -> None:
-        writer = rows.write.bucketBy(self._buckets, _KEY).options(**MARK_SUCCESS)
+        options = {**MARK_SUCCESS, "parquet.page.row.count.limit": PAGE_ROWS}
+        writer = rows.write.bucketBy(self._buckets, _KEY).sortBy(_PLACE).options(**options)
         with _passing_name(rows.sparkSession) as name:
             writer.saveAsTable(name, "parquet", path=Folder(self.spark, path).full_path())
 
@@ -123,6 +149,12 @@ class _BucketedJournal(Journal):
             return self.spark.table(name)
 
 
+def _is_at(places: Sequence[int]) -> Column:
+    if len(places) <= _LONGEST_IN_LIST:
+        return F.col(_PLACE).isin(*places)
+    return _is_at(places[: len(places) // 2]) | _is_at(places[len(places) // 2 :])
+
+
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     """Spark knows buckets only through its catalog. Dropping an external table keeps its files."""

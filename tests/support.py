@@ -104,6 +104,17 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Compute a result, and count the rows that this reads from files."""
+    with session_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result = result.select("*")
+        result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    steps = (leaves.apply(place) for place in range(leaves.size()))
+    scans = (step for step in steps if step.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def _as_spark_gives_it(value: object) -> object:
     """The statements give instants in UTC, and Spark in this process's time zone."""
     if isinstance(value, datetime):

@@ -13,11 +13,10 @@ from starcast.schema import SchemaError
 from starcast.sources.archive import unpack_once
 from starcast.sources.folders import SUCCESS_MARKER, Folder, fingerprint
 from starcast.sources.journal import Version
-from starcast.sources.keyed_table import KeyedTable
+from starcast.sources.keyed_table import MOST_PUSHED_KEYS, PAGE_ROWS, KeyedTable
 from starcast.sources.scratch import shared_folder, spool
-from starcast.streaming.runner import append_once
 from tests.odd_tables import HEADER
-from tests.support import assert_same_rows, lose_last_write, physical_plan
+from tests.support import assert_same_rows, lose_last_write, physical_plan, rows_scanned
 
 
 def ids(rows):
@@ -84,26 +83,38 @@ def test_unwritten_tables_and_unsafe_labels_are_errors(spark, output, either):
         output.journal("numbers").replace(spark.range(1), "../elsewhere")
 
 
-def test_a_batch_takes_the_same_file_system_calls_at_any_age(spark, output):
-    def calls_per_batch(earlier_batches):
-        journal = output.journal(f"after_{earlier_batches}")
+def test_a_batch_lists_as_much_at_any_age(spark, output):
+    def listed_per_batch(earlier_batches):
+        journal, list_folder = output.journal(f"after_{earlier_batches}"), Folder.names
         for number in range(1, earlier_batches + 1):
-            folder = Path(journal.path, Version(number, 0, number, f"batch_{number}").name)
+            folder = Path(journal.path, Version(number, 0, 1, f"batch_{number}").name)
             folder.mkdir(parents=True)
             (folder / SUCCESS_MARKER).touch()
         for label in ("first", "second", "third"):
             with (
-                patch.object(Folder, "names", autospec=True, side_effect=Folder.names) as listings,
+                patch.object(Folder, "names", autospec=True, side_effect=list_folder) as listings,
                 patch.object(Folder, "holds", autospec=True, side_effect=Folder.holds) as probes,
             ):
-                append_once(journal, spark.range(1), label)
+                journal.refresh(label, lambda: spark.range(1))
+            assert sum(len(list_folder(*call.args)) for call in listings.call_args_list) < 60
             yield listings.call_count, probes.call_count
 
-    young, old = list(calls_per_batch(10)), list(calls_per_batch(1000))
+    young, old = list(listed_per_batch(10)), list(listed_per_batch(1010))
     assert young == old
     assert old[1:] == [(0, 0), (0, 0)]
 
 
+def test_a_journal_is_followed_across_shelves_and_past_an_unfinished_write(output):
+    path = output.journal("numbers").path
+    current = [Version(98, 0, 1, None), Version(9999, 1, 99, "a"), Version(10_099, 0, 10_000, "b")]
+    unfinished = [Version(9999, 0, 1, None), Version(10_100, 0, 1, None)]
+    for version in current + unfinished:
+        Path(path, version.name).mkdir(parents=True)
+    for version in current:
+        Path(path, version.name, SUCCESS_MARKER).touch()
+    assert output.journal("numbers").versions() == current
+
+
 def test_a_keyed_table_keeps_the_winner_through_merges(frame, output, any_size):
     table = KeyedTable(output, "best", "key", [F.desc("score")])
     best = {}
@@ -127,7 +138,27 @@ def test_a_keyed_table_is_rewritten_only_after_a_share_of_it_has_changed(spark,
     assert ids(KeyedTable(output, "numbers", "key").read()) == list(range(101, 501))
 
 
-def test_a_batch_shuffles_no_stored_row(spark, output, many_tasks):
+@pytest.mark.parametrize("stored", [10_000, 1_000_000])
+def test_a_few_keys_are_looked_up_in_a_few_pages(spark, output, stored):
+    table = KeyedTable(output, "numbers", "key")
+    numbers = spark.range(stored).selectExpr("string(id) AS key", "id")
+    table.put(numbers)
+    for keys in 10, 40:
+        found = table.read_keys(numbers.where(F.col("id") % (stored // keys) == 7))
+        assert ids(found) == list(range(7, stored, stored // keys))
+        assert keys <= rows_scanned(found) <= keys * PAGE_ROWS
+
+
+def test_a_key_holds_a_winner_for_each_subkey(frame, output):
+    table = KeyedTable(output, "best", "key", [F.desc("score")], ["part"])
+    for batch in [("a", 1, 5), ("a", 2, 1), ("a", 2, 2)], [("a", 1, 4), ("a", 2, 3), ("b", 1, 0)]:
+        table.upsert(frame(batch, "key string, part int, score int"))
+    assert_same_rows(table.read_keys(frame([("a",)], "key string")), [("a", 1, 5), ("a", 2, 3)])
+
+
+@pytest.mark.parametrize("most_pushed", [0, MOST_PUSHED_KEYS])
+def test_a_batch_shuffles_no_stored_row(spark, output, many_tasks, monkeypatch, most_pushed):
+    monkeypatch.setattr("starcast.sources.keyed_table.MOST_PUSHED_KEYS", most_pushed)
     table = KeyedTable(output, "numbers", "key", [F.desc("id")])
     numbers = spark.range(100).selectExpr("string(id) AS key", "id")
     table.upsert(numbers.where("id < 50"))
