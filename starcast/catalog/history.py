@@ -1,11 +1,22 @@
-"""The versions that each app has gone through, and the period for which each held."""
+"""The versions that each app has gone through, and the period for which each held.
+
+The history is stored as links, each from one of an app's listings to the next in time. A version
+opens wherever the two differ. A late listing is spliced in by turning one link into two, so a batch
+writes at most two rows per update, however long the histories are.
+
+To be found by an equi-join, a link is filed under the narrowest of a few nested periods that holds
+both of its ends: all time, about a day, some seconds and so on, down to ranges of ``update_id``
+within one instant. An update looks in just the periods around it. A period holds at most one link
+for each of its subdivisions, so even an app with most of the feed is spread over many keys.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.catalog.cleaning import rated, with_numeric_counts
+from starcast.functions.numbers import sortable_text
 from starcast.operators.joins import Lookup, attach
-from starcast.operators.ordering import keep_first, number_rows
+from starcast.operators.ordering import number_rows
 from starcast.schema import FACTORS, TARGET
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.scratch import spool
@@ -13,83 +24,117 @@ from starcast.sources.table import Output
 
 TRACKED = (TARGET, *FACTORS)
 
+# A period is a prefix of a listing's moment. These are their lengths, and last the whole moment's.
+_PERIOD_DIGITS = (0, 8, 11, 14, 18, 22, 26, 30, 34)
+_END_OF_TIME = "z"
+
 
 class ListingHistory:
     """A history that starts from a clean catalog and takes batches of updates in any order.
 
-    All rated updates are kept, since a late one can make a repeat into a change. A batch writes the
-    versions of the apps that it touches afresh, as a new revision, and leaves the others alone.
+    The catalog's row comes first, then the updates by ``seen_at``, null first, and ``update_id``.
+    All rated updates are kept, since a late one can make a repeat into a change.
     """
 
     def __init__(self, output: Output, catalog: DataFrame) -> None:
-        self.origins = KeyedTable(output, "history_origins", "app")
-        self.updates = output.journal("history_updates")
-        self.revisions = output.journal("history_revisions")
-        if not self.origins.journal.exists():
-            origin = ("bigint(NULL) AS update_id", "timestamp(NULL) AS valid_from")
-            self.origins.upsert(catalog.selectExpr("app", *TRACKED, *origin))
+        self.links = KeyedTable(output, "history_links", "period", [F.desc("revision")], ["slot"])
+        if not self.links.journal.exists():
+            origin = _listing(F.lit(None), F.lit(None))
+            no_successor = F.when(F.lit(False), origin).alias("later")
+            self._store(catalog.select("app", origin.alias("earlier"), no_successor))
 
     def apply(self, updates: DataFrame) -> None:
-        """Take in a batch. It is recorded last, so after a stop it is simply applied again."""
-        offered = with_numeric_counts(rated(updates)).selectExpr(
-            "app", *TRACKED, "update_id", "timestamp(seen_at) AS valid_from", "true AS is_new"
-        )
-        touched = Lookup.of(offered.selectExpr("app", "false AS is_new").distinct(), ["app"])
-        if self.updates.exists():
-            offered = offered.unionByName(attach(self.updates.read(), touched).where("NOT is_new"))
-        known = spool(keep_first(offered, ["update_id"], ["is_new"]))
-        new = known.where("is_new").drop("is_new")
-        if new.isEmpty():
-            return
-        listings = known.drop("is_new").unionByName(spool(self.origins.read_keys(touched.table)))
-        revision = F.lit(self.revisions.last_number() + 1)
-        self.revisions.append(versions(listings).withColumn("revision", revision))
-        self.updates.append(new)
+        """Splice in a batch, in one write. Updates that the history holds already add nothing."""
+        listing = _listing(F.col("update_id"), F.col("seen_at")).alias("listing")
+        offered = with_numeric_counts(rated(updates)).select("app", listing)
+        periods = [_period(_moment("listing"), digits) for digits in _PERIOD_DIGITS[:-1]]
+        around = self.links.read_keys(offered.select(F.explode(F.array(*periods)).alias("period")))
+        known = around.selectExpr("app", "explode(array_compact(array(earlier, later))) AS listing")
+
+        both = offered.withColumn("is_new", F.lit(True)).union(known.select("*", F.lit(False)))
+        placed = _in_time(both.groupBy("app", "listing").agg(F.every("is_new").alias("is_new")))
+        if not placed.where("is_new").isEmpty():
+            # Both neighbours of every new listing are among these, so its links are true ones.
+            self._store(_links(placed, F.some("is_new").alias("is_new")).where("is_new"))
 
     def read(self) -> DataFrame:
-        """The rows that :func:`versions` would give for the catalog and all updates so far."""
-        untouched = _as_versions(self.origins.read(), F.lit(1), F.lit(None), F.lit(True))
-        if not self.revisions.exists():
-            return untouched
-        revised = self.revisions.read()
-        latest = Lookup.of(revised.groupBy("app").agg(F.max("revision").alias("latest")), ["app"])
-        current = attach(revised, latest).where("revision = latest").drop("revision")
-        return attach(untouched, latest).where("latest IS NULL").unionByName(current).drop("latest")
-
-
-def versions(listings: DataFrame) -> DataFrame:
-    """One row for each listing that is its app's first or differs from the one before it.
-
-    The catalog's row comes first, then the updates by ``valid_from`` and ``update_id``. Neighbours
-    are found by their place in one parallel sort, so an app with very many listings is shared out
-    over many tasks, as it would not be in a window.
-    """
-    order = ["app", F.isnotnull("update_id"), F.asc_nulls_first("valid_from"), "update_id"]
-    placed, state = number_rows(listings, order, "place"), F.struct("app", *TRACKED)
-    before = placed.select((F.col("place") + 1).alias("place"), state.alias("before"))
-    changes = placed.join(before, "place", "left").where(~state.eqNullSafe(F.col("before")))
-
-    opened = number_rows(changes.drop("before"), ["place"], "number")
-    after = opened.selectExpr("number - 1 AS number", "struct(app, valid_from) AS after")
-    firsts = Lookup.of(opened.groupBy("app").agg(F.min("number").alias("first")), ["app"])
-    ended = F.expr("after IS NOT NULL AND after.app <=> app")
-    return _as_versions(
-        attach(opened, firsts).join(after, "number", "left"),
-        version_no=F.expr("number - first + 1"),
-        valid_to=F.when(ended, F.col("after.valid_from")),
-        is_current=~ended,
-    )
+        """One row per version: a listing that is its app's first or differs from the one before."""
+        links = self.links.read()
+        from_catalog = F.expr("earlier IS NOT NULL AND earlier.update_id IS NULL")
+        never_updated = from_catalog & F.isnull("later")
+        changed = F.isnull("earlier") | ~_state("earlier").eqNullSafe(_state("later"))
+        opening = F.array(F.when(from_catalog, F.col("earlier")), F.when(changed, F.col("later")))
+        openers = links.where(~never_updated).select(
+            "app", F.explode(F.array_compact(opening)).alias("listing")
+        )
+
+        placed = _in_time(spool(openers))
+        firsts = Lookup.of(placed.groupBy("app").agg(F.min("place").alias("first")), ["app"])
+        spans = attach(_links(placed).where("earlier IS NOT NULL"), firsts)
+        only_versions = _as_versions(links.where(never_updated), F.lit(1))
+        return only_versions.union(_as_versions(spans, F.expr("place - first")))
+
+    def _store(self, links: DataFrame) -> None:
+        """File each link in its period, at the ``slot`` of the subdivision in which it ends.
+
+        Of the two links that take the place of one, one has its period and slot, and replaces it.
+        """
+        start = _moment("earlier")
+        end = F.when(F.isnull("later"), _END_OF_TIME).otherwise(_moment("later"))
+        ends = links.withColumns({"start": start, "end": end})
+        places = [
+            F.when(
+                F.substring("start", 1, digits) == F.substring("end", 1, digits),
+                F.struct(
+                    _period(F.col("end"), digits).alias("period"),
+                    F.substring("end", digits + 1, finer - digits).alias("slot"),
+                ),
+            )
+            for digits, finer in zip(_PERIOD_DIGITS, _PERIOD_DIGITS[1:])
+        ]
+        filed = ends.withColumn("filed", F.coalesce(*reversed(places)))
+        revision = F.lit(self.links.journal.last_number() + 1).alias("revision")
+        self.links.put(filed.select("filed.*", "app", "earlier", "later", revision))
+
+
+def _listing(update_id: Column, seen_at: Column) -> Column:
+    when = update_id.cast("bigint").alias("update_id"), seen_at.cast("timestamp").alias("seen_at")
+    return F.struct(*TRACKED, *when)
+
+
+def _state(listing: str) -> Column:
+    return F.struct(*(f"{listing}.{name}" for name in TRACKED))
+
+
+def _moment(listing: str) -> Column:
+    """A text that sorts as listings do in time. That of no listing at all is the catalog row's."""
+    seen = F.unix_micros(f"{listing}.seen_at")
+    return F.concat(sortable_text(seen), sortable_text(F.col(f"{listing}.update_id")))
+
+
+def _period(moment: Column, digits: int) -> Column:
+    return F.concat_ws("/", F.substring(moment, 1, digits), "app")
+
+
+def _in_time(listings: DataFrame) -> DataFrame:
+    """Add ``place``, by a parallel sort. A window would put all listings of an app in one task."""
+    return number_rows(listings, ["app", "listing.seen_at", "listing.update_id"], "place")
+
+
+def _links(placed: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each ``earlier`` listing with the ``later`` one, and null beyond an app's first and last."""
+    starts = placed.withColumn("place", F.col("place") + 1).withColumnRenamed("listing", "earlier")
+    ends = starts.unionByName(placed.withColumnRenamed("listing", "later"), True)
+    sides = [F.max(side).alias(side) for side in ("earlier", "later")]
+    return ends.groupBy("place", "app").agg(*sides, *aggregates)
 
 
-def _as_versions(
-    rows: DataFrame, version_no: Column, valid_to: Column, is_current: Column
-) -> DataFrame:
-    return rows.select(
+def _as_versions(links: DataFrame, version_no: Column) -> DataFrame:
+    return links.select(
         "app",
         version_no.cast("bigint").alias("version_no"),
-        *TRACKED,
-        "update_id",
-        "valid_from",
-        valid_to.cast("timestamp").alias("valid_to"),
-        is_current.alias("is_current"),
+        *(f"earlier.{name}" for name in (*TRACKED, "update_id")),
+        F.col("earlier.seen_at").alias("valid_from"),
+        F.col("later.seen_at").alias("valid_to"),
+        F.isnull("later").alias("is_current"),
     )

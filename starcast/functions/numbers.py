@@ -53,3 +53,9 @@ def is_finite(number: Column) -> Column:
 def digit_count(number: Column) -> Column:
     """The order of magnitude of a count, as its number of digits. Null if it is negative."""
     return F.when(number >= 0, F.length(number.cast("string")))
+
+
+def sortable_text(number: Column) -> Column:
+    """A whole number as 17 digits that sort as the numbers do, with null first."""
+    digits = F.lpad(F.hex(number.cast("bigint").bitwiseXOR(-(2**63))), 16, "0")
+    return F.coalesce(F.concat(F.lit("1"), digits), F.lit("0" * 17))

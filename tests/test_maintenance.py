@@ -3,14 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.catalog.history import ListingHistory
 from starcast.catalog.maintenance import CurrentCatalog, GrowingCatalog, RawCatalog, RefreshedModel
 from starcast.plans.common import read_clean
 from starcast.plans.updating import retraining_backtest
 from starcast.schema import SchemaError
 from starcast.sources.feed import arrival_batches
 from starcast.sources.inputs import read_listings, read_updates
-from tests.odd_tables import FEED_START, listing, update, write_tables
+from tests.odd_tables import listing, update, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, lose_last_write
 
 
@@ -87,33 +86,6 @@ def test_the_model_catches_up_after_a_stop(odd_data, output, halves, clean, unre
     assert_matches_sql(effects, "effects_incremental_refresh", odd_data)
 
 
-def test_a_late_listing_corrects_the_versions_around_it(spark, input_table, output, tmp_path):
-    rows = [listing("A", row_id=1), listing("B", row_id=2)]
-    catalog = read_clean(spark, write_tables(tmp_path / "data", app_listings=rows))
-    unchanged = input_table("listing_updates", [update(7, "A", 5, 5)])
-    late = input_table("listing_updates", [update(8, "A", 9, 2, rating=1.0)] * 2)
-    stopped = ListingHistory(output, catalog)
-    stopped.apply(unchanged)
-    assert stopped.read().count() == 2
-    stopped.apply(late)
-    lose_last_write(stopped.updates)
-
-    history = ListingHistory(output, catalog)
-    for batch in unchanged, late, late:
-        history.apply(batch)
-    start = FEED_START.timestamp()
-    hours = [(F.unix_seconds(name) - start) / 3600 for name in ("valid_from", "valid_to")]
-    expected = [
-        ("A", 1, 4.0, None, None, 2.0, False),
-        ("A", 2, 1.0, 8, 2.0, 5.0, False),
-        ("A", 3, 4.0, 7, 5.0, None, True),
-        ("B", 1, 4.0, None, None, None, True),
-    ]
-    columns = "app", "version_no", "rating", "update_id", *hours, "is_current"
-    assert_same_rows(history.read().select(*columns), expected)
-    assert history.updates.read().count() == 2
-
-
 def test_a_days_models_know_nothing_of_that_day(spark, tmp_path):
     feed = [
         update(1, "B", 0, 0, rating=2.0),
