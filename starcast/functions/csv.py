@@ -1,4 +1,4 @@
-"""Splitting one-line CSV records into fields.
+"""Splitting CSV records into fields.
 
 Spark's CSV parser is not safe for dirty exports: it fails the whole job on a line with very many
 commas, garbles neighbouring lines after some control characters, and cannot say how many fields
@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 # A comma, then the inside of a quoted field or else everything up to the next comma.
 FIELD = r',(?:[ \t]*+")?((?<=")(?:[^"]++|"")*+|[^,]*+)'
 
+# Whole fields, then one whose quote is not closed. A quote opens a field only at its start.
+_OPENED = r'[ \t]*+"(?:[^"]++|"")*+'
+_LEFT_OPEN = rf'^(?:(?:{_OPENED}"|(?![ \t]*+"))[^,]*+,)*+{_OPENED}\z'
+
 PADDING = " \t"
 
 # The texts that stand for a missing value.
@@ -22,6 +26,11 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1)
 
 
+def ends_within_quotes(line: Column) -> Column:
+    """Whether a record's first line ends within a quoted field, so that the record goes on."""
+    return line.rlike(_LEFT_OPEN)
+
+
 def field_text(fields: Column, position: int) -> Column:
     """One field, unescaped and without padding. Null if the line is too short to have it."""
     unescaped = F.replace(F.get(fields, position), F.lit('""'), F.lit('"'))

@@ -26,13 +26,14 @@ _ROW_OVERHEAD_BYTES = 32
 _AMPLE_ROW_BYTES = 128
 _SALTS_PER_TASK = 8
 _BUCKETS_PER_SALT = 8
+_STREAM_SALTS = 8
 
 Keys = Sequence[str] | Mapping[str, Column]
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per key, and a bound on its size in bytes.
+    """A table with one row per key, or just a few, and a bound on its size in bytes.
 
     ``keys`` names its key columns. As a mapping it also gives, for each, the expression over the
     looked-up rows that it must equal; otherwise that is the column of the same name.
@@ -166,8 +167,12 @@ class _Salts:
         spark = rows.sparkSession
         all_salts = _SALTS_PER_TASK * shuffle_tasks(spark)
         buckets = _BUCKETS_PER_SALT * all_salts
-        total, counts = crowded_buckets(rows, hash_bucket(keys, buckets), one_in=all_salts // 2)
-        salts = [(bucket, all_salts * count // total) for bucket, count in counts.items()]
+        if rows.isStreaming:
+            # A stream cannot be counted ahead, so each of its keys is taken to be crowded.
+            buckets, salts = 1, [(0, _STREAM_SALTS)]
+        else:
+            total, counts = crowded_buckets(rows, hash_bucket(keys, buckets), all_salts // 2)
+            salts = [(bucket, all_salts * count // total) for bucket, count in counts.items()]
         crowded = small_table(spark, salts, "_bucket bigint, _salts bigint")
         return cls(buckets, crowded, F.xxhash64(F.spark_partition_id(), *rows.columns))
 

@@ -1,17 +1,21 @@
 """Reading a folder of catalog CSV files with the declared schema, at once or as a stream.
 
-A record is one line. Blank lines are skipped, and a file's first remaining line is its header.
-Every other line gives a row, however malformed: missing fields are null, extra ones are dropped.
+A record is one line, unless quoted line breaks are asked for. Blank lines between records are
+skipped, and a file's first record is its header. Every other record gives a row, however malformed:
+missing fields are null, extra ones are dropped.
 
 A long file may be stored in pieces, ``file=NAME/part-00000...``, each with a header of its own.
 The pieces count as one file called ``NAME``.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
@@ -20,18 +24,18 @@ from starcast.functions.numbers import to_decimal
 from starcast.operators.joins import Lookup, attach
 from starcast.operators.ordering import running_total
 from starcast.schema import CSV_HEADINGS, LISTING_COLUMNS, LISTING_SCHEMA
+from starcast.sources.csv_quotes import SPLIT, quote_states, scan_lines, scan_splits
 from starcast.sources.folders import Folder, list_files
 from starcast.sources.scratch import spool
 
 PIECES_OF = "file"
+LONGEST_RECORD_BYTES = 4 << 20
 
 _PIECE_PATH = rf"(?s)(?:^|/){PIECES_OF}=([^/]*)/part-([0-9]+)"
 
 # What Spark calls the partition folder of an empty text.
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
-_SPLIT = ("path", "offset")
-
 # How a field's text becomes a value of each declared type.
 _READERS = {StringType(): unless_missing, DoubleType(): to_decimal}
 
@@ -52,33 +56,75 @@ def read_csv_catalog(spark: SparkSession, folder: str) -> CsvCatalog:
     two scans of one folder need not cut it into the same splits.
     """
     text = spark.read.option("recursiveFileLookup", True).text(folder)
-    lines = spool(_ticked(_with_origin(text)))
-    splits = running_total(
-        _splits(lines, folder), ["file_name", "piece", *_SPLIT], "records", "last_row_id"
+    lines = spool(_ticked(_with_origin(text).where(~is_blank(F.col("line_text")))))
+    summaries = lines.groupBy(*SPLIT).agg(
+        F.count("*").alias("starts"),
+        F.min("tick").alias("first_tick"),
+        F.min_by("line_text", "tick").alias("head"),
     )
-    located = attach(lines, Lookup.of(splits, _SPLIT))
-    records = located.where("tick >= first_record").withColumn(
-        "row_id", F.expr("last_row_id - records + 1 + (tick - first_record)")
+    splits = _Splits.of(summaries, folder)
+    records = splits.locate(lines, F.expr("tick - first_tick + 1"))
+    return CsvCatalog(_as_listings(records.where("record_no > 1"), "row_id"), splits.odd_headers())
+
+
+def read_multiline_csv_catalog(
+    spark: SparkSession, folder: str, longest_record_bytes: int = LONGEST_RECORD_BYTES
+) -> CsvCatalog:
+    """Like :func:`read_csv_catalog`, but a line break within a quoted field is part of its value.
+
+    Records end with LF or CR LF. Large files are still read in parallel splits, at the price of
+    one shuffle; only the lines of records that have several are shuffled again.
+
+    A quote opens a field only at its start, so a stray one elsewhere does no harm. One that is
+    never closed ends with its file. If that, or any record, is longer than ``longest_record_bytes``
+    its quotes are taken for a mistake, and each of its lines gives a row.
+    """
+    text = spark.read.option("recursiveFileLookup", True).text(folder, lineSep="\n")
+    lines = _ticked(_with_origin(text)).withColumns(
+        {"leaves": quote_states(F.col("line_text")), "n_bytes": F.octet_length("line_text") + 1}
     )
-    headers = located.where("offset = 0 AND tick < first_record")
-    return CsvCatalog(_as_listings(records, "row_id"), _unexpected(headers))
+    located, splits = _locate_quoted(lines, folder)
+
+    record = ["path", "record_no"]
+    sizes = located.where("NOT whole").groupBy(*record).agg(F.sum("n_bytes").alias("too_long"))
+    runaways = Lookup.of(sizes.where(F.col("too_long") > longest_record_bytes), record)
+    if runaways.size:
+        unquoted = F.expr("if(too_long IS NULL, leaves, array(0, 0))")
+        lines = attach(located, runaways).withColumn("leaves", unquoted).select(*lines.columns)
+        located, splits = _locate_quoted(lines, folder)
+
+    body = located.where("record_no > 1")
+    parts = F.sort_array(F.collect_list(F.struct("offset", "tick", "line_text")))
+    joined = body.where("NOT whole").groupBy("row_id").agg(F.array_join(parts.line_text, "\n"))
+    records = body.where("whole").select("row_id", "line_text").union(joined)
+    trimmed = records.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
+    return CsvCatalog(_as_listings(trimmed, "row_id"), splits.odd_headers())
 
 
-def stream_csv_lines(
+def stream_csv_listings(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of the files that land in a folder. Pass each batch to :func:`parse_csv_batch`."""
+    """``file_name`` and the listing columns of the files that land in a folder, one per line."""
+
+    # No built-in expression tells a stream which line is a file's first. This function is nested
+    # so that it is pickled whole, and the executors need not have this package.
+    def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = np.zeros(1, np.int64)
+        for batch in batches:
+            files = np.append(previous, batch["start_of"])
+            yield batch.filter((files[1:] == 0) | (files[1:] == files[:-1]))
+            previous = files[-1:]
+
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(folder))
-
-
-def parse_csv_batch(batch: DataFrame, folder: str) -> DataFrame:
-    """``file_name`` and the listing columns of one micro-batch, whose splits are already fixed."""
-    lines = _ticked(batch)
-    located = attach(lines, Lookup.of(_splits(lines, folder), _SPLIT))
-    return _as_listings(located.where("tick >= first_record"), "file_name")
+    lines = _with_origin(reader.text(folder)).where(~is_blank(F.col("line_text")))
+    named = lines.select(
+        _file_and_piece(spark, folder)["file_name"].alias("file_name"),
+        F.expr("if(offset = 0, xxhash64(path) | 1, 0) AS start_of"),
+        "line_text",
+    )
+    return _as_listings(named.mapInArrow(without_headers, named.schema), "file_name")
 
 
 def csv_file_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,8 +138,47 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
 
 
+@dataclass(frozen=True)
+class _Splits:
+    """Per split, how many records precede it in its file and how many rows in the folder."""
+
+    table: DataFrame
+
+    @classmethod
+    def of(cls, splits: DataFrame, folder: str) -> "_Splits":
+        """From the number of record ``starts`` in each split, and its first line, ``head``."""
+        so_far = F.sum("starts").over(Window.partitionBy("path").orderBy("offset"))
+        counted = (
+            splits.withColumn("records_before", so_far - F.col("starts"))
+            .withColumn("n_rows", F.expr("starts - int(records_before = 0 AND starts > 0)"))
+            .withColumns(_file_and_piece(splits.sparkSession, folder))
+        )
+        totals = running_total(counted, ["file_name", "piece", *SPLIT], "n_rows", "last_row_id")
+        return cls(totals)
+
+    def locate(self, lines: DataFrame, begun: Column) -> DataFrame:
+        """Add ``record_no`` and ``row_id``, given how many records a line's split has begun."""
+        located = attach(lines, Lookup.of(self.table.drop("file_name", "piece", "head"), SPLIT))
+        record_no, row_id = F.col("records_before") + begun, F.expr("last_row_id - starts") + begun
+        return located.withColumns({"record_no": record_no, "row_id": row_id})
+
+    def odd_headers(self) -> DataFrame:
+        """``(file_name, header)`` of the files whose first line is not the declared header."""
+        headers = self.table.where("n_rows < starts").selectExpr("file_name", "head AS line_text")
+        return _unexpected(headers)
+
+
+def _locate_quoted(lines: DataFrame, folder: str) -> tuple[DataFrame, _Splits]:
+    """The lines that belong to a record, located, and marked if they are the ``whole`` of it."""
+    scanned = spool(scan_lines(lines))
+    splits = _Splits.of(scan_splits(scanned), folder)
+    located = splits.locate(scanned, F.expr("begun[state]"))
+    whole = F.expr("enters[state] = 0 AND leaves[0] = 0")
+    return located.withColumn("whole", whole).where("NOT (whole AND blank)"), splits
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
-    return text.where(~is_blank(F.col("value"))).selectExpr(
+    return text.selectExpr(
         "_metadata.file_path AS path", "_metadata.file_block_start AS offset", "value AS line_text"
     )
 
@@ -102,15 +187,6 @@ def _ticked(lines: DataFrame) -> DataFrame:
     return lines.withColumn("tick", F.monotonically_increasing_id())
 
 
-def _splits(lines: DataFrame, folder: str) -> DataFrame:
-    """Per split: its file, its number of records and the tick of the first."""
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.expr("count(*) - int(offset = 0) AS records"),
-        F.expr("min(tick) + int(offset = 0) AS first_record"),
-    )
-    return splits.withColumns(_file_and_piece(lines.sparkSession, folder))
-
-
 def _file_and_piece(spark: SparkSession, folder: str) -> dict[str, Column]:
     """``file_name`` and ``piece``, as expressions over a ``path`` within the folder."""
     root = Folder(spark, folder).full_path()

@@ -10,52 +10,56 @@ from starcast.catalog.maintenance import oldest_first
 from starcast.catalog.rules import corruptions, drop_reasons
 from starcast.functions.labels import first_label
 from starcast.schema import LISTING_COLUMNS, LISTING_SCHEMA
-from starcast.session import small_table
-from starcast.sources.csv_files import parse_csv_batch, stream_csv_lines
+from starcast.sources.csv_files import stream_csv_listings
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.table import Output
-from starcast.streaming.runner import UNTIL_CAUGHT_UP, Trigger, append_once, cached, start
+from starcast.streaming.runner import UNTIL_CAUGHT_UP, AppendedTable, Trigger, start
 
-_RATED_SCHEMA = StructType([StructField("file_name", StringType()), *LISTING_SCHEMA])
-_QUARANTINE_SCHEMA = StructType([*_RATED_SCHEMA, StructField("reason", StringType())])
+_ROUTING = [StructField(name, StringType()) for name in ("reason", "table")]
+_ROUTED_SCHEMA = StructType([StructField("file_name", StringType()), *LISTING_SCHEMA, *_ROUTING])
 
 
 class CsvIngest:
-    """Routes each row of landing CSV files to ``rated_rows`` or, with a reason, ``quarantine``."""
+    """Routes each row of landing CSV files to ``rated_rows`` or, with a reason, ``quarantine``.
+
+    The two tables are partitions of the folder ``ingested`` and share its log. So a file is parsed
+    once, and a batch reaches both tables or neither.
+    """
 
     def __init__(self, output: Output) -> None:
         self.output = output
-        self.rated = output.journal("rated_rows", _RATED_SCHEMA)
-        self.quarantine = output.journal("quarantine", _QUARANTINE_SCHEMA)
+        self.ingested = AppendedTable(output, "ingested", _ROUTED_SCHEMA, ["table"])
 
     def start(
         self, folder: str, files_per_batch: int | None = None, trigger: Trigger = UNTIL_CAUGHT_UP
     ) -> StreamingQuery:
         """Watch ``folder``. Files must be moved there whole."""
+        listings = stream_csv_listings(self.output.spark, folder, files_per_batch)
+        judged = listings.withColumn("reason", first_label(drop_reasons()))
+        table = F.expr("if(reason IS NULL, 'rated_rows', 'quarantine')")
+        return self.ingested.follow(judged.withColumn("table", table), trigger)
 
-        def route(lines: DataFrame, label: str) -> None:
-            rows = parse_csv_batch(lines, folder).withColumn("reason", first_label(drop_reasons()))
-            with cached(rows):
-                append_once(self.rated, rows.where("reason IS NULL").drop("reason"), label)
-                append_once(self.quarantine, rows.where("reason IS NOT NULL"), label)
+    def rated_rows(self) -> DataFrame:
+        """The sound and rated rows, with their ``file_name``."""
+        return self._table("rated_rows").drop("reason")
 
-        lines = stream_csv_lines(self.output.spark, folder, files_per_batch)
-        return start(lines, self.output, "csv_ingest", route, trigger)
+    def quarantine(self) -> DataFrame:
+        """The other rows, with their ``file_name`` and the ``reason``."""
+        return self._table("quarantine")
 
     def read(self) -> DataFrame:
         """Per file, how many rows were corrupt, unrated and rated, counted from the two tables."""
-        rows = small_table(self.output.spark, [], _QUARANTINE_SCHEMA)
-        for table in (self.rated, self.quarantine):
-            if table.exists():
-                rows = rows.unionByName(table.read(), allowMissingColumns=True)
-        reason = F.col("reason")
-        return rows.groupBy("file_name").agg(
+        files, reason = self.ingested.read().groupBy("file_name"), F.col("reason")
+        return files.agg(
             F.count("*").alias("n_rows"),
             F.count_if(reason.isin(*corruptions())).alias("n_corrupt"),
             F.count_if(reason == "unrated").alias("n_unrated"),
             F.count_if(reason.isNull()).alias("n_rated"),
         )
 
+    def _table(self, name: str) -> DataFrame:
+        return self.ingested.read().where(F.col("table") == name).drop("table")
+
 
 class FirstRated:
     """Keeps each app's earliest rated listing, by crawl time, however late it arrives."""

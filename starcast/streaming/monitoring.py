@@ -14,7 +14,14 @@ from starcast.functions.time import utc_date
 from starcast.models.additive import AdditiveModel
 from starcast.schema import FACTORS, TARGET
 from starcast.sources.table import Output
-from starcast.streaming.runner import UNTIL_CAUGHT_UP, Trigger, add_to_totals, start_without_repeats
+from starcast.streaming.runner import (
+    UNTIL_CAUGHT_UP,
+    Trigger,
+    add_to_totals,
+    cached,
+    start,
+    without_repeats,
+)
 
 
 class DailyAudit:
@@ -36,7 +43,7 @@ class DailyAudit:
             F.lit(1).alias("n"),
             *(shows.cast("int").alias(name) for name, shows in defects().items()),
         )
-        return start_without_repeats(findings, self.output, "daily_audit", count, trigger)
+        return start(without_repeats(findings), self.output, "daily_audit", count, trigger)
 
     def read(self) -> DataFrame:
         """Per ``seen_day``, the number of updates ``n`` and of those that show each defect."""
@@ -53,8 +60,16 @@ class DailyError:
 
     def start(self, updates: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of updates."""
+        day = utc_date(F.col("seen_at")).alias("seen_day")
+        listings = with_numeric_counts(rated(updates)).select("update_id", day, TARGET, *FACTORS)
+        return start(without_repeats(listings), self.output, "daily_error", self._measure, trigger)
 
-        def measure(batch: DataFrame, label: str) -> None:
+    def read(self) -> DataFrame:
+        """Per ``seen_day``: the rated updates, those that got a prediction, its bias and error."""
+        return self.days.read().drop("error", "squared_error")
+
+    def _measure(self, batch: DataFrame, label: str) -> None:
+        with cached(batch):
             errors = self.model.predict(batch).selectExpr(
                 "seen_day",
                 "1 AS n",
@@ -70,11 +85,3 @@ class DailyError:
                 mean_error=F.try_divide("error", "n_scored"),
                 rmse_scored=F.sqrt(F.try_divide("squared_error", "n_scored")),
             )
-
-        day = utc_date(F.col("seen_at")).alias("seen_day")
-        listings = with_numeric_counts(rated(updates)).select("update_id", day, TARGET, *FACTORS)
-        return start_without_repeats(listings, self.output, "daily_error", measure, trigger)
-
-    def read(self) -> DataFrame:
-        """Per ``seen_day``: the rated updates, those that got a prediction, its bias and error."""
-        return self.days.read().drop("error", "squared_error")

@@ -1,20 +1,24 @@
-"""What the streaming jobs share: starting a query, dropping redeliveries, keeping totals.
+"""What the streaming jobs share: starting a query, appending to a table, keeping totals.
 
-Spark may run the last batch again after a restart. Every write carries its batch's label, and a
-table whose last write has that label is left alone, so each batch takes effect exactly once.
+Spark may run the last batch again after a restart. Its file sink then finds the batch in its log.
+A table of totals carries the label of its last batch and is left alone if that comes again. Either
+way, each batch takes effect exactly once.
 """
 
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from types import MappingProxyType
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from starcast.session import runs_on_one_machine
+from starcast.session import runs_on_one_machine, small_table
+from starcast.sources.folders import Folder
 from starcast.sources.journal import Journal
 from starcast.sources.table import Output
 
@@ -34,6 +38,39 @@ STATE_SETTINGS = {
 _starting = threading.Lock()
 
 
+@dataclass(frozen=True)
+class AppendedTable:
+    """A Parquet table to which one stream appends through Spark's file sink.
+
+    The sink commits each batch's files to a log, which it compacts as it goes. Any Spark reader of
+    the folder follows that log, so it sees only whole batches and never lists the data files.
+    """
+
+    output: Output
+    name: str
+    schema: StructType
+    partitioned_by: Sequence[str] = ()
+
+    @property
+    def path(self) -> str:
+        """The table's folder."""
+        return f"{self.output.path}/{self.name}"
+
+    def follow(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        """Append a stream's rows, going on from the last run's progress."""
+        writer = stream.select(*self.schema.names).writeStream.format("parquet")
+        if self.partitioned_by:
+            writer = writer.partitionBy(*self.partitioned_by)
+        return _launch(writer.option("path", self.path), stream, self.output, self.name, trigger)
+
+    def read(self) -> DataFrame:
+        """The rows of all committed batches."""
+        spark = self.output.spark
+        if not Folder(spark, self.path).exists():
+            return small_table(spark, [], self.schema)
+        return spark.read.schema(self.schema).parquet(self.path)
+
+
 def start(
     stream: DataFrame,
     output: Output,
@@ -42,40 +79,17 @@ def start(
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Call ``handle(batch, label)`` for each micro-batch, going on from the last run's progress."""
-    writer = (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch_{number}"))
-        .outputMode("update")
-        .option("checkpointLocation", f"{output.path}/progress/{name}")
-        .trigger(**trigger)
-    )
-    spark, settings = stream.sparkSession, dict(STATE_SETTINGS)
-    if runs_on_one_machine(spark):
-        # Spark's default would open 200 state stores, which are never coalesced.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _starting, _defaults(spark, settings):
-        return writer.start()
+    writer = stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch_{number}"))
+    return _launch(writer.outputMode("update"), stream, output, name, trigger)
 
 
-def start_without_repeats(
-    stream: DataFrame,
-    output: Output,
-    name: str,
-    handle: Callable[[DataFrame, str], None],
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-) -> StreamingQuery:
-    """Like :func:`start`, but each update is handled only in the batch that first brings it.
+def without_repeats(updates: DataFrame) -> DataFrame:
+    """Each update of a stream, in only the batch that first brings it.
 
     A redelivery may come at any time, which rules out a watermark. So the state keeps every
     ``update_id``, and nothing else.
     """
-
-    def handle_whole(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            # Reading the batch through commits its state even if ``handle`` has nothing left to do.
-            batch.write.format("noop").mode("append").save()
-            handle(batch, label)
-
-    return start(stream.dropDuplicates(["update_id"]), output, name, handle_whole, trigger)
+    return updates.dropDuplicates(["update_id"])
 
 
 def add_to_totals(
@@ -86,19 +100,14 @@ def add_to_totals(
     One of the amounts must be a row count ``n``; a key leaves the table when that falls to zero.
     The ``derived`` columns are computed afresh from the sums.
     """
-
-    def totals() -> DataFrame:
+    if table.label() == label:
+        # The batch is counted already, but only reading it through commits the stream's state.
+        amounts.write.format("noop").mode("append").save()
+    else:
         parts = amounts.unionByName(table.read().drop(*derived)) if table.exists() else amounts
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in keys]
-        return parts.groupBy(*keys).agg(*sums).where("n != 0").withColumns(derived)
-
-    return table.refresh(label, totals)
-
-
-def append_once(table: Journal, rows: DataFrame, label: str) -> None:
-    """Append a batch's rows, unless they are the last thing that the table took."""
-    if table.label() != label:
-        table.append(rows, label)
+        table.replace(parts.groupBy(*keys).agg(*sums).where("n != 0").withColumns(derived), label)
+    return table.read()
 
 
 @contextmanager
@@ -111,6 +120,17 @@ def cached(rows: DataFrame) -> Iterator[None]:
         rows.unpersist()
 
 
+def _launch(
+    writer: DataStreamWriter, stream: DataFrame, output: Output, name: str, trigger: Trigger
+) -> StreamingQuery:
+    spark, settings = stream.sparkSession, dict(STATE_SETTINGS)
+    if runs_on_one_machine(spark):
+        # Spark's default would open 200 state stores, which are never coalesced.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting, _defaults(spark, settings):
+        return writer.trigger(**trigger).start(checkpointLocation=f"{output.path}/progress/{name}")
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset session settings for the time it takes a query to copy them."""

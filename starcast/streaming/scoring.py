@@ -3,40 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from starcast.catalog.cleaning import checked, rated, with_numeric_counts
-from starcast.catalog.maintenance import newest_first
 from starcast.models.additive import DEFAULT_PENALTY, AdditiveModel, fit
-from starcast.schema import FACTORS
-from starcast.sources.keyed_table import KeyedTable
+from starcast.schema import FACTORS, FEED_SCHEMA, SCORED_SCHEMA, TARGET
 from starcast.sources.table import Output
 from starcast.streaming.runner import (
     UNTIL_CAUGHT_UP,
+    AppendedTable,
     Trigger,
     add_to_totals,
-    append_once,
-    cached,
     start,
-    start_without_repeats,
+    without_repeats,
 )
+from starcast.streaming.state import changes_of_latest
+
+_SCORED_UPDATE = StructType(
+    [FEED_SCHEMA["update_id"], *(SCORED_SCHEMA[name] for name in ("app", *FACTORS, "pred"))]
+)
+_COUNTED = ("category", TARGET)
 
 
 class FeedScoring:
     """Appends a prediction for every sound update, rated or not, to ``scored_listings``."""
 
     def __init__(self, output: Output, model: AdditiveModel) -> None:
-        self.output = output
         self.model = model
-        self.scored = output.journal("scored_listings")
+        self.scored = AppendedTable(output, "scored_listings", _SCORED_UPDATE)
 
     def start(self, updates: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of updates."""
-
-        def score(batch: DataFrame, label: str) -> None:
-            append_once(self.scored, self.model.predict(batch), label)
-
         listings = with_numeric_counts(checked(updates)).select("update_id", "app", *FACTORS)
-        return start_without_repeats(listings, self.output, "scoring", score, trigger)
+        # A large model reads its input twice, which would double any state kept before it.
+        return self.scored.follow(without_repeats(self.model.predict(listings)), trigger)
 
     def read(self) -> DataFrame:
         """One row per update; ``pred`` is null if the model lacks one of its levels."""
@@ -46,40 +46,29 @@ class FeedScoring:
 class LiveCategoryEffects:
     """Publishes ``category_effects``, with each app counted once, at its newest rating.
 
-    A newer listing withdraws the app's older one, so the job keeps the number of apps at each
-    category and rating. Being whole numbers, these do not drift as running sums of ratings would.
+    The stream's state holds each app's newest listing, and a newer one withdraws it. So a batch
+    costs what it brings, however many apps there are. The job sums these changes into the number
+    of apps at each category and rating, which cannot drift as running sums of ratings would.
     """
 
     def __init__(self, output: Output, penalty: float = DEFAULT_PENALTY) -> None:
         self.output = output
         self.penalty = penalty
-        self.apps = KeyedTable(output, "newest_ratings", "app", newest_first())
         self.counts = output.journal("rating_counts")
         self.effects = output.journal("category_effects")
 
     def start(self, updates: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of updates."""
-        ratings = rated(updates).select("app", "category", "rating", "seen_at", "update_id")
-        return start(ratings, self.output, "category_effects", self.apply, trigger)
-
-    def apply(self, ratings: DataFrame, label: str) -> None:
-        """Take in one batch. The counts go first, since they need the apps as they were before."""
-        newest = self.apps.winners(ratings)
-        with cached(newest):
-            changes = self._changes(newest)
-            counts = add_to_totals(self.counts, changes, ["category", "rating"], label)
-            self.apps.upsert(newest, label)
-        model = fit(counts.withColumnRenamed("rating", "mean"), {"category": self.penalty})
-        effects = model.effects().selectExpr("level_text AS category", "n", "mu", "effect")
-        self.effects.replace(effects, label)
+        in_time = [F.unix_micros("seen_at"), F.col("update_id")]
+        changes = changes_of_latest(rated(updates), "app", in_time, _COUNTED)
+        return start(changes, self.output, "category_effects", self._publish, trigger)
 
     def read(self) -> DataFrame:
         """``(category, n, mu, effect)`` as of the last batch."""
         return self.effects.read()
 
-    def _changes(self, newest: DataFrame) -> DataFrame:
-        """For the batch's apps: -1 for the listing counted so far, +1 for the one counted now."""
-        before = self.apps.read_keys(newest) if self.apps.journal.exists() else newest.limit(0)
-        after = self.apps.winners(before.unionByName(newest))
-        changes = after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1)))
-        return changes.select("category", "rating", "n")
+    def _publish(self, changes: DataFrame, label: str) -> None:
+        counts = add_to_totals(self.counts, changes, _COUNTED, label)
+        model = fit(counts.withColumnRenamed(TARGET, "mean"), {"category": self.penalty})
+        effects = model.effects().selectExpr("level_text AS category", "n", "mu", "effect")
+        self.effects.replace(effects, label)

@@ -6,15 +6,17 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.catalog.predictions import catalog_model
 from starcast.plans.common import read_clean
-from starcast.plans.replaying import stream_csv_ingest, stream_daily_audit
+from starcast.plans.replaying import stream_csv_ingest, stream_daily_audit, stream_scoring
 from starcast.sources.feed import land, stream_updates
 from starcast.sources.inputs import read_updates
+from starcast.sources.table import Output
 from starcast.streaming.ingest import CsvIngest, FirstRated
 from starcast.streaming.monitoring import DailyAudit, DailyError
-from starcast.streaming.runner import STATE_SETTINGS
+from starcast.streaming.runner import STATE_SETTINGS, AppendedTable
 from starcast.streaming.scoring import FeedScoring, LiveCategoryEffects
 from tests import brute_force
 from tests.odd_tables import HEADER, SCHEMAS, update, write_tables
@@ -35,7 +37,7 @@ STOPS = [
     (FeedScoring, "stream_scoring", ["scored_listings"]),
     (FirstRated, "stream_first_rated", []),
     (LiveCategoryEffects, "stream_category_effects", []),
-    (LiveCategoryEffects, "stream_category_effects", ["category_effects", "newest_ratings"]),
+    (LiveCategoryEffects, "stream_category_effects", ["category_effects", "rating_counts"]),
 ]
 
 
@@ -50,9 +52,9 @@ def few_state_stores(spark):
         yield
 
 
-def forget_last_batch(output):
-    """Leave a job as a stop just before Spark recorded the end of its last batch would have."""
-    (commits,) = Path(output.path).glob("progress/*/commits")
+def forget_last_batch(output, log="progress/*/commits"):
+    """Leave a job as a stop just before Spark recorded its last batch in some log would have."""
+    (commits,) = Path(output.path).glob(log)
     last = max(int(entry.name) for entry in commits.glob("[0-9]*"))
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
@@ -75,7 +77,10 @@ def test_a_feed_job_survives_a_stop(spark, odd_data, output, model, kind, statem
     run()
     forget_last_batch(output)
     for name in lost:
-        lose_last_write(output.journal(name))
+        if kind is FeedScoring:
+            forget_last_batch(output, f"{name}/_spark_metadata")
+        else:
+            lose_last_write(output.journal(name))
     land(feed.where("pmod(update_id, 4) != 2"), landing)
     assert_matches_sql(run().read(), statement, odd_data)
     assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
@@ -95,6 +100,68 @@ def test_a_newer_listing_withdraws_the_older_one_without_trace(spark, input_tabl
     assert_same_rows(corrected, [("TOOLS", 2, 3.5, 0.0)])
 
 
+def test_the_newest_listing_is_told_by_exact_times_and_ids(spark, input_table, output):
+    landing, job = f"{output.path}/landing", LiveCategoryEffects(output)
+    awkward = 'a "b"\n{c}\\ \x00\U0001f600'
+    older = [update(2**62, "A", 0, 5), update(9, None, 0, None), update(-2, "", 0, -600_000)]
+    newer = [update(2**62 + 1, "A", 0, 5), update(-9, None, 0, -600_000), update(-1, "", 0, 0)]
+    for rows in [row | {"category": awkward, "rating": 0.1 + 0.2} for row in newer], older:
+        land(input_table("listing_updates", rows), landing)
+        job.start(stream_updates(spark, landing)).awaitTermination()
+    assert job.counts.read().collect() == [(awkward, 0.1 + 0.2, 3)]
+
+
+def test_a_small_batch_reads_as_much_state_among_many_apps_as_among_few(
+    spark, input_table, tmp_path
+):
+    def state_used_by_ten_apps(stored_apps):
+        output = Output(spark, str(tmp_path / str(stored_apps)))
+        landing, job = f"{output.path}/landing", LiveCategoryEffects(output)
+        for hour, apps in enumerate([stored_apps, 10]):
+            one = input_table("listing_updates", [update(hour, "A", hour, hour, rating=hour)])
+            numbered = one.withColumn("update_id", F.expr(f"explode(sequence(1L, {apps}))"))
+            land(numbered.withColumn("app", F.col("update_id").cast("string")), landing)
+            query = job.start(stream_updates(spark, landing))
+            query.awaitTermination()
+        assert_same_rows(job.counts.read(), [("TOOLS", 0.0, stored_apps - 10), ("TOOLS", 1.0, 10)])
+        (state,) = query.lastProgress.stateOperators
+        assert state.numRowsTotal == stored_apps
+        return state.numRowsUpdated, state.customMetrics["rocksdbGetCount"]
+
+    among_few, among_many = map(state_used_by_ten_apps, (50, 5000))
+    assert among_few == among_many
+    assert among_many[0] == 10 <= among_many[1] <= 30
+
+
+def test_a_model_too_large_to_broadcast_scores_a_stream(spark, odd_data, output, many_tasks):
+    assert_matches_sql(stream_scoring(spark, odd_data, output.path, 1), "stream_scoring", odd_data)
+
+
+def test_a_reader_lists_as_much_after_many_batches_as_after_few(spark, output, tmp_path):
+    schema = spark.range(0).schema
+    table, landing = AppendedTable(output, "numbers", schema), tmp_path / "landing"
+    landing.mkdir()
+
+    def log_entries_after(numbers):
+        for number in numbers:
+            pq.write_table(pa.table({"id": [number]}), landing / f"{number}.parquet")
+        files = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+        table.follow(files.parquet(str(landing))).awaitTermination()
+        # A file that no batch has committed, which a reader that listed the folder would find.
+        pq.write_table(pa.table({"id": [-1]}), f"{table.path}/part-stray.parquet")
+        assert_same_rows(spark.read.parquet(table.path), zip(range(numbers.stop)))
+        return len(list(Path(table.path).glob("_spark_metadata/[0-9]*")))
+
+    # By default, Spark keeps the entries of the last hundred batches and of the last ten minutes.
+    sooner = {
+        "spark.sql.streaming.minBatchesToRetain": "2",
+        "spark.sql.streaming.fileSink.log.compactInterval": "3",
+        "spark.sql.streaming.fileSink.log.cleanupDelay": "0",
+    }
+    with session_settings(spark, sooner):
+        assert log_entries_after(range(6)) == log_entries_after(range(6, 24)) < 6
+
+
 def test_csv_ingest_counts_every_row_of_every_file(spark, odd_data, tmp_path, any_size):
     lines = brute_force.read_table(odd_data, "export_lines")
     loaded = write_tables(tmp_path, app_listings=brute_force.csv_listings(lines))
@@ -110,7 +177,8 @@ def test_csv_ingest_counts_every_row_of_every_file(spark, odd_data, tmp_path, an
     assert_same_rows(stream_csv_ingest(spark, odd_data), expected)
 
 
-def test_csv_ingest_survives_a_stop_between_its_two_tables(output, tmp_path):
+@pytest.mark.parametrize("committed", [False, True])
+def test_csv_ingest_survives_a_stop_before_or_after_its_commit(output, tmp_path, committed):
     landing = tmp_path / "landing"
     landing.mkdir()
 
@@ -123,12 +191,16 @@ def test_csv_ingest_survives_a_stop_between_its_two_tables(output, tmp_path):
     # Made-up rows: one rated, one unrated and one corrupt.
     text = f"{HEADER}\nA,TOOLS,4.0\nB,TOOLS,NaN\nC,TOOLS,4.0,1,1M,Free\n"
     (landing / "b.csv").write_text(text)
-    lose_last_write(run().quarantine)
+    stopped = run()
     forget_last_batch(output)
+    if not committed:
+        forget_last_batch(output, "ingested/_spark_metadata")
+    sizes = stopped.rated_rows().count(), stopped.quarantine().count()
+    assert sizes == ((1, 2) if committed else (0, 0))
     (landing / "a.csv").write_text(text)
     job = run()
     assert_same_rows(job.read(), [("a.csv", 3, 1, 1, 1), ("b.csv", 3, 1, 1, 1)])
-    reasons = job.quarantine.read().select("app", "reason").distinct()
+    reasons = job.quarantine().select("app", "reason").distinct()
     assert_same_rows(reasons, [("B", "unrated"), ("C", "installs_text")])
 
 
