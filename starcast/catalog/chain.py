@@ -25,14 +25,16 @@ from starcast.schema import (
     TARGET,
     require_schema,
 )
+from starcast.sources.folders import fingerprint
 from starcast.sources.scratch import checkpoint
-from starcast.sources.table import Output
+from starcast.sources.table import Output, label_of
 
 
 def clean(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Clean the table raw_catalog into clean_catalog."""
     listings = _read(spark, input_dir, "raw_catalog", RAW_SCHEMA)
-    return Output(spark, output_dir).table("clean_catalog").replace(cleaning.clean(listings))
+    label = label_of(fingerprint(spark, f"{input_dir}/raw_catalog"))
+    return Output(spark, output_dir).table("clean_catalog").replace(cleaning.clean(listings), label)
 
 
 def split(

@@ -3,12 +3,14 @@
 from collections.abc import Mapping
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.text import words
 from starcast.models.additive import DEFAULT_PENALTY, AdditiveModel, fit
 from starcast.operators.cells import summarise
 from starcast.operators.ordering import number_rows, top_per_group, top_rows
+from starcast.operators.similarity import most_similar
 from starcast.schema import FACTORS, TARGET
 from starcast.sources.scratch import checkpoint
 
@@ -16,6 +18,7 @@ STANDARD_PENALTIES = MappingProxyType(dict.fromkeys(FACTORS, DEFAULT_PENALTY))
 
 SNAPSHOT_ROWS = 20
 RECOMMENDATIONS = 10
+SIMILAR_APPS = 5
 
 # Predictions that agree to this many decimals are tied, whatever order their sums were taken in.
 RANKING_DECIMALS = 6
@@ -59,6 +62,22 @@ def snapshot(scored: DataFrame, limit: int = SNAPSHOT_ROWS) -> DataFrame:
 
 def recommendations(scored: DataFrame, limit: int = RECOMMENDATIONS) -> DataFrame:
     """The apps with the highest prediction in each category; ties go to the earlier row."""
-    order = [F.round("pred", RANKING_DECIMALS).desc(), "row_id"]
-    best = top_per_group(scored, ["category"], order, limit)
+    best = top_per_group(scored, ["category"], _best_first(), limit)
     return best.select("category", "place", "row_id", "app", "rating", "pred")
+
+
+def similar_apps(scored: DataFrame, limit: int = SIMILAR_APPS) -> DataFrame:
+    """For each app, the others with the largest share of genre words in common, and their ``pred``.
+
+    Among equally similar apps the higher prediction comes first, and then the earlier row. An app
+    that shares no word with any other gets no row.
+    """
+    genre_words = F.array_distinct(F.filter(words(F.col("genres")), lambda word: word != ""))
+    apps = scored.select("row_id", "app", "genres", "pred")
+    return most_similar(apps, genre_words, "row_id", _best_first(), limit).selectExpr(
+        "row_id", "place", "app", "similar_row_id", "similar_app", "similarity", "similar_pred pred"
+    )
+
+
+def _best_first() -> list[Column]:
+    return [F.round("pred", RANKING_DECIMALS).desc(), F.asc("row_id")]

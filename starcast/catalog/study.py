@@ -45,10 +45,7 @@ class Study:
         listings: DataFrame, carry: Sequence[str] = (), settings: Settings = DEFAULTS
     ) -> "Study":
         """Clean raw listings, keeping only what the models use and the columns to ``carry``."""
-        catalog = clean(listings)
-        needed = {"row_id", TARGET, *FACTORS, *carry}
-        columns = [name for name in catalog.columns if name in needed]
-        return Study(spool(catalog.select(*columns)), settings)
+        return Study(spool(narrowed(clean(listings), carry)), settings)
 
     @computed_once
     def split(self) -> Split:
@@ -147,6 +144,12 @@ class StoredStudy(Study):
         return model
 
 
+def narrowed(catalog: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """The columns that the models use, and those to ``carry``."""
+    needed = {"row_id", TARGET, *FACTORS, *carry}
+    return catalog.select(*(name for name in catalog.columns if name in needed))
+
+
 def refit_on_holdout(tuned: AdditiveModel, cells: DataFrame) -> AdditiveModel:
     """The effects of the holdout's cells, around the train mean and at the tuned penalties.
 

@@ -1,4 +1,8 @@
-"""The jobs that go from a folder of CSV files to a folder of published tables."""
+"""The jobs that go from a folder of CSV files to a folder of published tables.
+
+With ``multiline``, a quoted field may hold line breaks. Without it each line is a record, which
+loads faster and confines the harm of an unclosed quote to its own line.
+"""
 
 from functools import partial
 
@@ -9,21 +13,26 @@ from starcast.catalog.assessment import leaderboard
 from starcast.catalog.report import overview, publish_report
 from starcast.catalog.study import DEFAULTS, Settings, StoredStudy, with_split_name
 from starcast.session import concurrently
-from starcast.sources.csv_files import read_csv_catalog
+from starcast.sources.csv_files import read_csv_catalog, read_multiline_csv_catalog
 from starcast.sources.folders import fingerprint
 from starcast.sources.table import Output, label_of
 
 
-def load(spark: SparkSession, csv_folder: str, output_dir: str) -> DataFrame:
+def load(
+    spark: SparkSession, csv_folder: str, output_dir: str, multiline: bool = False
+) -> DataFrame:
     """Load the files into a table with a row per record, and report files with an odd header."""
-    return _load(csv_folder, Output(spark, output_dir))
+    return _load(csv_folder, Output(spark, output_dir), multiline)
 
 
-def prepare(spark: SparkSession, csv_folder: str, output_dir: str) -> DataFrame:
+def prepare(
+    spark: SparkSession, csv_folder: str, output_dir: str, multiline: bool = False
+) -> DataFrame:
     """Load, audit, clean and profile the files, and return the clean catalog."""
     output = Output(spark, output_dir)
-    listings = _load(csv_folder, output)
-    catalog = output.table("clean_catalog").replace(cleaning.clean(listings))
+    listings = _load(csv_folder, output, multiline)
+    label = label_of(_loaded_files(output))
+    catalog = output.table("clean_catalog").replace(cleaning.clean(listings), label)
     reports = {
         "catalog_audit": partial(audit.defect_counts, listings),
         "rejected_rows": partial(cleaning.rejected, listings),
@@ -40,16 +49,19 @@ def prepare(spark: SparkSession, csv_folder: str, output_dir: str) -> DataFrame:
 
 
 def analyse(
-    spark: SparkSession, csv_folder: str, output_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    csv_folder: str,
+    output_dir: str,
+    settings: Settings = DEFAULTS,
+    multiline: bool = False,
 ) -> DataFrame:
     """Run the whole analysis on the files, and return the scored catalog.
 
     Every stage is a table. Running again reuses those that were finished, unless the files or the
     settings that they depend on, such as the seed, have changed.
     """
-    output, source = Output(spark, output_dir), fingerprint(spark, csv_folder)
-    listings = _load(csv_folder, output, label_of(source))
-    study = StoredStudy(listings, source, output, settings)
+    output = Output(spark, output_dir)
+    listings, study = _resume(csv_folder, output, settings, multiline)
 
     def publish_audit() -> None:
         counts = partial(audit.defect_counts, listings)
@@ -70,23 +82,39 @@ def analyse(
 
 
 def report(
-    spark: SparkSession, csv_folder: str, output_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    csv_folder: str,
+    output_dir: str,
+    settings: Settings = DEFAULTS,
+    multiline: bool = False,
 ) -> DataFrame:
     """Build the whole report from the files, and return its tables' sizes and its figures.
 
     It shares its stages with :func:`analyse`, and reuses finished ones in the same way.
     """
-    output, source = Output(spark, output_dir), fingerprint(spark, csv_folder)
-    listings = _load(csv_folder, output, label_of(source))
-    row_counts = publish_report(listings, StoredStudy(listings, source, output, settings))
-    return overview(row_counts, output)
+    output = Output(spark, output_dir)
+    return overview(publish_report(*_resume(csv_folder, output, settings, multiline)), output)
+
+
+def _resume(
+    csv_folder: str, output: Output, settings: Settings, multiline: bool
+) -> tuple[DataFrame, StoredStudy]:
+    """The loaded listings and their study, as far as an earlier run on these files took it."""
+    label = label_of(fingerprint(output.spark, csv_folder), multiline)
+    listings = _load(csv_folder, output, multiline, label)
+    return listings, StoredStudy(listings, _loaded_files(output), output, settings)
+
+
+def _loaded_files(output: Output) -> str:
+    return fingerprint(output.spark, output.table("raw_catalog").path)
 
 
-def _load(csv_folder: str, output: Output, label: str | None = None) -> DataFrame:
+def _load(csv_folder: str, output: Output, multiline: bool, label: str | None = None) -> DataFrame:
     """Write ``raw_catalog`` and ``unexpected_headers``, unless both already carry the label."""
     rows, headers = output.table("raw_catalog"), output.table("unexpected_headers")
     if not (label and rows.label() == headers.label() == label):
-        loaded = read_csv_catalog(output.spark, csv_folder)
+        read = read_multiline_csv_catalog if multiline else read_csv_catalog
+        loaded = read(output.spark, csv_folder)
         writes = [
             partial(rows.replace, loaded.rows, label),
             partial(headers.replace, loaded.unexpected_headers, label),

@@ -73,6 +73,8 @@ def _add_options(
         command.add_argument("--penalty-step", type=float, default=DEFAULTS.grid.step)
     if "batches" in takes:
         command.add_argument("--batches", type=int, default=DEFAULT_BATCHES)
+    if "multiline" in takes:
+        command.add_argument("--multiline", action="store_true", help="allow quoted line breaks")
     if "app" in takes:
         command.add_argument("--app", help="name of the app to look up")
 

@@ -1,23 +1,49 @@
-"""The starting points that jobs share."""
+"""The starting points that jobs share.
+
+A job that needs only the clean catalog takes it from the data folder if an earlier job has stored
+it there, and otherwise cleans the raw listings.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.catalog.cleaning import clean
-from starcast.catalog.study import Settings, Study
+from starcast.catalog.study import Settings, Study, narrowed
 from starcast.sources.archive import unpack_once
 from starcast.sources.folders import fingerprint
-from starcast.sources.inputs import export_lines_path, read_export_lines, read_listings
+from starcast.sources.inputs import (
+    export_lines_path,
+    listings_label,
+    read_export_lines,
+    read_listings,
+    read_stored_clean,
+)
 from starcast.sources.table import Output, label_of
 
 
 def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean catalog, not yet computed."""
-    return clean(read_listings(spark, data_dir))
+    """The clean catalog, which may not be computed yet."""
+    stored = read_stored_clean(spark, data_dir)
+    return clean(read_listings(spark, data_dir)) if stored is None else stored
+
+
+def store_clean(data_dir: str, output: Output) -> DataFrame:
+    """The output's table ``clean_catalog``, written now unless it is there for these listings."""
+    spark, table = output.spark, output.table("clean_catalog")
+    return table.refresh(listings_label(spark, data_dir), lambda: read_clean(spark, data_dir))
 
 
 def open_study(spark: SparkSession, data_dir: str, settings: Settings, *carry: str) -> Study:
     """A study of the clean catalog that keeps the given columns besides those that it models."""
-    return Study.of_listings(read_listings(spark, data_dir), carry, settings)
+    stored = read_stored_clean(spark, data_dir)
+    if stored is None:
+        return Study.of_listings(read_listings(spark, data_dir), carry, settings)
+    return Study(narrowed(stored, carry), settings)
+
+
+def open_whole_study(data_dir: str, output: Output, settings: Settings) -> Study:
+    """A study of all columns. A catalog that it has to clean stays in the output for later jobs."""
+    stored = read_stored_clean(output.spark, data_dir)
+    return Study(store_clean(data_dir, output) if stored is None else stored, settings)
 
 
 def unpack_export(data_dir: str, output: Output) -> str:

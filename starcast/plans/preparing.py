@@ -6,8 +6,8 @@ from starcast.catalog import cleaning, repair, subsets
 from starcast.catalog.study import DEFAULTS, Settings, with_split_name
 from starcast.models.split import balance
 from starcast.operators.sampling import approximate_quartile_strata, draw
-from starcast.plans.common import open_study, read_clean
-from starcast.schema import FACTORS, LISTING_COLUMNS, TARGET
+from starcast.plans.common import open_study, open_whole_study, read_clean, store_clean
+from starcast.schema import FACTORS, TARGET
 from starcast.sources.inputs import read_listings, read_row_picks
 from starcast.sources.scratch import spool
 from starcast.sources.table import Output
@@ -15,7 +15,7 @@ from starcast.sources.table import Output
 
 def catalog_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the clean catalog: each app's first sound and rated row, with numeric counts."""
-    return Output(spark, output_dir).table("clean_catalog").replace(read_clean(spark, data_dir))
+    return store_clean(data_dir, Output(spark, output_dir))
 
 
 def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,8 +66,9 @@ def train_holdout_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the clean catalog as train and a stratified holdout whose levels all occur in train."""
-    study = open_study(spark, data_dir, settings, *LISTING_COLUMNS)
-    stored = with_split_name(subsets.store_split(study, Output(spark, output_dir)))
+    output = Output(spark, output_dir)
+    study = open_whole_study(data_dir, output, settings)
+    stored = with_split_name(subsets.store_split(study, output))
     return stored.select("row_id", "app", *FACTORS, TARGET, "split_name")
 
 

@@ -6,8 +6,8 @@ from starcast.catalog import cleaning, predictions
 from starcast.catalog.study import DEFAULTS, Settings, Study, holdout
 from starcast.models.evaluation import calibration
 from starcast.models.split import levels_only_in_train
-from starcast.plans.common import open_study
-from starcast.schema import FACTORS, LISTING_COLUMNS, TARGET
+from starcast.plans.common import open_study, open_whole_study
+from starcast.schema import FACTORS, TARGET
 from starcast.sources.inputs import read_listings
 from starcast.sources.table import Output
 
@@ -16,9 +16,9 @@ def catalog_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write every clean app with its three effects and its rating by the published model."""
-    study = open_study(spark, data_dir, settings, *LISTING_COLUMNS)
-    scored = study.published_model.score(study.catalog)
-    return Output(spark, output_dir).table("scored_catalog").replace(scored)
+    output = Output(spark, output_dir)
+    study = open_whole_study(data_dir, output, settings)
+    return output.table("scored_catalog").replace(study.published_model.score(study.catalog))
 
 
 def holdout_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -79,3 +79,12 @@ def category_recommendations(
     """Recommend the ten apps that the tuned model rates highest in each category."""
     study = open_study(spark, data_dir, settings, "app")
     return predictions.recommendations(study.tuning.model.predict(study.catalog))
+
+
+def similar_app_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write for each app the five others closest in genres, the best predicted first."""
+    study = open_study(spark, data_dir, settings, "app")
+    similar = predictions.similar_apps(study.tuning.model.predict(study.catalog))
+    return Output(spark, output_dir).table("similar_apps").replace(similar)

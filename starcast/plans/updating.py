@@ -1,4 +1,4 @@
-"""Jobs that bring the update feed into stored catalogs and models, batch by batch."""
+"""Jobs that bring updates and deletions into stored catalogs and models, batch by batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,13 +7,14 @@ from starcast.catalog import chain, maintenance
 from starcast.catalog.history import ListingHistory
 from starcast.catalog.predictions import STANDARD_PENALTIES
 from starcast.catalog.study import DEFAULTS, Settings
+from starcast.catalog.withdrawal import ShrinkingCatalog, request_batches
 from starcast.functions.time import utc_date
 from starcast.models.backtest import backtest
 from starcast.operators.cells import summarise
 from starcast.plans.common import read_clean
 from starcast.schema import FACTORS, TARGET
 from starcast.sources.feed import DEFAULT_BATCHES, arrival_batches
-from starcast.sources.inputs import read_listings, read_updates
+from starcast.sources.inputs import read_listings, read_row_picks, read_updates
 from starcast.sources.scratch import checkpoint
 from starcast.sources.table import Output
 
@@ -82,6 +83,19 @@ def listing_history(
     return history.read()
 
 
+def listing_withdrawal(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+) -> DataFrame:
+    """Delete the picked rows from the catalog and its model, and show what changes for each app."""
+    catalog = ShrinkingCatalog(Output(spark, output_dir), read_listings(spark, data_dir))
+    for requests in request_batches(read_row_picks(spark, data_dir), batches):
+        catalog.withdraw(requests)
+    return catalog.outcomes()
+
+
 def retraining_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each day's new apps with the frozen model and with one refitted the night before."""
     listings, updates = read_listings(spark, data_dir), read_updates(spark, data_dir)

@@ -34,6 +34,10 @@ class Folder:
         """The number of files at any depth below this folder."""
         return self._files.getContentSummary(self._path).getFileCount()
 
+    def size(self) -> int:
+        """The bytes in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def full_path(self) -> str:
         """The absolute path with its scheme, as Spark reports it for the files that it reads."""
         return self._files.makeQualified(self._path).toString()

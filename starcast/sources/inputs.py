@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.schema import require_listing_columns
-from starcast.sources.folders import SUCCESS_MARKER, Folder
+from starcast.schema import CLEAN_SCHEMA, require_listing_columns, require_schema
+from starcast.sources.folders import SUCCESS_MARKER, Folder, fingerprint
+from starcast.sources.table import Table, label_of
 
 
 def listings_path(spark: SparkSession, data_dir: str) -> str:
@@ -24,6 +25,22 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return require_listing_columns(spark.read.parquet(listings_path(spark, data_dir)))
 
 
+def listings_label(spark: SparkSession, data_dir: str) -> str:
+    """The label of a table that was made from a folder's raw catalog as it now is."""
+    return label_of(fingerprint(spark, listings_path(spark, data_dir)))
+
+
+def read_stored_clean(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The folder's table ``clean_catalog``, unless a raw catalog beside it is not its source."""
+    table = Table(spark, f"{data_dir}/clean_catalog")
+    if not table.exists():
+        return None
+    has_listings = Folder(spark, listings_path(spark, data_dir)).exists()
+    if has_listings and table.label() != listings_label(spark, data_dir):
+        return None
+    return require_schema(table.read(), CLEAN_SCHEMA)
+
+
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of listings crawled later. Rows that share an ``update_id`` are redeliveries."""
     return require_listing_columns(spark.read.parquet(f"{data_dir}/listing_updates.parquet"))

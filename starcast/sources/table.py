@@ -10,6 +10,7 @@ Nothing is ever deleted, and a table must have one writer at a time.
 """
 
 import hashlib
+import logging
 import time
 import uuid
 from collections.abc import Callable
@@ -24,6 +25,8 @@ from starcast.sources.scratch import new_folder
 
 _LABEL_FILE = "_LABEL"
 
+_log = logging.getLogger(__name__)
+
 
 class Table:
     """The Parquet table at ``path``."""
@@ -46,6 +49,8 @@ class Table:
         if self._folder.exists():
             self._folder.move_to(self._beside("replaced"))
         Folder(self.spark, staged).move_to(self.path)
+        if _log.isEnabledFor(logging.INFO):
+            _log.info("wrote %d bytes to %s", self._folder.size(), self.path)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def refresh(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:

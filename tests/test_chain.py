@@ -1,16 +1,28 @@
 """Jobs that take the tables which other jobs have written."""
 
+import logging
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starcast.catalog import chain
-from starcast.plans.preparing import shifted_row_repair
+from starcast.plans.common import read_clean
+from starcast.plans.preparing import catalog_clean, shifted_row_repair, train_holdout_split
+from starcast.plans.scoring import catalog_score
 from starcast.plans.updating import chained_reanalysis
 from starcast.schema import SchemaError
 from starcast.sources.inputs import read_listings
 from tests.odd_tables import listing, write_tables
-from tests.support import assert_same_rows, lose_last_write, sql_records
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    lose_last_write,
+    rewritten_since,
+    sql_records,
+    written_versions,
+)
 
 
 @pytest.mark.job(chained_reanalysis, "odd")
@@ -33,6 +45,41 @@ def test_a_mistyped_or_half_written_table_is_refused(spark, odd_data, output):
         chain.clean(spark, output.path, output.path)
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [(catalog_score, {"scored_catalog"}), (train_holdout_split, {"train", "holdout"})],
+)
+def test_from_a_stored_clean_table_a_job_writes_only_its_result(
+    spark, odd_data, output, tmp_path, caplog, job, tables
+):
+    cleaned = str(tmp_path / "cleaned")
+    catalog_clean(spark, odd_data, cleaned)
+    with caplog.at_level(logging.INFO, "starcast.sources.table"):
+        assert_matches_sql(job(spark, cleaned, output.path), job.__name__, odd_data)
+    assert rewritten_since(set(), output) == tables
+    writes = [record.args for record in caplog.records if output.path in record.getMessage()]
+    sizes = {Path(path).name: size for size, path in writes}
+    assert sizes.keys() == tables
+    for name, size in sizes.items():
+        assert size >= sum(file.stat().st_size for file in Path(output.path, name).glob("part-*"))
+
+
+def test_jobs_with_one_output_folder_clean_the_catalog_once(spark, odd_data, output):
+    catalog_clean(spark, odd_data, output.path)
+    before = written_versions(output)
+    train_holdout_split(spark, odd_data, output.path)
+    assert rewritten_since(before, output) == {"train", "holdout"}
+
+
+def test_a_stored_clean_table_is_passed_over_once_its_listings_change(spark, odd_data, output):
+    raw = output.table("raw_catalog")
+    raw.replace(read_listings(spark, odd_data))
+    stored = chain.clean(spark, output.path, output.path)
+    assert set(read_clean(spark, output.path).inputFiles()) == set(stored.inputFiles())
+    raw.replace(raw.read().where("app = 'Promoted'"))
+    assert_same_rows(read_clean(spark, output.path).select("app"), [("Promoted",)])
+
+
 def test_shifted_rows_are_repaired_and_cleaning_takes_the_result(spark, tmp_path, output):
     # Made-up rows whose values stand one column too far left.
     def shifted(row_id, app, stars, reviews):

@@ -33,6 +33,13 @@ def test_a_folder_of_csv_files_is_loaded_and_shown(tmp_path, output, capsys):
     assert output.table("raw_catalog").read().count() == 1
 
 
+def test_quoted_line_breaks_are_an_option(tmp_path, output):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "apps.csv").write_text(f'{HEADER}\n"Tower\nHop",GAME,4.2\n')
+    main(["load", str(tmp_path / "files"), "--multiline", "--output-dir", output.path])
+    assert_same_rows(output.table("raw_catalog").read().select("app"), [("Tower\nHop",)])
+
+
 def test_an_option_that_a_job_does_not_take_is_refused(odd_data):
     with pytest.raises(SystemExit):
         main(["catalog_audit", odd_data, "--seed", "5"])
