@@ -173,6 +173,10 @@ EXPECTED = {
         "app n n_variants differing min_rating max_rating",
         [("Ace", 3, 2, ["rating", "genres"], 4.8, 5.0), ("Hex", 2, 1, [], 1.0, 1.0)],
     ),
+    "review_ranking": (
+        "row_id place_desc place_asc",
+        [(id_, place, place) for place, id_ in enumerate((1, 2, 4, 5, 6, 7, 10, 11, 13), start=1)],
+    ),
     "irregular_app_names": (
         "row_id reason",
         [(4, "non_ascii"), (5, "spacing"), (6, "no_letter"), (10, "missing")],
