@@ -1,11 +1,12 @@
 """Documents in blocks of bounded size, and kernels that work on one numbered group at a time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starcast.llm.workers import BATCH_BYTES, Columns, ship_library, table_maker, whole_text
 from starcast.session import shuffle_tasks
@@ -40,15 +41,36 @@ class Groups:
         return rows.repartitionById(tasks, self.key).groupBy(self.key)
 
 
-def in_blocks(docs: DataFrame, size: int, block_bytes: int = BATCH_BYTES) -> Groups:
-    """Rows of ``block``, ``doc_id`` and ``text``, given the documents' :func:`text_bytes`.
+def in_blocks(
+    docs: DataFrame, size: int, block_bytes: int = BATCH_BYTES, carry: Sequence[Column | str] = ()
+) -> Groups:
+    """Rows of ``block``, ``doc_id``, ``text`` and what they ``carry``, given :func:`text_bytes`.
 
     A row's block is a hash of its id and text. Copies of a text and rows of one source are spread
     evenly, and a block holds the same rows whatever the partitioning, also after a retry.
     """
     count = size // block_bytes + 1
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("block")
-    return Groups(docs.select(block, doc_id(), whole_text()), "block", count)
+    return Groups(docs.select(block, doc_id(), whole_text(), *carry), "block", count)
+
+
+def in_cells(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """Call ``kernel`` with the rows of both sides for each key that both have. Both are bounded."""
+    ship_library(left.sparkSession)
+    to_table, names = table_maker(schema), StructType.fromDDL(schema).names
+
+    def run_kernel(own: pa.Table, other: pa.Table) -> pa.Table:
+        return to_table(kernel(own, other) if len(own) and len(other) else dict.fromkeys(names, []))
+
+    # Spark confuses the two sides' columns if they come from one table under the same names.
+    right = right.select(*(F.col(name).alias(name) for name in right.columns))
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run_kernel, schema)
 
 
 def text_bytes(docs: DataFrame) -> int:

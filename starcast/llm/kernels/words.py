@@ -1,5 +1,7 @@
 """Words and word sequences as 64-bit hashes."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,9 +13,22 @@ from starcast.llm.kernels.ragged import Ragged
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
+class Words(NamedTuple):
+    """The distinct words of some texts, and each text as places in that ``vocabulary``."""
+
+    vocabulary: pa.Array
+    texts: Ragged
+
+
 def word_hashes(texts: pa.Array | pa.ChunkedArray) -> Ragged:
-    """The words of each text: runs without ASCII white space, with A-Z in lower case."""
-    content, offsets = Ragged.of_bytes(pc.ascii_lower(texts))
+    """The words of each text, with A-Z in lower case."""
+    vocabulary, (places, offsets) = split_words(pc.ascii_lower(texts))
+    return Ragged(hash_each(vocabulary)[places], offsets)
+
+
+def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
+    """Cut texts into runs without ASCII white space."""
+    content, offsets = Ragged.of_bytes(texts)
     solid = (content != 0x20) & ((content < 0x09) | (content > 0x0D))
     joined = np.zeros(len(content) + 1, bool)
     joined[1:-1] = solid[:-1] & solid[1:]
@@ -22,9 +37,14 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray) -> Ragged:
     ends = np.flatnonzero(solid & ~joined[1:]) + 1
 
     words = Ragged.of_lengths(content[solid], ends - starts).to_binary().dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return Ragged(hashes[words.indices.to_numpy()], np.searchsorted(starts, offsets))
+    places = Ragged(words.indices.to_numpy(), np.searchsorted(starts, offsets))
+    return Words(words.dictionary, places)
+
+
+def hash_each(words: pa.Array) -> np.ndarray:
+    """The hash of each word."""
+    spellings = words.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(words))
 
 
 def scramble(hashes: np.ndarray) -> np.ndarray:

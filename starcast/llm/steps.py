@@ -1,5 +1,7 @@
 """The stored steps of jobs that take several shuffles."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -17,6 +19,10 @@ _STEP_SETTINGS = (
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
 )
 
+_switching = threading.Lock()
+_running_steps: Counter[SparkSession] = Counter()
+_switched_on: dict[SparkSession, list[str]] = {}
+
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a table in the shared folder, which no lost executor takes along."""
@@ -32,11 +38,19 @@ def store_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame,
 
 @contextmanager
 def _step_settings(spark: SparkSession) -> Iterator[None]:
-    switched = [name for name in _STEP_SETTINGS if spark.conf.get(name) != "true"]
-    for name in switched:
-        spark.conf.set(name, "true")
+    """The first of a session's concurrent steps switches the settings on, and the last back."""
+    with _switching:
+        if spark not in _switched_on:
+            _switched_on[spark] = [key for key in _STEP_SETTINGS if spark.conf.get(key) != "true"]
+            for name in _switched_on[spark]:
+                spark.conf.set(name, "true")
+        _running_steps[spark] += 1
     try:
         yield
     finally:
-        for name in switched:
-            spark.conf.set(name, "false")
+        with _switching:
+            _running_steps[spark] -= 1
+            if not _running_steps[spark]:
+                del _running_steps[spark]
+                for name in _switched_on.pop(spark):
+                    spark.conf.set(name, "false")

@@ -35,9 +35,9 @@ _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
 
-def whole_text() -> Column:
+def whole_text(column: str = "text") -> Column:
     """A document's text, with null as empty and malformed UTF-8 as replacement characters."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias("text")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -19,6 +19,8 @@ CLASHING = (
     *("block", "shard", "slot", "digest", "length", "row", "place", "key", "count", "a", "b"),
     *("score", "margin", "start", "offset", "kept", "keep_id", "ticket", "n_docs", "lists", "list"),
     *("component_id", "prefix_counts", "piece_ids", "decoded", "token_ids", "query_id", "n_tokens"),
+    *("part", "failed", "n", "good", "rows", "spots", "node", "piece", "n_rows", "first", "best"),
+    *("word", "bit", "bits", "ratio", "group", "family", "options", "audit", "n_words", "counts"),
 )
 
 ODD_ROWS = [
