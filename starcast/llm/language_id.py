@@ -1,92 +1,115 @@
 """Language identification by compression: a text is shortest with its own language's dictionary."""
 
-from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.kernels.ragged import Ragged
+from starcast.llm.steps import store
 from starcast.llm.workers import column_function, on_all_cores, whole_text
-from starcast.session import small_table
+from starcast.operators.joins import Lookup, attach
+from starcast.sources.scratch import measured
 from starcast.sources.table import Table
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.01
-# The bound on the dictionaries together, which are broadcast.
-LARGEST_MODEL_BYTES = 32 << 20
+# The bound on the dictionaries that are broadcast at one time.
+GROUP_BYTES = 8 << 20
 
 _COMPRESSION_LEVEL = 6
 # Shorter matches occur by chance in every language, and cost about as much as they save.
 _MIN_MATCH = 5
 # A long text would soon serve as its own dictionary, so it is compressed in separate windows.
 _WINDOW_BYTES = 4096
-_EXCERPT_CHARACTERS = 512
-_LETTER = regex.compile(r"\p{L}")
-_VERDICT = "lang_pred string, score double, margin double, rejected boolean"
+_LETTER = r"\p{L}"
+_STANDINGS = "array<struct<size: bigint, lang: string>>"
 
 
 @dataclass(frozen=True)
 class LanguageDictionaries:
-    """Sample text of each language, used as a raw-content Zstandard dictionary."""
+    """A table of each ``lang`` and its ``sample``, used as a raw-content Zstandard dictionary."""
 
-    samples: dict[str, bytes]
+    samples: DataFrame
+    count: int
+    largest_bytes: int
 
     @classmethod
     def fit(
         cls, docs: DataFrame, docs_per_language: int = 512, dictionary_bytes: int = 128 << 10
     ) -> "LanguageDictionaries":
-        """Learn from the rows that have a ``lang`` and a letter in their ``text``.
+        """Learn any number of languages, from the rows with a ``lang`` and a letter in ``text``.
 
-        About ``docs_per_language`` of each language are drawn by a hash, and never more than twice
-        that many on average. An excerpt of each goes into the dictionary until it is full.
+        Up to ``docs_per_language`` of each are drawn by a hash. Every one of those gives an excerpt
+        from anywhere in its text, as long as an equal share of the ``dictionary_bytes``.
         """
+        if not 2 * docs_per_language <= dictionary_bytes <= GROUP_BYTES:
+            raise ValueError(f"a dictionary has two bytes per document, and at most {GROUP_BYTES}")
         labelled = docs.select("doc_id", F.col("lang").cast("string"), "text").where(
-            F.col("lang").isNotNull() & F.col("text").rlike(_LETTER.pattern)
+            F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
         )
-        most_languages = LARGEST_MODEL_BYTES // dictionary_bytes
-        sizes = labelled.groupBy("lang").count().limit(most_languages + 1).collect()
-        if len(sizes) > most_languages:
-            raise ValueError(f"over {most_languages} languages need a smaller dictionary_bytes")
+        sizes = Lookup.of(labelled.groupBy("lang").agg(F.count("*").alias("n_docs")), ["lang"])
 
-        known = small_table(docs.sparkSession, sizes, "lang string, n_docs bigint")
         draw = F.xxhash64("doc_id", "text")
-        spare = F.greatest(F.char_length("text") - _EXCERPT_CHARACTERS, F.lit(0))
+        share = F.expr(f"int({dictionary_bytes} div least(n_docs, {docs_per_language})) - 1")
+        spare = F.greatest(F.char_length("text") - share, F.lit(0))
         first = (F.pmod(F.shiftright(draw, 32), spare + 1) + 1).cast("int")
-        excerpt = F.substring(whole_text(), first, _EXCERPT_CHARACTERS).alias("excerpt")
-        drawn = (
-            labelled.join(F.broadcast(known), "lang")
-            .withColumn("ticket", F.pmod(draw, "n_docs"))
-            .where(F.col("ticket") < docs_per_language)
-            .select("ticket", "lang", excerpt)
-        )
-        rows = drawn.orderBy(*drawn.columns).limit(2 * docs_per_language * len(sizes)).collect()
-
-        excerpts = defaultdict(dict)
-        for row in rows:
-            excerpts[row.lang][row.excerpt.lower()] = None
-        joined = {lang: "\n".join(excerpts[lang]).encode() for lang in sorted(excerpts)}
-        return cls({lang: sample[:dictionary_bytes] for lang, sample in joined.items()})
+        lowered = F.lower(F.substring(whole_text(), first, share)).cast("binary")
+        excerpt = F.substring(lowered, 1, share).cast("string").alias("excerpt")
+        # Twice as many tickets as are needed win, which bounds what meets in a language's task.
+        drawn = attach(labelled, sizes).where(F.pmod(draw, "n_docs") < 2 * docs_per_language)
+        excerpts = drawn.groupBy("lang", excerpt).agg(F.min(draw).alias("draw"))
+        in_order = F.sort_array(F.collect_list(F.struct("draw", "excerpt")))["excerpt"]
+        sample = F.array_join(F.slice(in_order, 1, docs_per_language), "\n").cast("binary")
+        return cls._of(excerpts.groupBy("lang").agg(sample.alias("sample")))
 
     def save(self, table: Table) -> None:
         """Write one row per language."""
-        table.replace(small_table(table.spark, self.samples.items(), "lang string, sample binary"))
+        table.replace(self.samples)
 
     @classmethod
     def load(cls, table: Table) -> "LanguageDictionaries":
         """Read saved dictionaries."""
-        return cls({lang: bytes(sample) for lang, sample in sorted(table.read().collect())})
+        return cls._of(table.read())
+
+    def standings(self, docs: DataFrame) -> DataFrame:
+        """Each document as a struct ``row``, with its ``text`` and the two ``best`` languages.
+
+        The dictionaries are broadcast in groups of bounded size. If there are several, the rows are
+        stored with their standings after each, so a worker never holds more than one group.
+        """
+        spark, rows = docs.sparkSession, on_all_cores(docs).select(F.struct("*").alias("row"))
+        text = whole_text("row.text")
+        for number, (group, is_last) in enumerate(self._groups()):
+            shared = spark.sparkContext.broadcast(group)
+            best = _best_two(spark, shared, text)
+            if number:
+                best = F.slice(F.sort_array(F.concat("best", best)), 1, 2)
+            rows = rows.withColumn("best", best)
+            if not is_last:
+                rows = store(rows)
+                shared.destroy()
+        return rows.select("*", text)
+
+    @classmethod
+    def _of(cls, samples: DataFrame) -> "LanguageDictionaries":
+        largest = F.coalesce(F.max(F.length("sample")), F.lit(1))
+        stored, figures = measured(samples, store, count=F.count("*"), largest_bytes=largest)
+        return cls(stored, **figures)
 
-    def verdict(self, spark: SparkSession, min_margin: float) -> Column:
-        """A struct of the columns that :func:`identify_languages` adds."""
-        samples = spark.sparkContext.broadcast(self.samples)
-        classify = column_function(spark, lambda: _Classifier(samples.value, min_margin), _VERDICT)
-        return classify(whole_text())
+    def _groups(self) -> Iterator[tuple[dict[str | None, bytes], bool]]:
+        """The dictionaries by name. Fewer than two get a nameless rival that has no sample."""
+        size, remaining = max(GROUP_BYTES // self.largest_bytes, 1), self.samples
+        for start in range(0, max(self.count, 1), size):
+            group = {lang: bytes(sample) for lang, sample in remaining.orderBy("lang").take(size)}
+            yield group | ({None: b""} if self.count < 2 else {}), start + size >= self.count
+            remaining = self.samples.where(F.col("lang") > max(group, default=""))
 
 
 def identify_languages(
@@ -98,52 +121,60 @@ def identify_languages(
         The language of the smallest size; on a tie, the first by name. It is ``und`` for a text
         that is null or has no letter, and when no language was learned.
     ``margin``
-        By what share that size is below the next best.
+        By what share that size is below the next best; 0 for ``und``.
     ``score``
-        A confidence from 0 to 1, in which each byte saved doubles a language's odds. 0 for ``und``.
+        A confidence from 0 to 1 that rises with the margin, and is a half at a margin of 1%.
     ``rejected``
         Whether the text is ``und`` or its margin is below ``min_margin``.
+
+    These replace any input columns of the same names. Repeated rows each get the same verdict, and
+    an empty table stays empty.
     """
-    verdict = dictionaries.verdict(docs.sparkSession, min_margin)
-    names = ("lang_pred", "score", "margin", "rejected")
-    return on_all_cores(docs).withColumns({name: verdict[name] for name in names})
+    verdict = _verdict(dictionaries, min_margin)
+    kept = [F.col("row")[name].alias(name) for name in docs.drop(*verdict).columns]
+    added = [column.alias(name) for name, column in verdict.items()]
+    return dictionaries.standings(docs).select(*kept, *added)
 
 
 def drop_unidentified(
     docs: DataFrame, dictionaries: LanguageDictionaries, min_margin: float = MIN_MARGIN
 ) -> DataFrame:
     """The rows that :func:`identify_languages` does not reject, with their columns unchanged."""
-    return on_all_cores(docs).where(~dictionaries.verdict(docs.sparkSession, min_margin).rejected)
+    rejected = _verdict(dictionaries, min_margin)["rejected"]
+    return dictionaries.standings(docs).where(~rejected).select("row.*")
+
+
+def _verdict(dictionaries: LanguageDictionaries, min_margin: float) -> dict[str, Column]:
+    decided = F.col("text").rlike(_LETTER) & (dictionaries.count > 0)
+    winner, rival = F.get("best", 0), F.get("best", 1)
+    saved = F.greatest(rival["size"] - winner["size"], F.lit(0))
+    margin = F.when(decided, saved / rival["size"]).otherwise(0.0)
+    return {
+        "lang_pred": F.when(decided, winner["lang"]).otherwise(UNDETERMINED),
+        "score": margin / (margin + MIN_MARGIN),
+        "margin": margin,
+        "rejected": ~decided | (margin < min_margin),
+    }
+
+
+def _best_two(spark: SparkSession, samples: Broadcast, text: Column) -> Column:
+    return column_function(spark, lambda: _Contest(samples.value), _STANDINGS)(text)
 
 
-class _Classifier:
-    """One task's compressors. With fewer than two languages, the rivals have no dictionary."""
+class _Contest:
+    """One task's compressors, which give each text's two smallest sizes. No nameless one wins."""
 
-    def __init__(self, samples: dict[str, bytes], min_margin: float) -> None:
-        self._names = np.array([*samples, UNDETERMINED], object)
-        rivals = [b""] * (2 - len(samples))
-        self._compressors = [_compressor(sample) for sample in (*samples.values(), *rivals)]
-        self._languages = len(samples)
-        self._min_margin = min_margin
+    def __init__(self, samples: dict[str | None, bytes]) -> None:
+        self._names = pa.array(samples.keys(), pa.string())
+        self._compressors = list(map(_compressor, samples.values()))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         folded = Ragged.of_bytes(pc.utf8_lower(texts))
         sizes = np.array([self._sizes(text) for text in folded.rows()])
-        has_letter = np.array([bool(_LETTER.search(text)) for text in texts.to_pylist()])
-        decided = has_letter & (self._languages > 0)
-
-        winner = sizes[:, : max(self._languages, 1)].argmin(axis=1, keepdims=True)
-        best = np.take_along_axis(sizes, winner, axis=1)
-        rival = np.where(np.arange(sizes.shape[1]) == winner, np.inf, sizes).min(axis=1)
-        margin = decided * np.maximum(rival - best[:, 0], 0) / np.maximum(rival, 1)
-        odds = np.exp2(sizes.min(axis=1, keepdims=True) - sizes)
-        verdict = {
-            "lang_pred": pa.array(self._names[np.where(decided, winner[:, 0], -1)], pa.string()),
-            "score": decided * np.take_along_axis(odds, winner, axis=1)[:, 0] / odds.sum(axis=1),
-            "margin": margin,
-            "rejected": ~decided | (margin < self._min_margin),
-        }
-        return pa.record_batch(verdict).to_struct_array()
+        best = np.argsort(np.where(self._names.is_null(), np.inf, sizes), kind="stable")[:, :2]
+        columns = np.take_along_axis(sizes, best, axis=1).ravel(), self._names.take(best.ravel())
+        entries = pa.StructArray.from_arrays(columns, ["size", "lang"])
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * best.shape[1], entries)
 
     def _sizes(self, text: np.ndarray) -> list[int]:
         windows = [text[at : at + _WINDOW_BYTES] for at in range(0, len(text), _WINDOW_BYTES)]

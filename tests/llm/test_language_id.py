@@ -3,10 +3,12 @@
 import random
 
 import pytest
+import zstandard
 
+from starcast.llm import language_id
 from starcast.llm.language_id import LanguageDictionaries, drop_unidentified, identify_languages
 from starcast.llm.queries import document_languages, read_documents
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import ODD_ROWS, prose, with_clashing_columns
 from tests.support import assert_same_rows, sample_data
 
 SYLLABLES = {"north": "sk vik or ul fj en ba", "south": "ma lo ci an te qu ri"}
@@ -26,15 +28,59 @@ def dictionaries(labelled):
     return LanguageDictionaries.fit(labelled, docs_per_language=30)
 
 
+def samples_of(dictionaries):
+    return {lang: bytes(sample) for lang, sample in sorted(dictionaries.samples.collect())}
+
+
 def test_the_sample_is_bounded_and_does_not_depend_on_partitions(labelled, dictionaries):
-    assert list(dictionaries.samples) == ["north", "south"]
-    assert len(dictionaries.samples["north"]) < 2 * len(dictionaries.samples["south"])
-    assert LanguageDictionaries.fit(labelled.repartition(5), docs_per_language=30) == dictionaries
+    samples = samples_of(dictionaries)
+    assert list(samples) == ["north", "south"]
+    assert len(samples["north"]) < 2 * len(samples["south"])
+    assert samples_of(LanguageDictionaries.fit(labelled.repartition(5), 30)) == samples
+
+
+def test_every_drawn_row_has_a_share_of_a_small_dictionary(labelled):
+    for sample in samples_of(LanguageDictionaries.fit(labelled, 30, dictionary_bytes=900)).values():
+        assert [len(excerpt) for excerpt in sample.split(b"\n")] == [29] * 30
 
 
 def test_dictionaries_survive_saving(dictionaries, output):
     dictionaries.save(output.table("languages"))
-    assert LanguageDictionaries.load(output.table("languages")) == dictionaries
+    loaded = LanguageDictionaries.load(output.table("languages"))
+    assert samples_of(loaded) == samples_of(dictionaries)
+
+
+def compressed_size(text, sample):
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        6, source_size=4096, dict_size=128 << 10, min_match=5
+    )
+    dictionary = zstandard.ZstdCompressionDict(sample, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+    data = text.lower().encode()
+    return sum(len(compressor.compress(data[at : at + 4096])) for at in range(0, len(data), 4096))
+
+
+@pytest.mark.parametrize("group_bytes", [language_id.GROUP_BYTES, 8000], ids=["at once", "by twos"])
+def test_verdicts_are_those_of_compressing_with_each_dictionary(frame, monkeypatch, group_bytes):
+    monkeypatch.setattr(language_id, "GROUP_BYTES", group_bytes)
+    chance, pool = random.Random(4), " ".join(SYLLABLES.values()).split()
+    langs = {lang: " ".join(chance.sample(pool, 9)) for lang in ("", "B", "a", "～", "😀")}
+    rows = [(prose(chance, n, langs[lang]), lang) for lang in langs for n in range(1, 90, 4)]
+    rows += [(prose(chance, 2000, " ".join(pool)).upper(), None), *((t, None) for _, t in ODD_ROWS)]
+    docs = with_clashing_columns(frame([(id_, *row) for id_, row in enumerate(rows)], SCHEMA))
+    dictionaries = LanguageDictionaries.fit(docs.where("doc_id % 2 = 0"), dictionary_bytes=4000)
+
+    expected, samples = [], samples_of(dictionaries)
+    for doc_id, (text, _) in enumerate(rows):
+        winner, margin = "und", 0.0
+        if any(map(str.isalpha, text or "")):
+            sizes = sorted((compressed_size(text, samples[lang]), lang) for lang in langs)
+            winner, margin = sizes[0][1], (sizes[1][0] - sizes[0][0]) / sizes[1][0]
+        expected.append((doc_id, winner, margin / (margin + 0.01), margin, margin < 0.01))
+    found = identify_languages(docs, dictionaries)
+    assert_same_rows(found.select("doc_id", "lang_pred", "score", "margin", "rejected"), expected)
+    assert 10 < sum(row[-1] for row in expected) < len(rows) / 2
 
 
 def test_the_whole_text_decides_in_any_case(documents, dictionaries):
@@ -43,14 +89,15 @@ def test_the_whole_text_decides_in_any_case(documents, dictionaries):
     texts = [north[:200], south[:200].upper(), north[:6000] + south, south[:6000] + north]
     found = sorted(identify_languages(documents(enumerate(texts)), dictionaries).collect())
     assert [row.lang_pred for row in found] == ["north", "south", "south", "north"]
-    assert all(row.score > 0.99 and not row.rejected for row in found)
+    assert all(row.score > 0.8 and not row.rejected for row in found)
 
 
 def test_narrow_margins_and_texts_without_letters_are_rejected(documents, dictionaries):
     clear = prose(random.Random(3), 40, SYLLABLES["south"])
     docs = documents(enumerate([None, "", "12 + 34 = 46!", "中文", "a", clear]))
-    expected = [*[("und", 0.0, True)] * 3, *[("north", 0.5, True)] * 2, ("south", 1.0, False)]
-    found = identify_languages(docs, dictionaries).select("lang_pred", "score", "rejected")
+    expected = [*[("und", 0.0, True)] * 3, *[("north", 0.0, True)] * 2, ("south", 1.0, False)]
+    judged = identify_languages(docs, dictionaries)
+    found = judged.selectExpr("lang_pred", "round(score, 1)", "rejected")
     assert_same_rows(found, expected)
     assert_same_rows(drop_unidentified(docs, dictionaries), docs.where("doc_id = 5").collect())
 
@@ -67,8 +114,8 @@ def test_fewer_than_two_languages(labelled, learned, expected):
     assert {(row.lang_pred, row.rejected) for row in found} == {(expected, expected == "und")}
 
 
-def test_dictionaries_too_large_to_broadcast_are_refused(labelled):
-    with pytest.raises(ValueError, match="languages"):
+def test_a_dictionary_too_large_to_broadcast_is_refused(labelled):
+    with pytest.raises(ValueError, match="at most"):
         LanguageDictionaries.fit(labelled, dictionary_bytes=32 << 20)
 
 
