@@ -12,13 +12,15 @@ hashes. A row without a ``doc_id`` links with nothing, and repeated rows each ge
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.components import connect, to_root
-from starcast.llm.shingles import PARITY_WORDS, ranked_sets
-from starcast.llm.steps import store
+from starcast.llm.families import CROWDED_PAIRS, find_families, links_within, pairs_across
+from starcast.llm.shingles import ranked_sets
+from starcast.llm.steps import store, store_counted
 from starcast.llm.workers import BATCH_BYTES
 from starcast.operators.joins import Lookup
 from starcast.operators.ordering import keep_first
@@ -26,6 +28,9 @@ from starcast.operators.ordering import keep_first
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
+# The most documents that read one copy of a posting list.
+_TEAM_READERS = 256
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -56,13 +61,21 @@ class JaccardJoin:
 
         The pairs within a group of near copies are never listed. A first pass compares each prefix
         shingle's documents with the most central of them only, which already ties such a group
-        together. A second pass takes every remaining candidate that lies across two groups.
+        together. A second pass takes every remaining candidate that lies across two groups: within
+        :mod:`~starcast.llm.families` where postings are crowded, and by joining them elsewhere.
         """
         roots = connect(self._verify(_with_leaders(_postings(self._prefixes()))))
-        weights = store(roots.groupBy("root").count().toDF("component", "weight"))
-        grouped = to_root(self._prefixes(), "component", roots).join(weights, "component", "left")
-        across = self._verify(self._across_groups(_postings(store(grouped))))
-        roots = connect(across.selectExpr("component_a AS a", "component_b AS b"), roots)
+        postings = _postings(store(to_root(self._prefixes(), "component", roots)))
+        contested = _contested(postings.withColumn("group", F.col("component")))
+        entries, n_crowded = store_counted(contested, f"n_pairs > {CROWDED_PAIRS}")
+        links = []
+        if n_crowded:
+            placed = entries.join(find_families(entries), "component", "left")
+            links.append(store(self._within_families(placed.where("family IS NOT NULL"))))
+            group = F.coalesce("family", "component").alias("group")
+            entries = store(_contested(placed.select(*postings.columns, group)))
+        across = self._verify(self._across_groups(entries)).select("component_a", "component_b")
+        roots = connect(reduce(DataFrame.union, links, across.toDF("a", "b")), roots)
 
         own = self.distinct_sets.select("digest", F.col("doc_id").alias("component_id"))
         return self._per_document(to_root(own, "component_id", roots), "component_id")
@@ -77,69 +90,86 @@ class JaccardJoin:
 
         Mutual near copies have quadratically many links; prefer :meth:`components` for those.
         """
-        postings = _postings(self._prefixes().withColumn("weight", F.lit(0)))
-        links = self._verify(self._across_groups(postings))
+        postings = _postings(self._prefixes()).withColumn("group", F.col("doc_id"))
+        links = self._verify(self._across_groups(store(_contested(postings))))
         ends = F.least("a", "b").alias("set_a"), F.greatest("a", "b").alias("set_b")
         return store(links.select(*ends, "jaccard"))
 
-    def _prefixes(self) -> DataFrame:
-        """The lengthened prefix of each set, which starts as a component of its own."""
+    def _sets(self) -> DataFrame:
+        """The distinct sets, each with the length ``n_prefix`` of its lengthened prefix."""
         above, below = self.threshold.as_integer_ratio()
         overlap = F.expr(f"({above} * n_shingles + {below - 1}) div {below}")
         length = (F.size("shared") - overlap + F.col("matches")).cast("int")
+        return self.distinct_sets.withColumn("n_prefix", length).drop("digest", "parities")
+
+    def _prefixes(self) -> DataFrame:
+        """The prefix of each set, which starts as a component of its own."""
         columns = {
-            "prefix": F.slice("shared", 1, length),
+            "prefix": F.slice("shared", 1, F.col("n_prefix")),
             "n_shared": F.size("shared"),
             "component": F.col("doc_id"),
         }
-        return self.distinct_sets.withColumns(columns).drop("shared", "digest")
+        return self._sets().withColumns(columns).drop("shared", "n_prefix")
 
-    def _across_groups(self, postings: DataFrame) -> DataFrame:
-        """Join the postings of each shingle that belong to different components.
+    def _within_families(self, entries: DataFrame) -> DataFrame:
+        from_here, size = F.col("rest") + 1, F.col("n_shingles")
+        first_matches = entries.where(self._reaches(from_here, size + from_here))
+        marked = first_matches.withColumn("early", self._reaches(from_here, 2 * size))
+        return links_within(marked, self._sets(), self.threshold)
 
-        The heaviest component of a shingle reads a list of its own, which holds only the others.
-        The smaller set of a pair is the listed one, for which a shorter prefix is enough.
+    def _across_groups(self, entries: DataFrame) -> DataFrame:
+        """Join the postings of each shingle that belong to different groups.
 
-        A text just too far from a large group of near copies matches all of their prefixes. Each
-        differing parity proves a shingle that only one side has, which ends most such pairs here.
+        The largest group of a shingle reads a list of its own, which holds only the others. Many
+        readers are dealt into teams, each with a copy of the list, so no key gives a task too much.
+        The smaller set of a pair is the listed one, for which a shorter prefix is enough.
         """
-        heaviest = F.max(F.struct("weight", "component")).component.alias("heaviest")
-        mixed = (F.min("component") != F.max("component")).alias("mixed")
-        contested = store(postings.groupBy("shingle").agg(heaviest, mixed).where("mixed"))
-        inside = F.col("component") == F.col("heaviest")
-        entries = store(postings.join(contested, "shingle").withColumn("inside", inside))
-
-        readers = F.expr("explode(if(inside, array(false), array(false, true)))")
+        teams = F.expr(f"(if(inside, n_inside, n_outside) - 1) div {_TEAM_READERS} + 1")
         early = self._reaches(F.col("rest") + F.col("matches"), 2 * F.col("n_shingles"))
-        a, b = (_side(name, "n_shared", "parities") for name in "ab")
-        listed = entries.where(early).select("shingle", readers.alias("inside"), b)
-        joined = entries.select("shingle", "inside", a).join(listed, ["shingle", "inside"])
-
+        key = ["shingle", "inside", "team"]
+        readers = entries.withColumn("team", F.pmod(F.xxhash64("doc_id"), teams))
+        listed = (
+            entries.where(early)
+            .withColumn("inside", F.expr("explode(if(inside, array(false), array(false, true)))"))
+            .withColumn("team", F.explode(F.sequence(F.lit(0), teams - 1)))
+            .select(*key, _side("b", "group"))
+        )
         larger = "(a.n_shingles, a.doc_id) > (b.n_shingles, b.doc_id)"
-        words = [f"bit_count(a.parities[{at}] ^ b.parities[{at}])" for at in range(PARITY_WORDS)]
-        most = F.expr(f"(bigint(a.n_shared) + b.n_shared - {' - '.join(words)}) div 2")
-        near = self._reaches(most, F.col("a.n_shingles") + F.col("b.n_shingles"))
-        return joined.where(f"a.component != b.component AND {larger}").where(near)
+        joined = readers.select(*key, _side("a", "group")).join(listed, key)
+        return joined.where(f"a.group != b.group AND {larger}")
 
     def _verify(self, matched: DataFrame) -> DataFrame:
-        """The links among the pairs of postings ``a`` and ``b`` that have enough matches."""
-        needed = F.least("a.matches", "b.matches")
-        sizes = F.col("a.n_shingles") + F.col("b.n_shingles")
+        """The links among the pairs of postings ``a`` and ``b``."""
+        candidates = self._beside(store(self._candidates(matched)), "n_shingles", "shared")
+        overlap = F.size(F.array_intersect("shared_a", "shared_b")).cast("long")
+        sizes = F.col("n_shingles_a") + F.col("n_shingles_b")
+        links = candidates.where(self._reaches(overlap, sizes))
+        return links.withColumn("jaccard", overlap / (sizes - overlap))
+
+    def _candidates(self, matched: DataFrame) -> DataFrame:
+        """The pairs that have enough matches, and that their parities do not rule out.
+
+        Each differing parity proves a shingle that only one side has.
+        """
+        needed = F.least("a.matches", "b.matches").alias("needed")
+        sizes = (F.col("a.n_shingles") + F.col("b.n_shingles")).alias("sizes")
+        in_both = (F.col("a.n_shared").cast("long") + F.col("b.n_shared")).alias("in_both")
         possible = F.least(F.least("a.rest", "b.rest") + needed, "a.n_shingles", "b.n_shingles")
         pair = [F.col(f"{side}.doc_id").alias(side) for side in "ab"]
         groups = [F.col(f"{side}.component").alias(f"component_{side}") for side in "ab"]
         hits = matched.where(self._reaches(possible, sizes))
-        counted = hits.groupBy(*pair, *groups, needed.alias("needed")).count()
-        candidates = store(counted.where("count >= needed"))
-
+        counted = hits.groupBy(*pair, *groups, needed, sizes, in_both).count()
+        signed = self._beside(counted.where("count >= needed"), "parities")
+        at_most = F.floor((F.col("in_both") - _differing_bits("parities_a", "parities_b")) / 2)
+        near = signed.where(self._reaches(at_most, F.col("sizes")))
+        return near.select("a", "b", "component_a", "component_b")
+
+    def _beside(self, pairs: DataFrame, *names: str) -> DataFrame:
+        """Add some columns of the sets at both ends of each pair."""
         for side in "ab":
-            names = side, f"n_{side}", f"shared_{side}"
-            sets = self.distinct_sets.select("doc_id", "n_shingles", "shared").toDF(*names)
-            candidates = candidates.join(sets, side)
-        overlap = F.size(F.array_intersect("shared_a", "shared_b")).cast("long")
-        sizes = F.col("n_a") + F.col("n_b")
-        links = candidates.where(self._reaches(overlap, sizes))
-        return links.withColumn("jaccard", overlap / (sizes - overlap))
+            sets = self.distinct_sets.select("doc_id", *names)
+            pairs = pairs.join(sets.toDF(side, *(f"{name}_{side}" for name in names)), side)
+        return pairs
 
     def _reaches(self, overlap: Column, sizes: Column) -> Column:
         """Whether an overlap links two sets whose sizes add up to ``sizes``, in whole numbers."""
@@ -182,8 +212,31 @@ def _with_leaders(postings: DataFrame) -> DataFrame:
     return paired.where("a.doc_id != b.doc_id")
 
 
+def _contested(postings: DataFrame) -> DataFrame:
+    """The postings of the shingles that several groups have, marked if ``inside`` the largest."""
+    largest = F.max(F.struct("count", "group"))
+    shares = postings.groupBy("shingle", "group").count()
+    lists = shares.groupBy("shingle").agg(
+        largest["group"].alias("largest"),
+        largest["count"].alias("n_inside"),
+        (F.sum("count") - largest["count"]).alias("n_outside"),
+        pairs_across("count").alias("n_pairs"),
+    )
+    entries = postings.join(store(lists.where("n_outside > 0")), "shingle")
+    return entries.withColumn("inside", F.col("group") == F.col("largest")).drop("largest")
+
+
+def _differing_bits(one: str, other: str) -> Column:
+    """Between two arrays of parities, after folding the longer to the length of the shorter."""
+    width, longest = (f"{which}(size({one}), size({other}))" for which in ("least", "greatest"))
+    both = f"coalesce(get({one}, at), 0) ^ coalesce(get({other}, at), 0)"
+    folded = f"aggregate(sequence(word, {longest} - 1, {width}), 0L, (bits, at) -> bits ^ {both})"
+    return F.expr(f"aggregate(sequence(0, {width} - 1), 0L, (n, word) -> n + bit_count({folded}))")
+
+
 def _side(name: str, *more: str) -> Column:
-    return F.struct("doc_id", "component", "n_shingles", "matches", "rest", *more).alias(name)
+    fields = "doc_id", "component", "n_shingles", "n_shared", "matches", "rest"
+    return F.struct(*fields, *more).alias(name)
 
 
 def _linkable() -> Column:

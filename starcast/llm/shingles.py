@@ -17,8 +17,7 @@ from starcast.llm.kernels.words import shingle_sets, word_hashes
 from starcast.llm.routing import ANSWERS, PARCELS, Route, answered, reply
 from starcast.llm.workers import Columns
 
-MOST_MATCHES = 8
-PARITY_WORDS = 4
+_PARITIES_PER_SHINGLE = 2
 # The cost of comparing one shingle in a verification, in units of one joined posting.
 _COMPARISON_COST = 0.1
 
@@ -36,7 +35,8 @@ def ranked_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes: i
 
     ``digest``      equal for equal sets
     ``shared``      the 64-bit hashes of the other shingles, rarest first
-    ``parities``    a bit for each class of hashes, set if an odd number of those fall in it
+    ``parities``    a bit for each class of hashes, set if an odd number of those fall in it; the
+                    number of classes is a power of two that grows with the set
     ``matches``     how many prefix shingles a partner must share; see :func:`choose_matches`
     ``commonness``  the mean log frequency, which is highest near the centre of a group of copies
     """
@@ -55,7 +55,7 @@ def choose_matches(frequencies: np.ndarray, size: int, overlap: int) -> int:
     must be joined. In return it thins out the chance candidates, those that meet the prefix in
     some shingles but not in all, each of which would be compared with the whole set.
     """
-    matches = np.arange(1, min(MOST_MATCHES, overlap) + 1)
+    matches = np.arange(1, overlap + 1)
     lengths = len(frequencies) - overlap + matches
     postings = np.cumsum(frequencies - 1)[lengths - 1]
     chance_candidates = (postings - lengths * (frequencies[0] - 1)) / matches**2
@@ -104,7 +104,7 @@ class _Ranking:
 
 
 def _parities(shingles: np.ndarray) -> np.ndarray:
-    classes = 64 * PARITY_WORDS
+    classes = max(1 << (_PARITIES_PER_SHINGLE * len(shingles) - 1).bit_length(), 64)
     return np.packbits(np.bincount(shingles % classes, minlength=classes) & 1).view(np.int64)
 
 

@@ -1,16 +1,20 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 
+from starcast.llm import families
 from starcast.llm.components import connect
 from starcast.llm.jaccard_join import JaccardJoin, drop_near_duplicates
+from starcast.llm.kernels import overlaps
+from starcast.llm.kernels.ragged import Ragged
 from starcast.llm.kernels.words import shingle_sets, word_hashes
-from starcast.llm.shingles import MOST_MATCHES, choose_matches
+from starcast.llm.shingles import choose_matches
 from tests.llm.support import ODD_ROWS, awkward_texts, links_of, prose, roots_of, shingles_of
 from tests.support import assert_same_rows
 
@@ -115,6 +119,79 @@ def test_near_misses_are_not_paired_with_a_whole_crowd(documents, joined):
     assert joined[-1] < len(near) * len(far) / 100
 
 
+@pytest.fixture
+def work(monkeypatch):
+    """The joined postings, the stored candidates, and the documents sent to tiles."""
+    counts, candidates, in_cells = Counter(), JaccardJoin._candidates, families.in_cells
+
+    def counting_candidates(self, matched):
+        counts.update(postings=matched.count(), candidates=candidates(self, matched).count())
+        return candidates(self, matched)
+
+    def counting_cells(left, right, *arguments):
+        counts.update(seats=left.count() + right.count())
+        return in_cells(left, right, *arguments)
+
+    monkeypatch.setattr(JaccardJoin, "_candidates", counting_candidates)
+    monkeypatch.setattr(families, "in_cells", counting_cells)
+    return counts
+
+
+def filled_in(chance, pages, words, every=10):
+    """Pages from one template, in which every so many words there is a choice of three."""
+    template = list(enumerate(prose(chance, words).split()))
+    return [
+        " ".join(word if at % every else f"{at}{chance.choice('xyz')}" for at, word in template)
+        for _ in range(pages)
+    ]
+
+
+def test_pages_from_one_template_are_not_stored_pair_by_pair(documents, work):
+    rows = list(enumerate(filled_in(random.Random(8), pages=400, words=1000)))
+    assert JaccardJoin.of(documents(rows)).components().where("doc_id != component_id").isEmpty()
+    assert work["candidates"] < 400 * 399 / 2 / 100
+    assert work["postings"] < 400 * 300 and work["seats"] == 2 * 400
+
+
+def test_two_groups_just_too_far_apart_cost_in_proportion_to_their_size(documents, work):
+    def cost(size):
+        page = prose(random.Random(9), 400).split()
+        other = [f"other{at}" if at % 30 == 15 and at < 360 else it for at, it in enumerate(page)]
+        rows = [(n, f"{' '.join(other if n % 2 else page)} own{n}") for n in range(size)]
+        work.clear()
+        found = JaccardJoin.of(documents(rows)).components()
+        assert found.where("component_id != doc_id % 2").isEmpty()
+        return work.total()
+
+    smaller = cost(600)
+    assert cost(1200) < 2.1 * smaller
+    assert work["seats"] == 0
+
+
+def test_families_in_many_small_tiles_lose_no_link(documents, many_tasks, monkeypatch):
+    monkeypatch.setattr(families, "TILE_DOCUMENTS", 24)
+    monkeypatch.setattr("starcast.llm.jaccard_join._TEAM_READERS", 3)
+    chance = random.Random(10)
+    texts = [*filled_in(chance, 150, 160, every=13), *filled_in(chance, 90, 100, every=14)]
+    texts += [f"{one[:300]} {other[200:]}" for one, other in zip(texts[:20], texts[-20:])]
+    rows = [*enumerate(chance.sample(texts, len(texts)), 20_000), *ROWS]
+    expected = expected_components(rows)
+    assert 20 < len({component for id_, _, component in expected[: len(texts)]}) < len(texts) - 50
+    assert_same_rows(JaccardJoin.of(documents(rows)).components(), expected)
+
+
+@pytest.mark.parametrize("product_speed", [0, 4, 10**6])
+def test_overlaps_are_the_same_by_product_and_by_pairs(monkeypatch, product_speed):
+    monkeypatch.setattr(overlaps, "_PRODUCT_SPEED", product_speed)
+    monkeypatch.setattr(overlaps, "_WORKING_NUMBERS", 64)
+    chance = random.Random(11)
+    for shape in (0, 3), (1, 1), (9, 20):
+        left, right = ([chance.sample(range(-9, 30), n % 25) for n in range(of)] for of in shape)
+        sides = (Ragged.of_lists(pa.array(of, pa.list_(pa.int64()))) for of in (left, right))
+        expected = [[len(set(one) & set(other)) for other in right] for one in left]
+        assert overlaps.overlaps(*sides).tolist() == expected
+
+
 def test_components_of_a_long_path_and_of_a_star_with_a_large_centre(frame):
     path = random.Random(7).sample(range(60), 60)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 140)), (7, 7), (500, 500)]
@@ -125,7 +202,8 @@ def test_components_of_a_long_path_and_of_a_star_with_a_large_centre(frame):
 def test_a_prefix_grows_only_while_that_is_cheap_and_prunes():
     true_copies, chance_hits = np.full(100, 3), np.repeat([2, 30], [5, 95])
     assert choose_matches(true_copies, size=100, overlap=75) == 1
-    assert 2 < choose_matches(chance_hits, size=100, overlap=75) <= MOST_MATCHES
+    assert 2 < choose_matches(chance_hits, size=100, overlap=75) <= 8
+    assert choose_matches(chance_hits.repeat(10), size=1000, overlap=750) > 30
     chance_hits[27:] = 1_000_000
     assert choose_matches(chance_hits, size=100, overlap=75) == 2
 
