@@ -1,17 +1,27 @@
 """Balanced clusters of directions, a graph to search their centroids, and exact cosines."""
 
-from dataclasses import dataclass
+import io
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from numpy.linalg import norm
 
+from starcast.llm.kernels.ragged import Ragged
+
 GRAPH_DEGREE = 16
 ENTRY_POINTS = 16
 SPLIT_PASSES = 8
+POINTS_PER_CENTROID = 16
 # The most numbers that one step of a search holds at once.
 _WORKING_NUMBERS = 1 << 21
 
 
+def as_matrix(embeddings: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
+    """A column of vectors of one length, a row each."""
+    return Ragged.of_lists(embeddings).values.reshape(len(embeddings), length)
+
+
 def unit(vectors: np.ndarray) -> np.ndarray:
     """Each row at length one, in double precision; a zero row stays zero."""
     vectors = _rescaled(vectors)
@@ -33,10 +43,26 @@ def balanced_centroids(points: np.ndarray, count: int, random: np.random.Generat
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Unit centroids, each linked to its nearest ones and, to connect them all, to the next."""
+    """Unit centroids, each linked to its nearest ones and, to connect them all, to the next.
+
+    ``sizes`` counts the distinct vectors of the sample that fell to each.
+    """
 
     centroids: np.ndarray
     links: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, count: int, seed: int) -> "CentroidGraph":
+        """The graph of ``count`` balanced clusters, or of as many as the sample can support."""
+        if not len(sample):
+            return cls.of(np.zeros((1, sample.shape[1]), np.float32))
+        points = np.unique(unit(sample).astype(np.float32), axis=0)
+        count = max(min(count, len(points) // POINTS_PER_CENTROID), 1)
+        graph = cls.of(balanced_centroids(points, count, np.random.default_rng(seed)))
+        some = points[:: max(len(points) // (2 * POINTS_PER_CENTROID * count), 1)]
+        nearest = graph.search(some, GRAPH_DEGREE)[0][:, 0]
+        return replace(graph, sizes=np.bincount(nearest, minlength=count))
 
     @classmethod
     def of(cls, centroids: np.ndarray) -> "CentroidGraph":
@@ -48,7 +74,18 @@ class CentroidGraph:
             closeness[np.arange(len(numbers)), numbers] = -np.inf
             closeness[np.arange(len(numbers)), (numbers + 1) % count] = np.inf
             links.append(np.argpartition(-closeness, degree - 1, axis=1)[:, :degree].copy())
-        return cls(centroids, np.concatenate(links))
+        return cls(centroids, np.concatenate(links), np.zeros(count, np.int64))
+
+    def to_bytes(self) -> bytes:
+        """The graph as an archive of NumPy arrays."""
+        archive = io.BytesIO()
+        np.savez(archive, **asdict(self))
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, archive: bytes) -> "CentroidGraph":
+        """The reverse of :meth:`to_bytes`."""
+        return cls(**np.load(io.BytesIO(archive)))
 
     def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``width`` nearest centroids found for each vector and their distances, in order."""
@@ -57,8 +94,10 @@ class CentroidGraph:
         found, distances = zip(*(self._beam_search(part, min(width, count)) for part in parts))
         return np.concatenate(found), np.concatenate(distances)
 
-    def assign(self, vectors: np.ndarray, replicas: int, closure: float) -> np.ndarray:
-        """Up to ``replicas`` lists for each vector, nearest first and padded with -1.
+    def assign(
+        self, vectors: np.ndarray, replicas: int, closure: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Up to ``replicas`` lists per vector, nearest first and padded with -1, and their ratios.
 
         A further centroid must be within ``closure`` times the distance of the nearest. It is
         passed over if it lies nearer to a chosen centroid than to the vector, since a query would
@@ -66,13 +105,15 @@ class CentroidGraph:
         """
         found, distances = self.search(vectors, max(GRAPH_DEGREE, 4 * replicas))
         chosen, taken = np.repeat(found[:, :1], replicas, axis=1), np.ones(len(found), int)
+        ratios = np.ones(chosen.shape)
         for candidate, distance in zip(found.T[1:], distances.T[1:]):
             rows = np.flatnonzero((taken < replicas) & (distance <= closure * distances[:, 0]))
             apart = self._distances(self.centroids[candidate[rows]], chosen[rows])
             rows = rows[(apart >= distance[rows, None]).all(axis=1)]
             chosen[rows, taken[rows]] = candidate[rows]
+            ratios[rows, taken[rows]] = distance[rows] / distances[rows, 0]
             taken[rows] += 1
-        return np.where(np.arange(replicas) < taken[:, None], chosen, -1)
+        return np.where(np.arange(replicas) < taken[:, None], chosen, -1), ratios
 
     def _beam_search(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Every point follows the links of its best unexpanded centroid until there is none."""

@@ -1,132 +1,111 @@
 """Approximate nearest neighbours by cosine, in balanced posting lists (Chen and others, 2021).
 
-Centroids come from a balanced clustering and are searched through a graph that every task holds.
-A vector near a boundary is posted to several lists. A query reads the lists whose centroids are
-within some ratio of its nearest centroid's distance, and that ratio is set by measuring recall
-against brute force.
+Centroids come from a balanced clustering and are searched through graphs held in memory. A vector
+near a boundary is posted to several lists. A query reads the lists whose centroids are within some
+ratio of its nearest centroid's distance. How near and which ratio are tuned together, against brute
+force, for the fewest comparisons at the wanted recall.
 
 Vectors are rows of ``vec_id`` and ``embedding``. A row takes no part if it has no id, or if its
-vector is null, zero, holds a null or non-finite number, or is not of the commonest length. Rows
-that repeat an id count as one, at their best score.
+vector is null, zero, or holds a null or non-finite number. Each vector is searched among those of
+its own length. Rows that repeat an id count as one, at their best score.
 """
 
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
-from math import isqrt
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from starcast.llm.blocks import Groups
-from starcast.llm.kernels.centroids import CentroidGraph, balanced_centroids, closest, unit
-from starcast.llm.kernels.ragged import Ragged
+from starcast.llm.blocks import in_cells
+from starcast.llm.kernels.centroids import CentroidGraph, as_matrix, closest
+from starcast.llm.posting_lists import IndexSettings, ListTree
 from starcast.llm.steps import store
-from starcast.llm.workers import Columns, column_function, map_batches, on_all_cores
+from starcast.llm.workers import Columns, map_batches
+from starcast.operators.joins import Lookup, attach
 from starcast.operators.ordering import keep_first, top_per_group
 from starcast.session import small_table
 from starcast.sources.table import Output
 
 _log = logging.getLogger(__name__)
 
-_NARROWEST_BEAM = 16
-_SAMPLE_PER_LIST = 16
+_NARROWEST_BEAM = 64
 _TRIAL_QUERIES = 512
 _HITS = "digest binary, vec_id bigint, score double"
 _SAVED = (
-    "centroids array<array<float>>, links array<array<bigint>>, "
-    "width int, ratio double, recall double, neighbours int, cell_rows int"
+    "level int, graph binary, width int, closure double, ratio double, recall double, "
+    "comparisons double, neighbours int, cell_rows int, levels int"
 )
 
 
-@dataclass(frozen=True)
-class IndexSettings:
-    """How an index is built.
-
-    ``sample_numbers``  bounds the sample that the centroids are fitted on, as rows times length.
-                        The broadcast centroids hold at most a sixteenth as many numbers.
-    ``replicas``        is the most lists that a vector is posted to.
-    ``closure``         is how much farther than the nearest their centroids may be, as a ratio.
-    ``cell_rows``       is about the most vectors, and queries, that are compared in one piece.
-    ``target_recall``   is the share of true neighbours that searches are tuned to find.
-    """
-
-    sample_numbers: int = 1 << 23
-    replicas: int = 3
-    closure: float = 1.2
-    cell_rows: int = 8192
-    target_recall: float = 0.98
-    seed: int = 1
-
-
 @dataclass(frozen=True)
 class Pruning:
-    """A graph search's width, the distance ratio of the lists read, and the measured recall."""
+    """A graph search's width, the distance ratios for posting and for reading, and their outcome.
+
+    ``recall`` and the ``comparisons`` per query were measured on the trial queries.
+    """
 
     width: int
+    closure: float
     ratio: float
     recall: float
+    comparisons: float
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector with its ``lists``, stored, and what is needed to search them."""
+    """Every usable vector under each ``list`` that it is posted to, and the way to those lists."""
 
     postings: DataFrame
-    graph: Broadcast
+    tree: ListTree
     pruning: Pruning
     neighbours: int
-    cell_rows: int
 
     @classmethod
     def build(
         cls, vectors: DataFrame, neighbours: int, settings: IndexSettings = IndexSettings()
     ) -> "VectorIndex":
-        """Index all rows for searches of that many neighbours, in about ``sqrt(rows)`` lists."""
-        usable = _usable(vectors)
-        lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-        length, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        usable = usable.where(F.size("embedding") == length)
-
-        sample = _sample(usable, n_rows, max(settings.sample_numbers // length, 1), settings.seed)
-        centroids = _fit_centroids(sample, length, n_rows, settings.seed)
-        graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph.of(centroids))
-
-        def assign(embeddings: pa.Array) -> pa.Array:
-            lists = graph.value.assign(_matrix(embeddings), settings.replicas, settings.closure)
-            return _marked_lists(lists, lists >= 0)
-
-        lists_of = column_function(vectors.sparkSession, lambda: assign, "array<bigint>")
-        postings = store(on_all_cores(usable).withColumn("lists", lists_of("embedding")))
-        # A vector lies nearer to a centroid that it helped to fit, so the trials are a new draw.
-        trials = _sample(postings.drop("lists"), n_rows, _TRIAL_QUERIES, settings.seed + 1)
-        pruning = _tune(postings, graph.value, trials, neighbours, settings.target_recall)
-        _log.info("indexed %d vectors in %d lists; %s", n_rows, len(centroids), pruning)
-        return cls(postings, graph, pruning, neighbours, settings.cell_rows)
+        """Index all rows for searches of that many neighbours."""
+        tree, postings = ListTree.grow(_usable(vectors), settings)
+        pruning = _tune(tree, postings, neighbours, settings)
+        _log.info("indexed vectors in %d levels of lists; %s", len(tree.lower) + 1, pruning)
+        return cls(postings.where(F.col("ratio") <= pruning.closure), tree, pruning, neighbours)
 
     def save(self, output: Output) -> None:
-        """Write the tables ``postings`` and ``centroid_graph``, under one label that pairs them."""
-        graph, label = self.graph.value, uuid.uuid4().hex
-        arrays = graph.centroids.tolist(), graph.links.tolist()
-        row = (*arrays, *astuple(self.pruning), self.neighbours, self.cell_rows)
+        """Write the tables ``postings`` and ``centroid_graphs``, under a label that pairs them."""
+        tree, label = self.tree, uuid.uuid4().hex
+        settings = *astuple(self.pruning), self.neighbours, tree.cell_rows, len(tree.lower)
+        top = small_table(output.spark, [(0, tree.top.value.to_bytes(), *settings)], _SAVED)
+        lower = (rows.withColumn("level", F.lit(at)) for at, rows in enumerate(tree.lower, 1))
+        graphs = reduce(lambda rows, more: rows.unionByName(more, True), lower, top)
         output.table("postings").replace(self.postings, label)
-        output.table("centroid_graph").replace(small_table(output.spark, [row], _SAVED), label)
+        output.table("centroid_graphs").replace(graphs, label)
 
     @classmethod
     def load(cls, output: Output) -> "VectorIndex":
-        """Read a saved index. Its postings stay where they are."""
-        postings, outline = output.table("postings"), output.table("centroid_graph")
+        """Read a saved index. Its postings and lower graphs stay where they are."""
+        postings, outline = output.table("postings"), output.table("centroid_graphs")
         if postings.label() != outline.label():
             raise ValueError(f"the index in {output.path} was only half saved")
-        centroids, links, *pruning, neighbours, cell_rows = outline.read().first()
-        graph = CentroidGraph(np.array(centroids, np.float32), np.array(links))
-        shared = output.spark.sparkContext.broadcast(graph)
-        return cls(postings.read(), shared, Pruning(*pruning), neighbours, cell_rows)
+        graphs = outline.read()
+        saved = graphs.where("level = 0").drop("level", "list").first()
+        graph, *pruning, neighbours, cell_rows, levels = saved
+        top = output.spark.sparkContext.broadcast(CentroidGraph.from_bytes(graph))
+        lower = (graphs.where(f"level = {at + 1}").select("list", "graph") for at in range(levels))
+        tree = ListTree(top, tuple(lower), cell_rows)
+        return cls(postings.read(), tree, Pruning(*pruning), neighbours)
+
+    def probes(self, queries: DataFrame) -> DataFrame:
+        """Each of some usable queries under every ``list`` that it reads."""
+        # One more than is wanted, since one of them may be the query itself.
+        return self.tree.probe(queries, self.pruning.width, self.pruning.ratio, self.neighbours + 1)
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The nearest rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -134,14 +113,10 @@ class VectorIndex:
         The score is the exact cosine, and ties go to the smaller id. A query never finds the row
         with its own id. Queries with equal vectors are searched once.
         """
-        length = self.graph.value.centroids.shape[1]
-        usable = _usable(queries).where(F.size("embedding") == length)
-        digest = F.unhex(F.sha2(F.to_json("embedding"), 256))
-        asked = store(usable.withColumnRenamed("vec_id", "query_id").withColumn("digest", digest))
-        distinct = keep_first(asked, ["digest"], ["query_id"]).drop("query_id")
-        probes = store(distinct.withColumn("lists", self._lists_to_read()))
+        usable = _usable(queries).withColumnRenamed("vec_id", "query_id")
+        asked = store(usable.withColumn("digest", F.unhex(F.sha2(F.to_json("embedding"), 256))))
+        probes = self.probes(keep_first(asked, ["digest"], ["query_id"]).drop("query_id"))
 
-        # One more than is wanted, since one of them may be the query itself.
         by_score = [F.desc("score"), "vec_id"]
         hits = _best_scores(self._compare(probes, self.neighbours + 1), "digest")
         best = store(top_per_group(hits, ["digest"], by_score, self.neighbours + 1).drop("place"))
@@ -150,55 +125,30 @@ class VectorIndex:
         ranked = top_per_group(found, ["query_id"], by_score, self.neighbours, "rank")
         return store(ranked.select("query_id", "rank", "vec_id", "score"))
 
-    def _lists_to_read(self) -> Column:
-        """The lists within the ratio, and further ones while those hold too few vectors."""
-        graph, pruning, neighbours = self.graph, self.pruning, self.neighbours
-        sizes = np.zeros(len(graph.value.centroids), np.int64)
-        for nearest_list, size in self.postings.groupBy(F.col("lists")[0]).count().collect():
-            sizes[nearest_list] = size
-
-        def choose(embeddings: pa.Array) -> pa.Array:
-            lists, distances = graph.value.search(_matrix(embeddings), pruning.width)
-            too_few = np.cumsum(sizes[lists], axis=1) - sizes[lists] <= neighbours
-            return _marked_lists(lists, too_few | (distances / distances[:, :1] <= pruning.ratio))
-
-        spark = self.postings.sparkSession
-        return column_function(spark, lambda: choose, "array<bigint>")("embedding")
-
     def _compare(self, probes: DataFrame, count: int) -> DataFrame:
         """The best vectors for each query in each cell.
 
-        A long list is cut into parts and its queries into teams, and a cell is one team with one
-        part. So a crowded list is searched whole, by many tasks.
+        A list is cut into parts and its queries into teams, and a cell is one team with one part.
+        So a crowded list is searched whole, by many tasks.
         """
-        vectors, queries = _by_list(self.postings), _by_list(probes)
-        sizes = vectors.groupBy("list").count(), queries.groupBy("list").count()
-        parts, teams = ({key: -(-n // self.cell_rows) for key, n in of.collect()} for of in sizes)
-        shapes, cells = [], 0
-        for key in sorted(parts.keys() & teams.keys()):
-            shapes.append((key, cells, parts[key], teams[key]))
-            cells += parts[key] * teams[key]
-        schema = "list bigint, first_cell int, parts int, teams int"
-        grid = small_table(probes.sparkSession, shapes, schema)
+        sides = self.postings.selectExpr("list", "1 AS parts", "0 AS teams")
+        sides = sides.union(probes.selectExpr("list", "0", "1"))
+        cuts = (F.ceil(F.sum(name) / self.tree.cell_rows).alias(name) for name in sides.columns[1:])
+        grid = Lookup.of(sides.groupBy("list").agg(*cuts).where("parts * teams > 0"), ["list"])
 
         def into_cells(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-            placed = rows.join(F.broadcast(grid), "list").selectExpr(
-                "*",
-                f"pmod(xxhash64({key}), {own}s) AS {own}",
-                f"explode(sequence(0, {other}s - 1)) AS {other}",
-            )
-            return placed.selectExpr("int(first_cell + part * teams + team) cell", key, "embedding")
+            number = f"pmod(xxhash64({key}), {own}s) AS {own}"
+            others = f"explode(sequence(0L, {other}s - 1)) AS {other}"
+            return attach(rows, grid).selectExpr("list", number, others, key, "embedding")
 
         def compare(team: pa.Table, part: pa.Table) -> Columns:
-            if not len(team) or not len(part):
-                return {"digest": [], "vec_id": [], "score": []}
             ids, candidates = _without_repeats(part)
-            asked, found, scores = closest(_matrix(team["embedding"]), candidates, ids, count)
+            asked, found, scores = closest(_matrix(team), candidates, ids, count)
             return {"digest": team["digest"].take(asked), "vec_id": ids[found], "score": scores}
 
-        team_rows = into_cells(queries, "digest", "team", "part")
-        part_rows = into_cells(vectors, "vec_id", "part", "team")
-        return Groups(team_rows, "cell", cells).apply_with(part_rows, compare, _HITS)
+        team_rows = into_cells(probes, "digest", "team", "part")
+        part_rows = into_cells(self.postings, "vec_id", "part", "team")
+        return in_cells(team_rows, part_rows, ["list", "part", "team"], compare, _HITS)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -211,67 +161,68 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _sample(vectors: DataFrame, n_rows: int, size: int, seed: int) -> pa.Table:
-    """At most ``size`` rows, drawn and ordered by a hash of their ids."""
-    ticket = F.xxhash64("vec_id", F.lit(seed))
-    drawn = vectors.where(F.pmod(ticket, F.lit(max(n_rows, 1))) < size)
-    return drawn.orderBy(ticket, "embedding").limit(size).toArrow()
-
-
-def _fit_centroids(sample: pa.Table, length: int, n_rows: int, seed: int) -> np.ndarray:
-    if not len(sample):
-        return np.zeros((1, length), np.float32)
-    points = np.unique(unit(_matrix(sample["embedding"])).astype(np.float32), axis=0)
-    count = max(min(isqrt(n_rows), len(points) // _SAMPLE_PER_LIST), 1)
-    return balanced_centroids(points, count, np.random.default_rng(seed))
-
-
-def _tune(
-    postings: DataFrame, graph: CentroidGraph, trials: pa.Table, neighbours: int, target: float
-) -> Pruning:
-    """The narrowest search, and then the least ratio, that finds enough of the true neighbours."""
-    if len(graph.centroids) == 1:
-        return Pruning(1, 1.0, 1.0)
-    truth, width = _true_neighbours(postings, trials, neighbours), _NARROWEST_BEAM
-    while truth:
-        lists, distances = graph.search(_matrix(trials["embedding"]), width)
-        ratios = distances / distances[:, :1]
-        needed = np.array(
-            [ratios[trial, np.isin(lists[trial], its)].min(initial=np.inf) for trial, its in truth]
-        )
-        if np.isfinite(needed).mean() >= (1 + target) / 2:
-            ratio = np.quantile(needed, target, method="inverted_cdf")
-            return Pruning(width, float(ratio), float((needed <= ratio).mean()))
-        width *= 2
-    return Pruning(width, 1.0, 1.0)
-
-
-def _true_neighbours(postings: DataFrame, trials: pa.Table, neighbours: int) -> list:
-    """By brute force over all rows: a trial query's number and one true neighbour's lists."""
-    asked = _matrix(trials["embedding"]), trials["vec_id"].to_numpy()
-    shared = postings.sparkSession.sparkContext.broadcast(asked)
+def _tune(tree: ListTree, postings: DataFrame, neighbours: int, settings: IndexSettings) -> Pruning:
+    """The narrowest search that can reach the recall, and then the cheapest closure and ratio."""
+    spark, closures, target = postings.sparkSession, settings.closures, settings.target_recall
+    vectors = postings.where("ratio = 1").select("vec_id", "embedding")
+    # A vector lies nearer to a centroid that it helped to fit, so the trials are a new draw.
+    drawn = vectors.orderBy(F.xxhash64("vec_id", F.lit(settings.seed + 1)), "embedding")
+    trials = drawn.limit(_TRIAL_QUERIES).toArrow()
+    truth = _true_neighbours(vectors, trials, neighbours)
+    if not truth:
+        return Pruning(_NARROWEST_BEAM, min(closures), 1.0, 1.0, 0.0)
+
+    asked = spark.createDataFrame(trials.append_column("trial", [np.arange(len(trials))]))
+    wanted = F.broadcast(small_table(spark, truth, "trial bigint, vec_id bigint"))
+    homes = postings.join(wanted, "vec_id").selectExpr("trial", "vec_id", "list", "ratio AS posted")
+    least = [F.min(F.when(F.col("posted") <= each, F.col("ratio"))) for each in closures]
+    width = _NARROWEST_BEAM
+    while True:
+        # For each true neighbour and closure, the least ratio at which its query reads it.
+        probes = tree.probe(asked.drop("vec_id"), width, np.inf, 0).drop("embedding")
+        met = probes.join(homes, ["trial", "list"]).groupBy("trial", "vec_id").agg(*least).collect()
+        needed = np.full((len(truth), len(closures)), np.inf)
+        for row, (_, _, *ratios) in zip(needed, met):
+            row[:] = [ratio or np.inf for ratio in ratios]
+        if np.isfinite(needed).all(axis=1).mean() >= (1 + target) / 2:
+            break
+        width *= 4
+
+    ratios = np.quantile(needed, target, axis=0, method="inverted_cdf").tolist()
+    sizes = F.array(*(F.count_if(F.col("ratio") <= each) for each in closures)).alias("sizes")
+    read = probes.join(postings.groupBy("list").agg(sizes), "list")
+    totals = (F.when(F.col("ratio") <= most, F.col("sizes")[at]) for at, most in enumerate(ratios))
+    costs = read.agg(*(F.sum(total) / len(trials) for total in totals)).first()
+    best = int(np.argmin(costs))
+    recall = float((needed[:, best] <= ratios[best]).mean())
+    return Pruning(width, closures[best], ratios[best], recall, costs[best])
+
+
+def _true_neighbours(vectors: DataFrame, trials: pa.Table, neighbours: int) -> set[tuple]:
+    """By brute force over all rows: pairs of a trial query's number and a true neighbour's id."""
+    numbered = trials.append_column("trial", [np.arange(len(trials))])
+    shared = vectors.sparkSession.sparkContext.broadcast(dict(_by_length(numbered)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        (queries, own_ids), best = shared.value, []
-        for batch in batches:
-            rows = pa.Table.from_batches([batch, *best])
-            ids = rows["vec_id"].to_numpy()
-            trial, found, scores = closest(queries, _matrix(rows["embedding"]), ids, neighbours + 1)
-            best = rows.take(np.unique(found)).to_batches()
-        if best:
-            other = ids[found] != own_ids[trial]
-            hits = rows.take(found[other])
-            columns = {"trial": trial[other], "score": scores[other]}
-            yield columns | {"vec_id": hits["vec_id"], "lists": hits["lists"]}
-
-    schema = "trial bigint, score double, vec_id bigint, lists array<bigint>"
-    hits = map_batches(postings, scan, schema)
+        best, hits = defaultdict(list), {}
+        for length, more in (each for batch in batches for each in _by_length(pa.table(batch))):
+            if (queries := shared.value.get(length)) is not None:
+                rows = pa.concat_tables([more, *best[length]])
+                ids = rows["vec_id"].to_numpy()
+                asked, found, scores = closest(_matrix(queries), _matrix(rows), ids, neighbours + 1)
+                best[length] = [rows.take(np.unique(found))]
+                other = ids[found] != queries["vec_id"].to_numpy()[asked]
+                hits[length] = queries["trial"].take(asked[other]), ids[found[other]], scores[other]
+        return (dict(zip(("trial", "vec_id", "score"), columns)) for columns in hits.values())
+
+    hits = map_batches(vectors, scan, "trial bigint, vec_id bigint, score double")
     nearest = top_per_group(hits, ["trial"], [F.desc("score"), "vec_id"], neighbours)
-    return nearest.select("trial", "lists").collect()
+    return set(map(tuple, nearest.select("trial", "vec_id").collect()))
 
 
-def _by_list(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("list", F.explode("lists")).drop("lists")
+def _by_length(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    lengths = pc.list_value_length(rows["embedding"]).to_numpy()
+    return ((length, rows.filter(lengths == length)) for length in np.unique(lengths).tolist())
 
 
 def _best_scores(hits: DataFrame, query: str) -> DataFrame:
@@ -279,7 +230,7 @@ def _best_scores(hits: DataFrame, query: str) -> DataFrame:
 
 
 def _without_repeats(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
+    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows)
     if len(np.unique(ids)) == len(ids):
         return ids, vectors
     whole_rows = np.column_stack([ids, vectors.astype(np.float64).view(np.int64)])
@@ -287,9 +238,5 @@ def _without_repeats(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return ids[first], vectors[first]
 
 
-def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return Ragged.of_lists(embeddings).values.reshape(len(embeddings), -1)
-
-
-def _marked_lists(lists: np.ndarray, marked: np.ndarray) -> pa.Array:
-    return Ragged.of_lengths(lists[marked], marked.sum(axis=1)).to_lists()
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return as_matrix(rows["embedding"], len(rows["embedding"][0]))

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from starcast.llm.kernels.centroids import CentroidGraph, balanced_centroids, unit
-from starcast.llm.neighbours import IndexSettings, VectorIndex
+from starcast.llm.neighbours import VectorIndex
+from starcast.llm.posting_lists import IndexSettings
 from starcast.llm.queries import nearest_embeddings
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, sample_data
@@ -33,24 +34,72 @@ def recall(found, expected):
     return len(hits) / len(scores)
 
 
-def test_recall_on_the_sample_embeddings(spark):
+def comparisons(index, queries):
+    """How many vectors the lists that a query reads hold, on average."""
+    read = index.probes(queries).select("list").join(index.postings.select("list"), "list")
+    return read.count() / queries.count()
+
+
+def clustered(seed, clusters, each, length):
+    chance = np.random.default_rng(seed)
+    centres = chance.normal(size=(clusters, length)).repeat(each, axis=0)
+    return centres + chance.normal(0, 0.2, centres.shape)
+
+
+def test_recall_on_the_sample_embeddings_at_less_than_a_full_scan(spark):
     data = sample_data("sf0.1")
     rows = spark.read.parquet(f"{data}/embeddings.parquet").select("vec_id", "embedding")
     vectors = dict(rows.collect())
     expected = true_neighbours(vectors, [id_ for id_ in vectors if id_ % 50 == 0], 5)
     assert recall(nearest_embeddings(spark, data).collect(), expected) >= 0.9
+    index = VectorIndex.build(rows, 5)
+    centroids = len(index.tree.top.value.centroids)
+    assert comparisons(index, rows.where("vec_id % 50 = 0")) + centroids < len(vectors)
+    assert index.postings.count() > len(vectors)
+
+
+@pytest.mark.parametrize(
+    ("settings", "levels"),
+    [(IndexSettings(), 0), (IndexSettings(sample_numbers=16 * 128, list_rows=150), 2)],
+    ids=["within the sample", "far beyond it"],
+)
+def test_clustered_vectors_take_a_tenth_of_a_scan_and_lists_stay_short(
+    frame, output, settings, levels
+):
+    vectors = dict(enumerate(clustered(3, clusters=150, each=40, length=16).tolist()))
+    table = frame(vectors.items(), SCHEMA)
+    VectorIndex.build(table, 5, settings).save(output)
+    index, queries = VectorIndex.load(output), table.where("vec_id % 7 = 0")
+    expected = true_neighbours(vectors, range(0, 6000, 7), 5)
+    assert recall(index.search(queries).collect(), expected) >= 0.95
+    assert comparisons(index, queries) < 600
+    assert len(index.tree.lower) >= levels
+    assert index.postings.where("ratio = 1").count() == 6000
+    assert index.postings.groupBy("list").count().where(f"count > {settings.list_rows}").isEmpty()
+
+
+def test_each_length_is_searched_among_its_own(frame, any_size):
+    shapes = [(30, 20, 8), (20, 20, 5), (1, 3, 2), (1, 1, 9)]
+    points = (clustered(seed, *shape).tolist() for seed, shape in enumerate(shapes))
+    groups = [dict(enumerate(group, 1000 * number)) for number, group in enumerate(points)]
+    table = frame([row for group in groups for row in group.items()], SCHEMA)
+    found = VectorIndex.build(table, 5, IndexSettings(list_rows=200)).search(table).collect()
+    for group in groups[:3]:
+        own = [row for row in found if row.query_id in group]
+        assert recall(own, true_neighbours(group, group, 5)) >= 0.9
+    assert len(found) == 5 * 1000 + 2 * 3
 
 
 def test_clusters_are_pruned_and_a_crowd_of_copies_is_searched_whole(frame, output):
-    chance = np.random.default_rng(1)
-    points = chance.normal(size=(60, 12)).repeat(50, axis=0) + chance.normal(0, 0.2, (3000, 12))
+    points = clustered(1, clusters=60, each=50, length=12)
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     table = frame(vectors.items(), SCHEMA)
-    VectorIndex.build(table, 4, IndexSettings(sample_numbers=24_000, cell_rows=40)).save(output)
+    settings = IndexSettings(sample_numbers=24_000, list_rows=150, cell_rows=40)
+    VectorIndex.build(table, 4, settings).save(output)
     index = VectorIndex.load(output)
-    assert index.postings.count() == 3000
-    assert index.pruning.width < len(index.graph.value.centroids)
+    assert index.postings.select("vec_id").distinct().count() == 3000
+    assert index.pruning.width < len(index.tree.top.value.centroids)
 
     found = index.search(table.where("vec_id % 2 = 0")).collect()
     assert recall(found, true_neighbours(vectors, range(0, 3000, 2), 4)) >= 0.95
@@ -73,8 +122,9 @@ def test_lists_are_balanced_and_boundary_vectors_replicated():
     chance = np.random.default_rng(2)
     points = unit(chance.normal(size=(6000, 6)) + [2, 0, 0, 0, 0, 0]).astype(np.float32)
     graph = CentroidGraph.of(balanced_centroids(points, 100, chance))
-    lists = graph.assign(points, replicas=3, closure=1.2)
+    lists, ratios = graph.assign(points, replicas=3, closure=1.2)
+    assert 1 == ratios.min() < ratios.max() < 1.2001
     assert (lists[:, 0] == (points @ graph.centroids.T).argmax(axis=1)).mean() > 0.99
     assert np.bincount(lists[:, 0]).max() < 2 * 60
     assert 0.1 < (lists[:, 1] >= 0).mean() < 0.9
-    assert (graph.assign(graph.centroids, replicas=3, closure=1.2)[:, 1:] == -1).all()
+    assert (graph.assign(graph.centroids, replicas=3, closure=1.2)[0][:, 1:] == -1).all()
