@@ -23,6 +23,8 @@ from starcast.llm.workers import Columns, map_batches, on_all_cores
 COUNTERS = 20_000
 MIN_HEAVY_COPIES = 16
 
+# The bound, in 64-bit words, on the broadcast bitmap of the ids that have copies.
+_BITMAP_WORDS = 1 << 19
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -34,29 +36,34 @@ def mark_copies(
     The two parameters change only how the work is divided; see :func:`heavy_winners`.
     """
     rows, n_rows = store_counted(on_all_cores(docs).select(*_identity()))
-    marked = _with_winners(rows, heavy_winners(rows, n_rows, counters, min_heavy_copies))
-    beaten = marked.where(_beaten()).withColumn("kept", F.lit(False))
-    group = _ranking().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    settled = marked.where(~_beaten()).withColumns(
-        {
-            "keep_id": F.first("doc_id").over(group),
-            "group_size": F.coalesce("group_size", F.count("*").over(group)),
-            "kept": F.row_number().over(_ranking()) == 1,
-        }
-    )
+    marks = _settle(rows, heavy_winners(rows, n_rows, counters, min_heavy_copies))
     digest = F.lower(F.hex("digest")).alias("text_sha256")
-    return settled.unionByName(beaten).select("doc_id", "keep_id", "group_size", "kept", digest)
+    return marks.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
 def drop_copies(
     docs: DataFrame, counters: int = COUNTERS, min_heavy_copies: int = MIN_HEAVY_COPIES
 ) -> DataFrame:
-    """The row that stays of each group, with its columns unchanged."""
+    """The row that stays of each group, with its columns unchanged.
+
+    The digests are settled first, and the ids that have copies are hashed into a bitmap. A row that
+    misses it stays where it is, so few texts are shuffled. With some tens of millions of copies the
+    bitmap fills up, and more and more rows take the shuffle, to the same result.
+    """
     rows, n_rows = store_counted(on_all_cores(docs).select(*_identity()))
     winners = heavy_winners(rows, n_rows, counters, min_heavy_copies)
-    marked = _with_winners(docs.select(F.struct("*").alias("row"), *_identity()), winners)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * _BITMAP_WORDS))
+    word, bit = F.shiftright(place, 6).alias("word"), (place % 64).cast("int").alias("bit")
+    copied = _settle(rows, winners).where("group_size > 1").select(word, bit)
+    bitmap = store(copied.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits")))
+
+    wrapped = docs.select(F.struct("*").alias("row"), "doc_id", "text", word, bit)
+    looked_up = wrapped.join(F.broadcast(bitmap), "word", "left")
+    may_have_copies = F.expr("bit_get(coalesce(bits, 0), bit) = 1")
+    marked = _with_winners(looked_up.where(may_have_copies).select("row", *_identity()), winners)
     ranked = marked.where(~_beaten()).withColumn("place", F.row_number().over(_ranking()))
-    return ranked.where("place = 1").select("row.*")
+    unique = looked_up.where(~may_have_copies)
+    return unique.select("row.*").union(ranked.where("place = 1").select("row.*"))
 
 
 def heavy_winners(rows: DataFrame, n_rows: int, counters: int, min_copies: int) -> DataFrame:
@@ -109,6 +116,21 @@ def _identity() -> list[Column]:
     return [F.col("doc_id"), F.char_length(text).alias("length"), digest.alias("digest")]
 
 
+def _settle(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """Add ``keep_id``, ``group_size`` and ``kept``. Rows that a winner beats are not shuffled."""
+    marked = _with_winners(rows, winners)
+    beaten = marked.where(_beaten()).withColumn("kept", F.lit(False))
+    group = _ranking().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    settled = marked.where(~_beaten()).withColumns(
+        {
+            "keep_id": F.first("doc_id").over(group),
+            "group_size": F.coalesce("group_size", F.count("*").over(group)),
+            "kept": F.row_number().over(_ranking()) == 1,
+        }
+    )
+    return settled.unionByName(beaten)
+
+
 def _with_winners(rows: DataFrame, winners: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(winners), "digest", "left")
 
