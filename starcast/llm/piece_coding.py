@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding through a weighted finite-state transducer.
 
 Each worker compiles the model once; see :mod:`starcast.llm.kernels.piece_transducer`. Rows are
-independent of one another. The model is unigram or BPE with byte fallback, with or without a
-character map such as NFKC. Any other is refused with a ``ValueError``.
+independent of one another, an added column replaces an input column of its name, and an empty table
+stays empty. The model is unigram or BPE with byte fallback, with or without a character map such as
+NFKC. Any other is refused with a ``ValueError``.
 """
 
 from collections.abc import Callable

@@ -52,7 +52,8 @@ def assign_shards(rows: DataFrame, table: ShardTable, key: Column | str = "doc_i
     """Add ``slot``, a hash of the key, and ``shard``, its owner, by one lookup and no shuffle.
 
     Rows with equal keys, null included, share a shard. With a unique key such as the default, a
-    crowded source or a large group of copies is spread like any other rows.
+    crowded source or a large group of copies is spread like any other rows. Input columns of the
+    two names are replaced, and an empty table stays empty.
     """
     slot = F.pmod(F.xxhash64(key), F.lit(len(table.owners))).cast("int")
     slotted = rows.withColumn("slot", slot).drop("shard")

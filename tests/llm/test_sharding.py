@@ -1,13 +1,39 @@
 """The lookup table's balance and stability, and placing rows by it."""
 
+import hashlib
 from collections import Counter
 
 import pytest
+from xxhash import xxh64_digest
 
 from starcast.llm.sharding import ShardTable, assign_shards, write_shards
 from tests.support import assert_same_rows, physical_plan
 
 
+def test_a_small_table_filled_by_hand(monkeypatch):
+    wishes = {0: [3, 0, 4, 1, 5, 2, 6], 1: [0, 2, 4, 6, 1, 3, 5], 2: [3, 4, 5, 6, 0, 1, 2]}
+    monkeypatch.setattr("starcast.llm.sharding._preferences", lambda shard, _: iter(wishes[shard]))
+    # In turn, the shards claim the slots 3, 0 and 4, then 1, 2 and 5, and last 6.
+    assert ShardTable.fill(wishes, slots=7).owners == (1, 0, 1, 0, 2, 2, 0)
+
+
+def test_every_slot_and_row_is_where_a_plain_filling_puts_it(spark):
+    wishes, owners = {}, {}
+    for shard in 3, 5, 8, 40:
+        digest = hashlib.sha256(b"%d" % shard).hexdigest()
+        start, stride = int(digest[:16], 16), int(digest[16:32], 16) % 100 + 1
+        wishes[shard] = [(start + step * stride) % 101 for step in range(101)]
+    for shard in [*wishes] * 26:
+        owners |= {slot: shard for slot in [at for at in wishes[shard] if at not in owners][:1]}
+    table = ShardTable.fill([40, 8, 3, 5], slots=101)
+    assert dict(enumerate(table.owners)) == owners
+
+    keys = {key: key.to_bytes(8, "little", signed=True) for key in range(-500, 500)}
+    slots = {key: int.from_bytes(xxh64_digest(keys[key], 42), signed=True) % 101 for key in keys}
+    expected = [(key, slot, owners[slot]) for key, slot in slots.items()]
+    assert_same_rows(assign_shards(spark.range(-500, 500), table, key="id"), expected)
+
+
 def test_shares_differ_by_at_most_one_slot():
     shares = Counter(ShardTable.fill(range(64)).owners)
     assert sorted(shares) == list(range(64))
