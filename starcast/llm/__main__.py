@@ -12,6 +12,8 @@ JOBS = (
     queries.document_languages,
     queries.exact_duplicates,
     queries.near_duplicate_groups,
+    queries.fingerprint_classes,
+    queries.filter_interactions,
     queries.language_model_scores,
     queries.document_token_counts,
     queries.sentence_pieces,
@@ -19,6 +21,7 @@ JOBS = (
     queries.token_file_export,
     queries.document_shards,
     queries.nearest_embeddings,
+    queries.repaired_conversations,
 )
 
 

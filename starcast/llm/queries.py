@@ -1,20 +1,25 @@
 """Ready-made corpus jobs. Each takes ``(spark, data_dir)`` and works on a whole input table.
 
-The tables are ``documents`` (``doc_id``, ``text``, ``lang``) and ``embeddings`` (``vec_id``,
-``embedding``). Vocabulary files are taken from the folder that ``TOKENIZER_DIR`` names.
+The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``,
+``quality``, ``toxic``), ``embeddings`` (``vec_id``, ``embedding``) and ``conversations``
+(``conv_id``, ``turn``, ``role``, ``text``). Vocabulary files are taken from the folder that
+``TOKENIZER_DIR`` names.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.bloom_lm import BloomLanguageModel
+from starcast.llm.conversation_repair import ConversationRepair
 from starcast.llm.exact_dedup import mark_copies
+from starcast.llm.filter_audit import audit_orders, failed_filters
 from starcast.llm.jaccard_join import JaccardJoin
 from starcast.llm.language_id import LanguageDictionaries, identify_languages
 from starcast.llm.neighbours import VectorIndex
 from starcast.llm.packing import SEQUENCE_TOKENS, pack_documents
 from starcast.llm.piece_coding import round_trip_pieces
 from starcast.llm.sharding import ShardTable, write_shards
+from starcast.llm.spot_signatures import SpotSigs
 from starcast.llm.token_counts import characters_within, total_tokens, with_prefix_counts
 from starcast.llm.token_files import read_token_files, write_token_files
 from starcast.llm.workers import tokenizer_file, whole_text
@@ -31,6 +36,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chat data, one row per turn."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, learning from three quarters to show the accuracy."""
     docs = read_documents(spark, data_dir)
@@ -109,6 +119,22 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_copies(read_documents(spark, data_dir))
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per source what five quality filters remove, in each of their 120 orders."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return audit_orders(failed_filters(read_documents(spark, data_dir)), labels)
+
+
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose running text is much the same, whatever surrounds it."""
+    return SpotSigs().classes(read_documents(spark, data_dir))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edit each conversation, at the least cost, into exchanges of user and assistant."""
+    return ConversationRepair.of(read_conversations(spark, data_dir)).turns()
+
+
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """The pieces of some documents in byte-level BPE, each with its ids and their checksum."""
     pieces = pack_documents(docs, tokenizer_file(BYTE_BPE), PACKING_END_ID)

@@ -1,4 +1,4 @@
-"""What two of the corpus jobs return, stated by brute force in DuckDB's SQL, for the tests."""
+"""What some of the corpus jobs return, stated by brute force in DuckDB's SQL, for the tests."""
 
 EXACT_DUPLICATES = r"""
 WITH digests AS (
@@ -51,3 +51,44 @@ SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(other) AS component_
 FROM reached LEFT JOIN sizes USING (doc_id)
 GROUP BY doc_id
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS MATERIALIZED (
+    SELECT part,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+           concat(
+               CASE WHEN len(words) < 200 THEN 'A' END,
+               CASE WHEN 100 * len(list_distinct(words)) < 50 * len(words) THEN 'B' END,
+               CASE WHEN 100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * len(body) THEN 'C' END,
+               CASE WHEN regexp_matches(body, '[#$%&*|]') THEN 'D' END,
+               CASE WHEN doc_id > min(doc_id) OVER (PARTITION BY body) THEN 'E' END
+           ) AS failed
+    FROM texts
+), orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter
+    FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), trials AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails,
+           translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM judged, orders, range(1, 6) AS steps(step)
+    WHERE len(filter_order) = 5
+)
+SELECT part, filter_order, step::INTEGER AS step,
+       count(*) FILTER (NOT fails AND NOT gone) AS kept,
+       count(*) FILTER (fails AND NOT gone) AS removed,
+       count(*) FILTER (fails AND gone) AS redundant,
+       count(*) FILTER (fails AND len(failed) = 1) AS unique_fails,
+       count(*) FILTER (fails AND NOT gone AND good) AS good_lost,
+       count(*) FILTER (fails AND NOT gone AND toxic) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley
+FROM trials
+GROUP BY part, filter_order, step
+"""

@@ -33,13 +33,15 @@ def checksum(ids):
     [
         (queries.exact_duplicates, sql.EXACT_DUPLICATES),
         (queries.near_duplicate_groups, sql.NEAR_DUPLICATE_GROUPS),
+        (queries.filter_interactions, sql.FILTER_INTERACTIONS),
     ],
-    ids=["exact", "near"],
+    ids=["exact", "near", "filters"],
 )
-def test_duplicates_match_their_sql(spark, job, statement):
+def test_a_job_matches_its_sql(spark, job, statement):
     data = sample_data("sf0.01")
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{data}/documents.parquet").create_view("documents")
+        for table in "documents", "labels":
+            connection.read_parquet(f"{data}/{table}.parquet").create_view(table)
         expected, result = connection.sql(statement), job(spark, data)
         assert result.columns == expected.columns
         assert_same_rows(result, expected.fetchall())
@@ -100,6 +102,19 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, frame, ou
     assert {piece.doc_id for piece in pack(spark, docs, "").collect()} == set(range(21))
 
 
+def test_three_hundred_languages_pass_the_job_and_the_pipeline_stage(spark, frame, tmp_path):
+    chance, rows = random.Random(1), []
+    for language in range(300):
+        letters = [chr(0x4E00 + 5 * language + letter) for letter in range(5)]
+        syllables = " ".join(letters)
+        rows += [(prose(chance, 60, syllables), f"l{language}") for _ in range(8)]
+    docs = frame([(doc_id, *row) for doc_id, row in enumerate(rows)], SCHEMA)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    judged = queries.document_languages(spark, str(tmp_path)).join(docs, "doc_id")
+    assert judged.where("lang_pred = lang").count() == len(rows)
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == len(rows)
+
+
 def test_without_any_label_no_language_is_known(spark, frame):
     docs = frame([(1, prose(random.Random(1), 200), None)], SCHEMA)
     assert corpus_pipeline.keep_known_languages(spark, docs, "").isEmpty()
