@@ -72,7 +72,8 @@ class ListTree:
         lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
         length, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         common = vectors.where(F.size("embedding") == length).withColumn("n_rows", F.lit(n_rows))
-        sample = _drawn(common, settings).toArrow()["embedding"]
+        at_most = 2 * max(settings.sample_numbers // length, 1)
+        sample = _drawn(common, settings).limit(at_most).toArrow()["embedding"]
         count = max(isqrt(n_rows), _SLACK * n_rows // settings.list_rows)
         graph = CentroidGraph.fit(as_matrix(sample, length), count, settings.seed)
         tree = cls(vectors.sparkSession.sparkContext.broadcast(graph), (), settings.cell_rows)
