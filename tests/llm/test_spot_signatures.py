@@ -70,7 +70,8 @@ def test_hashes_stand_for_the_chains_and_survive_as_a_fingerprint(documents, spo
 
 def test_menus_around_an_article_hardly_change_its_fingerprint(frame):
     chance, spots = random.Random(2), SpotSigs()
-    story, other = (" ".join(article(chance, 200)) for _ in range(2))
+    # The stories end in content words, so that their last chains do not run on into the footer.
+    story, other = (" ".join(article(chance, 200)) + " full stop" for _ in range(2))
     menu, footer = (prose(chance, 300, "ho me ne ws").replace(" ", " | ") for _ in range(2))
     pages = [(f"{menu} {story}", f"{story} {footer}"), (f"{menu} {story}", f"{menu} {other}")]
     signed = frame(pages, "a string, b string").repartition(1)
