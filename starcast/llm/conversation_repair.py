@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.kernels.derivation import Item, lightest
-from starcast.llm.steps import store, store_counted
+from starcast.llm.steps import store_counted
 from starcast.llm.workers import column_function
 from starcast.operators.joins import Lookup, attach
 from starcast.operators.ordering import number_rows
