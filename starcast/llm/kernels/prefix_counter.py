@@ -9,10 +9,10 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import accumulate
+from functools import lru_cache, partial, reduce
+from itertools import accumulate, groupby
 from math import inf
-from operator import sub
+from operator import getitem, sub
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,7 @@ import pyarrow as pa
 from tokenizers.pre_tokenizers import ByteLevel
 
 from starcast.llm.kernels.fragments import FragmentCache
+from starcast.llm.kernels.mark_runs import MarkRun, is_sorted_mark
 from starcast.llm.kernels.ragged import Ragged
 from starcast.llm.kernels.tokenizer import (
     PlainWords,
@@ -36,7 +37,6 @@ _NEW_WORD, _SPECIAL_TOKEN, _WORD_END = map(chr, range(0x200, 0x203))
 _LOOKAHEAD = 2
 # Ordinary text has fewer marks than this on a letter. Steps over longer runs are not remembered.
 _FEW_MARKS = 16
-_MANY_MARKS = re.compile(rb"\x01{%d,}" % _FEW_MARKS)
 
 
 class _Step(NamedTuple):
@@ -48,6 +48,14 @@ class _Step(NamedTuple):
     undecided: str
 
 
+class _Frontier(NamedTuple):
+    """As much of a table's end as later tokens can reach, with counts relative to its total."""
+
+    matched: str
+    tokens: tuple[str, ...]
+    inner: tuple[int, ...]
+
+
 class _Table:
     """One entry per symbol: the matcher's state, the last token, and the counts.
 
@@ -68,7 +76,7 @@ class _Table:
                 count = total = totals[-1] + (symbol == _SPECIAL_TOKEN)
             else:
                 state = state[symbol]
-                within_word, ending_word = state.arcs
+                within_word, ending_word, _ = state.arcs
                 for back, _, may_follow in ending_word:
                     if may_follow[tokens[back]]:
                         total = inner[back] + 1
@@ -90,6 +98,12 @@ class _Table:
         del self.states[size:], self.tokens[size:], self.inner[size:], self.totals[size:]
         return total
 
+    def frontier(self) -> _Frontier:
+        *_, matched = self.states[-1].arcs
+        reach = -len(matched) - 1
+        inner = (count - self.totals[-1] for count in self.inner[reach:])
+        return _Frontier(matched, tuple(self.tokens[reach:]), tuple(inner))
+
 
 class PrefixCounter:
     """Counts for a byte-level or word-level BPE file, equal to those of the library."""
@@ -109,6 +123,7 @@ class PrefixCounter:
         self._words = PlainWords(load_tokenizer(file_content))
         to_symbols = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._symbols = Memo(lambda character: to_symbols(character)[0][0])
+        self._is_sorted = Memo(partial(is_sorted_mark, self._words.normalise)).__getitem__
         self._specials = tuple(token["content"] for token in config["added_tokens"])
         self._openings = {text[:end] for text in self._specials for end in range(1, len(text))}
         self._step = lru_cache(1 << 16)(self._take_step)
@@ -128,8 +143,9 @@ class PrefixCounter:
         bare = token.removesuffix(self._suffix)
         return bare + _WORD_END * (bare != token)
 
-    def _arcs(self, endings: list[str]) -> list[list[tuple]]:
-        return [
+    def _arcs(self, endings: list[str]) -> tuple[list[tuple], list[tuple], str]:
+        """The tokens that end here within a word and at its end, and the text matched so far."""
+        within_word, ending_word = [
             [
                 (-len(ending), token, self._order.may_follow[token])
                 for ending in endings
@@ -137,6 +153,7 @@ class PrefixCounter:
             ]
             for mark in ("", _WORD_END * bool(self._suffix))
         ]
+        return within_word, ending_word, max(endings, key=len, default="")
 
     def _increments(self, fragments: list[str]) -> Iterator[bytes]:
         for fragment in fragments:
@@ -153,30 +170,50 @@ class PrefixCounter:
 
     def _count_any(self, fragment: str) -> list[int]:
         table, totals, step = _Table(self._matcher.start), [0], _Step("", "", "", "")
-        for character, inert in zip(fragment, self._inert_marks(fragment)):
-            take_step = self._step if len(step.undecided) < _FEW_MARKS else self._take_step
-            step = take_step(step.word_so_far, step.undecided + character, inert)
-            table.extend(step.certain)
-            totals.append(table.total_after(step.tentative))
+        for part in fragment if len(fragment) < _FEW_MARKS else self._parts(fragment):
+            if len(part) > 1:
+                totals.extend(self._count_run(table, step, part))
+                step = step._replace(undecided=step.undecided + part)
+            else:
+                take_step = self._step if len(step.undecided) < _FEW_MARKS else self._take_step
+                step = take_step(step.word_so_far, step.undecided + part)
+                table.extend(step.certain)
+                totals.append(table.total_after(step.tentative))
         return totals
 
-    def _inert_marks(self, fragment: str) -> list[bool]:
-        """Flag the ends of long runs of marks, if normalising neither moves nor fuses them."""
-        inert, normalise = [False] * len(fragment), self._words.normalise
-        for run in _MANY_MARKS.finditer(bytes(map(attaches, fragment))):
-            letter, tail, end = max(run.start() - 1, 0), run.start() + _FEW_MARKS, run.end()
-            one_by_one = map(normalise, [fragment[letter:tail], *fragment[tail:end]])
-            if "".join(one_by_one) == normalise(fragment[letter:end]):
-                inert[tail + _LOOKAHEAD : end] = [True] * (end - tail - _LOOKAHEAD)
-        return inert
-
-    def _take_step(self, word_so_far: str, undecided: str, inert: bool = False) -> _Step:
+    def _parts(self, fragment: str) -> Iterator[str]:
+        """Single characters, but long runs of sorted marks in one piece."""
+        for is_sorted, characters in groupby(fragment, self._is_sorted):
+            run = "".join(characters)
+            yield from [run] if is_sorted and len(run) >= _FEW_MARKS else run
+
+    def _count_run(self, table: _Table, before: _Step, marks: str) -> Iterator[int]:
+        """The count after each of many sorted marks. The table stays as it is."""
+
+        def spell_heads(heads: str) -> str:
+            step = self._take_step(before.word_so_far, before.undecided + heads)
+            return step.certain + step.tentative
+
+        run = MarkRun(self._advance, self._symbols.__getitem__, spell_heads)
+        frontier = table.frontier()
+        for mark in marks:
+            run.add(mark)
+            yield table.totals[-1] + run.count_from(frontier)
+
+    def _advance(self, frontier: _Frontier, symbols: str) -> tuple[_Frontier, int]:
+        table = _Table(self._matcher.start)
+        table.states.append(reduce(getitem, frontier.matched, self._matcher.start))
+        table.tokens, table.inner = list(frontier.tokens), list(frontier.inner)
+        table.extend(symbols)
+        return table.frontier(), table.totals[-1]
+
+    def _take_step(self, word_so_far: str, undecided: str) -> _Step:
         """Normalise and split the last few characters, given the end of the word before them."""
         if special := next(filter(undecided.endswith, self._specials), None):
             before = self._take_step(word_so_far, undecided.removesuffix(special))
             return _Step(before.certain + before.tentative + _SPECIAL_TOKEN, "", "", "")
 
-        cut = len(undecided) - _LOOKAHEAD if inert else self._certain_length(undecided)
+        cut = self._certain_length(undecided)
         certain = word_so_far + self._words.normalise(undecided[:cut])
         window = certain + self._words.normalise(undecided[cut:])
         symbols, last_word = [""] * len(window), ""
@@ -192,9 +229,18 @@ class PrefixCounter:
         """How much of a text no accent, contraction or special token can still change."""
         opening = text.rfind("<")
         end = opening if text[opening:] in self._openings else len(text)
-        starts = [place for place in range(end) if not attaches(text[place])]
+        starts = [place for place in range(end) if self._stands_alone(text, place)]
         return starts[-_LOOKAHEAD] if len(starts) >= _LOOKAHEAD else 0
 
+    def _stands_alone(self, text: str, place: int) -> bool:
+        """Whether normalising neither moves a character nor fuses it with those before it."""
+        character, normalise = text[place], self._words.normalise
+        if self._is_sorted(character):
+            return False
+        if not attaches(character):
+            return True
+        return normalise(text[:place]) + normalise(character) == normalise(text[: place + 1])
+
 
 def supported_config(file_content: bytes) -> dict:
     """The parsed tokenizer file, which is refused if its prefixes cannot be counted exactly."""

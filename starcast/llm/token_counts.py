@@ -20,8 +20,6 @@ def with_prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     tokens added. It can fall as well as rise, since a whole word often has fewer tokens than its
     beginning. A null or empty text has the single count 0. Rows are independent of one another,
     an input column of that name is replaced, and an empty table stays empty.
-
-    Time is linear in the text, but quadratic in a run of marks that the normaliser must reorder.
     """
     file = ModelFile.broadcast(docs.sparkSession, tokenizer_path, PrefixCounter)
     supported_config(file.content.value)

@@ -4,13 +4,14 @@ import json
 import random
 from operator import mul
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings, strategies
 
 from starcast.llm import token_counts
-from starcast.llm.kernels import fragments, vocabulary
+from starcast.llm.kernels import fragments, prefix_counter, vocabulary
 from starcast.llm.kernels.prefix_counter import PrefixCounter
 from starcast.llm.kernels.tokenizer import CachedTokenizer, load_tokenizer
 from starcast.llm.queries import BYTE_BPE, WORD_BPE
@@ -21,6 +22,17 @@ from tests.support import assert_same_rows, physical_plan
 MARKS = "\u0301\u0316\u0323\u0338\u0344\u0345\u0e47\u0f73\u1161\u11ab\ufe0f"
 runs_of_marks = strategies.builds(mul, strategies.sampled_from(MARKS), strategies.integers(1, 40))
 
+# Marks to pile up at random. Among them are some that fuse with the letter or with each other,
+# that decompose, that are never moved, and that are newer than the tokenizer's Unicode.
+PILES = {
+    "two classes": "\u0301\u0316",
+    "accents": "".join(map(chr, range(0x300, 0x370))) + "\u0489",
+    "greek": "\u0300\u0307\u0313\u0338\u0344\u0345",
+    "in the vocabulary": "\u064e\u0650\u0651\u093c\u094d\u0bcd\u0e38\u0e39\u0e48\u0e49",
+    "fusing": "\u0301\u0316\u0cc2\u0cc6\u0cd5\u0dca\u0dcf\u0dd9\u0f73\u1161\u11ab",
+    "recent": "\u0301\u0316" * 12 + "\u1ac1\u1df9",
+}
+
 
 def counts_of_prefixes(name, text):
     return [len(library_ids(name, text[:end])) for end in range(len(text) + 1)]
@@ -80,6 +92,32 @@ def test_a_late_mark_may_move_or_fuse_across_a_long_run(kernels, before, runs, a
     assert counter.count(pa.array([text])).to_pylist() == [counts_of_prefixes(name, text)]
 
 
+@pytest.mark.parametrize("pile", PILES)
+def test_every_prefix_of_a_pile_of_mixed_marks(kernels, pile):
+    name, counter, _ = kernels
+    chance = random.Random(pile)
+    for base in "", "we're", "I", "\u03b1", "\u1ec7", "\u0e17", "\u1100", "a <", " ", "<|endoftext|>":
+        first, second = ("".join(chance.choices(PILES[pile], k=size)) for size in (120, 40))
+        text = f"{base}{first}{base}{second}'s it"
+        assert counter.count(pa.array([text])).to_pylist() == [counts_of_prefixes(name, text)]
+
+
+@pytest.mark.parametrize("pile", PILES)
+def test_work_grows_in_proportion_to_a_pile_of_marks(kernels, pile):
+    name, counter, _ = kernels
+    table = prefix_counter._Table
+
+    def symbols_read(size):
+        text = "e" + "".join(random.Random(size).choices(PILES[pile], k=size)) + "'s"
+        with patch.object(table, "extend", autospec=True, side_effect=table.extend) as extend:
+            (counts,) = counter.count(pa.array([text])).to_pylist()
+        for end in 777, size, len(text):
+            assert counts[end] == len(library_ids(name, text[:end]))
+        return sum(len(call.args[1]) for call in extend.call_args_list)
+
+    assert symbols_read(4000) < 6 * symbols_read(1000)
+
+
 def test_forgetting_changes_no_count(kernels, monkeypatch):
     name, counter, _ = kernels
     monkeypatch.setattr(fragments, "CACHED_FRAGMENTS", 10)
