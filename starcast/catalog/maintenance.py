@@ -22,6 +22,9 @@ from starcast.sources.table import Output
 
 ARRIVAL_ORDER = ("received_at", "update_id")
 
+# A label may hold no sign.
+_MINUS = "minus"
+
 
 def newest_first() -> list[Column]:
     """Updates by when they were crawled, latest first. Rows without a time come last."""
@@ -60,25 +63,40 @@ def rows_to_append(stored: DataFrame, updates: DataFrame) -> DataFrame:
     require_schema(updates, stored.select(*LISTING_COLUMNS).schema)
     appended = stored.where("update_id IS NOT NULL")
     fresh = updates.dropDuplicates(["update_id"]).join(appended, "update_id", "anti")
-    highest = stored.agg(F.max("row_id")).first()[0] or 0
-    return number_rows(fresh, ARRIVAL_ORDER, "row_id", start=highest + 1).select(*stored.columns)
+    return _numbered_after(_highest_row_id(stored), fresh).select(*stored.columns)
 
 
 class RawCatalog:
-    """All listings, with each update appended once under the next free ``row_id``."""
+    """All listings, with each update appended once under the next free ``row_id``.
+
+    The original listings are written once and never touched again. The appended ones are keyed by
+    ``update_id``, so a batch looks up only its own ids, and their writes are merged into a few.
+    Each write is labelled with its highest ``row_id``, which spares the next batch a scan for it.
+    """
 
     def __init__(self, output: Output, listings: DataFrame) -> None:
-        self.journal = output.journal("appended_catalog")
-        if not self.journal.exists():
-            self.journal.replace(before_any_update(listings))
+        table = output.table("original_listings")
+        stored = table.read() if table.exists() else table.replace(listings)
+        self.original = before_any_update(stored)
+        self.appended = KeyedTable(output, "appended_listings", "update_id")
 
     def apply(self, updates: DataFrame) -> None:
         """Append, in order of arrival, the updates that the table does not hold yet."""
-        self.journal.append(rows_to_append(self.journal.read(), updates))
+        require_schema(updates, self.original.select(*LISTING_COLUMNS).schema)
+        fresh = updates.dropDuplicates(["update_id"])
+        if label := self.appended.journal.label():
+            rows = _numbered_after(int(label.replace(_MINUS, "-")), self.appended.absent(fresh))
+        else:
+            rows = _numbered_after(_highest_row_id(self.original), fresh)
+        if (highest := _highest_row_id(rows)) is not None:
+            listings = rows.select(*self.original.columns)
+            self.appended.put(listings, label=str(highest).replace("-", _MINUS))
 
     def read(self) -> DataFrame:
         """The listings; ``update_id`` is null in the original ones."""
-        return self.journal.read()
+        if not self.appended.journal.exists():
+            return self.original
+        return self.original.unionByName(self.appended.read())
 
 
 class GrowingCatalog:
@@ -169,3 +187,11 @@ class RefreshedModel:
         if counted:
             parts = parts.unionByName(self.cells.read(), allowMissingColumns=True)
         return pool(parts, list(self._penalties))
+
+
+def _highest_row_id(listings: DataFrame) -> int | None:
+    return listings.agg(F.max("row_id")).first()[0]
+
+
+def _numbered_after(highest: int | None, updates: DataFrame) -> DataFrame:
+    return number_rows(updates, ARRIVAL_ORDER, "row_id", start=(highest or 0) + 1)

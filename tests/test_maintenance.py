@@ -1,5 +1,7 @@
 """Feed batches may be of any size, replayed or interrupted without changing the outcome."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +55,39 @@ def test_an_empty_catalog_is_numbered_from_one_and_checks_the_feed(input_table,
     assert_same_rows(catalog.read().select("row_id", "update_id"), [(1, 9), (2, 3)])
 
 
+def test_many_appends_leave_few_writes_and_survive_a_stop(input_table, output, unreadable):
+    def batch(number):
+        # Each batch brings one new update and repeats the one before.
+        ids = max(number - 1, 0), number
+        return input_table("listing_updates", [update(100 - n, "A", n, 0) for n in ids])
+
+    stopped = RawCatalog(output, input_table("app_listings", [listing("A", row_id=-3)]))
+    for number in range(5):
+        stopped.apply(batch(number))
+        assert len(stopped.appended.journal.versions()) <= 2
+    lose_last_write(stopped.appended.journal)
+    restarted = RawCatalog(output, unreadable)
+    for number in 3, 4, 5:
+        restarted.apply(batch(number))
+    assert restarted.appended.journal.last_number() == 6
+    expected = [(-3, None), (-2, 100), (-1, 99), (0, 98), (1, 97), (2, 96), (3, 95)]
+    assert_same_rows(restarted.read().select("row_id", "update_id"), expected)
+
+
+def test_only_the_first_append_reads_the_original_listings(input_table, output):
+    catalog = RawCatalog(output, input_table("app_listings", [listing("A", row_id=2**40)]))
+    assert catalog.read().select("row_id", "update_id").collect() == [(2**40, None)]
+    catalog.apply(input_table("listing_updates", [update(7, "B", 0, 0)]))
+    files = list(Path(output.path).glob("original_listings/part-*"))
+    assert files
+    for file in files:
+        # Deliberately ruined, so that any further scan fails.
+        file.write_bytes(b"no longer Parquet")
+    catalog.apply(input_table("listing_updates", [update(7, "B", 0, 0), update(5, "C", 1, 0)]))
+    appended = catalog.appended.read().select("row_id", "app")
+    assert_same_rows(appended, [(2**40 + 1, "B"), (2**40 + 2, "C")])
+
+
 def test_a_merge_goes_on_after_a_stop(odd_data, output, halves, clean, unreadable, any_size):
     stopped = GrowingCatalog(output, clean)
     for batch in halves:
