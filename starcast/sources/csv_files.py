@@ -80,25 +80,31 @@ def read_multiline_csv_catalog(
     its quotes are taken for a mistake, and each of its lines gives a row.
     """
     text = spark.read.option("recursiveFileLookup", True).text(folder, lineSep="\n")
-    lines = _ticked(_with_origin(text)).withColumns(
-        {"leaves": quote_states(F.col("line_text")), "n_bytes": F.octet_length("line_text") + 1}
-    )
-    located, splits = _locate_quoted(lines, folder)
+    records, splits = _whole_records(_with_origin(text), folder, longest_record_bytes)
+    return CsvCatalog(_as_listings(records, "row_id"), splits.odd_headers())
 
-    record = ["path", "record_no"]
-    sizes = located.where("NOT whole").groupBy(*record).agg(F.sum("n_bytes").alias("too_long"))
-    runaways = Lookup.of(sizes.where(F.col("too_long") > longest_record_bytes), record)
-    if runaways.size:
-        unquoted = F.expr("if(too_long IS NULL, leaves, array(0, 0))")
-        lines = attach(located, runaways).withColumn("leaves", unquoted).select(*lines.columns)
-        located, splits = _locate_quoted(lines, folder)
 
-    body = located.where("record_no > 1")
-    parts = F.sort_array(F.collect_list(F.struct("offset", "tick", "line_text")))
-    joined = body.where("NOT whole").groupBy("row_id").agg(F.array_join(parts.line_text, "\n"))
-    records = body.where("whole").select("row_id", "line_text").union(joined)
-    trimmed = records.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
-    return CsvCatalog(_as_listings(trimmed, "row_id"), splits.odd_headers())
+def stream_csv_lines(
+    spark: SparkSession, folder: str, files_per_batch: int | None, line_end: str | None = None
+) -> DataFrame:
+    """The ``line_text`` of landing files, with the ``path`` and ``offset`` of each line's split."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _with_origin(reader.text(folder, lineSep=line_end))
+
+
+def multiline_listings(
+    lines: DataFrame, folder: str, longest_record_bytes: int = LONGEST_RECORD_BYTES
+) -> DataFrame:
+    """``file_name`` and the listing columns of one micro-batch of :func:`stream_csv_lines`.
+
+    The lines must have been cut at LF alone, and still be in the order in which they were read.
+    Quotes count as in :func:`read_multiline_csv_catalog`.
+    """
+    records, _ = _whole_records(lines, folder, longest_record_bytes)
+    named = records.withColumns(_file_and_piece(lines.sparkSession, folder))
+    return _as_listings(named, "file_name")
 
 
 def stream_csv_listings(
@@ -115,10 +121,7 @@ def stream_csv_listings(
             yield batch.filter((files[1:] == 0) | (files[1:] == files[:-1]))
             previous = files[-1:]
 
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = _with_origin(reader.text(folder)).where(~is_blank(F.col("line_text")))
+    lines = stream_csv_lines(spark, folder, files_per_batch).where(~is_blank(F.col("line_text")))
     named = lines.select(
         _file_and_piece(spark, folder)["file_name"].alias("file_name"),
         F.expr("if(offset = 0, xxhash64(path) | 1, 0) AS start_of"),
@@ -168,6 +171,30 @@ class _Splits:
         return _unexpected(headers)
 
 
+def _whole_records(
+    lines: DataFrame, folder: str, longest_record_bytes: int
+) -> tuple[DataFrame, _Splits]:
+    """``(row_id, path, line_text)`` of each record but the headers, with its lines joined."""
+    lines = _ticked(lines).withColumns(
+        {"leaves": quote_states(F.col("line_text")), "n_bytes": F.octet_length("line_text") + 1}
+    )
+    located, splits = _locate_quoted(lines, folder)
+
+    record = ["path", "record_no"]
+    sizes = located.where("NOT whole").groupBy(*record).agg(F.sum("n_bytes").alias("too_long"))
+    runaways = Lookup.of(sizes.where(F.col("too_long") > longest_record_bytes), record)
+    if runaways.size:
+        unquoted = F.expr("if(too_long IS NULL, leaves, array(0, 0))")
+        lines = attach(located, runaways).withColumn("leaves", unquoted).select(*lines.columns)
+        located, splits = _locate_quoted(lines, folder)
+
+    body, row = located.where("record_no > 1"), ("row_id", "path")
+    parts = F.sort_array(F.collect_list(F.struct("offset", "tick", "line_text")))
+    joined = body.where("NOT whole").groupBy(*row).agg(F.array_join(parts.line_text, "\n"))
+    records = body.where("whole").select(*row, "line_text").union(joined)
+    return records.withColumn("line_text", F.rtrim("line_text", F.lit("\r"))), splits
+
+
 def _locate_quoted(lines: DataFrame, folder: str) -> tuple[DataFrame, _Splits]:
     """The lines that belong to a record, located, and marked if they are the ``whole`` of it."""
     scanned = spool(scan_lines(lines))

@@ -10,13 +10,19 @@ from starcast.catalog.maintenance import oldest_first
 from starcast.catalog.rules import corruptions, drop_reasons
 from starcast.functions.labels import first_label
 from starcast.schema import LISTING_COLUMNS, LISTING_SCHEMA
-from starcast.sources.csv_files import stream_csv_listings
+from starcast.sources.csv_files import (
+    LONGEST_RECORD_BYTES,
+    multiline_listings,
+    stream_csv_lines,
+    stream_csv_listings,
+)
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.table import Output
 from starcast.streaming.runner import UNTIL_CAUGHT_UP, AppendedTable, Trigger, start
 
+_PARSED_SCHEMA = StructType([StructField("file_name", StringType()), *LISTING_SCHEMA])
 _ROUTING = [StructField(name, StringType()) for name in ("reason", "table")]
-_ROUTED_SCHEMA = StructType([StructField("file_name", StringType()), *LISTING_SCHEMA, *_ROUTING])
+_ROUTED_SCHEMA = StructType([*_PARSED_SCHEMA, *_ROUTING])
 
 
 class CsvIngest:
@@ -34,10 +40,7 @@ class CsvIngest:
         self, folder: str, files_per_batch: int | None = None, trigger: Trigger = UNTIL_CAUGHT_UP
     ) -> StreamingQuery:
         """Watch ``folder``. Files must be moved there whole."""
-        listings = stream_csv_listings(self.output.spark, folder, files_per_batch)
-        judged = listings.withColumn("reason", first_label(drop_reasons()))
-        table = F.expr("if(reason IS NULL, 'rated_rows', 'quarantine')")
-        return self.ingested.follow(judged.withColumn("table", table), trigger)
+        return self._route(stream_csv_listings(self.output.spark, folder, files_per_batch), trigger)
 
     def rated_rows(self) -> DataFrame:
         """The sound and rated rows, with their ``file_name``."""
@@ -57,10 +60,46 @@ class CsvIngest:
             F.count_if(reason.isNull()).alias("n_rated"),
         )
 
+    def _route(self, listings: DataFrame, trigger: Trigger) -> StreamingQuery:
+        judged = listings.withColumn("reason", first_label(drop_reasons()))
+        table = F.expr("if(reason IS NULL, 'rated_rows', 'quarantine')")
+        return self.ingested.follow(judged.withColumn("table", table), trigger)
+
     def _table(self, name: str) -> DataFrame:
         return self.ingested.read().where(F.col("table") == name).drop("table")
 
 
+class MultilineCsvIngest(CsvIngest):
+    """Like :class:`CsvIngest`, but a line break within a quoted field is part of its value.
+
+    Following quotes across the splits of a large file takes windows and joins, which Spark allows
+    only within a micro-batch, where there is no file sink. So each batch is first parsed into a
+    table of its own under ``parsed``, and a second stream carries that table to the sink. Both
+    steps recognise a batch that comes again. The tables of committed batches are not read again.
+    """
+
+    def __init__(self, output: Output, longest_record_bytes: int = LONGEST_RECORD_BYTES) -> None:
+        super().__init__(output)
+        self.parsed = Output(output.spark, f"{output.path}/parsed")
+        self.longest_record_bytes = longest_record_bytes
+
+    def start(
+        self, folder: str, files_per_batch: int | None = None, trigger: Trigger = UNTIL_CAUGHT_UP
+    ) -> StreamingQuery:
+        """Watch ``folder``. Files must be moved there whole."""
+        spark, longest = self.output.spark, self.longest_record_bytes
+
+        def take_in(lines: DataFrame, label: str) -> None:
+            table = self.parsed.table(label)
+            if not table.exists():
+                table.replace(multiline_listings(lines, folder, longest))
+            parsed = spark.readStream.schema(_PARSED_SCHEMA).parquet(f"{self.parsed.path}/batch_*")
+            self._route(parsed, UNTIL_CAUGHT_UP).awaitTermination()
+
+        landing = stream_csv_lines(spark, folder, files_per_batch, line_end="\n")
+        return start(landing, self.output, "parsed", take_in, trigger)
+
+
 class FirstRated:
     """Keeps each app's earliest rated listing, by crawl time, however late it arrives."""
 

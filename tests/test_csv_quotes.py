@@ -8,19 +8,24 @@ import random
 import pytest
 
 from starcast.sources.csv_files import read_multiline_csv_catalog
+from starcast.streaming.ingest import MultilineCsvIngest
 from tests.odd_tables import HEADER
 from tests.support import assert_same_rows, session_settings
 
 BITS = ["a", "é", "word", ",", '"', '""', '","', "\n", "\n", "\r\n", "\n\n", "\r", " ", "\\", "NA"]
 
 
-def load(spark, folder, split_bytes, **options):
+def splits_of(spark, split_bytes):
     splits = {
         "spark.sql.files.maxPartitionBytes": str(split_bytes),
         "spark.sql.files.openCostInBytes": "1",
         "spark.sql.files.maxPartitionNum": "6",
     }
-    with session_settings(spark, splits):
+    return session_settings(spark, splits)
+
+
+def load(spark, folder, split_bytes, **options):
+    with splits_of(spark, split_bytes):
         return read_multiline_csv_catalog(spark, str(folder), **options)
 
 
@@ -56,6 +61,26 @@ def test_records_are_whole_and_numbered_wherever_the_splits_fall(spark, tmp_path
     assert loaded.unexpected_headers.collect() == []
 
 
+@pytest.mark.parametrize("split_bytes", [7, 1 << 20])
+def test_a_stream_keeps_records_whole_across_splits(spark, output, tmp_path, split_bytes):
+    chance, landing = random.Random(split_bytes), tmp_path / "landing"
+    texts = {
+        "a b.csv": export(chance, 30, "\n") + '\nOpen,"never\nclosed',
+        "b.csv": export(chance, 30, "\r\n\r\n"),
+        "c.csv": export(chance, 10, "\r\n"),
+        "d.csv": HEADER,
+    }
+    landing.mkdir()
+    for name, text in texts.items():
+        (landing / name).write_bytes(text.encode())
+    job = MultilineCsvIngest(output)
+    with splits_of(spark, split_bytes):
+        job.start(str(landing), files_per_batch=2).awaitTermination()
+    expected = [(name, *row) for name, text in texts.items() for _, *row in expected_rows(text)]
+    assert_same_rows(job.ingested.read().select("file_name", "app", "category"), expected)
+    assert_same_rows(job.quarantine().select("app", "reason"), [("Open", "unrated")])
+
+
 def test_stray_and_unclosed_quotes_harm_only_their_own_record(spark, tmp_path, any_size):
     # Deliberately malformed: quotes within and after a field, and one that is never closed.
     first = f'{HEADER}\n5" Ruler,TOOLS\n"Two\nlines" and "more,ART\nPlain,GAME\nOpen,"never\nclosed'

@@ -14,7 +14,7 @@ from starcast.plans.replaying import stream_csv_ingest, stream_daily_audit, stre
 from starcast.sources.feed import land, stream_updates
 from starcast.sources.inputs import read_updates
 from starcast.sources.table import Output
-from starcast.streaming.ingest import CsvIngest, FirstRated
+from starcast.streaming.ingest import CsvIngest, FirstRated, MultilineCsvIngest
 from starcast.streaming.monitoring import DailyAudit, DailyError
 from starcast.streaming.runner import STATE_SETTINGS, AppendedTable
 from starcast.streaming.scoring import FeedScoring, LiveCategoryEffects
@@ -204,6 +204,29 @@ def test_csv_ingest_survives_a_stop_before_or_after_its_commit(output, tmp_path,
     assert_same_rows(reasons, [("B", "unrated"), ("C", "installs_text")])
 
 
+@pytest.mark.parametrize("steps_undone", [1, 2, 3])
+def test_multiline_ingest_survives_a_stop_between_its_steps(output, tmp_path, steps_undone):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def run():
+        job = MultilineCsvIngest(output)
+        job.start(str(landing)).awaitTermination()
+        return job
+
+    # Made-up rows: one rated, one unrated and one corrupt.
+    text = f'{HEADER}\n"A\na",TOOLS,4.0\n"B\n\nb",TOOLS,NaN\nC,TOOLS,4.0,1,1M,Free\n'
+    (landing / "b.csv").write_text(text)
+    run()
+    last_first = "progress/parsed/commits", "progress/ingested/commits", "ingested/_spark_metadata"
+    for log in last_first[:steps_undone]:
+        forget_last_batch(output, log)
+    (landing / "a.csv").write_text(text)
+    job = run()
+    assert_same_rows(job.read(), [("a.csv", 3, 1, 1, 1), ("b.csv", 3, 1, 1, 1)])
+    assert_same_rows(job.rated_rows().select("app"), [("A\na",)] * 2)
+
+
 def add_file(data, table, name, rows):
     folder = data / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
