@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.blocks import doc_id
 from starcast.llm.components import connect, to_root
+from starcast.llm.crowded_lists import dense_families, meetings
 from starcast.llm.steps import store
 from starcast.llm.workers import on_all_cores
 from starcast.operators.ordering import keep_first
@@ -112,7 +113,8 @@ class SpotSigs:
 
         An inverted index lists each set under its rarest signatures, partition by partition. Each
         list is first compared with one of its sets only, which ties a crowd of near copies together
-        without listing its pairs. What is compared after that lies across two classes.
+        without listing its pairs. What is compared after that lies across two classes. Pages from
+        one template are compared in bounded tiles, from which only their links come out.
         """
         signed = on_all_cores(docs).select(doc_id(), self.signatures(F.col("text")).alias("spots"))
         figures = {"n_signatures": F.size("spots"), "set": F.sha2(F.to_json("spots"), 256)}
@@ -126,8 +128,7 @@ class SpotSigs:
         leaders = index.groupBy("list").agg(F.min("node").alias("b"))
         led = index.join(leaders, "list").selectExpr("node AS a", "b")
         roots = connect(self._links(led, sets))
-        grouped = to_root(index.withColumn("class", F.col("node")), "class", roots)
-        across = self._links(self._rivals(store(grouped)), sets)
+        across = self._links_across(store(_in_classes(index, roots)), _in_classes(sets, roots))
         roots = connect(to_root(to_root(across, "a", roots), "b", roots), roots)
 
         classes = to_root(sets.select("set", "node"), "node", roots)
@@ -168,26 +169,34 @@ class SpotSigs:
             .select(F.xxhash64("partition", "spot").alias("list"), "node", "length", "rest")
         )
 
-    def _rivals(self, index: DataFrame) -> DataFrame:
-        """The pairs across classes that share a list. Its largest class does not read it."""
-        shares = index.groupBy("list", "class").count()
-        largest = F.max(F.struct("count", "class"))["class"].alias("largest")
-        contested = shares.groupBy("list").agg(largest, F.count("*").alias("n")).where("n > 1")
-        entries = store(index.join(contested, "list"))
-        side = F.struct("node", "class", "length", "rest")
-        readers = entries.where("class != largest").select("list", side.alias("a"))
-        met = readers.join(entries.select("list", side.alias("b")), "list")
+    def _links_across(self, index: DataFrame, sets: DataFrame) -> DataFrame:
+        """The links between classes: within a dense family directly, and else by shared lists."""
+        families = dense_families(index, sets)
+        relatives = sets.join(families, "class").selectExpr(
+            "family AS list", "class AS group", "struct(node, spots) AS entry"
+        )
+        within = meetings(relatives).where(self._alike("a.spots", "b.spots"))
+
+        postings = index.join(families, "class", "left").selectExpr(
+            "list",
+            "struct(family IS NULL AS alone, coalesce(family, class) AS name) AS group",
+            "struct(node, length, rest) AS entry",
+        )
         at_most = F.least("a.rest", "b.rest")
         possible = self._reaches(at_most, F.expr("a.length + b.length") - at_most)
-        return met.where("a.class != b.class").where(possible).selectExpr("a.node a", "b.node b")
+        nodes = "a.node AS a", "b.node AS b"
+        rivals = meetings(postings).where(possible).selectExpr(*nodes)
+        return within.selectExpr(*nodes).union(self._links(rivals, sets))
 
     def _links(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         pairs = pairs.where("a != b").select(*ends).distinct()
         for end in "ab":
             pairs = pairs.join(sets.select("node", "spots").toDF(end, f"spots_{end}"), end)
-        alike = self.likeness(F.col("spots_a"), F.col("spots_b")) >= float(self._ratio)
-        return pairs.where(alike).select("a", "b")
+        return pairs.where(self._alike("spots_a", "spots_b")).select("a", "b")
+
+    def _alike(self, one: str, other: str) -> Column:
+        return self.likeness(F.col(one), F.col(other)) >= float(self._ratio)
 
 
 def commonest_words(docs: DataFrame, count: int) -> frozenset[str]:
@@ -208,6 +217,10 @@ def from_fingerprint(fingerprint: Column) -> Column:
     return F.transform(digits, lambda spot: F.conv(spot, 16, -10).cast("long"))
 
 
+def _in_classes(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return to_root(rows.withColumn("class", F.col("node")), "class", roots)
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute a value once. Within a lambda, Spark would compute it again for every element."""
     return F.transform(F.array(value), use)[0]

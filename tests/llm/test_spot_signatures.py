@@ -7,6 +7,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from starcast.llm.crowded_lists import meetings
 from starcast.llm.spot_signatures import SpotSigs, commonest_words, from_fingerprint, to_fingerprint
 from tests.llm.support import ODD_ROWS, prose, roots_of
 from tests.support import assert_same_rows, physical_plan
@@ -50,6 +51,29 @@ def corpus():
 ROWS = corpus()
 
 
+def classes_of(rows, percent):
+    sets = sorted({id_: spots_of(text) for id_, text in rows if id_ is not None}.items())
+    roots = roots_of(
+        (a, b)
+        for (a, one), (b, other) in combinations(sets, 2)
+        if one and 100 * len(one & other) >= percent * len(one | other)
+    )
+    return [(id_, len(spots_of(text)), roots.get(id_, id_)) for id_, text in rows]
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs each pass lists and joins to their sets."""
+    counts, links = [], SpotSigs._links
+
+    def counting(self, pairs, sets):
+        counts.append(pairs.distinct().count())
+        return links(self, pairs, sets)
+
+    monkeypatch.setattr(SpotSigs, "_links", counting)
+    return counts
+
+
 def test_a_chain_skips_common_words():
     found = spots_of("At a rally to kick off a weeklong campaign")
     chains = {("", "rally", "kick"), ("at", "rally", "kick"), ("a", "rally", "kick")}
@@ -96,24 +120,11 @@ def test_only_lengths_that_cannot_reach_the_threshold_are_pruned(spark, threshol
 def test_classes_are_those_of_all_links(documents, request, percent):
     if percent == 75:
         request.getfixturevalue("many_tasks")
-    sets = sorted({id_: spots_of(text) for id_, text in ROWS if id_ is not None}.items())
-    roots = roots_of(
-        (a, b)
-        for (a, one), (b, other) in combinations(sets, 2)
-        if one and 100 * len(one & other) >= percent * len(one | other)
-    )
-    expected = [(id_, len(spots_of(text)), roots.get(id_, id_)) for id_, text in ROWS]
+    expected = classes_of(ROWS, percent)
     assert_same_rows(SpotSigs(threshold=percent / 100).classes(documents(ROWS)), expected)
 
 
-def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(documents, monkeypatch):
-    compared, links = [], SpotSigs._links
-
-    def counting(self, pairs, sets):
-        compared.append(pairs.distinct().count())
-        return links(self, pairs, sets)
-
-    monkeypatch.setattr(SpotSigs, "_links", counting)
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(documents, compared):
     chance = random.Random(3)
     page = article(chance, 150)
     docs = documents((id_, " ".join(page + article(chance, 9))) for id_ in range(500))
@@ -121,6 +132,32 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(documents, monkeypa
     assert sum(compared) < 4 * 500
 
 
+def test_pages_of_one_template_are_linked_without_listing_pairs(documents, compared, monkeypatch):
+    monkeypatch.setattr("starcast.llm.crowded_lists.TILE_ENTRIES", 40)
+    chance = random.Random(4)
+    template = list(enumerate(article(chance, 400)))
+
+    def page():
+        words = (word if at % 4 else chance.choice("aabc") + str(at) for at, word in template)
+        return " ".join(words)
+
+    rows = [(id_, page()) for id_ in range(200)]
+    expected = classes_of(rows, 44)
+    assert 20 < len({class_id for *_, class_id in expected}) < 190
+    assert_same_rows(SpotSigs().classes(documents(rows)), expected)
+    with_leaders, by_shared_lists = compared
+    assert with_leaders < 15 * len(rows) and by_shared_lists < len(rows)
+
+
+def test_entries_of_two_groups_meet_once_on_each_list(frame, monkeypatch):
+    monkeypatch.setattr("starcast.llm.crowded_lists.TILE_ENTRIES", 4)
+    rows = [(entry % 2, min(entry % 7, 3), entry) for entry in range(60)] + [(2, 0, 0), (2, 0, 1)]
+    met = meetings(frame(rows, "list int, group int, entry int"))
+    expected = [(a[2], b[2]) for a, b in combinations(rows, 2) if a[0] == b[0] and a[1] != b[1]]
+    assert_same_rows(met.select(F.least("a", "b"), F.greatest("a", "b")), expected)
+    assert "Python" not in physical_plan(met)
+
+
 def test_an_empty_table_has_no_classes_and_no_common_words(documents):
     assert SpotSigs().classes(documents([])).isEmpty()
     assert commonest_words(documents([]), 3) == set()

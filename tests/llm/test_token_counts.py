@@ -96,7 +96,7 @@ def test_a_late_mark_may_move_or_fuse_across_a_long_run(kernels, before, runs, a
 def test_every_prefix_of_a_pile_of_mixed_marks(kernels, pile):
     name, counter, _ = kernels
     chance = random.Random(pile)
-    for base in "", "we're", "I", "\u03b1", "\u1ec7", "\u0e17", "\u1100", "a <", " ", "<|endoftext|>":
+    for base in "", "we're", "a <", "<|endoftext|>", *" I\u03b1\u1ec7\u0e17\u1100":
         first, second = ("".join(chance.choices(PILES[pile], k=size)) for size in (120, 40))
         text = f"{base}{first}{base}{second}'s it"
         assert counter.count(pa.array([text])).to_pylist() == [counts_of_prefixes(name, text)]
