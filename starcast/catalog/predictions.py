@@ -1,6 +1,7 @@
 """Models of the whole catalog, and views of a catalog that has been scored."""
 
 from collections.abc import Mapping
+from itertools import accumulate
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
@@ -60,6 +61,15 @@ def snapshot(scored: DataFrame, limit: int = SNAPSHOT_ROWS) -> DataFrame:
     return first.select("place", "app", "rating", "category", "app_type", "genres", "pred")
 
 
+def in_first_categories(summary: DataFrame, limit: int = SNAPSHOT_ROWS) -> Column:
+    """A filter for the categories that fill a snapshot, given :func:`summary_by_category`."""
+    first = summary.where("category IS NOT NULL").orderBy("category").take(limit)
+    for row, apps in zip(first, accumulate(row.n for row in first)):
+        if apps >= limit:
+            return F.col("category") <= row.category
+    return F.lit(True)
+
+
 def recommendations(scored: DataFrame, limit: int = RECOMMENDATIONS) -> DataFrame:
     """The apps with the highest prediction in each category; ties go to the earlier row."""
     best = top_per_group(scored, ["category"], _best_first(), limit)

@@ -14,8 +14,9 @@ from starcast.functions.labels import stacked
 from starcast.models.evaluation import calibration, stage_errors
 from starcast.operators.cells import row_count
 from starcast.schema import TARGET, require_listing_columns
-from starcast.session import concurrently, small_table
+from starcast.session import computed_once, concurrently, small_table
 from starcast.sources.folders import fingerprint
+from starcast.sources.scratch import spool
 from starcast.sources.table import Output
 
 Builders = Mapping[str, Callable[[], DataFrame]]
@@ -122,22 +123,43 @@ def _split_tables(study: Study) -> Builders:
 
 
 def _model_tables(study: Study) -> Builders:
-    def calibrate(key: str) -> DataFrame:
-        return calibration(study.published_model.predict(holdout(study.rows)), key, TARGET)
-
-    def scored() -> DataFrame:
-        return study.published_model.predict(study.catalog)
-
+    scores = _Scores(study)
     return {
         "penalty_curves": lambda: study.tuning.curves(study.spark),
         "model_leaderboard": partial(leaderboard, study),
-        "calibration_by_category": partial(calibrate, "category"),
-        "calibration_by_app": partial(calibrate, "app"),
-        "prediction_summary": lambda: predictions.summary_by_category(scored()),
-        "prediction_snapshot": lambda: predictions.snapshot(scored()),
+        "calibration_by_category": lambda: calibration(scores.of_holdout, "category", TARGET),
+        "calibration_by_app": lambda: calibration(scores.of_holdout, "app", TARGET),
+        "prediction_summary": lambda: scores.summary,
+        "prediction_snapshot": scores.snapshot,
     }
 
 
+class _Scores:
+    """The published model's predictions, from one pass over the holdout and one over the catalog.
+
+    The snapshot scores only the first categories again, which the summary points out.
+    """
+
+    def __init__(self, study: Study) -> None:
+        self._study = study
+
+    @computed_once
+    def of_holdout(self) -> DataFrame:
+        scored = self._predict(holdout(self._study.rows))
+        return spool(scored.select("app", "category", TARGET, "pred"))
+
+    @computed_once
+    def summary(self) -> DataFrame:
+        return predictions.summary_by_category(self._predict(self._study.catalog))
+
+    def snapshot(self) -> DataFrame:
+        first = self._study.catalog.where(predictions.in_first_categories(self.summary))
+        return predictions.snapshot(self._predict(first))
+
+    def _predict(self, rows: DataFrame) -> DataFrame:
+        return self._study.published_model.predict(rows)
+
+
 def _row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     names = small_table(spark, [(name, 0) for name in tables], "table_name string, n int")
     marks = (rows.select(F.lit(name), F.lit(1)) for name, rows in tables.items())
