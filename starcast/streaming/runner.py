@@ -77,10 +77,14 @@ def start(
     name: str,
     handle: Callable[[DataFrame, str], None],
     trigger: Trigger = UNTIL_CAUGHT_UP,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Call ``handle(batch, label)`` for each micro-batch, going on from the last run's progress."""
+    """Call ``handle(batch, label)`` for each micro-batch, going on from the last run's progress.
+
+    The ``settings`` hold for this query alone, where the session has none of its own.
+    """
     writer = stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch_{number}"))
-    return _launch(writer.outputMode("update"), stream, output, name, trigger)
+    return _launch(writer.outputMode("update"), stream, output, name, trigger, settings)
 
 
 def without_repeats(updates: DataFrame) -> DataFrame:
@@ -121,9 +125,14 @@ def cached(rows: DataFrame) -> Iterator[None]:
 
 
 def _launch(
-    writer: DataStreamWriter, stream: DataFrame, output: Output, name: str, trigger: Trigger
+    writer: DataStreamWriter,
+    stream: DataFrame,
+    output: Output,
+    name: str,
+    trigger: Trigger,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    spark, settings = stream.sparkSession, dict(STATE_SETTINGS)
+    spark, settings = stream.sparkSession, {**STATE_SETTINGS, **(settings or {})}
     if runs_on_one_machine(spark):
         # Spark's default would open 200 state stores, which are never coalesced.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -1,7 +1,6 @@
 """Predicting ratings for the feed with a saved model, and learning category effects from it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -17,7 +16,7 @@ from starcast.streaming.runner import (
     start,
     without_repeats,
 )
-from starcast.streaming.state import changes_of_latest
+from starcast.streaming.state import CHAINED_AGGREGATES, changes_of_latest
 
 _SCORED_UPDATE = StructType(
     [FEED_SCHEMA["update_id"], *(SCORED_SCHEMA[name] for name in ("app", *FACTORS, "pred"))]
@@ -59,9 +58,10 @@ class LiveCategoryEffects:
 
     def start(self, updates: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of updates."""
-        in_time = [F.unix_micros("seen_at"), F.col("update_id")]
-        changes = changes_of_latest(rated(updates), "app", in_time, _COUNTED)
-        return start(changes, self.output, "category_effects", self._publish, trigger)
+        changes = changes_of_latest(rated(updates), "app", ["seen_at", "update_id"], _COUNTED)
+        return start(
+            changes, self.output, "category_effects", self._publish, trigger, CHAINED_AGGREGATES
+        )
 
     def read(self) -> DataFrame:
         """``(category, n, mu, effect)`` as of the last batch."""

@@ -1,55 +1,44 @@
-"""Keyed streaming state that tells what a new row displaces."""
+"""Keyed streaming state that tells what a new row displaces, from built-in aggregates alone."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from types import MappingProxyType
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from starcast.functions.numbers import sortable_text
+# Spark refuses one updating aggregate after another unless told otherwise, because the second sees
+# a key again in every batch that touches it, and a watermark may drop what the first passes on.
+# Here the repeats are what is counted, and there is no watermark.
+CHAINED_AGGREGATES = MappingProxyType(
+    {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+)
 
 
 def changes_of_latest(
-    stream: DataFrame, key: str, order: Sequence[Column], columns: Sequence[str]
+    stream: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """The ``columns`` of each key's latest row, with ``n`` 1 when it arrives and -1 when it goes.
 
-    ``order`` holds whole numbers, with null earliest. Summing ``n`` thus counts every key once, at
-    its latest row, and a row that comes late or again gives nothing.
+    The latest row has the greatest ``order``, with null earliest, and then the greatest
+    ``columns``. Summing ``n`` thus counts every key once, at its latest row. A row that comes late
+    or again gives nothing, nor does one that leaves ``columns`` as they were. A null key is a key.
+    Start the query in update mode, with the settings ``CHAINED_AGGREGATES``.
 
-    Spark's state store keeps one entry per key, and a micro-batch looks up only its own keys. A
-    built-in aggregate would do the same but cannot return the value that it replaces. Rows are
-    reduced to one per key where they are read, so a crowded key does not crowd its task.
+    An aggregate returns its new value but not the one that it replaces. So a second one numbers
+    the batches that touch a key, and a third files their results in two slots by turns, where the
+    value before a batch then lies beside the value after it. The state of a key has a fixed size, a
+    batch looks up only its own keys, and the three steps share one shuffle. Each task reduces its
+    rows to one per key before that, so a crowded key crowds no task.
     """
-
-    # Nested functions are pickled whole, so the executors need not have this package.
-    def latest_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch).group_by("key", use_threads=False)
-            yield from keys.aggregate([("entry", "max")]).rename_columns(names).to_batches()
-
-    def displace(_, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (held,) = state.getOption or ("",)
-        offered = max(max(part["entry"].tolist()) for part in parts)
-        if offered > held:
-            state.update((offered,))
-            yield pd.DataFrame({"entries": [f"{held}\n{offered}"]})
-
-    # An entry is one text that sorts like its row. Python pays for every column of every key, and
-    # pandas would round whole numbers that stand beside nulls.
-    entry = F.concat(*map(sortable_text, order), F.to_json(F.struct(*columns)))
-    names = ["key", "entry"]
-    entries = stream.select(key, entry).toDF(*names)
-    changes = (
-        entries.mapInArrow(latest_per_key, entries.schema)
-        .groupBy("key")
-        .applyInPandasWithState(
-            displace, "entries string", "entry string", "update", GroupStateTimeout.NoTimeout
-        )
+    entry = F.struct(F.struct(*order).alias("order"), F.struct(*columns).alias("row"))
+    latest = stream.groupBy(F.col(key).alias("key")).agg(F.max(entry).alias("entry"))
+    numbered = latest.groupBy("key").agg(F.max("entry").alias("entry"), F.count("*").alias("turn"))
+    slots = numbered.groupBy("key").agg(
+        F.expr("max(entry) FILTER (WHERE turn % 2 = 1) AS odd"),
+        F.expr("max(entry) FILTER (WHERE turn % 2 = 0) AS even"),
+    )
+    # Null sorts first, so the slot of a new key's missing predecessor does too.
+    signed = slots.where("odd.row IS DISTINCT FROM even.row").select(
+        F.posexplode(F.sort_array(F.array("odd", "even"))).alias("arrives", "entry")
     )
-    signed = changes.select(F.posexplode(F.split("entries", "\n")).alias("arrives", "entry"))
-    row = F.from_json(F.substr("entry", F.instr("entry", "{")), stream.select(*columns).schema)
-    parsed = signed.where("entry != ''").select(row.alias("row"), F.expr("2 * arrives - 1 AS n"))
-    return parsed.select("row.*", "n")
+    return signed.where("entry IS NOT NULL").select("entry.row.*", F.expr("2 * arrives - 1 AS n"))

@@ -124,13 +124,13 @@ def test_a_small_batch_reads_as_much_state_among_many_apps_as_among_few(
             query = job.start(stream_updates(spark, landing))
             query.awaitTermination()
         assert_same_rows(job.counts.read(), [("TOOLS", 0.0, stored_apps - 10), ("TOOLS", 1.0, 10)])
-        (state,) = query.lastProgress.stateOperators
-        assert state.numRowsTotal == stored_apps
-        return state.numRowsUpdated, state.customMetrics["rocksdbGetCount"]
+        states = query.lastProgress.stateOperators
+        assert {state.numRowsTotal for state in states} == {stored_apps}
+        return [(state.numRowsUpdated, state.customMetrics["rocksdbGetCount"]) for state in states]
 
-    among_few, among_many = map(state_used_by_ten_apps, (50, 5000))
+    among_few, among_many = map(state_used_by_ten_apps, (10_000, 1_000_000))
     assert among_few == among_many
-    assert among_many[0] == 10 <= among_many[1] <= 30
+    assert all(written == 10 <= read <= 30 for written, read in among_many)
 
 
 def test_a_model_too_large_to_broadcast_scores_a_stream(spark, odd_data, output, many_tasks):
