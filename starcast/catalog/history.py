@@ -8,13 +8,18 @@ To be found by an equi-join, a link is filed under the narrowest of a few nested
 both of its ends: all time, about a day, some seconds and so on, down to ranges of ``update_id``
 within one instant. An update looks in just the periods around it. A period holds at most one link
 for each of its subdivisions, so even an app with most of the feed is spread over many keys.
+
+The same links tell what was known at any time, since just one of an app's links spans it.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.catalog.cleaning import rated, with_numeric_counts
 from starcast.functions.numbers import sortable_text
+from starcast.operators.as_of import attach_latest
 from starcast.operators.joins import Lookup, attach
 from starcast.operators.ordering import number_rows
 from starcast.schema import FACTORS, TARGET
@@ -47,8 +52,7 @@ class ListingHistory:
         """Splice in a batch, in one write. Updates that the history holds already add nothing."""
         listing = _listing(F.col("update_id"), F.col("seen_at")).alias("listing")
         offered = with_numeric_counts(rated(updates)).select("app", listing)
-        periods = [_period(_moment("listing"), digits) for digits in _PERIOD_DIGITS[:-1]]
-        around = self.links.read_keys(offered.select(F.explode(F.array(*periods)).alias("period")))
+        around = self._links_around(offered, _moment("listing"))
         known = around.selectExpr("app", "explode(array_compact(array(earlier, later))) AS listing")
 
         both = offered.withColumn("is_new", F.lit(True)).union(known.select("*", F.lit(False)))
@@ -74,6 +78,28 @@ class ListingHistory:
         only_versions = _as_versions(links.where(never_updated), F.lit(1))
         return only_versions.union(_as_versions(spans, F.expr("place - first")))
 
+    def catalog_before(self, instant: datetime) -> DataFrame:
+        """Each app's last listing from before an instant. One scan, with no shuffle."""
+        moment = _start_of(F.lit(instant))
+        begun = F.isnotnull("earlier") & (_moment("earlier") <= moment)
+        lasting = F.isnull("later") | (moment < _moment("later"))
+        return self.links.read().where(begun & lasting).select("app", "earlier.*")
+
+    def with_known(self, rows: DataFrame, time: str = "seen_at") -> DataFrame:
+        """Add ``known``: the last listing of each row's ``app`` from before its time, or null.
+
+        Nothing seen at or after that time shows, so a model may learn from it without looking
+        ahead. A row without a time gets the catalog's listing. A few rows fetch only a few links.
+        """
+        moment = _start_of(F.col(time))
+        listings = self._links_around(rows, moment).selectExpr("app", "earlier AS known")
+        return attach_latest(rows, moment, listings, _moment("known"), "app", "known")
+
+    def _links_around(self, rows: DataFrame, moment: Column) -> DataFrame:
+        """The links in the periods of each row's app and moment, among them the one across it."""
+        periods = [_period(moment, digits) for digits in _PERIOD_DIGITS[:-1]]
+        return self.links.read_keys(rows.select(F.explode(F.array(*periods)).alias("period")))
+
     def _store(self, links: DataFrame) -> None:
         """File each link in its period, at the ``slot`` of the subdivision in which it ends.
 
@@ -112,6 +138,11 @@ def _moment(listing: str) -> Column:
     return F.concat(sortable_text(seen), sortable_text(F.col(f"{listing}.update_id")))
 
 
+def _start_of(instant: Column) -> Column:
+    """The moment that precedes all updates seen at an instant."""
+    return F.concat(sortable_text(F.unix_micros(instant)), sortable_text(F.lit(None)))
+
+
 def _period(moment: Column, digits: int) -> Column:
     return F.concat_ws("/", F.substring(moment, 1, digits), "app")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.catalog import chain, maintenance
-from starcast.catalog.history import ListingHistory
+from starcast.catalog.history import TRACKED, ListingHistory
 from starcast.catalog.predictions import STANDARD_PENALTIES
 from starcast.catalog.study import DEFAULTS, Settings
 from starcast.catalog.withdrawal import ShrinkingCatalog, request_batches
@@ -83,6 +83,18 @@ def listing_history(
     return history.read()
 
 
+def last_known_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Put beside each update, rated or not, the last rated listing of its app from before it."""
+    history = ListingHistory(Output(spark, output_dir), read_clean(spark, data_dir))
+    updates = read_updates(spark, data_dir)
+    history.apply(updates)
+    asked = updates.select("update_id", "app", "seen_at", TARGET).distinct()
+    known = [f"known.{name} AS known_{name}" for name in (*TRACKED, "update_id", "seen_at")]
+    return history.with_known(asked).selectExpr(*asked.columns, *known)
+
+
 def listing_withdrawal(
     spark: SparkSession,
     data_dir: str,

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from starcast.catalog.history import ListingHistory
 from starcast.plans.common import read_clean
 from starcast.sources.keyed_table import KeyedTable
 from tests.odd_tables import FEED_START, listing, update, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, lose_last_write
+from tests.support import assert_matches_sql, assert_same_rows, lose_last_write, physical_plan
 
 
 @pytest.fixture
@@ -94,3 +95,31 @@ def test_listings_at_any_distance_in_time_find_their_neighbours(
         history.apply(input_table("listing_updates", batch))
     assert_matches_sql(history.read(), "listing_history", data)
     assert history.links.read().count() == len(feed) + 5
+
+
+def test_the_past_is_read_without_what_came_later(input_table, output, catalog):
+    history = ListingHistory(output, catalog)
+    changes = [
+        update(1, "A", 0, 5, rating=1.0),
+        update(2, "A", 0, 5, rating=2.0),
+        update(3, "A", 0, 9, rating=3.0),
+        update(4, "New", 0, 7, rating=5.0),
+        update(5, "B", 0, None, rating=3.5),
+    ]
+    history.apply(input_table("listing_updates", changes))
+
+    ratings_before = {
+        5: {"A": 4.0, "B": 3.5},
+        7: {"A": 2.0, "B": 3.5},
+        10: {"A": 3.0, "B": 3.5, "New": 5.0},
+    }
+    for hour, ratings in ratings_before.items():
+        snapshot = history.catalog_before(FEED_START + timedelta(hours=hour))
+        assert_same_rows(snapshot.select("app", "rating"), ratings.items())
+        assert "Exchange" not in physical_plan(snapshot)
+
+    ratings_before[None] = {"A": 4.0, "B": 4.0}
+    cases = list(enumerate(product(["A", "B", "New", "Unknown"], ratings_before)))
+    asked = input_table("listing_updates", [update(n, app, 0, hour) for n, (app, hour) in cases])
+    expected = [(n, ratings_before[hour].get(app)) for n, (app, hour) in cases]
+    assert_same_rows(history.with_known(asked).select("update_id", "known.rating"), expected)
