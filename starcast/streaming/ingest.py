@@ -73,14 +73,14 @@ class MultilineCsvIngest(CsvIngest):
     """Like :class:`CsvIngest`, but a line break within a quoted field is part of its value.
 
     Following quotes across the splits of a large file takes windows and joins, which Spark allows
-    only within a micro-batch, where there is no file sink. So each batch is first parsed into a
-    table of its own under ``parsed``, and a second stream carries that table to the sink. Both
-    steps recognise a batch that comes again. The tables of committed batches are not read again.
+    only within a micro-batch, where there is no file sink. So each batch is first parsed into the
+    table ``parsed``, and a second stream carries its files to the sink. Both steps recognise a
+    batch that comes again. The table holds one batch at a time, so listing it never gets dearer.
     """
 
     def __init__(self, output: Output, longest_record_bytes: int = LONGEST_RECORD_BYTES) -> None:
         super().__init__(output)
-        self.parsed = Output(output.spark, f"{output.path}/parsed")
+        self.parsed = output.table("parsed")
         self.longest_record_bytes = longest_record_bytes
 
     def start(
@@ -90,10 +90,8 @@ class MultilineCsvIngest(CsvIngest):
         spark, longest = self.output.spark, self.longest_record_bytes
 
         def take_in(lines: DataFrame, label: str) -> None:
-            table = self.parsed.table(label)
-            if not table.exists():
-                table.replace(multiline_listings(lines, folder, longest))
-            parsed = spark.readStream.schema(_PARSED_SCHEMA).parquet(f"{self.parsed.path}/batch_*")
+            self.parsed.refresh(label, lambda: multiline_listings(lines, folder, longest))
+            parsed = spark.readStream.schema(_PARSED_SCHEMA).parquet(self.parsed.path)
             self._route(parsed, UNTIL_CAUGHT_UP).awaitTermination()
 
         landing = stream_csv_lines(spark, folder, files_per_batch, line_end="\n")

@@ -227,6 +227,22 @@ def test_multiline_ingest_survives_a_stop_between_its_steps(output, tmp_path, st
     assert_same_rows(job.rated_rows().select("app"), [("A\na",)] * 2)
 
 
+def test_multiline_ingest_lists_as_much_after_many_batches_as_after_one(output, tmp_path):
+    landing, job = tmp_path / "landing", MultilineCsvIngest(output)
+    landing.mkdir()
+
+    def entries_after(numbers):
+        for number in numbers:
+            # A made-up row, with a line break in its name.
+            (landing / f"{number}.csv").write_text(f'{HEADER}\n"A\n{number}",TOOLS,4.0\n')
+        job.start(str(landing), files_per_batch=1).awaitTermination()
+        expected = [(f"A\n{number}",) for number in range(numbers.stop)]
+        assert_same_rows(job.rated_rows().select("app"), expected)
+        return len(list(Path(job.parsed.path).rglob("*")))
+
+    assert entries_after(range(1)) == entries_after(range(1, 5))
+
+
 def add_file(data, table, name, rows):
     folder = data / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
