@@ -189,7 +189,7 @@ class _Scorer:
 
     def ask(self, block: int, docs: pa.Table) -> Columns:
         tokens = _tokens(docs["text"])
-        return self.route.send(block, tokens.values if self.bloom else self.keys.of(tokens))
+        return self.route.inquire(block, tokens.values if self.bloom else self.keys.of(tokens))
 
     def score(self, docs: pa.Table, answers: pa.Table) -> Columns:
         tokens = _tokens(docs["text"])

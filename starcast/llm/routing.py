@@ -51,6 +51,11 @@ class Route:
         """Within a task: the parcels in which a block counts its keys."""
         return _parcels(block, block, *np.unique(keys, return_counts=True), self.hops[0])
 
+    def inquire(self, block: int, keys: np.ndarray) -> Columns:
+        """Like :meth:`send`, to look keys up. All counts are 0, which a shuffle compresses away."""
+        distinct, counts = np.unique(keys, return_counts=True)
+        return _parcels(block, block, distinct, np.zeros_like(counts), self.hops[0])
+
     def deliver(self, sent: DataFrame, blocks: int) -> Groups:
         """The parcels of so many blocks, grouped by ``station``.
 

@@ -9,7 +9,7 @@ from hypothesis import given, strategies
 from pyspark.sql import functions as F
 
 from starcast.llm.blocks import in_blocks, text_bytes
-from starcast.llm.kernels.parcels import pack_keys, shorten, unpack_keys
+from starcast.llm.kernels.parcels import pack_keys, shorten, unpack_keys, unpack_numbers
 from starcast.llm.kernels.ragged import Ragged
 from starcast.llm.kernels.words import word_hashes
 from starcast.llm.routing import ANSWERS, FAN_OUT, PARCELS, Route, answered, reply
@@ -65,3 +65,11 @@ def test_every_block_learns_the_totals_of_its_words(documents, output, through_r
     assert physical_plan(found).partition("Initial Plan")[0].count("- Exchange ") == 7
     parcels = route.deliver(sent, blocks.count).rows.groupBy("station").count()
     assert parcels.agg(F.max("count")).first()[0] <= 3
+
+
+def test_an_inquiry_carries_the_same_keys_without_their_counts():
+    route, keys = Route.to(4), np.array([1, 2**63, 1, 2**64 - 1, 2**63, 1], np.uint64)
+    counted, asked = route.send(0, keys), route.inquire(0, keys)
+    assert asked["keys"] == counted["keys"]
+    assert [unpack_numbers(parcel).tolist() for parcel in counted["counts"]] == [[3], [2], [1]]
+    assert [unpack_numbers(parcel).tolist() for parcel in asked["counts"]] == [[0], [0], [0]]
