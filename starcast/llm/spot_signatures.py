@@ -105,6 +105,11 @@ class SpotSigs:
         jaccard = _let(F.size(F.array_intersect(one, other)), lambda n: n / (both - n))
         return F.when(both == 0, 1.0).when(apart, 0.0).otherwise(jaccard)
 
+    def fingerprints(self, docs: DataFrame) -> DataFrame:
+        """Per input row, repeated ones too: ``doc_id`` and ``fingerprint``, empty without words."""
+        fingerprint = to_fingerprint(self.signatures(F.col("text")))
+        return on_all_cores(docs).select(doc_id(), fingerprint.alias("fingerprint"))
+
     def classes(self, docs: DataFrame) -> DataFrame:
         """Per input row: ``doc_id``, ``n_signatures``, and ``class_id``, the least id it reaches.
 
@@ -117,6 +122,18 @@ class SpotSigs:
         one template are compared in bounded tiles, from which only their links come out.
         """
         signed = on_all_cores(docs).select(doc_id(), self.signatures(F.col("text")).alias("spots"))
+        return self._classes(signed)
+
+    def classes_of_fingerprints(self, stored: DataFrame) -> DataFrame:
+        """The same classes from rows of :meth:`fingerprints`; a null one counts as empty.
+
+        No text is read, so crawls can be fingerprinted once each and matched together later, at any
+        threshold. They must have had the same anchors and chains.
+        """
+        spots = from_fingerprint(F.coalesce("fingerprint", F.lit("")))
+        return self._classes(stored.select(doc_id(), spots.alias("spots")))
+
+    def _classes(self, signed: DataFrame) -> DataFrame:
         figures = {"n_signatures": F.size("spots"), "set": F.sha2(F.to_json("spots"), 256)}
         rows = store(signed.withColumns(figures))
         linkable = F.expr("n_signatures > 0 AND doc_id IS NOT NULL")

@@ -124,6 +124,14 @@ def test_classes_are_those_of_all_links(documents, request, percent):
     assert_same_rows(SpotSigs(threshold=percent / 100).classes(documents(ROWS)), expected)
 
 
+def test_crawls_fingerprinted_apart_are_matched_without_their_texts(documents, frame, output):
+    stored = frame([(-77, None)], "doc_id bigint, fingerprint string")
+    for name, rows in ("earlier", ROWS[::2]), ("later", ROWS[1::2]):
+        stored = stored.union(output.table(name).replace(SpotSigs().fingerprints(documents(rows))))
+    found = SpotSigs(threshold=0.6).classes_of_fingerprints(stored.withColumn("spots", F.lit(1)))
+    assert_same_rows(found, classes_of([*ROWS, (-77, None)], 60))
+
+
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(documents, compared):
     chance = random.Random(3)
     page = article(chance, 150)
