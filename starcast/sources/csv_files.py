@@ -72,8 +72,8 @@ def read_multiline_csv_catalog(
 ) -> CsvCatalog:
     """Like :func:`read_csv_catalog`, but a line break within a quoted field is part of its value.
 
-    Records end with LF or CR LF. Large files are still read in parallel splits, at the price of
-    one shuffle; only the lines of records that have several are shuffled again.
+    Records end with LF or CR LF. Large files are still read in parallel splits, and a record's
+    lines are joined by the task that reads them. Only records that it cannot finish are shuffled.
 
     A quote opens a field only at its start, so a stray one elsewhere does no harm. One that is
     never closed ends with its file. If that, or any record, is longer than ``longest_record_bytes``
@@ -175,18 +175,15 @@ def _whole_records(
     lines: DataFrame, folder: str, longest_record_bytes: int
 ) -> tuple[DataFrame, _Splits]:
     """``(row_id, path, line_text)`` of each record but the headers, with its lines joined."""
-    lines = _ticked(lines).withColumns(
-        {"leaves": quote_states(F.col("line_text")), "n_bytes": F.octet_length("line_text") + 1}
-    )
+    lines = _ticked(lines).withColumn("leaves", quote_states(F.col("line_text")))
     located, splits = _locate_quoted(lines, folder)
 
-    record = ["path", "record_no"]
-    sizes = located.where("NOT whole").groupBy(*record).agg(F.sum("n_bytes").alias("too_long"))
+    record, n_bytes = ["path", "record_no"], F.octet_length("line_text") + 1
+    doubtful = located.where(~F.col("whole") | (n_bytes > longest_record_bytes))
+    sizes = doubtful.groupBy(*record).agg(F.sum(n_bytes).alias("too_long"))
     runaways = Lookup.of(sizes.where(F.col("too_long") > longest_record_bytes), record)
     if runaways.size:
-        unquoted = F.expr("if(too_long IS NULL, leaves, array(0, 0))")
-        lines = attach(located, runaways).withColumn("leaves", unquoted).select(*lines.columns)
-        located, splits = _locate_quoted(lines, folder)
+        located, splits = _locate_quoted(_cut_runaways(attach(located, runaways)), folder)
 
     body, row = located.where("record_no > 1"), ("row_id", "path")
     parts = F.sort_array(F.collect_list(F.struct("offset", "tick", "line_text")))
@@ -195,6 +192,16 @@ def _whole_records(
     return records.withColumn("line_text", F.rtrim("line_text", F.lit("\r"))), splits
 
 
+def _cut_runaways(located: DataFrame) -> DataFrame:
+    """All rows in order again, those of a record that is ``too_long`` as lines without quoting."""
+    sound = F.isnull("too_long")
+    texts = F.when(sound, F.array("line_text")).otherwise(F.split("line_text", "\n"))
+    leaves = F.when(sound, F.col("leaves")).otherwise(F.lit([0, 0])).alias("leaves")
+    lines = located.select(*SPLIT, "tick", leaves, F.posexplode(texts).alias("pos", "line_text"))
+    ticked = lines.withColumn("tick", F.col("tick") + F.col("pos"))
+    return ticked.repartition(*SPLIT).sortWithinPartitions(*SPLIT, "tick")
+
+
 def _locate_quoted(lines: DataFrame, folder: str) -> tuple[DataFrame, _Splits]:
     """The lines that belong to a record, located, and marked if they are the ``whole`` of it."""
     scanned = spool(scan_lines(lines))

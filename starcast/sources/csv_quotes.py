@@ -9,6 +9,12 @@ for Big Data Analytics", SIGMOD 2019, describe the problem).
 A value that depends on the state is an array of two, one entry for each.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,6 +23,10 @@ from starcast.functions.csv import ends_within_quotes, is_blank
 SPLIT = ("path", "offset")
 
 _STATES = (0, 1)
+_SCANNED = (
+    "path string, offset bigint, tick bigint, blank boolean, line_text string, leaves array<int>, "
+    "enters array<int>, begun array<bigint>, is_last boolean, head string"
+)
 
 
 def quote_states(line: Column) -> Column:
@@ -27,30 +37,75 @@ def quote_states(line: Column) -> Column:
 
 
 def scan_lines(lines: DataFrame) -> DataFrame:
-    """Follow the states that the lines of each split ``leaves``, in the order of their ``tick``.
+    """Follow the states that lines ``leaves``, within their task and without a shuffle.
 
+    The lines of a split must lie together, in the order of their ``tick``, as they do when read.
     For each state in which the split may start, this adds the one that a line ``enters`` and the
-    number of records ``begun`` up to it. A split's last line also gets its first, as ``head``.
+    number of records ``begun`` up to it. A line that starts within quotes either way is joined to
+    the one before, so nearly all records come out whole.
+
+    A split is taken in runs of one Arrow batch at most. The row that ``is_last`` of a run also gets
+    its first line that is not blank, as ``head``.
     """
-    in_order = Window.partitionBy(*SPLIT).orderBy("tick")
-    text = F.rtrim("line_text", F.lit("\r"))
-    scanned = _with_entered_states(lines, in_order).withColumn("blank", is_blank(text))
-    begun = [F.count_if(F.expr(f"enters[{state}] = 0 AND NOT blank")) for state in _STATES]
-    head = F.first(F.when(~F.col("blank"), text), ignorenulls=True).over(in_order)
-    is_last = F.lead("tick").over(in_order).isNull()
-    return scanned.withColumns(
-        {
-            "begun": F.array(*(count.over(in_order) for count in begun)),
-            "is_last": is_last,
-            "head": F.when(is_last, head),
-        }
-    )
+
+    # These are nested so that they are pickled whole, and the executors need not have this package.
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            moves = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in SPLIT))
+            cuts = np.flatnonzero(moves.to_numpy(zero_copy_only=False)) + 1
+            yield from (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]))
+
+    def states_after(leaves: np.ndarray, first: np.ndarray) -> np.ndarray:
+        outside, inside = leaves.T
+        swaps = np.cumsum(outside > inside)
+        settler = np.maximum.accumulate(np.where(outside == inside, np.arange(len(leaves)), -1))
+        settled = np.where(settler[:, None] < 0, first, (outside - swaps)[settler, None])
+        return ((settled + swaps[:, None]) % 2).astype(np.int32)
+
+    def pairs(values: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.arange(0, values.size + 1, 2), values.ravel())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = None
+        for run in runs(batches):
+            if (this := [run[name][0].as_py() for name in SPLIT]) != split:
+                split, states, earlier = this, np.array(_STATES, np.int32), 0
+            texts, blank = run["line_text"], run["blank"].to_numpy(zero_copy_only=False)
+            leaves = run["leaves"].flatten().to_numpy().reshape(-1, 2)
+            ends = states_after(leaves, states)
+            enters = np.vstack([states, ends[:-1]])
+            begun = earlier + np.cumsum((enters == 0) & ~blank[:, None], axis=0, dtype=np.int64)
+            states, earlier = ends[-1], begun[-1]
+
+            bounds = np.flatnonzero(np.r_[True, ~enters[1:].all(axis=1), True])
+            firsts, lasts = bounds[:-1], bounds[1:] - 1
+            is_last = lasts == len(run) - 1
+            head = pa.array(np.full(len(firsts), blank.argmin()), mask=~is_last | blank.all())
+            grouped, several = pa.ListArray.from_arrays(bounds, texts), (lasts > firsts)[:, None]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    **{name: run[name].take(firsts) for name in (*SPLIT, "tick", "blank")},
+                    "line_text": pc.binary_join(grouped, pa.scalar("\n", texts.type)),
+                    "leaves": pairs(np.where(several, ends[lasts], leaves[lasts])),
+                    "enters": pairs(enters[firsts]),
+                    "begun": pairs(begun[firsts]),
+                    "is_last": is_last,
+                    "head": texts.take(head),
+                }
+            )
+
+    blank = is_blank(F.rtrim("line_text", F.lit("\r"))).alias("blank")
+    scanned = lines.select(*SPLIT, "tick", blank, "line_text", "leaves").mapInArrow(scan, _SCANNED)
+    return scanned.withColumn("head", F.rtrim(F.substring_index("head", "\n", 1), F.lit("\r")))
 
 
 def scan_splits(scanned: DataFrame) -> DataFrame:
     """Per split: its true first ``state``, the number of record ``starts`` in it, and its head."""
-    splits = scanned.where("is_last").selectExpr(
-        *SPLIT, "transform(enters, state -> leaves[state]) AS leaves", "begun", "head"
+    runs = scanned.where("is_last")
+    splits = runs.groupBy(*SPLIT).agg(
+        F.expr("max_by(transform(enters, state -> leaves[state]), tick) AS leaves"),
+        F.expr("max_by(begun, tick) AS begun"),
+        F.expr("min_by(head, tick) FILTER (WHERE head IS NOT NULL) AS head"),
     )
     in_files = _with_entered_states(splits, Window.partitionBy("path").orderBy("offset"))
     return in_files.selectExpr(*SPLIT, "enters[0] AS state", "begun[enters[0]] AS starts", "head")

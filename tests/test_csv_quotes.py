@@ -8,9 +8,10 @@ import random
 import pytest
 
 from starcast.sources.csv_files import read_multiline_csv_catalog
+from starcast.sources.scratch import spool
 from starcast.streaming.ingest import MultilineCsvIngest
 from tests.odd_tables import HEADER
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows, physical_plan, session_settings
 
 BITS = ["a", "é", "word", ",", '"', '""', '","', "\n", "\n", "\r\n", "\n\n", "\r", " ", "\\", "NA"]
 
@@ -111,3 +112,33 @@ def test_a_quote_that_would_swallow_a_long_stretch_is_taken_for_a_mistake(spark,
 def test_an_empty_folder_gives_no_rows(spark, tmp_path):
     loaded = load(spark, tmp_path, 100)
     assert loaded.rows.collect() == loaded.unexpected_headers.collect() == []
+
+
+def test_records_are_joined_by_the_task_that_reads_them(spark, tmp_path, monkeypatch):
+    spooled = []
+
+    def recording(rows):
+        spooled.append((physical_plan(rows), spool(rows)))
+        return spooled[-1][1]
+
+    monkeypatch.setattr("starcast.sources.csv_files.spool", recording)
+    text = "\n".join([HEADER, *(f'"App\nnumber\n{number}",TOOLS' for number in range(1000))])
+    (tmp_path / "a.csv").write_text(text)
+    rows = load(spark, tmp_path, 8000).rows
+    assert_same_rows(rows.select("row_id", "app", "category"), expected_rows(text))
+    ((plan, stored),) = spooled
+    assert "Exchange" not in plan
+    assert stored.count() < 1020
+
+
+def test_records_and_runaways_may_cross_the_batches_of_a_split(spark, tmp_path):
+    text = export(random.Random(5), 60, "\r\n")
+    lines = ['"Runaway', *(f"App {number}" for number in range(300)), "", '5" Ruler', '"Af\nter"']
+    (tmp_path / "a.csv").write_bytes(b"\n" * 9 + text.encode())
+    (tmp_path / "b.csv").write_text("\n".join(['"Odd\nheader"', *lines]))
+    expected = list(expected_rows(text, "\n".join([HEADER, "Runaway", *lines[1:]])))
+    for batch_lines in "4", "10000":
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines}):
+            loaded = load(spark, tmp_path, 1 << 20, longest_record_bytes=2000)
+        assert_same_rows(loaded.rows.select("row_id", "app", "category"), expected)
+        assert_same_rows(loaded.unexpected_headers, [("b.csv", '"Odd')])
