@@ -2,17 +2,18 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.catalog.cleaning import clean, rated
 from starcast.catalog.predictions import STANDARD_PENALTIES
 from starcast.models.additive import AdditiveModel, fit
 from starcast.operators.counting import hash_bucket
-from starcast.operators.joins import Lookup, attach
-from starcast.schema import CLEAN_SCHEMA, LISTING_SCHEMA, RAW_SCHEMA, TARGET
-from starcast.sources.keyed_table import KeyedTable
-from starcast.sources.scratch import measured
+from starcast.operators.id_sets import IdSet
+from starcast.schema import CLEAN_SCHEMA, RAW_SCHEMA, TARGET
+from starcast.session import computed_once
+from starcast.sources.row_table import RETIRED_ID, RowTable
+from starcast.sources.scratch import spool
 from starcast.sources.table import Output
 
 
@@ -31,7 +32,8 @@ class ShrinkingCatalog:
     rating and combination of levels. Being whole numbers, these keep no trace of a deleted rating.
 
     Read the tables through this class. Withdrawn values remain in the files of earlier writes until
-    a merge has replaced those and the folder's retention policy has cleared them.
+    a merge has replaced those and the folder's retention policy has cleared them. A scratch
+    copy of the repeated listings lasts until the application ends.
     """
 
     def __init__(
@@ -40,48 +42,51 @@ class ShrinkingCatalog:
         listings: DataFrame,
         penalties: Mapping[str, float] = STANDARD_PENALTIES,
     ) -> None:
-        self.rows = KeyedTable(output, "remaining_listings", "row_id", [F.desc("withdrawn")])
-        self.apps = KeyedTable(output, "remaining_apps", "app", [F.desc("write_no")])
+        self.rows = RowTable(output, "remaining_listings")
+        self.apps = RowTable(output, "remaining_apps")
         self.counts = output.journal("remaining_ratings")
         self.saved_model = output.journal("remaining_model")
         self.original = output.table("original_predictions")
         self._penalties = penalties
         self._former = {name: f"former_{name}" for name in (TARGET, *penalties)}
+        self._replaced = {"row_id": RETIRED_ID, **self._former}
 
         if not self.rows.journal.exists():
-            self.rows.put(listings.select(*RAW_SCHEMA.names, F.lit(False).alias("withdrawn")))
+            self.rows.write(listings.select(*RAW_SCHEMA.names, _blank("row_id").alias(RETIRED_ID)))
         if not self.apps.journal.exists():
-            nothing = {old: F.when(F.lit(False), F.col(name)) for name, old in self._former.items()}
-            self._put_apps(clean(self.listings()).withColumns(nothing))
+            apps = clean(self.listings()).withColumn("old_row_id", F.col("row_id"))
+            nothing = {old: _blank(name) for name, old in self._replaced.items()}
+            self._put_apps(apps.withColumns(nothing))
         self._refit()
         if not self.original.exists():
-            self.original.replace(self._scored().selectExpr("row_id", "app", "pred"))
+            self.original.replace(self._scored("app").select("row_id", "app", "pred"))
 
     def withdraw(self, requests: DataFrame) -> None:
         """Delete the rows with these ``row_id`` values. Ids that match no row change nothing.
 
         The tombstones are written last, so after a stop the same requests are simply made again.
         """
-        present = self.rows.read_keys(requests).where("NOT withdrawn")
-        doomed, figures = measured(present.select("row_id", "app"), count=F.count("*"))
-        if not figures["count"]:
+        listings = self.listings()
+        doomed = spool(IdSet.of(requests).keep(listings.select("row_id")))
+        doomed_ids = IdSet.of(doomed)
+        if doomed_ids.is_empty():
             return
-        lost = self.apps.read_keys(doomed).join(doomed, "row_id", "semi")
-        former = lost.select("app", *self._former).withColumnsRenamed(self._former)
-        bereft = Lookup.of(former, ["app"])
-        if bereft.size:
-            self._put_apps(attach(bereft.table, self._successors(bereft, doomed)))
+        apps = self.apps.read().select("app", "old_row_id", *self._replaced)
+        bereft = spool(doomed_ids.keep(apps).withColumnsRenamed(self._replaced))
+        if not bereft.isEmpty():
+            successors = self._successors(doomed).withColumnRenamed("app", "heir_of")
+            self._put_apps(bereft.join(successors, F.expr("app <=> heir_of"), "left"))
             self._refit()
-        blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in LISTING_SCHEMA]
-        self.rows.put(doomed.select("row_id", *blanks, F.lit(True).alias("withdrawn")))
+        blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in listings.schema]
+        self.rows.write(doomed.select(*blanks, doomed.row_id.alias(RETIRED_ID)))
 
     def listings(self) -> DataFrame:
         """The raw rows that remain."""
-        return self.rows.read().where("NOT withdrawn").select(*RAW_SCHEMA.names)
+        return self.rows.read().select(*RAW_SCHEMA.names)
 
     def catalog(self) -> DataFrame:
         """What cleaning gives on the rows that remain."""
-        return self.apps.read().where("row_id IS NOT NULL").select(*CLEAN_SCHEMA.names)
+        return self.apps.read().select(*CLEAN_SCHEMA.names)
 
     def model(self) -> AdditiveModel:
         """The model of the clean catalog as it now is."""
@@ -89,22 +94,27 @@ class ShrinkingCatalog:
 
     def outcomes(self) -> DataFrame:
         """Each original app, ``kept``, ``replaced`` or ``removed``, with its old and new row."""
-        before = self.original.read().toDF("old_row_id", "old_app", "old_pred")
-        both = before.join(self._scored(), F.expr("old_app <=> app"), "left")
+        before = self.original.read().toDF("old_row_id", "app", "old_pred")
+        both = before.join(self._scored("old_row_id"), "old_row_id", "left")
         outcome = F.when(F.isnull("row_id"), "removed").when(F.expr("row_id = old_row_id"), "kept")
-        return both.withColumn("outcome", outcome.otherwise("replaced")).selectExpr(
-            "old_row_id", "old_app AS app", "old_pred", "outcome", "row_id", TARGET, "pred"
+        return both.withColumn("outcome", outcome.otherwise("replaced")).select(
+            *before.columns, "outcome", "row_id", TARGET, "pred"
         )
 
-    def _successors(self, apps: Lookup, doomed: DataFrame) -> Lookup:
-        """The first rated row that will remain of each app. A tombstone has no rating."""
-        ever_stored = rated(self.rows.journal.read()).select("row_id", "app")
-        theirs = attach(ever_stored, apps).where(F.isnotnull(self._former[TARGET]))
-        return Lookup.of(clean(self.rows.read_keys(theirs.join(doomed, "row_id", "anti"))), ["app"])
+    @computed_once
+    def _repeats(self) -> DataFrame:
+        """The rated rows that cleaning has passed over. Only these can ever succeed a clean row."""
+        return spool(IdSet.of(self.apps.journal.read()).drop(rated(self.listings())))
+
+    def _successors(self, doomed: DataFrame) -> DataFrame:
+        """Of each app's repeats, the first that will remain."""
+        gone = IdSet.of(doomed.union(self.rows.retired()).union(self.apps.retired()))
+        return clean(gone.drop(self._repeats))
 
     def _put_apps(self, apps: DataFrame) -> None:
         write_no = F.lit(self.apps.journal.last_number() + 1).alias("write_no")
-        self.apps.put(apps.select(*CLEAN_SCHEMA.names, *self._former.values(), write_no))
+        names = *CLEAN_SCHEMA.names, "old_row_id", *self._replaced.values()
+        self.apps.write(apps.select(*names, write_no))
 
     def _refit(self) -> None:
         """Bring the counts and the model up to the last write of the apps, which labels them."""
@@ -124,5 +134,10 @@ class ShrinkingCatalog:
         sums = parts.where(F.isnotnull(TARGET)).groupBy(*self._former).agg(F.sum("n").alias("n"))
         return sums.where("n > 0")
 
-    def _scored(self) -> DataFrame:
-        return self.model().predict(self.catalog().select("row_id", "app", *self._former))
+    def _scored(self, carried: str) -> DataFrame:
+        return self.model().predict(self.apps.read().select("row_id", carried, *self._former))
+
+
+def _blank(name: str) -> Column:
+    """A null of a column's type."""
+    return F.when(F.lit(False), F.col(name))

@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 
 from starcast.sources.folders import MARK_SUCCESS, SUCCESS_MARKER, Folder
 
+MERGE_AT_SHARE = 0.25
+
 _VERSION_NAME = re.compile(r"(\d+)-(\d+)-(\d+)(?:-(\w+))?")
 
 
@@ -49,6 +51,7 @@ class Journal:
         self._schema = schema
         self._folder = Folder(spark, path)
         self._written: list[Version] | None = None
+        self._row_counts: dict[Version, int] = {}
 
     def replace(self, rows: DataFrame, label: str | None = None, since: int = 1) -> None:
         """Put ``rows`` in the place of all writes, or of those from one number on."""
@@ -99,6 +102,18 @@ class Journal:
         """The number of the last finished write, or 0."""
         return next((version.number for version in reversed(self.versions())), 0)
 
+    def outgrown(self) -> list[Version]:
+        """The writes to merge: from the first whose successors have reached their share of it."""
+        versions, known = list(self.versions()), self._row_counts
+        if len(versions) < 2:
+            return []
+        sizes = [known.get(each) or self.read([each]).count() for each in versions]
+        self._row_counts = dict(zip(versions, sizes))
+        for place, size in enumerate(sizes[:-1]):
+            if sum(sizes[place + 1 :]) >= MERGE_AT_SHARE * size:
+                return versions[place:]
+        return []
+
     def _save(self, rows: DataFrame, path: str) -> None:
         rows.write.options(**MARK_SUCCESS).parquet(path)
 

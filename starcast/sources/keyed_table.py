@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from starcast.operators.ordering import Order, keep_first
 from starcast.session import runs_on_one_machine, shuffle_tasks
 from starcast.sources.folders import MARK_SUCCESS, Folder
-from starcast.sources.journal import Journal, Version
+from starcast.sources.journal import Journal
 from starcast.sources.scratch import measured
 from starcast.sources.table import Output
 
-MERGE_AT_SHARE = 0.25
 PAGE_ROWS = 1000
 # A lookup of more keys than this scans the buckets instead.
 MOST_PUSHED_KEYS = 320
@@ -50,7 +49,6 @@ class KeyedTable:
         self._key = key
         self._order = order
         self._subkeys = subkeys
-        self._row_counts: dict[Version, int] = {}
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Offer a batch of rows. It takes effect whole or not at all."""
@@ -59,7 +57,7 @@ class KeyedTable:
     def put(self, rows: DataFrame, label: str | None = None) -> None:
         """Like :meth:`upsert`, and one shuffle cheaper, for rows that are no rivals."""
         keyed = rows.withColumn(_KEY, self._key_text()).withColumn(_PLACE, self.journal.place())
-        if outgrown := self._outgrown():
+        if outgrown := self.journal.outgrown():
             merged = self.journal.in_buckets(keyed).unionByName(self.journal.read(outgrown))
             self.journal.replace(self._settle(merged), label, since=outgrown[0].since)
         else:
@@ -98,18 +96,6 @@ class KeyedTable:
         text = F.concat(F.lit("="), F.col(self._key).cast("string"))
         return F.coalesce(text, F.lit("")).alias(_KEY)
 
-    def _outgrown(self) -> list[Version]:
-        """The writes to merge: from the first whose successors have reached their share of it."""
-        versions, known = list(self.journal.versions()), self._row_counts
-        if len(versions) < 2:
-            return []
-        sizes = [known.get(each) or self.journal.read([each]).count() for each in versions]
-        self._row_counts = dict(zip(versions, sizes))
-        for place, size in enumerate(sizes[:-1]):
-            if sum(sizes[place + 1 :]) >= MERGE_AT_SHARE * size:
-                return versions[place:]
-        return []
-
 
 class _BucketedJournal(Journal):
     """A journal whose writes all have the number of buckets that the first was given."""

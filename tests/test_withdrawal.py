@@ -8,7 +8,7 @@ from starcast.catalog.withdrawal import ShrinkingCatalog, request_batches
 from starcast.sources.inputs import read_listings, read_row_picks
 from tests import brute_force
 from tests.odd_tables import listing, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, lose_last_write
+from tests.support import assert_matches_sql, assert_same_rows, lose_last_write, physical_plan
 
 
 def test_a_deletion_reaches_both_tables_and_the_model_and_writes_little(input_table, frame, output):
@@ -70,3 +70,18 @@ def test_every_row_may_be_withdrawn(spark, odd_data, output, many_tasks):
     catalog.withdraw(listings)
     assert_same_rows(catalog.outcomes().select("outcome", "pred").distinct(), [("removed", None)])
     assert catalog.listings().isEmpty() and catalog.model().effects().isEmpty()
+
+
+def test_successors_follow_each_other_and_the_tables_are_read_unsorted(input_table, frame, output):
+    rows = [listing("Repeated", row_id=number, rating=float(number)) for number in range(1, 5)]
+    rows += [listing(f"App {number}", row_id=number) for number in range(100, 120)]
+    catalog = ShrinkingCatalog(output, input_table("app_listings", rows))
+    for row_id in 1, 2, 3:
+        catalog.withdraw(frame([(row_id,)], "row_id bigint"))
+
+    changed = catalog.outcomes().where("outcome != 'kept'").drop("old_pred", "pred")
+    assert_same_rows(changed, [(1, "Repeated", "replaced", 4, 4.0)])
+    for table in catalog.listings(), catalog.catalog():
+        assert_same_rows(table.select("row_id"), zip([4, *range(100, 120)]))
+        assert "Sort" not in physical_plan(table)
+    assert len(catalog.rows.journal.versions()) == len(catalog.apps.journal.versions()) == 2
