@@ -14,7 +14,7 @@ The same links tell what was known at any time, since just one of an app's links
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.catalog.cleaning import rated, with_numeric_counts
@@ -23,7 +23,7 @@ from starcast.operators.as_of import attach_latest
 from starcast.operators.joins import Lookup, attach
 from starcast.operators.ordering import number_rows
 from starcast.schema import FACTORS, TARGET
-from starcast.sources.keyed_table import KeyedTable
+from starcast.sources.keyed_table import MOST_PUSHED_KEYS, KeyedTable
 from starcast.sources.scratch import spool
 from starcast.sources.table import Output
 
@@ -32,6 +32,8 @@ TRACKED = (TARGET, *FACTORS)
 # A period is a prefix of a listing's moment. These are their lengths, and last the whole moment's.
 _PERIOD_DIGITS = (0, 8, 11, 14, 18, 22, 26, 30, 34)
 _END_OF_TIME = "z"
+# So many consecutive listings meet in one window, however many of them belong to one app.
+_RUN_LENGTH = 4096
 
 
 class ListingHistory:
@@ -59,11 +61,11 @@ class ListingHistory:
         placed = _in_time(both.groupBy("app", "listing").agg(F.every("is_new").alias("is_new")))
         if not placed.where("is_new").isEmpty():
             # Both neighbours of every new listing are among these, so its links are true ones.
-            self._store(_links(placed, F.some("is_new").alias("is_new")).where("is_new"))
+            self._store(_new_links(placed))
 
     def read(self) -> DataFrame:
         """One row per version: a listing that is its app's first or differs from the one before."""
-        links = self.links.read()
+        links = _with_app(self.links.read())
         from_catalog = F.expr("earlier IS NOT NULL AND earlier.update_id IS NULL")
         never_updated = from_catalog & F.isnull("later")
         changed = F.isnull("earlier") | ~_state("earlier").eqNullSafe(_state("later"))
@@ -73,17 +75,18 @@ class ListingHistory:
         )
 
         placed = _in_time(spool(openers))
-        firsts = Lookup.of(placed.groupBy("app").agg(F.min("place").alias("first")), ["app"])
-        spans = attach(_links(placed).where("earlier IS NOT NULL"), firsts)
+        spans = _in_runs(placed, later=F.lead("listing"), in_run=F.row_number())
+        spans = attach(spans.withColumnRenamed("listing", "earlier"), _firsts_of_cut_apps(placed))
+        version_no = F.expr("coalesce(place - first + 1, in_run)")
         only_versions = _as_versions(links.where(never_updated), F.lit(1))
-        return only_versions.union(_as_versions(spans, F.expr("place - first")))
+        return only_versions.union(_as_versions(spans, version_no))
 
     def catalog_before(self, instant: datetime) -> DataFrame:
         """Each app's last listing from before an instant. One scan, with no shuffle."""
         moment = _start_of(F.lit(instant))
         begun = F.isnotnull("earlier") & (_moment("earlier") <= moment)
         lasting = F.isnull("later") | (moment < _moment("later"))
-        return self.links.read().where(begun & lasting).select("app", "earlier.*")
+        return _with_app(self.links.read()).where(begun & lasting).select("app", "earlier.*")
 
     def with_known(self, rows: DataFrame, time: str = "seen_at") -> DataFrame:
         """Add ``known``: the last listing of each row's ``app`` from before its time, or null.
@@ -96,9 +99,21 @@ class ListingHistory:
         return attach_latest(rows, moment, listings, _moment("known"), "app", "known")
 
     def _links_around(self, rows: DataFrame, moment: Column) -> DataFrame:
-        """The links in the periods of each row's app and moment, among them the one across it."""
-        periods = [_period(moment, digits) for digits in _PERIOD_DIGITS[:-1]]
-        return self.links.read_keys(rows.select(F.explode(F.array(*periods)).alias("period")))
+        """Some links, among them the one across each row's moment in the history of its app.
+
+        Only an app with several listings in a day has links in a period short of all time. Where
+        those links are fewer than the keys that would ask for them, all of them are taken instead.
+        """
+        all_time, *shorter = (_period(moment, digits) for digits in _PERIOD_DIGITS[:-1])
+        keys = len(shorter) * rows.count()
+        from_updates = self.links.journal.read().where("revision > 1")
+        if keys > MOST_PUSHED_KEYS and keys >= from_updates.count():
+            starts_with_digit = F.col("period") >= "0"
+            links = self.links.read_keys(rows.select(all_time.alias("period")), starts_with_digit)
+        else:
+            periods = F.explode(F.array(all_time, *shorter))
+            links = self.links.read_keys(rows.select(periods.alias("period")))
+        return _with_app(links)
 
     def _store(self, links: DataFrame) -> None:
         """File each link in its period, at the ``slot`` of the subdivision in which it ends.
@@ -120,7 +135,7 @@ class ListingHistory:
         ]
         filed = ends.withColumn("filed", F.coalesce(*reversed(places)))
         revision = F.lit(self.links.journal.last_number() + 1).alias("revision")
-        self.links.put(filed.select("filed.*", "app", "earlier", "later", revision))
+        self.links.put(filed.select("filed.*", "earlier", "later", revision))
 
 
 def _listing(update_id: Column, seen_at: Column) -> Column:
@@ -147,17 +162,45 @@ def _period(moment: Column, digits: int) -> Column:
     return F.concat_ws("/", F.substring(moment, 1, digits), "app")
 
 
+def _with_app(links: DataFrame) -> DataFrame:
+    """Add the ``app`` that is named in each link's period."""
+    slash = F.instr("period", "/")
+    name = F.substr(F.col("period").cast("binary"), slash + 1).cast("string")
+    return links.withColumn("app", F.when(slash > 0, name))
+
+
 def _in_time(listings: DataFrame) -> DataFrame:
     """Add ``place``, by a parallel sort. A window would put all listings of an app in one task."""
     return number_rows(listings, ["app", "listing.seen_at", "listing.update_id"], "place")
 
 
-def _links(placed: DataFrame, *aggregates: Column) -> DataFrame:
-    """Each ``earlier`` listing with the ``later`` one, and null beyond an app's first and last."""
-    starts = placed.withColumn("place", F.col("place") + 1).withColumnRenamed("listing", "earlier")
-    ends = starts.unionByName(placed.withColumnRenamed("listing", "later"), True)
-    sides = [F.max(side).alias(side) for side in ("earlier", "later")]
-    return ends.groupBy("place", "app").agg(*sides, *aggregates)
+def _in_runs(placed: DataFrame, **functions: Column) -> DataFrame:
+    """Add window functions over an app's listings in one run of places, and the two beside it."""
+    before, own, after = (F.expr(f"(place + {step}) div {_RUN_LENGTH}") for step in (-1, 0, 1))
+    lent = placed.withColumn("run", F.explode(F.sequence(before, after)))
+    in_run = Window.partitionBy("run", "app").orderBy("place")
+    values = {name: function.over(in_run) for name, function in functions.items()}
+    return lent.repartition("run").withColumns(values).where(F.col("run") == own)
+
+
+def _new_links(placed: DataFrame) -> DataFrame:
+    """The links to and from each listing that ``is_new``, with null beyond an app's ends."""
+    chain = _in_runs(
+        placed, earlier=F.lag("listing"), follows_new=F.lag("is_new"), next=F.lead("place")
+    )
+    arriving = F.when(F.expr("is_new OR follows_new"), False)
+    closing = F.when(F.expr("is_new AND next IS NULL"), True)
+    sides = chain.withColumn("closes", F.explode(F.array(arriving, closing)))
+    return sides.where("closes IS NOT NULL").selectExpr(
+        "app", "if(closes, listing, earlier) AS earlier", "if(closes, NULL, listing) AS later"
+    )
+
+
+def _firsts_of_cut_apps(placed: DataFrame) -> Lookup:
+    """The ``first`` place of each app with which a run starts. All others lie within one run."""
+    heads = placed.where(F.col("place") % _RUN_LENGTH == 0).selectExpr("app", "true AS cut")
+    cut = attach(placed.select("app", "place"), Lookup.of(heads.distinct(), ["app"])).where("cut")
+    return Lookup.of(cut.groupBy("app").agg(F.min("place").alias("first")), ["app"])
 
 
 def _as_versions(links: DataFrame, version_no: Column) -> DataFrame:

@@ -11,8 +11,9 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starcast.operators.ordering import Order, keep_first
 from starcast.session import runs_on_one_machine, shuffle_tasks
@@ -56,20 +57,23 @@ class KeyedTable:
 
     def put(self, rows: DataFrame, label: str | None = None) -> None:
         """Like :meth:`upsert`, and one shuffle cheaper, for rows that are no rivals."""
-        keyed = rows.withColumn(_KEY, self._key_text()).withColumn(_PLACE, self.journal.place())
+        keyed = rows.withColumn(_KEY, self._key_text())
+        if self._has_text_key(rows):
+            keyed = keyed.withColumn(self._key, F.lit(None).cast("string"))
+        placed = self.journal.in_buckets(keyed).withColumn(_PLACE, self.journal.place())
         if outgrown := self.journal.outgrown():
-            merged = self.journal.in_buckets(keyed).unionByName(self.journal.read(outgrown))
+            merged = placed.unionByName(self.journal.read(outgrown).select(*placed.columns))
             self.journal.replace(self._settle(merged), label, since=outgrown[0].since)
         else:
-            self.journal.append(self.journal.in_buckets(keyed), label)
+            self.journal.append(placed, label)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._settle(self.journal.read()).drop(_KEY, _PLACE)
+        return self._current(self.journal.read())
 
-    def read_keys(self, rows: DataFrame) -> DataFrame:
-        """The current row of each key that occurs in ``rows``."""
-        return self._settle(self._matching(rows)).drop(_KEY, _PLACE)
+    def read_keys(self, rows: DataFrame, also: Column | None = None) -> DataFrame:
+        """The current row of each key that occurs in ``rows``, or meets the condition ``also``."""
+        return self._current(self._matching(rows, also))
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of some rows, one per key, whose key is not in the table."""
@@ -80,17 +84,38 @@ class KeyedTable:
         """The first row of each key among ``rows``."""
         return keep_first(rows, [self._key, *self._subkeys], self._order) if self._order else rows
 
-    def _matching(self, rows: DataFrame) -> DataFrame:
-        keys, figures = measured(rows.select(self._key_text()).distinct(), count=F.count("*"))
+    def _matching(self, rows: DataFrame, also: Column | None = None) -> DataFrame:
+        stored, keys = self.journal.read(), rows.select(self._key_text()).distinct()
+        if also is not None:
+            wanted = self.journal.in_buckets(keys).withColumn("_wanted", F.lit(True))
+            both = self._with_key(stored).join(wanted.hint("shuffle_hash"), _KEY, "left")
+            return both.where(F.col("_wanted") | also).drop("_wanted")
+        keys, figures = measured(keys, count=F.count("*"))
         if figures["count"] <= MOST_PUSHED_KEYS:
             few = dict(keys.select(_KEY, self.journal.place()).collect())
-            return self.journal.read().where(_is_at([*few.values()]) & F.col(_KEY).isin(*few))
-        wanted = self.journal.in_buckets(keys).hint("shuffle_hash")
-        return self.journal.read().join(wanted, _KEY, "semi")
+            return stored.where(_is_at([*few.values()]) & F.col(_KEY).isin(*few))
+        return stored.join(self.journal.in_buckets(keys).hint("shuffle_hash"), _KEY, "semi")
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return self._with_key(self._settle(stored)).drop(_KEY, _PLACE)
 
     def _settle(self, stored: DataFrame) -> DataFrame:
-        contested = self._order and len(self.journal.versions()) > 1
-        return keep_first(stored, [_KEY, *self._subkeys], self._order) if contested else stored
+        """The winners, in the order of the stored files: a merge then sorts only sorted runs."""
+        if not self._order or len(self.journal.versions()) < 2:
+            return stored
+        rivals = Window.partitionBy(_PLACE, _KEY, *self._subkeys).orderBy(*self._order)
+        ranked = stored.withColumn("_rank", F.row_number().over(rivals))
+        return ranked.where("_rank = 1").drop("_rank")
+
+    def _with_key(self, stored: DataFrame) -> DataFrame:
+        """Fill in a text key, which is stored only once, as part of ``_KEY``."""
+        if not self._has_text_key(stored):
+            return stored
+        text = F.substr(F.col(_KEY).cast("binary"), F.lit(2)).cast("string")
+        return stored.withColumn(self._key, F.when(F.col(_KEY) != "", text))
+
+    def _has_text_key(self, rows: DataFrame) -> bool:
+        return rows.schema[self._key].dataType == StringType()
 
     def _key_text(self) -> Column:
         text = F.concat(F.lit("="), F.col(self._key).cast("string"))

@@ -123,3 +123,22 @@ def test_the_past_is_read_without_what_came_later(input_table, output, catalog):
     asked = input_table("listing_updates", [update(n, app, 0, hour) for n, (app, hour) in cases])
     expected = [(n, ratings_before[hour].get(app)) for n, (app, hour) in cases]
     assert_same_rows(history.with_known(asked).select("update_id", "known.rating"), expected)
+
+
+def test_a_large_batch_asks_for_one_period_of_each_app(input_table, output, catalog, monkeypatch):
+    history, asked = ListingHistory(output, catalog), []
+
+    def counting(keys, *condition):
+        asked.append(keys.distinct().count())
+        return KeyedTable.read_keys(history.links, keys, *condition)
+
+    monkeypatch.setattr(history.links, "read_keys", counting)
+    apps = ["a/b", "/", "0", "é", "", None]
+    for half in 0, 1:
+        steps = product(enumerate(apps), range(half, 20, 2))
+        batch = [update(20 * n + at, app, 0, at, rating=1.0 + at) for (n, app), at in steps]
+        history.apply(input_table("listing_updates", batch))
+
+    versions = history.read().where("update_id IS NOT NULL").select("app", "version_no", "rating")
+    assert_same_rows(versions, [(app, n, float(n)) for app in apps for n in range(1, 21)])
+    assert asked == [len(apps)] * 2
