@@ -16,7 +16,7 @@ from starcast.catalog.study import DEFAULTS, Settings, Study, refit_on_holdout,
 from starcast.models.additive import SAVED_SCHEMA, AdditiveModel
 from starcast.models.tuning import tune
 from starcast.operators.cells import summarise
-from starcast.operators.joins import Lookup, attach
+from starcast.operators.id_sets import IdSet
 from starcast.schema import (
     CLEAN_SCHEMA,
     FACTORS,
@@ -91,15 +91,14 @@ def reanalyse(
 
 
 def _run_all(output: Output, settings: Settings) -> DataFrame:
-    """The scored catalog of one run within one folder, with each row's side of the split."""
+    """The predictions of one run within one folder, with each row's side of the split."""
     folders = output.spark, output.path, output.path
     clean(*folders)
     split(*folders, settings)
     refit(*folders, settings)
-    scored = score(*folders)
+    scored = score(*folders).select("row_id", "app", TARGET, "pred")
     summarise_scores(*folders)
-    held = output.table("holdout").read().selectExpr("row_id", "true AS held")
-    return with_split_name(attach(scored, Lookup.of(held, ["row_id"])))
+    return with_split_name(IdSet.of(output.table("holdout").read()).mark(scored, "held"))
 
 
 def _read(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:

@@ -10,7 +10,7 @@ from starcast.catalog.cleaning import clean
 from starcast.models.additive import AdditiveModel, extend, fit
 from starcast.models.split import HOLDOUT_SHARE, SEED, Split
 from starcast.models.tuning import PenaltyGrid, Tuning, tune
-from starcast.operators.joins import Lookup, attach
+from starcast.operators.id_sets import IdSet
 from starcast.schema import FACTORS, TARGET
 from starcast.session import computed_once, concurrently
 from starcast.sources.scratch import spool
@@ -105,8 +105,7 @@ class StoredStudy(Study):
     def rows(self) -> DataFrame:
         table = self.output.table("split")
         if table.label() == self.split_label:
-            held = table.read().where("split_name = 'holdout'").selectExpr("row_id", "true AS held")
-            return attach(self.catalog, Lookup.of(held, ["row_id"])).fillna(False, ["held"])
+            return IdSet.of(table.read().where("split_name = 'holdout'")).mark(self.catalog, "held")
         sides = with_split_name(self.split.rows).select("row_id", "split_name")
         table.replace(sides, self.split_label)
         return self.split.rows

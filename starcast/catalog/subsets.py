@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.catalog.study import Study
+from starcast.operators.id_sets import IdSet
 from starcast.operators.joins import Lookup, attach
 from starcast.session import concurrently
 from starcast.sources.scratch import spool
@@ -19,7 +20,10 @@ class SplitError(RuntimeError):
 
 def store_split(study: Study, output: Output) -> DataFrame:
     """Write ``train`` and ``holdout``, check them, and return their rows flagged ``held``."""
-    stored = _store_sides(study.rows, "held", {"holdout": True, "train": False}, output)
+    # Looking up an id costs less than drawing its lot again for each of the two tables.
+    held = IdSet.of(study.rows.where("held"))
+    rows = study.rows if held.needs_shuffle() else held.mark(study.catalog, "held")
+    stored = _store_sides(rows, "held", {"holdout": True, "train": False}, output)
     require_same_rows(study.catalog, stored)
     return stored
 

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.catalog import chain
+from starcast.catalog.study import DEFAULTS
+from starcast.operators.joins import BROADCAST_LIMIT_SETTING
 from starcast.plans.common import read_clean
 from starcast.plans.preparing import catalog_clean, shifted_row_repair, train_holdout_split
 from starcast.plans.scoring import catalog_score
@@ -19,7 +21,9 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     lose_last_write,
+    physical_plan,
     rewritten_since,
+    session_settings,
     sql_records,
     written_versions,
 )
@@ -109,3 +113,14 @@ def test_shifted_rows_are_repaired_and_cleaning_takes_the_result(spark, tmp_path
     assert_same_rows(shifted_row_repair(spark, data, output.path), expected)
     cleaned = chain.clean(spark, f"{output.path}/repaired", output.path)
     assert_same_rows(cleaned.select("row_id"), [(1,), (3,), (5,)])
+
+
+def test_a_large_holdout_is_marked_without_shuffling_the_predictions(spark, input_table, output):
+    rows = [listing(f"App {n}", row_id=n, rating=1.0 + n % 4) for n in range(4000)]
+    output.table("raw_catalog").replace(input_table("app_listings", rows))
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
+        scored = chain._run_all(output, DEFAULTS)
+    held = output.table("holdout").read().select("row_id").collect()
+    assert len(held) == 400
+    assert_same_rows(scored.where("split_name = 'holdout'").select("row_id"), held)
+    assert "Exchange hashpartitioning" not in physical_plan(scored)
