@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starcast.sources.scratch import spool
 
-# At one time, events come before the rows that ask. The salt lets rows that tie be cut apart.
-_ORDER = ("time", "asks", "salt")
+# At one time, events come before the rows that ask.
+_ORDER = ("time", "asks")
 
 
 def attach_latest(
@@ -21,23 +21,25 @@ def attach_latest(
     Rows and events are sorted together into blocks of equal size, so a crowded key spans many
     blocks. Values are carried forward within a block, which inherits just one from those before it.
     """
-    columns = [rows[f"`{name}`"] for name in rows.columns]
+    columns = {name: rows[f"`{name}`"] for name in rows.columns}
+    stored_as = {name: f"row_{n}" for n, name in enumerate(columns) if name not in (key, value)}
     asking = rows.select(
         F.col(key).alias("key"),
         time.alias("time"),
         F.lit(True).alias("asks"),
-        F.xxhash64(F.spark_partition_id(), *columns).alias("salt"),
-        F.struct(*columns).alias("row"),
+        F.xxhash64(F.spark_partition_id(), *columns.values()).alias("salt"),
+        *(columns[name].alias(stored) for name, stored in stored_as.items()),
     )
     telling = events.select(key, event_time, F.lit(False), value)
-    both = asking.unionByName(telling.toDF("key", "time", "asks", "value"), True)
-    in_order = both.repartitionByRange("key", *_ORDER)
-    blocks = spool(in_order.withColumn("block", F.spark_partition_id()))
+    told = telling.toDF("key", "time", "asks", "value").where("value IS NOT NULL")
+    # The salt only lets rows that tie be cut apart, so it need not be stored.
+    in_order = asking.unionByName(told, True).repartitionByRange("key", *_ORDER, "salt")
+    blocks = spool(in_order.drop("salt").withColumn("block", F.spark_partition_id()))
 
     so_far = Window.partitionBy("block", "key").orderBy(F.desc("inherited"), *_ORDER)
     latest = F.last("value", True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     filled = blocks.unionByName(_inheritances(blocks), True).withColumn("value", latest)
-    kept = [F.col("row")[name].alias(name) for name in rows.columns if name != value]
+    kept = [F.col(stored_as.get(name, "key")).alias(name) for name in columns if name != value]
     return filled.where("asks").select(*kept, F.col("value").alias(value))
 
 

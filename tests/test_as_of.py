@@ -58,3 +58,17 @@ def test_either_side_may_be_empty(frame):
     rows, events = frame([("a", 1, 0, "old")], ROWS), frame([("a", 1, "new")], EVENTS)
     assert_same_rows(joined(rows, frame([], EVENTS)), [("a", 1, 0, None)])
     assert joined(frame([], ROWS), events).isEmpty()
+
+
+def test_a_key_is_stored_once_and_events_without_a_value_not_at_all(frame, monkeypatch):
+    stored = []
+
+    def recording(blocks):
+        stored.append(spool(blocks))
+        return stored[-1]
+
+    monkeypatch.setattr(as_of, "spool", recording)
+    rows = frame([("A long name", 3, 0, "old")], ROWS)
+    events = frame([("A long name", 1, "new"), ("A long name", 2, None)], EVENTS)
+    assert_same_rows(joined(rows, events), [("A long name", 3, 0, "new")])
+    assert [repr(row).count("A long name") for row in stored[0].collect()] == [1, 1]
