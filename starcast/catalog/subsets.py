@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from starcast.catalog.study import Study
 from starcast.operators.id_sets import IdSet
-from starcast.operators.joins import Lookup, attach
 from starcast.session import concurrently
 from starcast.sources.scratch import spool
 from starcast.sources.table import Output
@@ -30,9 +29,9 @@ def store_split(study: Study, output: Output) -> DataFrame:
 
 def store_picked(listings: DataFrame, picks: DataFrame, output: Output) -> DataFrame:
     """Write ``picked_rows`` and ``remaining_rows``, and return their rows flagged ``picked``."""
-    picked = Lookup.of(picks.selectExpr("row_id", "true AS picked").distinct(), ["row_id"])
-    flagged = attach(listings, picked).fillna(False, ["picked"])
-    if not picked.fits_broadcast():
+    picked = IdSet.of(picks)
+    flagged = picked.mark(listings, "picked")
+    if picked.needs_shuffle():
         # Both tables need the shuffled join, which should run only once.
         flagged = spool(flagged)
     return _store_sides(flagged, "picked", {"picked_rows": True, "remaining_rows": False}, output)
